@@ -1,0 +1,52 @@
+"""The Spark session that the command line uses.
+
+Results do not depend on these settings, so any session works with the library. They only make it faster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join partition even when that costs the next stage a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default INT96 timestamps have no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state lives on disk rather than on the heap, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every micro-batch runs the same few dozen plans; keep their compiled code between batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression would dominate the planning of a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on `master`, or on whatever `spark-submit` names; `settings` win over ours."""
+    settings = dict(settings or {})
+    builder = SparkSession.builder.appName("tilltrace").config(map=SETTINGS | settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        local_settings = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # On a local disk the default manager starts a shell process for every rename.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+        }
+        for name, value in local_settings.items():
+            if not spark.sparkContext.getConf().contains(name):
+                spark.conf.set(name, value)
+    return spark

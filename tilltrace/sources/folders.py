@@ -1,0 +1,41 @@
+"""The few file system calls that Spark's Python API lacks, for any path that Spark can read."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on one of the cluster's file systems."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, scheme included."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """The number of bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def children(self) -> list[str]:
+        """The names directly under the folder; none if it is absent."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents if absent."""
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder the unused name `target`, in one step."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri()} to {target.uri()}")

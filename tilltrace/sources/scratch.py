@@ -1,0 +1,65 @@
+"""Intermediate results, kept where losing an executor cannot lose them."""
+
+from __future__ import annotations
+
+import logging
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tilltrace.session import is_local
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints; only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tilltrace-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/tilltrace-{spark.sparkContext.applicationId}/{name}-{uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table at `path` and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def report(figures: DataFrame, path: str) -> None:
+    """Store a handful of summary rows at `path`, and log them."""
+    for row in store(figures, path).collect():
+        _log.info("%s: %s", path, row.asDict())
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage.
+
+    A written table serves better than `checkpoint()` here: later passes read only the columns they need,
+    and Spark plans joins from its true size instead of from an estimate.
+    """
+    return store(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
