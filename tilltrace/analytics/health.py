@@ -44,6 +44,23 @@ def error_spikes(requests: DataFrame, baseline: timedelta = DAY, min_failed: int
     return hours.where((F.col("n_failed") >= min_failed) & spiked)
 
 
+def request_endings(records: DataFrame, flow_steps: DataFrame) -> DataFrame:
+    """Per day, flow and furthest step reached: the requests that ended there, and how many had failed.
+
+    Requests that end early without a failure point at the hop where work or logs get lost.
+    """
+    requests = (
+        with_flow(records, flow_steps)
+        .groupBy(*REQUEST_KEY)
+        .agg(F.min("ts").alias("ts"), F.max("step").alias("last_step"), F.bool_or(failed()).alias("failed"))
+    )
+    endings = requests.groupBy(utc_date("ts").alias("log_date"), "flow", "last_step").agg(
+        F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed")
+    )
+    of_flow = F.sum("n_requests").over(Window.partitionBy("log_date", "flow"))
+    return endings.withColumn("share", F.col("n_requests") / of_flow)
+
+
 def log_level_rollup(records: DataFrame) -> DataFrame:
     """Volume and failures by day, service and level, with subtotals.
 

@@ -150,6 +150,22 @@ def login_failure_windows(
     )
 
 
+def failed_login_episodes(records: DataFrame, tolerated: int = TOLERATED_FAILURES) -> DataFrame:
+    """Each unbroken run of a user's burst alarms as one episode, with the most failures in any window."""
+    alarms = materialize(login_failure_windows(records).where(F.col("n_failures") > tolerated))
+    continues = shift("previous_start", SECOND).eqNullSafe(F.col("window_start"))
+    timeline = (
+        Timeline.of(alarms, ["user_id"], ["window_start"])
+        .add(previous_start=Previous("window_start"))
+        .add(episode_no=RunningSum(~continues))
+    )
+    return timeline.rows.groupBy("user_id", "episode_no").agg(
+        F.min("window_end").alias("first_alarm"),
+        F.max("window_end").alias("last_alarm"),
+        F.max("n_failures").alias("peak_failures"),
+    )
+
+
 def login_after_failures(
     records: DataFrame,
     window: timedelta = BURST_WINDOW,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHOLE_SECONDS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add the variant column `name`: the parsed `text`, or null unless that is exactly one JSON value.
+def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Parse `text` into the column `name`, to be read with `Json.parsed`; null unless it is one JSON value.
 
     Spark's parser stops after the first value and would accept `{} junk`. The text is therefore parsed
     as the first element of an array whose second is the text's own hash, which the parser reaches only
@@ -18,7 +20,7 @@ def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     end_mark = F.hash(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
     complete = F.try_variant_get(name, "$[1]", "int") == end_mark
-    return rows.withColumn(name, framed).withColumn(name, F.when(complete, value_at(name, "$[0]")))
+    return rows.withColumn(name, framed).withColumn(name, F.when(complete, F.col(name)))
 
 
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -27,48 +29,68 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, which would
     parse a message again for every field that the filter names. Filters do not pass a generator.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(fields)))
+    fields = F.inline(F.array(F.struct(*columns.values()))).alias(*columns)
+    return rows.select(*(name for name in rows.columns if name not in columns), fields)
+
 
+@dataclass(frozen=True, eq=False)
+class Json:
+    """A place inside a variant column. Index it to go deeper; each reader gives null for another type.
 
-def value_at(value: Column | str, path: str) -> Column:
-    """The variant at `path`, or null if there is none."""
-    return F.try_variant_get(value, path, "variant")
+    >>> Json.parsed("body")["data"]["amount"].integer()
+    """
 
+    variant: Column | str
+    path: str = "$"
 
-def is_object(value: Column | str) -> Column:
-    """Whether the variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    @classmethod
+    def parsed(cls, name: str) -> Json:
+        """The value that `with_json` put into the column `name`."""
+        return cls(name)[0]
 
+    def __getitem__(self, key: str | int) -> Json:
+        return Json(self.variant, f"{self.path}[{key}]" if isinstance(key, int) else f"{self.path}.{key}")
 
-def _typed_at(value: Column | str, path: str, sql_type: str) -> Column:
-    found = value_at(value, path)
-    return F.when(F.schema_of_variant(found) == sql_type, found.try_cast(sql_type))
+    def is_object(self) -> Column:
+        """Whether this is a JSON object. Never null."""
+        return self._cast("struct<>").isNotNull()
 
+    def string(self) -> Column:
+        """A JSON string, with its escapes decoded."""
+        return self._exactly("STRING")
 
-def string_at(value: Column | str, path: str) -> Column:
-    """The JSON string at `path`; null for any other type."""
-    return _typed_at(value, path, "STRING")
+    def integer(self) -> Column:
+        """A 64-bit JSON integer; quoted digits, fractions and exponents are none."""
+        return self._exactly("BIGINT")
 
+    def unwrapped_integer(self, wrapper: str | None = None) -> Column:
+        """An integer that is plain (`"id": 5`) or wrapped under its own name (`"id": {"id": 5}`)."""
+        return F.coalesce(self[wrapper or self.path.rpartition(".")[2]].integer(), self.integer())
 
-def integer_at(value: Column | str, path: str) -> Column:
-    """The 64-bit JSON integer at `path`; null for quoted digits, fractions, exponents and the rest."""
-    return _typed_at(value, path, "BIGINT")
+    def instant(self) -> Column:
+        """A real instant written `YYYY-MM-DDThh:mm:ss[.fraction]Z`, cut to microseconds."""
+        return F.regexp_extract(self._cast("string"), _WHOLE_SECONDS + r"(\.[0-9]{1,9})?Z\z", 0).try_cast("timestamp")
 
+    def utc_seconds(self) -> Column:
+        """A real UTC time written `YYYY-MM-DDThh:mm:ss`."""
+        text = F.regexp_extract(self._cast("string"), _WHOLE_SECONDS + r"\z", 0)
+        return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
-def unwrapped_integer_at(value: Column | str, path: str, wrapper: str | None = None) -> Column:
-    """The integer at `path`, plain (`"id": 5`) or wrapped under its own name (`"id": {"id": 5}`)."""
-    wrapper = wrapper or path.rpartition(".")[2]
-    return F.coalesce(integer_at(value, path), integer_at(value, f"{path}.{wrapper}"))
+    def value(self) -> Column:
+        """Any value, as a variant of its own."""
+        return self._cast("variant")
 
+    def elements(self) -> Column:
+        """The values in a JSON array, as variants."""
+        return self._cast("array<variant>")
 
-def instant_at(value: Column | str, path: str) -> Column:
-    """The real instant written `YYYY-MM-DDThh:mm:ss[.fraction]Z` at `path`, cut to microseconds."""
-    text = F.try_variant_get(value, path, "string")
-    return F.regexp_extract(text, _WHOLE_SECONDS + r"(\.[0-9]{1,9})?Z\z", 0).try_cast("timestamp")
+    def text(self) -> Column:
+        """Any value but JSON null, as JSON text. Objects take a shortcut that spares copying them."""
+        other = F.when(~F.is_variant_null(self.value()), F.to_json(self.value()))
+        return F.when(self.is_object(), self._cast("string")).otherwise(other)
 
+    def _cast(self, sql_type: str) -> Column:
+        return F.try_variant_get(self.variant, self.path, sql_type)
 
-def utc_seconds_at(value: Column | str, path: str) -> Column:
-    """The real UTC time written `YYYY-MM-DDThh:mm:ss` at `path`."""
-    text = F.try_variant_get(value, path, "string")
-    return F.concat(F.regexp_extract(text, _WHOLE_SECONDS + r"\z", 0), F.lit("Z")).try_cast("timestamp")
+    def _exactly(self, sql_type: str) -> Column:
+        return F.when(F.schema_of_variant(self.value()) == sql_type, self._cast(sql_type))

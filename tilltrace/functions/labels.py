@@ -1,7 +1,7 @@
-"""Metric labels in canonical form: the non-empty ones as an array of (key, value), sorted by key.
+"""Metric labels in canonical form: the non-empty ones, sorted by name, in one string.
 
-Unlike a map, that array can be grouped and joined on. Unlike its text, it cannot confuse two series
-whose values hold commas or equals signs.
+Unlike a map, a string can be joined on, and it is cheap to hash, sort and shuffle. Control characters
+delimit its parts, so that commas and equals signs in a value cannot make two series look alike.
 """
 
 from __future__ import annotations
@@ -9,30 +9,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LABELS_TYPE = "array<struct<key: string, value: string>>"
+# The second sorts before every other character, which makes sorting entries the same as sorting names.
+_BEFORE_NAME = "\x01"
+_BEFORE_VALUE = "\x00"
 
 
 def canonical_labels(labels: Column | str) -> Column:
     """The canonical form of a map of labels."""
-    return F.sort_array(F.filter(F.map_entries(labels), lambda entry: entry["value"] != ""))
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.when(value != "", F.concat(F.lit(_BEFORE_NAME), name, F.lit(_BEFORE_VALUE), value))
+
+    return F.array_join(F.sort_array(F.map_values(F.transform_values(labels, entry))), "")
+
+
+def scraped_label(name: str) -> Column:
+    """Like `label`, for labels that are still a map."""
+    return F.coalesce(F.col("labels")[name], F.lit(""))
 
 
 def label(name: str) -> Column:
     """The value of one label; a missing label reads as the empty string."""
-    return F.coalesce(F.map_from_entries("labels")[name], F.lit(""))
+    rest = F.substring_index("labels", f"{_BEFORE_NAME}{name}{_BEFORE_VALUE}", -1)
+    return F.substring_index(rest, _BEFORE_NAME, 1)
+
+
+def _entry(name: str) -> Column:
+    return F.concat(F.lit(f"{_BEFORE_NAME}{name}{_BEFORE_VALUE}"), label(name))
 
 
 def labels_only(*names: str) -> Column:
     """The labels called `names`; none at all without names."""
-    return F.filter("labels", lambda entry: entry["key"].isin(list(names)))
+    return F.concat_ws("", F.lit(""), *(F.when(label(name) != "", _entry(name)) for name in sorted(names)))
 
 
 def labels_without(*names: str) -> Column:
     """All labels but those called `names`."""
-    return F.filter("labels", lambda entry: ~entry["key"].isin(list(names)))
+    kept = F.col("labels")
+    for name in names:
+        kept = F.replace(kept, _entry(name))
+    return kept
 
 
 def series_name() -> Column:
     """The labels as `name=value`, joined by commas."""
-    pairs = F.transform("labels", lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return F.array_join(pairs, ",").alias("series")
+    entries = F.replace(F.substr("labels", F.lit(2)), F.lit(_BEFORE_NAME), F.lit(","))
+    return F.replace(entries, F.lit(_BEFORE_VALUE), F.lit("=")).alias("series")

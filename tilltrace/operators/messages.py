@@ -9,22 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.json_values import (
-    instant_at,
-    integer_at,
-    is_object,
-    string_at,
-    unwrapped_integer_at,
-    value_at,
-    with_columns_once,
-    with_json,
-)
+from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.functions.records import SECRET_ACTIONS, is_action
 from tilltrace.operators.requests import ARGUMENTS, with_flow
 
 ENVELOPE = ("seq", "ts", "action", "log_level", "server_name", "user_id", "request_id")
 DEAD_LETTERS_SCHEMA = "seq bigint, reason string, raw string"
 
+_BODY = Json.parsed("body")
+_COMMON = _BODY["commonData"]
+_DATA = _BODY["data"]
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse the `raw` column once and keep every row.
@@ -34,10 +29,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     `bad_envelope`.
     """
     required = {
-        "action": string_at("body", "$.action"),
-        "ts": instant_at("body", "$.commonData.time"),
-        "user_id": unwrapped_integer_at("body", "$.commonData.userId"),
-        "request_id": unwrapped_integer_at("body", "$.commonData.requestId"),
+        "action": _BODY["action"].string(),
+        "ts": _COMMON["time"].instant(),
+        "user_id": _COMMON["userId"].unwrapped_integer(),
+        "request_id": _COMMON["requestId"].unwrapped_integer(),
     }
     well_formed = F.col("action") != ""
     for name in required:
@@ -51,8 +46,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = with_columns_once(with_json(messages, "raw", "body"), {"body": F.col("body"), **required})
     return parsed.withColumns(
         {
-            "log_level": string_at("body", "$.commonData.logLevel"),
-            "server_name": string_at("body", "$.commonData.serverName"),
+            "log_level": _COMMON["logLevel"].string(),
+            "server_name": _COMMON["serverName"].string(),
             "reason": reason,
         }
     )
@@ -65,7 +60,7 @@ def is_record() -> Column:
 
 def is_wrapped() -> Column:
     """The parsed message is in the older dialect."""
-    return is_object(value_at("body", "$.commonData.userId"))
+    return _COMMON["userId"].is_object()
 
 
 def rejected_text() -> Column:
@@ -80,13 +75,12 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 
 def data_without_secrets() -> Column:
     """The payload of a parsed message as JSON text; null if it has none or it holds credentials."""
-    data = value_at("body", "$.data")
-    return F.when(~is_action(*SECRET_ACTIONS) & ~F.is_variant_null(data), F.to_json(data)).alias("data")
+    return F.when(~is_action(*SECRET_ACTIONS), _DATA.text()).alias("data")
 
 
 def data_status() -> Column:
     """The status in the payload of a parsed message, whatever its action."""
-    return string_at("body", "$.data.status").alias("status")
+    return _DATA["status"].string().alias("status")
 
 
 def reply_status() -> Column:
@@ -96,42 +90,42 @@ def reply_status() -> Column:
 
 # Per argument: how it is read, its key in the payload, and the actions that carry it.
 _ARGUMENT_FIELDS = {
-    "product_id": (unwrapped_integer_at, "productId", ("CatalogProductReq", "CardActionReq")),
-    "cart_action": (string_at, "action", ("CardActionReq",)),
-    "order_id": (integer_at, "orderId", ("OrderActionReq", "PaymentReq")),
-    "order_action": (string_at, "actionType", ("OrderActionReq",)),
-    "provider": (string_at, "provider", ("PaymentReq",)),
-    "amount": (integer_at, "amount", ("PaymentReq",)),
+    "product_id": (Json.unwrapped_integer, "productId", ("CatalogProductReq", "CardActionReq")),
+    "cart_action": (Json.string, "action", ("CardActionReq",)),
+    "order_id": (Json.integer, "orderId", ("OrderActionReq", "PaymentReq")),
+    "order_action": (Json.string, "actionType", ("OrderActionReq",)),
+    "provider": (Json.string, "provider", ("PaymentReq",)),
+    "amount": (Json.integer, "amount", ("PaymentReq",)),
 }
 
 
 def argument(name: str) -> Column:
     """One argument of a parsed request; null on other actions and where it is missing or mistyped."""
     read, key, actions = _ARGUMENT_FIELDS[name]
-    return F.when(is_action(*actions), read("body", f"$.data.{key}")).alias(name)
+    return F.when(is_action(*actions), read(_DATA[key])).alias(name)
 
 
 def _list_entries() -> Column:
     """The entries of a parsed reply as variants, whether it lists many or holds a single product."""
-    single = value_at("body", "$.data.data")
+    single = _DATA["data"]
     return F.when(
         is_action("CatalogDbRep", "CatalogLinkedProductsDbRep", "CardListRedisRep"),
-        F.try_variant_get("body", "$.data.products", "array<variant>"),
-    ).when(is_action("CatalogProductDbRep") & is_object(single), F.array(single))
+        _DATA["products"].elements(),
+    ).when(is_action("CatalogProductDbRep") & single.is_object(), F.array(single.value()))
 
 
 def _product(entry: Column) -> Column:
     return F.struct(
-        unwrapped_integer_at(entry, "$.productId").alias("product_id"),
-        string_at(entry, "$.description").alias("description"),
-        unwrapped_integer_at(entry, "$.price").alias("price"),
+        Json(entry)["productId"].unwrapped_integer().alias("product_id"),
+        Json(entry)["description"].string().alias("description"),
+        Json(entry)["price"].unwrapped_integer().alias("price"),
     )
 
 
 def _cart_line(entry: Column) -> Column:
     return F.struct(
-        unwrapped_integer_at(entry, "$[0]", wrapper="productId").alias("product_id"),
-        integer_at(entry, "$[1]").alias("quantity"),
+        Json(entry)[0].unwrapped_integer("productId").alias("product_id"),
+        Json(entry)[1].integer().alias("quantity"),
     )
 
 
@@ -177,8 +171,8 @@ def to_records(messages: DataFrame) -> DataFrame:
             *map(argument, ARGUMENTS),
             F.when(~in_cart, F.transform(_list_entries(), _product)).alias("products"),
             F.when(in_cart, F.transform(_list_entries(), _cart_line)).alias("cart"),
-            F.when(~is_action(*SECRET_ACTIONS), string_at("body", "$.data.query")).alias("query_text"),
-            F.when(is_action("PaymentCredentialsReq"), string_at("body", "$.data.address")).alias("address"),
+            F.when(~is_action(*SECRET_ACTIONS), _DATA["query"].string()).alias("query_text"),
+            F.when(is_action("PaymentCredentialsReq"), _DATA["address"].string()).alias("address"),
             F.lit(None).cast("string").alias("secret"),
         )
     )

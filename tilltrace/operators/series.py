@@ -15,7 +15,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilltrace.functions.labels import canonical_labels, label, labels_only, series_name
+from tilltrace.functions.labels import canonical_labels, label, labels_only, scraped_label, series_name
 from tilltrace.functions.times import MINUTE, floor_time, in_range, seconds_between, shift
 from tilltrace.operators.joins import attach, top_per_group
 
@@ -34,7 +34,7 @@ _COMPARISONS: dict[str, Callable[[Column, str], Column]] = {
 class Matcher:
     """A test of one label: `=`, `!=`, or `=~` and `!~` with a pattern for the whole value."""
 
-    label: str
+    name: str
     comparison: str
     value: str
 
@@ -42,9 +42,9 @@ class Matcher:
         if self.comparison not in _COMPARISONS:
             raise ValueError(f"comparison must be one of {list(_COMPARISONS)}, not {self.comparison!r}")
 
-    def holds(self) -> Column:
+    def holds(self, read_label: Callable[[str], Column] = label) -> Column:
         """Whether a series passes; a missing label counts as the empty string."""
-        return _COMPARISONS[self.comparison](label(self.label), self.value)
+        return _COMPARISONS[self.comparison](read_label(self.name), self.value)
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,9 @@ class Selector:
             return F.col("metric").endswith(self.metric[1:])
         return F.col("metric") == self.metric
 
-    def holds(self) -> Column:
+    def holds(self, read_label: Callable[[str], Column] = label) -> Column:
         """Whether a series is selected."""
-        return reduce(and_, (matcher.holds() for matcher in self.matchers), self.names_metric())
+        return reduce(and_, (matcher.holds(read_label) for matcher in self.matchers), self.names_metric())
 
 
 def is_finite() -> Column:
@@ -73,17 +73,10 @@ def is_finite() -> Column:
 def select_samples(
     scraped: DataFrame, *selectors: Selector, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """The finite samples in `[start, end)` that any selector picks, or all of them without selectors.
-
-    Names and times are tested apart from labels so that they reach the scan.
-    """
-    samples = scraped.where(is_finite() & in_range("ts", start, end)).select(
-        "metric", canonical_labels("labels").alias("labels"), "ts", "value"
-    )
-    if not selectors:
-        return samples
-    named = reduce(or_, (selector.names_metric() for selector in selectors))
-    return samples.where(named).where(reduce(or_, (selector.holds() for selector in selectors)))
+    """The finite samples in `[start, end)` that any selector picks, or all of them without selectors."""
+    picked = reduce(or_, (selector.holds(scraped_label) for selector in selectors), F.lit(not selectors))
+    samples = scraped.where(picked & is_finite() & in_range("ts", start, end))
+    return samples.select("metric", canonical_labels("labels").alias("labels"), "ts", "value")
 
 
 def one_per_instant(samples: DataFrame) -> DataFrame:
@@ -190,3 +183,9 @@ def traffic_light(value: Column, low: float, high: float, *, higher_is_better: b
     """Green below `low`, red from `high` on and orange between; or the other way around."""
     below, above = ("red", "green") if higher_is_better else ("green", "red")
     return F.when(value < low, below).when(value < high, "orange").otherwise(above)
+
+
+def label_values(scraped: DataFrame, name: str, selector: Selector = Selector("*")) -> DataFrame:
+    """The distinct non-empty values that the selected series have for one label."""
+    values = scraped.where(selector.holds(scraped_label)).select(scraped_label(name).alias("value"))
+    return values.where(F.col("value") != "").distinct()

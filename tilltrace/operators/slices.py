@@ -11,7 +11,7 @@ from tilltrace.functions.times import EXACT_JSON_TIME
 
 # Session setting: a key with fewer rows than this is never worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.tilltrace.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 200_000
 
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16

@@ -24,7 +24,8 @@ def _views_used_by(sql: str) -> dict[str, str]:
     return views
 
 
-def _standalone(sql: str) -> str:
+def standalone(sql: str) -> str:
+    """`sql` with the shared views that it uses put in front."""
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in _views_used_by(sql).items())
     return f"WITH {views}\nSELECT * FROM (\n{sql})" if views else sql
 
@@ -32,4 +33,4 @@ def _standalone(sql: str) -> str:
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement over the input tables for each query that has an exact definition."""
     files = sorted(file for file in _PLANS.glob("*/*.sql") if file.parent != _VIEWS)
-    return {file.stem: _standalone(file.read_text(encoding="utf-8")) for file in files}
+    return {file.stem: standalone(file.read_text(encoding="utf-8")) for file in files}

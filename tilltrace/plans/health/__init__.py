@@ -22,6 +22,11 @@ def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.error_spikes(read_requests(spark, data_dir))
 
 
+def request_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step at which each flow's requests end, to find the hop where work or logs get lost."""
+    return health.request_endings(read_records(spark, data_dir), read_flow_steps(spark, data_dir))
+
+
 def log_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log volume and failures by day, service and level, with subtotals."""
     return health.log_level_rollup(read_records(spark, data_dir))

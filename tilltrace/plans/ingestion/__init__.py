@@ -90,6 +90,11 @@ def decode_reply_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_reply_lists(read_messages(spark, data_dir))
 
 
+def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages as full archive records, lists included, so that every report can run on fresh logs."""
+    return messages.to_records(read_messages(spark, data_dir))
+
+
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the record stream to a table without the records that producers sent again."""
     kept = replay(ResendFilter(spark, new_folder(spark, "resends")), read_records(spark, data_dir))

@@ -37,6 +37,11 @@ def unauthenticated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.unauthenticated_requests(read_requests(spark, data_dir))
 
 
+def failed_login_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of failed logins, one row for each rather than one for every second that the alarm lasts."""
+    return logins.failed_login_episodes(read_records(spark, data_dir))
+
+
 def login_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely break-ins: a login right after a burst of failures, with the payments attempted next."""
     return logins.login_after_failures(read_records(spark, data_dir))

@@ -21,6 +21,9 @@ SETTINGS = {
     # Streaming state lives on disk rather than on the heap, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached micro-batch lives for seconds, too briefly to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Every micro-batch runs the same few dozen plans; keep their compiled code between batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression would dominate the planning of a micro-batch.
@@ -39,8 +42,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tilltrace").config(map=SETTINGS | settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
         local_settings = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
             # On a local disk the default manager starts a shell process for every rename.
             "spark.sql.streaming.checkpointFileManagerClass": (
                 f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

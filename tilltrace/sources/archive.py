@@ -36,7 +36,7 @@ class LogArchive:
         self.records = AppendTable(
             spark, f"{folder}/records", _ARCHIVE_SCHEMA, partition_by=["action"], sort_by=["seq"]
         )
-        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA)
+        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA, sparse=True)
 
     def add(self, messages: DataFrame) -> None:
         """Archive the messages that are not archived yet, so that a rerun adds nothing."""
@@ -46,7 +46,7 @@ class LogArchive:
             named = rows.where(is_record()).withColumn("exact_action", F.col("action"))
             partitioned = named.withColumn("action", _partition_name(F.col("action"))).hint("rebalance", "action")
             self.records.append(partitioned, self.records.next_batch_id())
-            self.dead_letters.append(dead_letters(rows).hint("rebalance"), self.dead_letters.next_batch_id())
+            self.dead_letters.append(dead_letters(rows), self.dead_letters.next_batch_id())
 
     def read(self, action: str | None = None) -> DataFrame:
         """The archived records; with `action`, only its partition is read."""

@@ -21,7 +21,10 @@ SNAPSHOT_EVERY = 24
 
 
 class AppendTable:
-    """A table that only grows. Any Parquet reader can read its folder."""
+    """A table that only grows. Any Parquet reader can read its folder.
+
+    A `sparse` table takes few rows from many tasks. They are gathered first, to spare a tiny file per task.
+    """
 
     def __init__(
         self,
@@ -31,12 +34,14 @@ class AppendTable:
         *,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        sparse: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.sparse = sparse
 
     def create(self) -> None:
         """Create the table's folder if it is absent."""
@@ -62,6 +67,8 @@ class AppendTable:
         if target.exists():
             return
         rows = rows.select(*self.schema.names).to(self.schema)
+        if self.sparse:
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         pending = f"{self.path}/_pending/{batch_id}-{uuid4().hex}"
@@ -107,7 +114,7 @@ class KeyedTable:
         stored = StructType.fromDDL(f"{schema}, deleted boolean")
         self.columns = stored.names[:-1]
         self._changes, self._snapshots = (
-            AppendTable(spark, f"{path}/{part}", stored, partition_by=partition_by, sort_by=keys)
+            AppendTable(spark, f"{path}/{part}", stored, partition_by=partition_by, sort_by=keys, sparse=True)
             for part in ("changes", "snapshots")
         )
 

@@ -11,7 +11,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrace.functions.json_values import is_object, with_columns_once, with_json
+from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.operators.timeline import RunningSum, Timeline
 from tilltrace.sources.folders import Location
 from tilltrace.sources.tables import SPLIT_BYTES
@@ -50,7 +50,12 @@ def unpacked_path(path: Column | str) -> Column:
 
 
 def read_dump_text(
-    spark: SparkSession, folder: str, *, streaming: bool = False, whole_file_bytes: int = SPLIT_BYTES
+    spark: SparkSession,
+    folder: str,
+    *,
+    streaming: bool = False,
+    max_files_per_batch: int = 10_000,
+    whole_file_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The text under `folder`, once or as a stream of new files, in the form that `dump_messages` takes.
 
@@ -63,7 +68,7 @@ def read_dump_text(
     path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
     def read(whole: bool) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
+        reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch) if streaming else spark.read
         text = reader.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
         fits = F.col("_metadata.file_size") <= whole_file_bytes
         return text.where(fits if whole else ~fits).select(
@@ -84,7 +89,7 @@ def dump_messages(text: DataFrame) -> DataFrame:
     that blank lines are counted and skipped.
     """
     files = with_json(text.where("whole"), "text", "document")
-    lines = F.when(is_object("document"), F.array("text")).otherwise(F.split("text", r"\r?\n"))
+    lines = F.when(Json.parsed("document").is_object(), F.array("text")).otherwise(F.split("text", r"\r?\n"))
     of_small_files = (
         with_columns_once(files, {"lines": lines})
         .select("path", "modified_at", F.posexplode("lines").alias("place", "raw"))

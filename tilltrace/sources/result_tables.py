@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrace.functions.json_values import integer_at, string_at, utc_seconds_at, with_columns_once, with_json
+from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.functions.times import MICROSECOND, as_utc, utc_date
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.concurrency import side_by_side
@@ -61,12 +61,12 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     A message is a row if its topic names a table and its `payload` holds all columns of that table.
     """
-    by_request = _topic_has("request_id")
+    body = Json.parsed("body")
     fields = {
-        "id": F.when(by_request, integer_at("body", "$.request_id")).otherwise(integer_at("body", "$.user_id")),
-        "time": utc_seconds_at("body", "$.time"),
-        "log": F.when(_topic_has("log"), string_at("body", "$.log")),
-        "spent": F.when(_topic_has("spent"), integer_at("body", "$.spent")),
+        "id": F.when(_topic_has("request_id"), body["request_id"].integer()).otherwise(body["user_id"].integer()),
+        "time": body["time"].utc_seconds(),
+        "log": F.when(_topic_has("log"), body["log"].string()),
+        "spent": F.when(_topic_has("spent"), body["spent"].integer()),
     }
     lacks_column = F.isnull("id")
     for name in ("time", "log", "spent"):

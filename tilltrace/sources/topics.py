@@ -38,7 +38,8 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics kept as Parquet under a folder. Each batch is published exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int = 1_000) -> None:
+        self.max_files_per_batch = max_files_per_batch
         self.table = AppendTable(spark, folder, f"{_STORED_FIELDS}, topic string", partition_by=["topic"])
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
@@ -47,7 +48,8 @@ class FolderTopics:
     def subscribe(self, *names: str) -> DataFrame:
         self.table.create()
         layout = f"{_STORED_FIELDS}, batch bigint, topic string"
-        return self._incoming(self.table.spark.readStream.schema(layout).parquet(self.table.path), names)
+        reader = self.table.spark.readStream.schema(layout).option("maxFilesPerTrigger", self.max_files_per_batch)
+        return self._incoming(reader.parquet(self.table.path), names)
 
     def read(self, *names: str) -> DataFrame:
         return self._incoming(self.table.read(), names)

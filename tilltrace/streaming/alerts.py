@@ -15,7 +15,7 @@ from tilltrace.analytics.alerts import (
     state_changes,
     watched_samples,
 )
-from tilltrace.functions.labels import LABELS_TYPE, series_name
+from tilltrace.functions.labels import series_name
 from tilltrace.functions.times import instant, time_span
 from tilltrace.operators.series import SERIES
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
@@ -33,7 +33,7 @@ class AlertChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[AlertRule] = COORDINATION_RULES) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        series = f"metric string, labels {LABELS_TYPE}"
+        series = "metric string, labels string"
         self.clock = Clock(spark, f"{folder}/clock")
         self.samples = AppendTable(spark, f"{folder}/samples", f"{series}, ts timestamp, value double", sort_by=["ts"])
         self.changes = KeyedTable(

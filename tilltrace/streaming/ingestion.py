@@ -37,7 +37,7 @@ class _Router(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA)
+        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA, sparse=True)
         self.last_logins = LoginMemory(spark, f"{folder}/last_logins")
 
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ class TableLoader(StreamJob):
         self.tables.create()
         self.offsets = AppendTable(spark, f"{folder}/offsets", "msg_offset bigint, topic string")
         self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", "topic string, msg_offset bigint, reason string, payload string"
+            spark, f"{folder}/quarantine", "topic string, msg_offset bigint, reason string, payload string", sparse=True
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +141,7 @@ class DumpLoader(StreamJob):
         self.records = AppendTable(
             spark, f"{folder}/records", f"{origin}, ts timestamp, action string, user_id bigint, request_id bigint"
         )
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{origin}, reason string, raw string")
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{origin}, reason string, raw string", sparse=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as text:

@@ -64,7 +64,7 @@ class StreamJob(ABC):
         self,
         stream: DataFrame,
         every: timedelta | None = SECOND,
-        convert: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+        convert: Callable[[DataFrame, int], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Start or resume the job. With `every=None` it stops once it has read what is there.
 
@@ -74,7 +74,7 @@ class StreamJob(ABC):
         return (
             self.track(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.merge(convert(batch, batch_id), batch_id))
+            .foreachBatch(lambda batch, batch_id: self.merge(convert(batch, batch_id) if convert else batch, batch_id))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

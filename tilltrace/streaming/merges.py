@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.analytics.catalog import SIGHTING_ORDER, sightings
 from tilltrace.analytics.orders import ORDER_KEY, order_statuses
-from tilltrace.functions.labels import LABELS_TYPE, series_name
+from tilltrace.functions.labels import series_name
 from tilltrace.functions.records import failed, in_flow, is_action, is_login, is_page_view, is_product_view
 from tilltrace.functions.times import MINUTE, floor_time, instant, time_span, utc_date
 from tilltrace.operators.requests import assemble_requests, with_flow
@@ -179,7 +179,7 @@ class MetricRollup(MergedTable):
 
     def __init__(self, spark: SparkSession, folder: str, width: timedelta = 5 * MINUTE) -> None:
         self.width = width
-        series = f"metric string, labels {LABELS_TYPE}"
+        series = "metric string, labels string"
         self.unusable = AppendTable(spark, f"{folder}/unusable", SAMPLES_SCHEMA)
         self.samples = AppendTable(
             spark, f"{folder}/samples", f"{series}, window_start timestamp, ts timestamp, value double"

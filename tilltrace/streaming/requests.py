@@ -11,6 +11,7 @@ from tilltrace.functions.times import SECOND, instant, micros, micros_between, s
 from tilltrace.operators.requests import REQUEST_KEY, with_flow
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
 from tilltrace.sources.concurrency import side_by_side
+from tilltrace.sources.scratch import cached
 from tilltrace.sources.tables import RECORDS_SCHEMA
 from tilltrace.streaming.job import Clock, StreamJob, with_lateness
 
@@ -38,8 +39,11 @@ class ResendFilter(StreamJob):
         return _with_state(stream, copies.agg(F.min("seq").alias("seq")).select("seq"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        firsts = rows.where("is_state").select("seq")
-        self.records.append(rows.where(~F.col("is_state")).join(firsts, "seq", "left_semi"), batch_id)
+        records, firsts = rows.where(~F.col("is_state")), rows.where("is_state")
+        # Resends are usually few. Once Spark has seen how few, it removes them without shuffling the records.
+        with cached(records.select("seq").join(firsts, "seq", "left_anti")) as resent:
+            resent.count()
+            self.records.append(records.join(resent, "seq", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         """The kept records, with all their columns."""

@@ -104,8 +104,9 @@ class ServiceErrors(StreamJob):
             f"{folder}/untimely",
             "seq bigint, received_at timestamp, ts timestamp, action string, log_level string,"
             " server_name string, user_id bigint, request_id bigint, status string",
+            sparse=True,
         )
-        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA)
+        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA, sparse=True)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return parse_messages(batch).select(*ENVELOPE, "received_at", data_status(), "reason", rejected_text())
