@@ -22,7 +22,7 @@ COUNTED_ACTIONS = {
 }
 
 # k-means stops at a local optimum, so it is started several times and the best result is kept.
-STARTS = ("k-means||", "k-means||", "k-means||", "random")
+N_STARTS = 4
 
 
 def behaviour_counts(records: DataFrame) -> DataFrame:
@@ -49,14 +49,15 @@ def fit_segments(counts: DataFrame, n_segments: int = 4) -> Column:
         .select("n_users", array_to_vector(F.array(*_coordinates())).alias("features"))
     )
 
-    def fit(seed: int, start: str) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=n_segments, seed=seed, initMode=start, weightCol="n_users", tol=0.01).fit(points)
+    def fit(k: int, seed: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=k, seed=seed, initMode="random", weightCol="n_users", tol=0.01).fit(points)
         return model.summary.trainingCost, sorted((center.tolist() for center in model.clusterCenters()), key=sum)
 
     with cached(points):
-        if points.count() < 2:
+        k = min(n_segments, points.count())
+        if k < 2:
             return F.lit(0)
-        _, centers = min(side_by_side(counts.sparkSession, *(partial(fit, *start) for start in enumerate(STARTS))))
+        _, centers = min(side_by_side(counts.sparkSession, *(partial(fit, k, seed) for seed in range(N_STARTS))))
     distances = F.array(*map(_squared_distance, centers))
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 

@@ -26,6 +26,10 @@ SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Every micro-batch runs the same few dozen plans; keep their compiled code between batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation each start of a stream gets a class loader of its own and compiles everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Plans are rendered again after every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of each expression would dominate the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
