@@ -32,8 +32,15 @@ def test_a_batch_is_appended_once_and_a_failed_write_leaves_no_rows(spark, tmp_p
     assert sorted_rows(table.read()) == sorted_rows(spark.read.parquet(str(tmp_path)).drop("batch")) == [(1, "first")]
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], snapshot_every=2)
+def test_a_table_with_another_schema_is_refused(spark, tmp_path):
+    for _ in range(2):
+        AppendTable(spark, str(tmp_path), PAIRS).create()
+    with pytest.raises(ValueError, match="another schema"):
+        AppendTable(spark, str(tmp_path), "id bigint").create()
+
+
+def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], compact_every=2)
     versions = [[(1, "a"), (2, "b")], [(1, "a"), (3, None)], [(1, "c"), (3, None)], [(2, "d")], [(2, "d"), (4, "e")]]
     for batch_id, rows in enumerate(versions):
         table.revise(table.read(batch_id), frame(spark, PAIRS, rows), batch_id)
@@ -42,7 +49,11 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     assert sorted_rows(table.lookup(frame(spark, "id bigint", [(1,), (2,), (2,)]))) == [(2, "d")]
 
     needed = table.read().inputFiles() + table.read(before=4).inputFiles()
-    assert len(table.superseded()) == 5
+    assert [folder.removeprefix(f"{tmp_path}/") for folder in sorted(table.superseded())] == [
+        *(f"changes/batch={batch_id}" for batch_id in range(4)),
+        "compacted_1/batch=1",
+        "compacted_1/batch=3",
+    ]
     assert not any(f"{folder}/" in file for folder in table.superseded() for file in needed)
 
 

@@ -93,9 +93,13 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if kind not in SOURCES.get(args.source, ()):
         usable = ", ".join(source for source, kinds in SOURCES.items() if kind in kinds)
         raise SystemExit(f"{args.job} cannot read from {args.source}; choose from: {usable}")
-    convert = lines_as_messages if (args.source, kind) == ("lines", "messages") else None
+    job, stream = _build_job(spark, job_type, args), _open_source(spark, kind, args)
     every = None if args.once else args.every * SECOND
-    _build_job(spark, job_type, args).start(_open_source(spark, kind, args), every, convert).awaitTermination()
+    if (args.source, kind) == ("lines", "messages"):
+        writer = job.converting_writer(stream, lines_as_messages, every)
+    else:
+        writer = job.writer(stream, every)
+    writer.start().awaitTermination()
 
 
 def _build_job(spark: SparkSession, job_type: type[StreamJob], args: Namespace) -> StreamJob:

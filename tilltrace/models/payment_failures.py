@@ -12,6 +12,8 @@ from tilltrace.functions.records import failed
 from tilltrace.operators.timeline import Previous, RunningSum, Timeline
 from tilltrace.sources.scratch import materialize
 
+N_FEATURES = 7
+
 # Keeps predictions strictly between 0 and 1, so that their log loss is finite.
 _CERTAINTY_MARGIN = 1e-6
 
@@ -53,9 +55,15 @@ def payment_features(requests: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to `payment_features`; there must be at least one."""
-    labelled = examples.select(F.col("failed").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
+    """Fit a logistic regression to `payment_features`.
+
+    As in Laplace's rule, the prior is one failure and one success, which keeps the fit defined when the
+    examples show only one outcome or none.
+    """
+    prior = examples.sparkSession.range(2, numPartitions=1).select("id", F.lit([0.0] * N_FEATURES))
+    labelled = examples.select(F.col("failed").cast("double").alias("label"), "features").union(prior)
+    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    return regression.fit(labelled.withColumn("features", array_to_vector("features")))
 
 
 def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,15 +47,18 @@ def as_of(
     return matched.where(F.col("_second") != rows_first).select(*rows.columns, value)
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, position: str, *other_keys: str) -> DataFrame:
-    """The `rows` whose `position` and other keys are absent from `stored`.
+def not_yet_in(rows: DataFrame, stored: DataFrame, position: str, lanes: Sequence[Column] = ()) -> DataFrame:
+    """The `rows` that are absent from `stored`, whose columns are the `position` and any other keys.
 
-    Positions rise with arrival, so restricting `stored` to the range of `rows` lets Parquet statistics
-    skip all of its history but the files that overlap them.
+    Positions rise with arrival, so restricting `stored` to the range of `rows` lets Parquet statistics skip
+    all of its history but the files that overlap them. `lanes` are conditions that divide the rows into
+    parts with a numbering, and so a range, of their own.
     """
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    overlap = stored.where(F.col(position).between(first, last))
-    return rows.join(overlap, [position, *other_keys], "left_anti")
+    lanes = lanes or [F.lit(True)]
+    in_lane = [F.when(lane, F.col(position)) for lane in lanes]
+    ranges = rows.agg(*(F.array(F.min(positions), F.max(positions)) for positions in in_lane)).first()
+    overlaps = (lane & F.col(position).between(*bounds) for lane, bounds in zip(lanes, ranges))
+    return rows.join(stored.where(reduce(or_, overlaps)), stored.columns, "left_anti")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

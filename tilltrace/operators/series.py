@@ -103,13 +103,10 @@ def _rise(before: Column, after: Column) -> Column:
 
 def step_summaries(samples: DataFrame, step: timedelta = MINUTE) -> DataFrame:
     """Per series and step: its first sample, its last (`last_ts`, `value`) and the `rise` between them."""
-    # Of the samples at one instant the greatest sorts last, so one sort serves both windows.
-    in_step = Window.partitionBy(*SERIES_STEP).orderBy("ts", "value")
+    in_step = Window.partitionBy(*SERIES_STEP).orderBy("ts")
     return (
-        samples.withColumn("step_start", floor_time("ts", step))
-        .distinct()
-        .withColumn("superseded", F.lead("ts").over(in_step).eqNullSafe(F.col("ts")))
-        .where(~F.col("superseded"))
+        one_per_instant(samples)
+        .withColumn("step_start", floor_time("ts", step))
         .withColumn("rise", _rise(F.lag("value").over(in_step), F.col("value")))
         .groupBy(*SERIES_STEP)
         .agg(

@@ -50,6 +50,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         local_settings = {
             "spark.sql.shuffle.partitions": cores,
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            # Logs compress so well that even a megabyte of them is worth several cores.
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             # On a local disk the default manager starts a shell process for every rename.
             "spark.sql.streaming.checkpointFileManagerClass": (
                 f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -25,8 +25,9 @@ _ARCHIVE_SCHEMA = """
 
 
 def _partition_name(action: Column) -> Column:
-    """The action itself if every file system accepts it as a folder name, and otherwise `~other`."""
-    return F.when(action.rlike(r"\A[A-Za-z][A-Za-z0-9]{0,99}\z"), action).otherwise("~other")
+    """The action itself if every file system accepts it as a folder name, and otherwise a hash of it."""
+    hashed = F.concat(F.lit("~"), F.hex(F.xxhash64(action)))
+    return F.when(action.rlike(r"\A[A-Za-z][A-Za-z0-9]{0,99}\z"), action).otherwise(hashed)
 
 
 class LogArchive:

@@ -7,17 +7,21 @@ well. Nothing is ever overwritten or deleted, and a table has one writer at a ti
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tilltrace.operators.joins import attach, top_per_group
 from tilltrace.sources.folders import Location
 
-# Batches of changes after which a keyed table is written out whole, which bounds the work of a read.
-SNAPSHOT_EVERY = 24
+# A keyed table compacts this many batches into one, that many of those into one again, and so on.
+COMPACT_EVERY = 16
+_COMPACTION_TIERS = 4
 
 
 class AppendTable:
@@ -42,10 +46,18 @@ class AppendTable:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.sparse = sparse
+        # Kept from the first append on: the only writer need not list its own table again.
+        self._known_batches: list[int] | None = None
 
     def create(self) -> None:
-        """Create the table's folder if it is absent."""
-        Location(self.spark, self.path).make_folder()
+        """Create the table with its schema if it is absent, and refuse a table that has another."""
+        declared = Location(self.spark, f"{self.path}/_schema.json")
+        if not declared.exists():
+            pending = self._new_pending_path()
+            Location(self.spark, pending).write_text(self.schema.json())
+            Location(self.spark, pending).move_to(declared)
+        elif declared.read_text() != self.schema.json():
+            raise ValueError(f"{self.path} holds a table with another schema")
 
     def folder_of(self, batch_id: int) -> str:
         """Where a batch is stored."""
@@ -53,8 +65,10 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The ids of the stored batches in ascending order, or only of those below `before`."""
-        names = Location(self.spark, self.path).children()
-        ids = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        ids = self._known_batches
+        if ids is None:
+            names = Location(self.spark, self.path).children()
+            ids = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
     def next_batch_id(self) -> int:
@@ -71,9 +85,11 @@ class AppendTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        pending = f"{self.path}/_pending/{batch_id}-{uuid4().hex}"
+        pending = self._new_pending_path()
         rows.write.partitionBy(*self.partition_by).parquet(pending)
+        earlier = self.batches()
         Location(self.spark, pending).move_to(target)
+        self._known_batches = [*earlier, batch_id]
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches below `before`."""
@@ -91,12 +107,16 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder_of, batch_ids)).select(*schema.names)
 
+    def _new_pending_path(self) -> str:
+        return f"{self.path}/_pending/{uuid4().hex}"
+
 
 class KeyedTable:
     """A table with one row per non-null key, stored as the rows that each batch changed.
 
     Writing costs only as much as the change. Because earlier versions stay, a retried batch can read the
-    table as it was `before` that batch, and so repeats its first attempt exactly.
+    table as it was `before` that batch, and so repeats its first attempt exactly. Compaction keeps both the
+    folders that a read opens and the times that a row is rewritten logarithmic in the number of batches.
     """
 
     def __init__(
@@ -107,24 +127,27 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         partition_by: Sequence[str] = (),
-        snapshot_every: int = SNAPSHOT_EVERY,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.compact_every = compact_every
         stored = StructType.fromDDL(f"{schema}, deleted boolean")
         self.columns = stored.names[:-1]
-        self._changes, self._snapshots = (
-            AppendTable(spark, f"{path}/{part}", stored, partition_by=partition_by, sort_by=keys, sparse=True)
-            for part in ("changes", "snapshots")
-        )
+        self._tiers = [
+            AppendTable(spark, f"{path}/{name}", stored, partition_by=partition_by, sort_by=keys, sparse=True)
+            for name in ("changes", *(f"compacted_{tier + 1}" for tier in range(_COMPACTION_TIERS)))
+        ]
+        self._changes = self._tiers[0]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch. Filters on keys reach the scan."""
-        return self._resolve(before, None)
+        return self._resolve(before, lambda versions: versions)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for the rows that agree with one of `wanted`, whose columns are some of the keys."""
-        return self._resolve(before, wanted)
+        # A whole key has few versions, but a part of the key can be hot.
+        join = DataFrame.join if set(wanted.columns) == set(self.keys) else attach
+        return self._resolve(before, lambda versions: join(versions, wanted.distinct(), wanted.columns, "left_semi"))
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a stored batch inserted or updated."""
@@ -158,30 +181,32 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a retry needs any more, for the site's retention to clear."""
         last_batch = self._changes.next_batch_id() - 1
-        base = max(self._snapshots.batches(last_batch), default=-1)
-        old_changes = map(self._changes.folder_of, self._changes.batches(base + 1))
-        return [*old_changes, *map(self._snapshots.folder_of, self._snapshots.batches(base))]
-
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes since."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        base = max(snapshot, default=-1)
-        return snapshot, [batch_id for batch_id in self._changes.batches(before) if batch_id > base]
-
-    def _resolve(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
-        snapshot, changes = self._live_batches(before)
-        versions = self._changes.read_batches(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read_batches(snapshot))
-        if wanted is not None:
-            versions = versions.join(wanted.distinct(), wanted.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-            versions = versions.withColumn("age", age).where(F.col("age") == 1)
+        live = self._live_batches(last_batch)
+        return [tier.folder_of(old) for tier in live for old in tier.batches(last_batch) if old not in live[tier]]
+
+    def _live_batches(self, before: int | None) -> dict[AppendTable, list[int]]:
+        """Per tier, the batches that no higher tier covers. A compacted batch has the id of its last part."""
+        live, covered = {}, -1
+        for tier in reversed(self._tiers):
+            live[tier] = [batch_id for batch_id in tier.batches(before) if batch_id > covered]
+            covered = max(live[tier], default=covered)
+        return live
+
+    def _resolve(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self._live_batches(before)
+        parts = [tier.read_batches(batch_ids) for tier, batch_ids in live.items() if batch_ids]
+        versions = narrow(reduce(DataFrame.unionByName, parts)) if parts else self._changes.read_batches([])
+        if sum(map(len, live.values())) > 1:
+            versions = self._newest(versions)
         return versions.where(~F.col("deleted")).select(*self.columns)
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.keys, [F.desc("batch")], 1)
+
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
         self._changes.append(changes, batch_id)
-        _, since_snapshot = self._live_batches(batch_id + 1)
-        if len(since_snapshot) >= self.snapshot_every:
-            self._snapshots.append(self.read(batch_id + 1).withColumn("deleted", F.lit(False)), batch_id)
+        for tier, next_tier in pairwise(self._tiers):
+            waiting = self._live_batches(batch_id + 1)[tier]
+            if len(waiting) < self.compact_every:
+                break
+            next_tier.append(self._newest(tier.read_batches(waiting)), batch_id)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.operators.timeline import RunningSum, Timeline
 from tilltrace.sources.folders import Location
+from tilltrace.sources.scratch import compute
 from tilltrace.sources.tables import SPLIT_BYTES
 
 # `seq` of a line source is the batch id followed by this many bits for the line's place in the batch.
@@ -28,7 +29,7 @@ def unpack_dumps(files: DataFrame, folder: str) -> None:
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri()
+    uri = re.sub(r"\As3a:", "s3:", target.uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -41,7 +42,7 @@ def unpack_dumps(files: DataFrame, folder: str) -> None:
                     output.write(content.as_buffer() if content.is_valid else b"")
             yield batch.select(["path"])
 
-    files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    compute(files.select("path", "content").mapInArrow(write, "path string"))
 
 
 def unpacked_path(path: Column | str) -> Column:

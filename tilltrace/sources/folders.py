@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,16 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file; it must not exist yet."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode("utf-8"))
+
     def make_folder(self) -> None:
         """Create the folder and its parents if absent."""
         self._files.mkdirs(self._path)

@@ -55,11 +55,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "stage"))
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute all of `rows` for the side effects of doing so."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
+    """Compute and cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed.
+
+    Filling the cache first keeps concurrent readers from each computing it, and tells Spark its true size.
+    """
     rows.persist()
     try:
+        compute(rows)
         yield rows
     finally:
         rows.unpersist()

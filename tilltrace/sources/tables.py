@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.sources.folders import Location
@@ -30,19 +32,18 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _read_for_parsing(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """Read a table of text, dealing it out to all cores if it is too small to occupy them by itself."""
-    table = _read(spark, data_dir, name, schema)
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table of costly rows out to all cores, if its files are too few and small to occupy them."""
+    spark, files = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    few_files = len(table.inputFiles()) < cores
-    if few_files and Location(spark, f"{data_dir}/{name}.parquet").size() < SPLIT_BYTES:
+    if len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < SPLIT_BYTES:
         return table.repartition(cores, table.columns[0])
     return table
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log topic: one raw message per row, `seq` being its place in arrival order."""
-    return _read_for_parsing(spark, data_dir, "log_messages", MESSAGES_SCHEMA)
+    return spread(_read(spark, data_dir, "log_messages", MESSAGES_SCHEMA))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,12 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log dumps, one file per row."""
-    return _read_for_parsing(spark, data_dir, "log_files", FILES_SCHEMA)
+    return spread(_read(spark, data_dir, "log_files", FILES_SCHEMA))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the five result topics."""
-    return _read_for_parsing(spark, data_dir, "table_feed", FEED_SCHEMA)
+    return spread(_read(spark, data_dir, "table_feed", FEED_SCHEMA))
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tilltrace.analytics.alerts import (
 from tilltrace.functions.labels import series_name
 from tilltrace.functions.times import instant, time_span
 from tilltrace.operators.series import SERIES
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
+from tilltrace.sources.batch_tables import KeyedTable
 from tilltrace.sources.concurrency import side_by_side
 from tilltrace.streaming.job import Clock, StreamJob
 
@@ -35,7 +35,9 @@ class AlertChanges(StreamJob):
         self.rules = rules
         series = "metric string, labels string"
         self.clock = Clock(spark, f"{folder}/clock")
-        self.samples = AppendTable(spark, f"{folder}/samples", f"{series}, ts timestamp, value double", sort_by=["ts"])
+        self.samples = KeyedTable(
+            spark, f"{folder}/samples", f"{series}, ts timestamp, value double", ["ts", *SERIES, "value"]
+        )
         self.changes = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -43,8 +45,8 @@ class AlertChanges(StreamJob):
             ["eval_ts", *SERIES],
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return watched_samples(batch, self.rules)
+    def track(self, stream: DataFrame) -> DataFrame:
+        return watched_samples(stream, self.rules)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         (earliest, _), previous_clock, now, _ = side_by_side(
@@ -52,7 +54,7 @@ class AlertChanges(StreamJob):
             lambda: time_span(rows),
             lambda: self.clock.before(batch_id),
             lambda: self.clock.advance(rows, batch_id),
-            lambda: self.samples.append(rows, batch_id),
+            lambda: self.samples.upsert(rows.distinct(), batch_id),
         )
         if earliest is None:
             return

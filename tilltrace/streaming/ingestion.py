@@ -20,7 +20,7 @@ from tilltrace.operators.messages import (
     parse_messages,
     rejected_text,
 )
-from tilltrace.sources.batch_tables import AppendTable
+from tilltrace.sources.batch_tables import AppendTable, KeyedTable
 from tilltrace.sources.concurrency import side_by_side
 from tilltrace.sources.dumps import dump_messages
 from tilltrace.sources.result_tables import TABLE_COLUMNS, ResultTables, encode_rows, parse_feed, split_by_table
@@ -40,10 +40,10 @@ class _Router(StreamJob):
         self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA, sparse=True)
         self.last_logins = LoginMemory(spark, f"{folder}/last_logins")
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def track(self, stream: DataFrame) -> DataFrame:
         status = F.when(is_action("LoginRep"), data_status()).alias("status")
         fields = ("seq", "ts", "action", "user_id", "request_id", status, "reason", rejected_text())
-        return parse_messages(batch).select(*fields)
+        return parse_messages(stream).select(*fields)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         records = rows.where(is_record()).withColumns({"time": floor_time("ts", SECOND), "log": F.col("action")})
@@ -106,26 +106,26 @@ class TableLoader(StreamJob):
         super().__init__(spark, folder)
         self.tables = ResultTables(spark, f"{folder}/tables")
         self.tables.create()
-        self.offsets = AppendTable(spark, f"{folder}/offsets", "msg_offset bigint, topic string")
+        self.offsets = KeyedTable(
+            spark, f"{folder}/offsets", "topic string, msg_offset bigint", ["topic", "msg_offset"]
+        )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", "topic string, msg_offset bigint, reason string, payload string", sparse=True
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = not_yet_in(batch, self.offsets.read(batch_id), "msg_offset", "topic")
-        super().merge(unseen, batch_id)
-
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def track(self, stream: DataFrame) -> DataFrame:
         rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        return parse_feed(batch).withColumn("payload", rejected_payload).distinct()
+        return parse_feed(stream).withColumn("payload", rejected_payload)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self.tables.append(split_by_table(rows), batch_id),
-            lambda: self.quarantine.append(rows.where(F.col("reason").isNotNull()), batch_id),
-            lambda: self.offsets.append(rows, batch_id),
-        )
+        topics = [*(F.col("topic") == name for name in TABLE_COLUMNS), ~F.col("topic").isin(*TABLE_COLUMNS)]
+        with cached(not_yet_in(rows, self.offsets.read(batch_id), "msg_offset", topics).distinct()) as new:
+            side_by_side(
+                self.spark,
+                lambda: self.tables.append(split_by_table(new), batch_id),
+                lambda: self.quarantine.append(new.where(F.col("reason").isNotNull()), batch_id),
+                lambda: self.offsets.upsert(new, batch_id),
+            )
 
     def result(self) -> DataFrame:
         """The rows of all five tables."""
@@ -143,12 +143,10 @@ class DumpLoader(StreamJob):
         )
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{origin}, reason string, raw string", sparse=True)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as text:
-            super().merge(text, batch_id)
-
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return parse_messages(dump_messages(batch)).select(*self.records.schema.names, "reason", rejected_text())
+            parsed = parse_messages(dump_messages(text))
+            super().run_batch(parsed.select(*self.records.schema.names, "reason", rejected_text()), batch_id)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         side_by_side(

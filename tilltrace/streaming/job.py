@@ -40,49 +40,47 @@ class StreamJob(ABC):
         """The streaming part of the job. Of an aggregation, each batch holds the groups that changed."""
         return stream
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        """Work on a micro-batch that should be done once for all outputs."""
-        return batch
-
     @abstractmethod
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the outputs of one prepared batch. Repeating a batch must change nothing."""
+        """Write the outputs of one batch of tracked rows. Repeating a batch must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has produced so far, read back from its outputs."""
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Prepare and process one micro-batch."""
-        with cached(self.prepare(batch)) as rows:
-            # Also commits the state store when a retry finds all outputs written already.
-            rows.count()
-            with _adaptive_execution(batch.sparkSession):
-                self.process(rows, batch_id)
-
-    def start(
-        self,
-        stream: DataFrame,
-        every: timedelta | None = SECOND,
-        convert: Callable[[DataFrame, int], DataFrame] | None = None,
-    ) -> StreamingQuery:
-        """Start or resume the job. With `every=None` it stops once it has read what is there.
-
-        `convert` brings each batch of a source with another layout, such as lines of text, into ours.
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute one batch of tracked rows once for all outputs, and process it."""
+        # Filling the cache also commits the state store when a retry finds all outputs written already.
+        with cached(batch), _adaptive_execution(batch.sparkSession):
+            self.process(batch, batch_id)
+
+    def writer(self, stream: DataFrame, every: timedelta | None = SECOND) -> DataStreamWriter:
+        """The job on `stream`, ready to start or resume. With `every=None` it stops once it has caught up."""
+        return self._writer(self.track(stream), self.run_batch, every)
+
+    def converting_writer(
+        self, stream: DataFrame, convert: Callable[[DataFrame, int], DataFrame], every: timedelta | None = SECOND
+    ) -> DataStreamWriter:
+        """Like `writer`, for a source that `convert` can bring into the job's layout only batch by batch.
+
+        `track` then sees one batch at a time, so this suits only jobs that keep no state there.
         """
-        trigger = {"processingTime": duration(every)} if every else {"availableNow": True}
-        return (
-            self.track(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.merge(convert(batch, batch_id) if convert else batch, batch_id))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            self.run_batch(self.track(convert(batch, batch_id)), batch_id)
+
+        return self._writer(stream, run, every)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever the stream holds that the job has not seen, then stop."""
-        self.start(stream, every=None).awaitTermination()
+        self.writer(stream, every=None).start().awaitTermination()
+
+    def _writer(
+        self, stream: DataFrame, run: Callable[[DataFrame, int], None], every: timedelta | None
+    ) -> DataStreamWriter:
+        trigger = {"processingTime": duration(every)} if every else {"availableNow": True}
+        sink = stream.writeStream.outputMode("update").foreachBatch(run)
+        return sink.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
 
 
 @contextmanager

@@ -60,8 +60,8 @@ class ConfirmedSessions(StreamJob):
             " seconds double",
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return logins_and_logouts(batch.where(from_service("Login")))
+    def track(self, stream: DataFrame) -> DataFrame:
+        return logins_and_logouts(stream.where(from_service("Login")))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         side_by_side(
@@ -90,8 +90,8 @@ class OnlineUsers(StreamJob):
         )
         self.counts = AppendTable(spark, f"{folder}/counts", "n_online bigint")
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return login_progress(batch)
+    def track(self, stream: DataFrame) -> DataFrame:
+        return login_progress(stream)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         known = self.users.lookup(rows.select("user_id"), batch_id)

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics.catalog import SIGHTING_ORDER, sightings
@@ -18,6 +18,7 @@ from tilltrace.analytics.orders import ORDER_KEY, order_statuses
 from tilltrace.functions.labels import series_name
 from tilltrace.functions.records import failed, in_flow, is_action, is_login, is_page_view, is_product_view
 from tilltrace.functions.times import MINUTE, floor_time, instant, time_span, utc_date
+from tilltrace.operators.joins import attach
 from tilltrace.operators.requests import assemble_requests, with_flow
 from tilltrace.operators.series import SERIES, is_finite, one_per_instant, select_samples
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
@@ -69,7 +70,7 @@ class OrderBook(MergedTable):
     def merge(self, load: DataFrame, load_id: int) -> None:
         self.records.append(with_flow(load, self.order_steps), load_id)
         users = self.records.read_batches([load_id]).select("user_id").distinct()
-        history = self.records.read(load_id + 1).join(users, "user_id", "left_semi")
+        history = attach(self.records.read(load_id + 1), users, ["user_id"], "left_semi")
         statuses = order_statuses(assemble_requests(history, self.order_steps))
         self.orders.revise(self.orders.lookup(users, load_id), statuses, load_id)
 
@@ -139,21 +140,8 @@ class DailyUserSummary(MergedTable):
         )
 
     def merge(self, load: DataFrame, load_id: int) -> None:
-        keys = self.days.keys
         records = load.withColumn("log_date", utc_date("ts"))
-        touched = F.col("log_date").isin([row.log_date for row in records.select("log_date").distinct().collect()])
-
-        ids = F.create_map(F.lit(False), "request_id", F.lit(True), F.when(is_product_view(), F.col("product_id")))
-        named = records.select(*keys, F.explode(ids).alias("is_product", "id")).dropna().distinct()
-        known = self.seen_ids.read(load_id).where(touched)
-        self.seen_ids.append(named.join(known, named.columns, "left_anti"), load_id)
-
-        new_ids = (
-            self.seen_ids.read_batches([load_id])
-            .groupBy(*keys)
-            .agg(F.count_if(~F.col("is_product")).alias("n_requests"), F.count_if("is_product").alias("n_products"))
-        )
-        activity = records.groupBy(*keys).agg(
+        activity = records.groupBy(*self.days.keys).agg(
             F.count("*").alias("n_records"),
             F.count_if(is_login()).alias("n_logins"),
             F.count_if(is_action("LoginRep") & failed()).alias("n_failed_logins"),
@@ -163,8 +151,22 @@ class DailyUserSummary(MergedTable):
         )
         merges = {name: F.sum(name) for name in self.days.columns if name.startswith("n_")}
         merges |= {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts")}
-        additions = activity.unionByName(new_ids, allowMissingColumns=True)
-        self.days.accumulate(additions, merges, load_id, within=touched)
+        with cached(activity):
+            touched = F.col("log_date").isin(activity.agg(F.collect_set("log_date")).first()[0])
+            additions = activity.unionByName(self._count_new_ids(records, touched, load_id), allowMissingColumns=True)
+            self.days.accumulate(additions, merges, load_id, within=touched)
+
+    def _count_new_ids(self, records: DataFrame, touched: Column, load_id: int) -> DataFrame:
+        """Store the ids that are new to their user and day, and return a count of 1 for each."""
+        ids = F.create_map(F.lit(False), "request_id", F.lit(True), F.when(is_product_view(), F.col("product_id")))
+        named = records.select(*self.days.keys, F.explode(ids).alias("is_product", "id")).dropna().distinct()
+        known = self.seen_ids.read(load_id).where(touched)
+        self.seen_ids.append(named.join(known, named.columns, "left_anti"), load_id)
+        return self.seen_ids.read_batches([load_id]).select(
+            *self.days.keys,
+            (~F.col("is_product")).cast("bigint").alias("n_requests"),
+            F.col("is_product").cast("bigint").alias("n_products"),
+        )
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -69,8 +69,8 @@ class _Publisher(StreamJob):
 class TracePublisher(_Publisher):
     """Publishes every record twice, under its request and under its user, without credentials."""
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return parse_messages(batch).where(is_record()).select(*ENVELOPE, data_without_secrets())
+    def track(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream).where(is_record()).select(*ENVELOPE, data_without_secrets())
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.topics.send(self._traces(rows), batch_id)
@@ -109,9 +109,9 @@ class LogMonitor(_Publisher):
             spark, f"{folder}/failures", FAILURE_WINDOWS_SCHEMA, ["window_start", "window_end", "user_id"]
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def track(self, stream: DataFrame) -> DataFrame:
         fields = (*ENVELOPE, reply_status(), argument("cart_action"), data_without_secrets(), "reason")
-        return parse_messages(batch).select(*fields)
+        return parse_messages(stream).select(*fields)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         records = rows.where(is_record())
@@ -121,12 +121,12 @@ class LogMonitor(_Publisher):
         self.topics.send(reduce(DataFrame.unionByName, [self._traces(records), rejects, *findings]), batch_id)
 
     def _count_online(self, records: DataFrame, batch_id: int) -> DataFrame:
-        self.online.process(self.online.prepare(records), batch_id)
+        self.online.process(self.online.track(records), batch_id)
         count = self.online.counts.read_batches([batch_id]).withColumnRenamed("n_online", "n")
         return self._envelopes(count, F.lit("online"), F.lit(0), F.struct("n", "batch"))
 
     def _close_sessions(self, records: DataFrame, batch_id: int) -> DataFrame:
-        self.sessions.process(self.sessions.prepare(records), batch_id)
+        self.sessions.process(self.sessions.track(records), batch_id)
         closed = self.sessions.sessions.read_batches([batch_id])
         return self._envelopes(closed, F.lit("sessions"), F.col("user_id"), F.struct("*"))
 

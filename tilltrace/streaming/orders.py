@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.orders import ORDER_KEY, RESERVATION_TIME, with_next_payment
 from tilltrace.functions.records import failed, is_action, succeeded
 from tilltrace.functions.times import MINUTE, floor_time, instant, shift
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
+from tilltrace.sources.batch_tables import KeyedTable
 from tilltrace.sources.concurrency import side_by_side
 from tilltrace.sources.scratch import cached
 from tilltrace.streaming.job import Clock, StreamJob
@@ -45,10 +45,11 @@ def _failed_payments(stream: DataFrame, *fields: str) -> DataFrame:
 class _SortedAggregateJob(StreamJob):
     """A job whose aggregation Spark runs by sorting."""
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 fails to prune the columns of a cached frame with a sort order. Coalescing drops that
         # order and, at the number of partitions that the batch has anyway, moves nothing.
-        return batch.coalesce(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        super().run_batch(batch.coalesce(n_partitions), batch_id)
 
 
 class PaymentFailureAlarms(_SortedAggregateJob):
@@ -139,10 +140,11 @@ class OrderSequenceAlarms(_SortedAggregateJob):
         self.orders = KeyedTable(
             spark, f"{folder}/orders", "user_id bigint, order_id bigint, reserved bigint, refunded bigint", ORDER_KEY
         )
-        self.alarms = AppendTable(
+        self.alarms = KeyedTable(
             spark,
             f"{folder}/alarms",
             "effect_seq bigint, alarm string, user_id bigint, order_id bigint, request_id bigint, ts timestamp",
+            ["effect_seq", "alarm"],
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
@@ -168,7 +170,7 @@ class OrderSequenceAlarms(_SortedAggregateJob):
         purchases = rows.where(F.col("order_action") == "Paid").join(self.orders.changed_in(batch_id), ORDER_KEY)
         alarms = purchases.withColumn("alarm", F.explode(F.array_compact(raised)))
         # A resent record makes the aggregation repeat an action whose alarms are out already.
-        self.alarms.append(alarms.join(self.alarms.read(batch_id), "effect_seq", "left_anti"), batch_id)
+        self.alarms.upsert(alarms.join(self.alarms.read(batch_id), "effect_seq", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         """All alarms."""

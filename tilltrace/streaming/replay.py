@@ -55,10 +55,11 @@ def replay(job: StreamJob, table: DataFrame, position: Column | str = "seq", n_b
     inbox = f"{job.folder}/replay/inbox"
     Location(spark, inbox).make_folder()
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    catch_up = job.writer(stream, every=None)
     if Location(spark, inbox).children():
-        job.catch_up(stream)
+        catch_up.start().awaitTermination()
     waiting = (name for name in Location(spark, staged.folder_of(0)).children() if name.startswith("load="))
     for number in sorted(int(name.removeprefix("load=")) for name in waiting):
         Location(spark, f"{staged.folder_of(0)}/load={number}").move_to(Location(spark, f"{inbox}/load-{number}"))
-        job.catch_up(stream)
+        catch_up.start().awaitTermination()
     return job.result()

@@ -42,7 +42,6 @@ class ResendFilter(StreamJob):
         records, firsts = rows.where(~F.col("is_state")), rows.where("is_state")
         # Resends are usually few. Once Spark has seen how few, it removes them without shuffling the records.
         with cached(records.select("seq").join(firsts, "seq", "left_anti")) as resent:
-            resent.count()
             self.records.append(records.join(resent, "seq", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

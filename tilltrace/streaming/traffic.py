@@ -108,8 +108,8 @@ class ServiceErrors(StreamJob):
         )
         self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA, sparse=True)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return parse_messages(batch).select(*ENVELOPE, "received_at", data_status(), "reason", rejected_text())
+    def track(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream).select(*ENVELOPE, "received_at", data_status(), "reason", rejected_text())
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         records = rows.where(is_record())
