@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.times import EXACT_JSON_TIME
 
-# Session setting: a key with fewer rows than this is never worth cutting.
+# Session setting: the least size of a slice. A key is oversized when it fills more than two.
 MIN_SLICE_ROWS_SETTING = "spark.tilltrace.minSliceRows"
-MIN_SLICE_ROWS = 200_000
+MIN_SLICE_ROWS = 50_000
 
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
@@ -27,7 +27,7 @@ def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     n_rows = rows.count()
     slice_rows = _slice_rows(rows, n_rows)
-    if n_rows <= slice_rows:
+    if n_rows <= 2 * slice_rows:
         return None
 
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
@@ -39,7 +39,7 @@ def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .sample(stride / slice_rows, seed=0)
         .groupBy("point.key_hash")
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
-        .where(F.size("points") > stride)
+        .where(F.size("points") > 2 * stride)
         .select("key_hash", F.transform(cut_places, lambda place: F.get("points", place)).alias("cuts"))
     )
     hot_keys, cuts_json, n_cuts = cuts_by_key.agg(

@@ -37,7 +37,7 @@ def spread(table: DataFrame) -> DataFrame:
     spark, files = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < SPLIT_BYTES:
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 
