@@ -47,7 +47,8 @@ def _close(actual: object, expected: object) -> bool:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:

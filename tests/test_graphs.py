@@ -36,7 +36,9 @@ def rank_by_hand(edges, iterations):
     return [(node, n_in[node], n_out[node], pytest.approx(scores[node], rel=1e-9)) for node in nodes]
 
 
-def test_page_rank_with_dead_ends_sources_and_repeated_edges(spark):
+@pytest.mark.parametrize("hub_degree", [1, 100])
+def test_page_rank_with_dead_ends_sources_and_repeated_edges(spark, monkeypatch, hub_degree):
+    monkeypatch.setattr("tilltrace.operators.graphs.HUB_DEGREE", hub_degree)
     edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1), (6, 7)]
     assert sorted_rows(page_rank(frame(spark, EDGES, edges * 2), iterations=7)) == rank_by_hand(edges, 7)
 

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, or against brute force."""
+"""Models are evaluated on data that they did not learn from, or against brute force."""
 
 from collections import Counter, defaultdict
 

@@ -33,7 +33,8 @@ def test_a_failed_logout_takes_a_user_offline_but_leaves_them_admitted(spark, as
 
 def test_a_break_in_counts_both_of_its_ranges_inclusively(spark):
     failures = [record("LoginRep", seconds, status="Invalid") for seconds in (69.999999, 70, 80, 90, 100)]
-    payments = [record("PaymentReq", seconds, request_id=n) for n, seconds in [(2, 100), (2, 500), (3, 1000), (4, 1001)]]
+    request_at = {100: 2, 500: 2, 1000: 3, 1001: 4}
+    payments = [record("PaymentReq", seconds, request_id=number) for seconds, number in request_at.items()]
     log = records(spark, payments, failures, record("LoginRep", 100, status="Valid"), failures[-1])
     assert sorted_rows(logins.login_after_failures(log).select("n_failures", "n_payments")) == [(4, 2)]
 

@@ -115,7 +115,13 @@ def test_any_file_name_is_unpacked_inside_the_folder_and_comes_back(spark, tmp_p
 
 def test_only_a_whole_json_object_is_one_message(spark, tmp_path):
     document = json.dumps(json.loads(message("LoginReq")), indent=1)
-    files = {"document": f"\n\n{document}\n", "lines": "{}\r\n \t\n\n{}", "array": "[\n1]", "return": "a\rb", "empty": ""}
+    files = {
+        "document": f"\n\n{document}\n",
+        "lines": "{}\r\n \t\n\n{}",
+        "array": "[\n1]",
+        "return": "a\rb",
+        "empty": "",
+    }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
     assert sorted_rows(dump_messages(read_dump_text(spark, str(tmp_path))).drop("modified_at")) == [

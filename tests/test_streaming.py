@@ -88,9 +88,9 @@ def test_a_crash_loses_and_doubles_nothing(spark, messy_shop, tmp_path, crash_in
     new_job, read, position = JOBS[name]
     table = read(spark, messy_shop)
     with pytest.raises(StreamingQueryException, match="staged crash"):
-        replay(new_job(spark, str(tmp_path)), table, F.expr(position), n_batches=3)
+        replay(new_job(spark, str(tmp_path)), table, F.expr(position), min_batches=3)
     crash_in_second_batch()
-    result = replay(new_job(spark, str(tmp_path)), table, F.expr(position), n_batches=3)
+    result = replay(new_job(spark, str(tmp_path)), table, F.expr(position), min_batches=3)
     expected = run_sql(sql_definitions()[name], messy_shop)
     assert expected.num_rows > 0
     assert_same_rows(result.select(*expected.column_names), expected)

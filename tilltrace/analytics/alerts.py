@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltrace.functions.columns import switch
 from tilltrace.functions.times import HOUR, MINUTE, floor_time, micros
 from tilltrace.operators.series import SERIES, Selector, one_per_instant, select_samples
 
@@ -87,7 +88,7 @@ def _evaluate(
     total, n_samples = (
         F.sum(F.when(F.col("due") == F.col("sampled"), F.col(name))).over(recent) for name in ("total", "n_samples")
     )
-    limit = F.coalesce(*(F.when(F.col("metric") == metric, float(limit)) for metric, limit in limits.items()))
+    limit = switch("metric", limits)
     exceeded = F.col("mean_value") > limit + F.abs(limit) * _RELATIVE_TOLERANCE
     return grid.select(
         *SERIES, F.timestamp_micros("due").alias("eval_ts"), (total / n_samples).alias("mean_value")

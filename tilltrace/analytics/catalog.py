@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tilltrace.functions.records import from_service, is_action, is_product_view, succeeded
 from tilltrace.functions.times import MINUTE, shift, utc_date
 from tilltrace.operators.graphs import page_rank
-from tilltrace.operators.joins import as_of, attach, top_per_group
+from tilltrace.operators.joins import as_of, top_per_group
 from tilltrace.operators.timeline import Following, Previous, RunningSum, Timeline
-from tilltrace.sources.scratch import materialize
 
 SIGHTING_ORDER = ("ts", "seq", "entry")
 
@@ -121,5 +120,5 @@ def linked_product_rank(records: DataFrame) -> DataFrame:
     request = ["request_id", "user_id"]
     viewed = records.where(is_product_view()).select(*request, F.col("product_id").alias("src")).distinct()
     linked = _listed_products(records, "CatalogLinkedProductsDbRep").select(*request, F.col("product_id").alias("dst"))
-    links = attach(linked.distinct().hint("rebalance"), viewed, request).where(F.col("src") != F.col("dst"))
+    links = linked.distinct().join(viewed, request).where(F.col("src") != F.col("dst"))
     return page_rank(links).withColumnRenamed("node", "product_id")

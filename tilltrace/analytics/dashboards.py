@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.analytics import metrics
 from tilltrace.analytics.metrics import OF_CONSUMERS, OF_ZOOKEEPER, WITH_TOPIC, WITHOUT_TOPIC, Light
+from tilltrace.functions.columns import switch
 from tilltrace.functions.labels import labels_only, labels_without, series_name
 from tilltrace.functions.times import MINUTE, floor_moment, in_range
 from tilltrace.operators.series import (
@@ -191,7 +192,7 @@ def _readings(summaries: DataFrame, panels: Sequence[Panel], step: timedelta) ->
 
 
 def _per_panel(panels: Sequence[Panel], outcome: Callable[[Panel], Column | str | int | None]) -> Column:
-    return F.coalesce(*(F.when(F.col("number") == number, outcome(panel)) for number, panel in enumerate(panels)))
+    return switch("number", dict(enumerate(map(outcome, panels))))
 
 
 def _combined(readings: DataFrame, panels: Sequence[Panel]) -> DataFrame:

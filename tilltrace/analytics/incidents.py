@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.health import error_spikes
 from tilltrace.analytics.metrics import GROUP_MAX_LAG_SECONDS, anomalous_samples
 from tilltrace.analytics.payments import payment_requests, provider_outages
+from tilltrace.functions.columns import switch
 from tilltrace.functions.labels import label
 from tilltrace.functions.records import failed, succeeded
 from tilltrace.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, shift
 from tilltrace.operators.series import is_finite
-from tilltrace.operators.timeline import Greatest, LowestBefore, RunningSum, Timeline
+from tilltrace.operators.timeline import Greatest, GreatestBefore, RunningSum, Timeline
 from tilltrace.sources.concurrency import side_by_side
 from tilltrace.sources.scratch import materialize
 
@@ -104,27 +105,27 @@ def rank_suspects(signals: DataFrame, quiet: timedelta = 5 * MINUTE) -> DataFram
     A suspect's `score` rises with its evidence and its prior weight, and halves for every hour by which it
     showed up later than the incident began.
     """
+    incident = ["incident_no", "incident_start", "incident_end"]
     suspect = ["suspect_kind", "suspect"]
-    gap = F.unix_micros("start_ts") + F.col("negated_latest_end")
+    opens_incident = F.isnull("busy_until") | (F.col("start_ts") > shift("busy_until", quiet))
     chained = (
         Timeline.of(signals, [], ["start_ts", *suspect, "end_ts", "evidence"])
-        .add(negated_latest_end=LowestBefore(-F.unix_micros("end_ts")))
-        .add(incident_no=RunningSum(F.coalesce(gap > micros(quiet), F.lit(True))))
-        .add("incident_no", began=LowestBefore("start_ts"), incident_end=Greatest("end_ts"))
+        .add(busy_until=GreatestBefore("end_ts"))
+        .add(incident_no=RunningSum(opens_incident))
+        .add(
+            "incident_no",
+            incident_start=Greatest(F.when(opens_incident, F.col("start_ts"))),
+            incident_end=Greatest("end_ts"),
+        )
     )
-    suspects = (
-        chained.rows.withColumn("incident_start", F.coalesce("began", "start_ts"))
-        .groupBy("incident_no", "incident_start", "incident_end", *suspect)
-        .agg(F.count("*").alias("n_signals"), F.min("start_ts").alias("first_seen"), F.sum("evidence").alias("evidence"))
+    suspects = chained.rows.groupBy(*incident, *suspect).agg(
+        F.count("*").alias("n_signals"), F.min("start_ts").alias("first_seen"), F.sum("evidence").alias("evidence")
     )
-    prior = F.coalesce(*(F.when(F.col("suspect_kind") == kind, weight) for kind, weight in PRIOR_WEIGHTS.items()))
     earliness = F.pow(F.lit(0.5), micros_between("incident_start", "first_seen") / micros(HOUR))
-    score = prior * earliness * F.log1p("evidence")
-    scored = materialize(suspects.withColumns({"score": score, "doubt": -score}))
-    ranked = Timeline.of(scored, ["incident_no"], ["doubt", *suspect]).add(place=RunningSum(F.lit(1)))
-    return ranked.rows.select(
-        "incident_no", "incident_start", "incident_end", "place", *suspect, "n_signals", "first_seen", "evidence", "score"
-    )
+    score = switch("suspect_kind", PRIOR_WEIGHTS) * earliness * F.log1p("evidence")
+    scored = materialize(suspects.withColumns({"score": score, "negated_score": -score}))
+    ranked = Timeline.of(scored, ["incident_no"], ["negated_score", *suspect]).add(place=RunningSum(F.lit(1)))
+    return ranked.rows.select(*incident, "place", *suspect, "n_signals", "first_seen", "evidence", "score")
 
 
 def incident_root_causes(requests: DataFrame, flow_steps: DataFrame, scraped: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltrace.functions.columns import switch
 from tilltrace.functions.records import from_service, in_flow, is_action, is_login, is_refused_login, succeeded
 from tilltrace.functions.times import (
     MICROSECOND,
@@ -36,9 +37,8 @@ BURST_WINDOW = 30 * SECOND
 
 def login_step_states(records: DataFrame) -> DataFrame:
     """The login service's records with their `state`, `step` and whether that step went `ok`."""
-    step = F.lit(len(LOGIN_ACTIONS))
-    for number, action in enumerate(LOGIN_ACTIONS):
-        step = F.when(is_action(action), number).otherwise(step)
+    known_step = switch("action", {action: step for step, action in enumerate(LOGIN_ACTIONS)})
+    step = F.coalesce(known_step, F.lit(len(LOGIN_ACTIONS)))
     return records.where(from_service("Login")).select(
         "seq",
         "user_id",

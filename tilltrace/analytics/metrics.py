@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilltrace.functions.labels import label, labels_only, labels_without, series_name
+from tilltrace.functions.columns import switch
+from tilltrace.functions.labels import label, labels_only, labels_without, scraped_label, series_name
 from tilltrace.functions.times import MINUTE, floor_time, micros, shift
 from tilltrace.operators.medians import with_lower_median
 from tilltrace.operators.series import (
@@ -156,9 +157,8 @@ def jvm_memory_totals(scraped: DataFrame) -> DataFrame:
 def jvm_rate_totals(scraped: DataFrame, window: timedelta = 5 * MINUTE) -> DataFrame:
     """Rates of memory growth and garbage collection over all JVMs, and of collection time per node."""
     overall = {MEMORY_USED: "memory", GC_SECONDS: "gc_seconds", GC_RUNS: "gc_runs"}
-    panel = F.coalesce(*(F.when(_is_metric(metric), name) for metric, name in overall.items()))
     node = F.when(Selector(GC_SECONDS, [OF_ZOOKEEPER]).holds(), labels_without("gc"))
-    targets = F.create_map(panel, labels_only(), F.lit("node_gc"), node)
+    targets = F.create_map(switch("metric", overall), labels_only(), F.lit("node_gc"), node)
     return (
         rates(step_summaries(select_samples(scraped, *map(Selector, overall))), window)
         .select("step_start", "value", F.explode(targets).alias("panel", "labels"))
@@ -193,16 +193,14 @@ def offset_progress(scraped: DataFrame) -> DataFrame:
 def top_lagging_series(scraped: DataFrame) -> DataFrame:
     """The most lagging groups and partitions of each cluster in each minute."""
     ranked = top_series(_minute_values(scraped, *LAG_RANKING_SIZES), max(LAG_RANKING_SIZES.values()), CLUSTER_LABELS)
-    size = F.coalesce(*(F.when(_is_metric(metric), size) for metric, size in LAG_RANKING_SIZES.items()))
-    return ranked.where(F.col("place") <= size).select(
+    return ranked.where(F.col("place") <= switch("metric", LAG_RANKING_SIZES)).select(
         "metric", *_cluster_columns(), _minute_start(), "place", "series", "value"
     )
 
 
 def dashboard_label_values(scraped: DataFrame) -> DataFrame:
     """The choices for the dashboards' variables, each with the choices above it in the cascade."""
-    names = ("client_id", *GROUP_LABELS)
-    values = [F.coalesce(F.col("labels")[name], F.lit("")).alias(name) for name in names]
+    values = (scraped_label(name).alias(name) for name in ("client_id", *GROUP_LABELS))
     combinations = scraped.select(_is_metric(GROUP_LAG).alias("of_lag"), *values).distinct()
 
     def choice(variable: str, *parents: str) -> Column:
@@ -218,8 +216,7 @@ def ensemble_status(scraped: DataFrame) -> DataFrame:
     """The latest reading and colour of each traffic light on each deployment's coordination nodes."""
 
     def per_light(outcome: Callable[[str, Light], Column | str]) -> Column:
-        lights = ENSEMBLE_LIGHTS.items()
-        return F.coalesce(*(F.when(_is_metric(light.metric), outcome(name, light)) for name, light in lights))
+        return switch("metric", {light.metric: outcome(name, light) for name, light in ENSEMBLE_LIGHTS.items()})
 
     return (
         _minute_values(scraped, *(light.metric for light in ENSEMBLE_LIGHTS.values()))

@@ -108,5 +108,5 @@ def count_hits(later_views: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """Per named set of suggestions: how many there are, and how many their users went on to view."""
     viewed = later_views.select(*_PAIR, F.lit(True).alias("hit")).distinct()
     named = (rows.select(*_PAIR, F.lit(name).alias("method")) for name, rows in suggestions.items())
-    judged = reduce(DataFrame.unionByName, named).join(viewed, _PAIR, "left").groupBy("method")
-    return judged.agg(F.count("*").alias("n_suggestions"), F.count("hit").alias("n_hits"))
+    by_method = reduce(DataFrame.unionByName, named).join(viewed, _PAIR, "left").groupBy("method")
+    return by_method.agg(F.count("*").alias("n_suggestions"), F.count("hit").alias("n_hits"))

@@ -14,7 +14,10 @@ from tilltrace.operators.joins import attach
 from tilltrace.sources.scratch import materialize
 
 # Hops planned as one Spark query before lineage is cut.
-HOPS_PER_STAGE = 5
+HOPS_PER_STAGE = 4
+
+# The edges of a node with more than this are too many for one task.
+HUB_DEGREE = 1_000_000
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -46,14 +49,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def _masses_by_hop(nodes: DataFrame, links: DataFrame, n_hops: int) -> DataFrame:
     """The `mass` at each node after every number of `hops`, when each node starts with 1."""
+    join = DataFrame.join if nodes.where(F.col("n_out") > HUB_DEGREE).isEmpty() else attach
     stages = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("hops"))]
     for done in range(0, n_hops, HOPS_PER_STAGE):
         reached = stages[-1].where(F.col("hops") == done)
         stage = []
         for hops in range(done + 1, min(done + HOPS_PER_STAGE, n_hops) + 1):
+            # The next join implies the filter. Stating it lets that hop and the output share one shuffle.
             reached = (
-                reached.withColumnRenamed("node", "src")
-                .join(links, "src")
+                join(links, reached.withColumnRenamed("node", "src"), ["src"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(hops).alias("hops"))
                 .where(F.col("node").isNotNull())
@@ -72,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     while True:
-        edges = materialize(_contract_batches(edges).distinct())
+        edges = materialize(_shorten_paths(edges).distinct())
         if _all_stars(edges):
             break
         edges = _small_star(materialize(_large_star(edges)))
@@ -80,10 +84,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.distinct()
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _shorten_paths(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by equivalent ones that lead down to its components' least ids."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ends = np.unique([batch["src"].to_numpy(), batch["dst"].to_numpy()], return_inverse=True)
             ends = ends.reshape(2, -1)
@@ -95,7 +99,7 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             children = ids != ids[parent]
             yield pa.record_batch({"src": ids[children], "dst": ids[parent][children]})
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(shorten, edges.schema)
 
 
 def _all_stars(edges: DataFrame) -> bool:

@@ -62,7 +62,7 @@ def assemble_requests(records: DataFrame, flow_steps: DataFrame) -> DataFrame:
 
 
 def check_request_order(records: DataFrame, flow_steps: DataFrame) -> DataFrame:
-    """Judge each request: unknown_action, duplicate, out_of_order, incomplete or ok, in that precedence.
+    """The first verdict that fits each request: unknown_action, duplicate, out_of_order, incomplete or ok.
 
     A request is reduced to one slot per step of the protocol, so its size in the shuffle is fixed however
     many records share its ids. Order matters only without duplicates, when a slot holds a single record.

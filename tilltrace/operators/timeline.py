@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilltrace.functions.columns import as_column
 from tilltrace.operators.slices import slice_numbers
 from tilltrace.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ class Measure(ABC):
     """A window function over `value` that can be put together from slices."""
 
     def __init__(self, value: Column | str) -> None:
-        self.value = F.col(value) if isinstance(value, str) else value
+        self.value = as_column(value)
 
     @abstractmethod
     def over_rows(self, name: str, window: WindowSpec) -> Column:
@@ -91,11 +92,11 @@ class LowestBefore(Measure):
         return F.least(inside, outside)
 
 
-class Greatest(Measure):
-    """The greatest of all values of the row's key."""
+class GreatestBefore(Measure):
+    """The greatest value before the row."""
 
     def over_rows(self, name: str, window: WindowSpec) -> Column:
-        return F.max(name).over(_whole(window))
+        return F.max(name).over(_earlier(window))
 
     def summary(self, name: str, position: Column) -> Column:
         return F.max(name)
@@ -104,6 +105,13 @@ class Greatest(Measure):
         return F.greatest(inside, outside)
 
 
+class Greatest(GreatestBefore):
+    """The greatest of all values of the row's key."""
+
+    def over_rows(self, name: str, window: WindowSpec) -> Column:
+        return F.max(name).over(_whole(window))
+
+
 class _Sum(Measure):
     """A sum of whole numbers, in which true counts 1 and null 0."""
 
@@ -221,7 +229,7 @@ def join_in_order(text: Column | str, order: Sequence[str], separator: str) -> C
 
     It holds the group in memory. Apply it to `Timeline.by_slice` first and then to the resulting pieces.
     """
-    text = F.col(text) if isinstance(text, str) else text
+    text = as_column(text)
     entries = F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("text"))))
     return F.when(F.count(text) > 0, F.array_join(F.sort_array(entries)["text"], separator))
 

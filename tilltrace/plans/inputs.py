@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilltrace.operators.requests import assemble_requests, operations
 from tilltrace.sources.tables import read_flow_steps, read_records
 
-# The named model queries learn from what happened before this instant and are judged on the rest.
+# The named model queries learn from what happened before this instant and are evaluated on the rest.
 HOLDOUT_START = datetime(2024, 1, 4, tzinfo=timezone.utc)
 
 

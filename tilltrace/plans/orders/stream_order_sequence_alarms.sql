@@ -7,13 +7,17 @@ WITH asked AS (
     FROM asked a JOIN records r USING (user_id, request_id)
     WHERE a.order_id IS NOT NULL AND r.action = 'OrderActionDbRep' AND r.status = 'Valid'
     GROUP BY ALL
-), judged AS (
+), purchases AS (
     SELECT *, count(*) FILTER (order_action = 'Refund') OVER history AS n_refunds,
            count(*) FILTER (order_action = 'Reserve') OVER history AS n_reservations
     FROM effects
     WINDOW history AS (PARTITION BY user_id, order_id ORDER BY effect_seq)
     QUALIFY order_action = 'Paid'
 )
-SELECT effect_seq, 'paid_after_refund' AS alarm, user_id, order_id, request_id, ts FROM judged WHERE n_refunds > 0
+SELECT effect_seq, 'paid_after_refund' AS alarm, user_id, order_id, request_id, ts
+FROM purchases
+WHERE n_refunds > 0
 UNION ALL
-SELECT effect_seq, 'paid_before_reserve', user_id, order_id, request_id, ts FROM judged WHERE n_reservations = 0
+SELECT effect_seq, 'paid_before_reserve', user_id, order_id, request_id, ts
+FROM purchases
+WHERE n_reservations = 0

@@ -52,6 +52,17 @@ def encode_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, messages)
 
 
+def decode_rows(incoming: DataFrame) -> DataFrame:
+    """Read back what `encode_rows` sent. Messages from anyone else need the checks of `parse_feed`."""
+    row = F.from_json("value", _schema_of(_COLUMN_TYPES), _MESSAGE_TIME)
+    fields = incoming.select("topic", "position", F.inline(F.array(row)))
+    return fields.selectExpr("topic", "position AS seq", "coalesce(request_id, user_id) AS id", "time", "log", "spent")
+
+
+def _schema_of(columns: Iterable[str]) -> str:
+    return ", ".join(f"{column} {_COLUMN_TYPES[column]}" for column in columns)
+
+
 def _topic_has(column: str) -> Column:
     return F.col("topic").isin([name for name, columns in TABLE_COLUMNS.items() if column in columns])
 
@@ -98,7 +109,7 @@ class ResultTables:
             name: AppendTable(
                 spark,
                 f"{folder}/{name}",
-                ", ".join(f"{column} {_COLUMN_TYPES[column]}" for column in columns) + ", year int",
+                f"{_schema_of(columns)}, year int",
                 partition_by=["year"],
                 sort_by=["time"],
             )

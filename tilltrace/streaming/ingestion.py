@@ -23,9 +23,16 @@ from tilltrace.operators.messages import (
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
 from tilltrace.sources.concurrency import side_by_side
 from tilltrace.sources.dumps import dump_messages
-from tilltrace.sources.result_tables import TABLE_COLUMNS, ResultTables, encode_rows, parse_feed, split_by_table
+from tilltrace.sources.result_tables import (
+    TABLE_COLUMNS,
+    ResultTables,
+    decode_rows,
+    encode_rows,
+    parse_feed,
+    split_by_table,
+)
 from tilltrace.sources.scratch import cached
-from tilltrace.sources.topics import FolderTopics, Topics, as_table_feed
+from tilltrace.sources.topics import FolderTopics, Topics
 from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.logins import LoginMemory
 
@@ -79,8 +86,7 @@ class TopicRouter(_Router):
 
     def result(self) -> DataFrame:
         """Every message sent, decoded again."""
-        sent = parse_feed(as_table_feed(self.topics.read(*TABLE_COLUMNS)))
-        return sent.select("topic", F.col("msg_offset").alias("seq"), "id", "time", "log", "spent")
+        return decode_rows(self.topics.read(*TABLE_COLUMNS))
 
 
 class TableIngest(_Router):
@@ -141,7 +147,9 @@ class DumpLoader(StreamJob):
         self.records = AppendTable(
             spark, f"{folder}/records", f"{origin}, ts timestamp, action string, user_id bigint, request_id bigint"
         )
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{origin}, reason string, raw string", sparse=True)
+        self.quarantine = AppendTable(
+            spark, f"{folder}/quarantine", f"{origin}, reason string, raw string", sparse=True
+        )
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as text:

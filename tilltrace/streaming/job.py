@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrace.functions.times import SECOND, duration, time_span
 from tilltrace.sources.batch_tables import AppendTable
@@ -101,7 +101,7 @@ def with_lateness(stream: DataFrame, allowed_lateness: timedelta | None) -> Data
 
 
 class Clock:
-    """The greatest event time that a stream has shown, against which deadlines are judged."""
+    """The greatest event time that a stream has shown, against which deadlines are checked."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.readings = AppendTable(spark, path, "ts timestamp")

@@ -187,7 +187,10 @@ class ReservationOutcomes(StreamJob):
         self.hold = hold
         self.clock = Clock(spark, f"{folder}/clock")
         self.payments = KeyedTable(
-            spark, f"{folder}/payments", "user_id bigint, order_id bigint, seq bigint, ts timestamp", [*ORDER_KEY, "seq"]
+            spark,
+            f"{folder}/payments",
+            "user_id bigint, order_id bigint, seq bigint, ts timestamp",
+            [*ORDER_KEY, "seq"],
         )
         self.outcomes = KeyedTable(
             spark,
@@ -201,12 +204,12 @@ class ReservationOutcomes(StreamJob):
         ordered = is_action("OrderActionDbRep") & succeeded()
         charged = is_action("PaymentCredentialsRep") & succeeded()
         relevant = is_action("OrderActionReq", "PaymentReq") | ordered | charged
+        order = _first_to_arrive(is_action("OrderActionReq"), "order_id", "order_action")
+        payment = _first_to_arrive(is_action("PaymentReq"), "order_id")
         # All other records share one group with null ids, through which they move the clock.
         return stream.groupBy(*(F.when(relevant, F.col(name)).alias(name) for name in _REQUEST_IDS)).agg(
-            F.when(F.bool_or(ordered), _first_to_arrive(is_action("OrderActionReq"), "order_id", "order_action")).alias(
-                "order"
-            ),
-            F.when(F.bool_or(charged), _first_to_arrive(is_action("PaymentReq"), "order_id")).alias("payment"),
+            F.when(F.bool_or(ordered), order).alias("order"),
+            F.when(F.bool_or(charged), payment).alias("payment"),
             F.max("ts").alias("ts"),
         )
 
@@ -227,10 +230,10 @@ class ReservationOutcomes(StreamJob):
             known_payments = self.payments.lookup(revisited.select(*ORDER_KEY), batch_id + 1)
             in_time = F.col("payment_ts") <= F.col("deadline")
             outcome = F.when(in_time, "paid").when(F.col("deadline") < instant(now), "expired").otherwise("open")
-            judged = with_next_payment(revisited, known_payments, self.hold).withColumns(
+            outcomes = with_next_payment(revisited, known_payments, self.hold).withColumns(
                 {"outcome": outcome, "payment_ts": F.when(in_time, F.col("payment_ts"))}
             )
-            self.outcomes.upsert(judged, batch_id)
+            self.outcomes.upsert(outcomes, batch_id)
 
     def result(self) -> DataFrame:
         """Every reservation with its outcome: paid, expired or open."""

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilltrace.functions.columns import as_column
 from tilltrace.operators.slices import count_up_to
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.folders import Location
@@ -15,25 +16,32 @@ from tilltrace.streaming.job import StreamJob
 
 # A micro-batch is cached while its outputs are written, so its size follows the size of the cluster.
 ROWS_PER_CORE = 2_000_000
-MIN_BATCHES = 2
 
 
-def _cuts(table: DataFrame, position: Column, n_loads: int) -> list[int]:
-    """The positions at which the second and each further load of about equal size begins."""
-    shares = [number / n_loads for number in range(1, n_loads)]
-    return shares and (table.agg(F.percentile_approx(position, shares, 50 * n_loads)).first()[0] or [])
+def _cuts(table: DataFrame, position: Column, n_loads: int) -> tuple[list[int], int]:
+    """The positions at which the second and each further load of about equal size begins; and the row count."""
+    starts = F.percentile_approx(position, [number / n_loads for number in range(n_loads)], 50 * n_loads)
+    positions, n_rows = table.agg(starts, F.count("*")).first()
+    return (positions or [])[1:], n_rows
+
+
+def _batch_cuts(table: DataFrame, position: Column, min_batches: int) -> list[int]:
+    """Cuts for `min_batches` micro-batches, or for as many more as the size of the table requires."""
+    cuts, n_rows = _cuts(table, position, min_batches)
+    n_batches = math.ceil(n_rows / (ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism))
+    return _cuts(table, position, n_batches)[0] if n_batches > min_batches else cuts
 
 
 def split_into_loads(table: DataFrame, position: Column | str = "seq", n_loads: int = 3) -> Iterator[DataFrame]:
     """All rows of `table` in consecutive ranges of the non-null `position`."""
-    position = F.col(position) if isinstance(position, str) else position
-    cuts = _cuts(table, position, n_loads)
+    position = as_column(position)
+    cuts, _ = _cuts(table, position, n_loads)
     for first, beyond in zip([None, *cuts], [*cuts, None]):
         load = table if first is None else table.where(position >= first)
         yield load if beyond is None else load.where(position < beyond)
 
 
-def replay(job: StreamJob, table: DataFrame, position: Column | str = "seq", n_batches: int | None = None) -> DataFrame:
+def replay(job: StreamJob, table: DataFrame, position: Column | str = "seq", min_batches: int = 2) -> DataFrame:
     """Stream all of `table` through `job` by ascending `position`, and return the job's result.
 
     Spark's file source orders files by modification time, which says nothing about their rows. So the
@@ -41,14 +49,13 @@ def replay(job: StreamJob, table: DataFrame, position: Column | str = "seq", n_b
     stops after each and resumes from its checkpoint, and an interrupted replay can simply be run again.
     """
     spark = job.spark
-    position = F.col(position) if isinstance(position, str) else position
+    position = as_column(position)
     rows = table.select(*job.columns)
     staged = AppendTable(
         spark, f"{job.folder}/replay/staged", rows.withColumn("load", F.lit(0)).schema, partition_by=["load"]
     )
     if not staged.batches():
-        rows_per_batch = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        cuts = _cuts(table, position, n_batches or max(MIN_BATCHES, math.ceil(table.count() / rows_per_batch)))
+        cuts = _batch_cuts(table, position, min_batches)
         load = count_up_to(position, F.lit(cuts), len(cuts)) if cuts else F.lit(0)
         staged.append(table.select(*job.columns, load.alias("load")), 0)
 
