@@ -11,6 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tilltrace.plans.definitions import standalone
+
 TABLES = ("log_messages", "log_records", "log_files", "table_feed", "metric_samples", "flow_steps")
 
 
@@ -40,6 +42,11 @@ def sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in places])
 
 
+def exact(sql: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of `sql`, which may use the shared views of the SQL definitions."""
+    return sorted_rows(run_sql(standalone(sql), data_dir))
+
+
 def _close(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)

@@ -46,6 +46,12 @@ def messy_shop(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return folder
 
 
+@pytest.fixture(params=["shop", "messy"])
+def either_shop(request: pytest.FixtureRequest, data_root: str, messy_shop: str) -> str:
+    """Run a test on the shop's tables and again on the messy ones."""
+    return f"{data_root}/sf0.01" if request.param == "shop" else messy_shop
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make timelines cut keys as they would at scale."""

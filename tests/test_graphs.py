@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.builders import frame
-from tests.comparison import run_sql, sorted_rows
+from tests.comparison import exact, sorted_rows
 from tilltrace.operators.graphs import connected_components, page_rank
 from tilltrace.operators.itemsets import frequent_itemsets
 from tilltrace.plans import catalog
@@ -43,10 +43,9 @@ def test_page_rank_with_dead_ends_sources_and_repeated_edges(spark, monkeypatch,
     assert sorted_rows(page_rank(frame(spark, EDGES, edges * 2), iterations=7)) == rank_by_hand(edges, 7)
 
 
-def test_product_rank_on_the_shop_tables(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    links = sorted_rows(run_sql(LINKS_SQL, data_dir))
-    assert sorted_rows(catalog.linked_product_rank(spark, data_dir)) == rank_by_hand(links, 20)
+def test_product_rank_equals_twenty_plain_iterations(spark, either_shop):
+    links = exact(LINKS_SQL, either_shop)
+    assert sorted_rows(catalog.linked_product_rank(spark, either_shop)) == rank_by_hand(links, 20)
 
 
 def test_components_of_a_long_chain_that_no_task_sees_whole(spark):

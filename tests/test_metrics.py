@@ -7,7 +7,7 @@ from tests.builders import at, samples, series
 from tests.comparison import assert_same_rows, run_sql, sorted_rows
 from tilltrace.analytics.alerts import AlertRule, evaluate_rules
 from tilltrace.analytics.dashboards import DashboardStore, Variables, all_panels
-from tilltrace.analytics.metrics import GC_RUNS, GROUP_MAX_LAG
+from tilltrace.analytics.metrics import GC_RUNS, GROUP_MAX_LAG, gauge_panels
 from tilltrace.functions.labels import label, labels_without, series_name
 from tilltrace.functions.times import MINUTE
 from tilltrace.operators.series import (
@@ -55,8 +55,8 @@ def test_matchers_test_the_whole_value_and_read_a_missing_label_as_empty(spark,
 
 def test_range_and_step_can_be_chosen(spark):
     scraped = samples(spark, series("m", [(0, 1.0), (60, 2.0), (119, 3.0), (120, 4.0), (180, 5.0)]))
-    values = step_values(select_samples(scraped, start=at(60), end=at(180)), 2 * MINUTE)
-    assert sorted_rows(values.select("step_start", "value")) == [(at(0), 3.0), (at(120), 4.0)]
+    values = gauge_panels(scraped, [Selector("m")], start=at(60), end=at(180), step=2 * MINUTE)
+    assert sorted_rows(values.select("minute_start", "value")) == [(at(0), 3.0), (at(120), 4.0)]
 
 
 def test_a_rate_crosses_resets_and_needs_two_samples(spark):

@@ -6,14 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, record, records, request
-from tests.comparison import run_sql, sorted_rows
-from tilltrace.analytics.incidents import rank_suspects
-from tilltrace.models import moves, payment_failures, segments
+from tests.builders import at, frame, record, records, request, samples, series
+from tests.comparison import exact, sorted_rows
+from tilltrace.analytics.incidents import incident_root_causes, rank_suspects
+from tilltrace.models import forecasts, moves, payment_failures, segments
 from tilltrace.models.recommendations import Recommender, count_hits
 from tilltrace.operators.requests import assemble_requests, operations
 from tilltrace.plans import catalog, health, payments, traffic
-from tilltrace.plans.definitions import standalone
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +20,6 @@ def data_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
-def exact(sql, data_dir):
-    return sorted_rows(run_sql(standalone(sql), data_dir))
-
-
 def log_loss(failed, chance):
     return -np.mean(np.where(failed, np.log(chance), np.log(1 - chance)))
 
@@ -53,6 +48,16 @@ def test_payment_features_never_see_their_own_or_a_later_outcome(spark, flow_ste
     assert one[3] != other[3]
 
 
+def test_the_payment_model_scores_odd_payments_and_reruns_agree(spark, messy_shop):
+    first, second = (sorted_rows(payments.payment_failure_model(spark, messy_shop)) for _ in range(2))
+    sql = """
+        SELECT seq, user_id, request_id, status = 'Invalid'
+        FROM requests WHERE flow = 'payment' AND status IS NOT NULL AND ts >= '2024-01-04'
+    """
+    assert [row[:-1] for row in first] == exact(sql, messy_shop)
+    assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second])
+
+
 def test_reported_quality_counts_ties_as_half(spark):
     rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.2)]
     predictions = frame(spark, "failed boolean, probability double", rows)
@@ -139,6 +144,18 @@ def test_the_traffic_forecast_beats_a_flat_baseline(spark, data_dir):
     assert np.abs(forecast - actual).sum() <= 0.6 * np.abs(baseline - actual).sum()
 
 
+def test_the_forecast_continues_growth_and_keeps_the_nights_empty(spark):
+    def volume(hour):
+        return 40 + hour // 6 if hour % 24 >= 8 else 0
+
+    log = [("catalog", at(hour * 3600)) for hour in range(-144, 48) for _ in range(volume(hour))]
+    log += [("login", at(-3600)), ("payment", at(0))]
+    hours = forecasts.traffic_forecast(frame(spark, "flow string, ts timestamp", log), start=at(0))
+    rows = sorted_rows(hours.select("flow", "hour_start", "forecast"))
+    assert Counter(flow for flow, *_ in rows) == {"catalog": 48, "login": 48}
+    assert [row[2] for row in rows[:48]] == pytest.approx([volume(hour) for hour in range(48)], rel=0.08)
+
+
 def test_purchase_odds_equal_a_long_walk(spark, data_dir):
     sql = "SELECT flow, if(next_ts <= ts + INTERVAL 30 MINUTE, next_flow, 'exit'), count(*) FROM moves GROUP BY ALL"
     counts = defaultdict(Counter)
@@ -175,6 +192,16 @@ def test_overlapping_signals_form_one_incident_led_by_the_likelier_cause(spark,
     ]
 
 
+def test_a_planted_outage_is_the_only_incident(spark, flow_steps):
+    calm = [request("payment", n * 100, provider=("Visa", "Btc", None)[n % 3]) for n in range(72)]
+    outage = [request("payment", 7200 + n, provider="Visa", status="Invalid") for n in range(12)]
+    stray = [request("login", 50, status="Invalid"), request("payment", 60, status=None), calm[0]]
+    one_spike = series("gauge", [*((n * 20, float(n % 3)) for n in range(30)), (610, 900.0), (630, None)])
+    requests = assemble_requests(records(spark, *calm, *outage, *stray), flow_steps)
+    causes = incident_root_causes(requests, flow_steps, samples(spark, one_spike))
+    assert sorted_rows(causes.select("incident_no", "place", "suspect")) == [(1, 1, "Visa"), (1, 2, "Card/payment")]
+
+
 def test_the_longest_outage_is_blamed_on_its_provider(spark, data_dir):
     outages = payments.provider_outages(spark, data_dir).select("n_failed", "provider", "start_ts")
     _, provider, start = sorted_rows(outages)[-1]

@@ -3,19 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import run_sql, sorted_rows
+from tests.comparison import exact, sorted_rows
 from tilltrace.analytics import sketches
 from tilltrace.plans import catalog, health, traffic
-from tilltrace.plans.definitions import standalone
-
-
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
-
-
-def exact(sql, data_dir):
-    return sorted_rows(run_sql(standalone(sql), data_dir))
 
 
 def crowd(spark, n_users, heavy=()):
@@ -26,13 +16,13 @@ def crowd(spark, n_users, heavy=()):
     return users.select(F.col("id").alias("user_id"), F.timestamp_seconds(F.pmod("id", F.lit(7200))).alias("ts"))
 
 
-def test_active_users_are_exact_for_a_small_shop(spark, data_dir):
+def test_active_users_are_exact_for_a_small_shop(spark, either_shop):
     sql = """
         SELECT grain, min(date_trunc(if(grain = 'hour', 'hour', 'day'), ts)), count(*), count(DISTINCT user_id)
         FROM records, (VALUES ('hour'), ('day'), ('all')) grains(grain)
         GROUP BY grain, date_trunc(if(grain = 'all', 'millennium', grain), ts)
     """
-    assert sorted_rows(traffic.approx_active_users(spark, data_dir)) == exact(sql, data_dir)
+    assert sorted_rows(traffic.approx_active_users(spark, either_shop)) == exact(sql, either_shop)
 
 
 def test_user_sketches_stay_small_close_and_unmoved_by_repeats(spark):
@@ -45,7 +35,7 @@ def test_user_sketches_stay_small_close_and_unmoved_by_repeats(spark):
     assert [row[-1] for row in sorted_rows(repeated)] == [row[-1] for row in estimates]
 
 
-def test_product_reach_covers_the_trailing_week(spark, data_dir):
+def test_product_reach_covers_the_trailing_week(spark, either_shop):
     sql = """
         WITH views AS (SELECT product_id, user_id, ts::DATE AS day FROM records WHERE action = 'CatalogProductReq')
         SELECT product_id, d.day, count(*), count(DISTINCT user_id)
@@ -53,17 +43,16 @@ def test_product_reach_covers_the_trailing_week(spark, data_dir):
         WHERE d.day - v.day BETWEEN 0 AND 6
         GROUP BY ALL
     """
-    assert sorted_rows(catalog.approx_product_reach(spark, data_dir)) == exact(sql, data_dir)
+    assert sorted_rows(catalog.approx_product_reach(spark, either_shop)) == exact(sql, either_shop)
 
 
-def test_latency_percentiles_are_close_in_rank(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_latency_percentiles_are_close_in_rank(spark, either_shop):
     sql = """
         SELECT ts::DATE, flow, list_sort(list(epoch_us(end_ts) - epoch_us(ts)))
         FROM requests WHERE status IS NOT NULL GROUP BY ALL
     """
-    estimates = sorted_rows(health.approx_latency_percentiles(spark, data_dir))
-    for (day, flow, n, *percentiles), (*group, latencies) in zip(estimates, exact(sql, data_dir), strict=True):
+    estimates = sorted_rows(health.approx_latency_percentiles(spark, either_shop))
+    for (day, flow, n, *percentiles), (*group, latencies) in zip(estimates, exact(sql, either_shop), strict=True):
         assert [day, flow, n] == [*group, len(latencies)]
         for share, estimate in zip((0.5, 0.95, 0.99), percentiles):
             near = (value for rank, value in enumerate(latencies, start=1) if abs(rank - share * n) <= 0.005 * n + 1)
@@ -77,11 +66,11 @@ def test_heavy_users_stand_out_of_a_crowd_larger_than_the_sketch(spark):
     assert found == [(user, total, pytest.approx(heavy[user], abs=0.005 * total)) for user in (-2, -1)]
 
 
-def test_heavy_users_on_the_shop_tables(spark, data_dir):
+def test_heavy_users_lie_between_the_two_promises(spark, either_shop):
     sql = """
         SELECT ts::DATE AS day, user_id, (sum(count(*)) OVER (PARTITION BY day))::BIGINT, count(*)
         FROM records GROUP BY day, user_id
     """
-    counts = exact(sql, data_dir)
+    counts = exact(sql, either_shop)
     required, allowed = ({row for row in counts if row[3] >= share * row[2]} for share in (0.01, 0.005))
-    assert required <= set(sorted_rows(traffic.approx_heavy_users(spark, data_dir))) <= allowed
+    assert required <= set(sorted_rows(traffic.approx_heavy_users(spark, either_shop))) <= allowed

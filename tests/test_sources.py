@@ -160,3 +160,6 @@ def test_a_restart_reads_no_dump_twice(spark, tmp_path):
         ("second.log", 1, True),
         ("second.log", 2, False),
     ]
+    at_once = DumpLoader(spark, str(tmp_path / "at_once"))
+    at_once.run_batch(read_dump_text(spark, str(dumps)), 0)
+    assert sorted_rows(at_once.result()) == sorted_rows(loader.result())

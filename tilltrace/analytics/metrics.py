@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,9 +122,15 @@ def _group_columns() -> list[Column]:
     return [*_cluster_columns(), label("group").alias("consumer_group")]
 
 
-def gauge_panels(scraped: DataFrame) -> DataFrame:
-    """The dashboards' gauges, one value per series and minute."""
-    values = step_values(select_samples(scraped, *DASHBOARD_GAUGES))
+def gauge_panels(
+    scraped: DataFrame,
+    selectors: Sequence[Selector] = DASHBOARD_GAUGES,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    step: timedelta = MINUTE,
+) -> DataFrame:
+    """The selected gauges, by default the dashboards', with one value per series and step."""
+    values = step_values(select_samples(scraped, *selectors, start=start, end=end), step)
     return values.select("metric", series_name(), _minute_start(), "value")
 
 

@@ -22,12 +22,14 @@ _LINE_BITS = 36
 
 
 def unpack_dumps(files: DataFrame, folder: str) -> None:
-    """Write each row of `log_files` as a UTF-8 file under `folder`, from the executors.
+    """Write each row of `log_files` as a UTF-8 file under the new `folder`, from the executors.
 
     Names are escaped, and `unpacked_path` reverses that. Otherwise a name could leave the folder, be too
     long, be hidden from Spark by a leading `_`, or be taken for compressed because of its ending.
     """
     target = Location(files.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
     target.make_folder()
     uri = re.sub(r"\As3a:", "s3:", target.uri())
 

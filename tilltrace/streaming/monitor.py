@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.logins import TOLERATED_FAILURES, login_failure_windows
 from tilltrace.analytics.traces import TRACE_SCHEMA, full_traces
 from tilltrace.analytics.traffic import user_counters
-from tilltrace.functions.times import EXACT_JSON_TIME
+from tilltrace.functions.records import is_refused_login
+from tilltrace.functions.times import EXACT_JSON_TIME, instant, time_span
 from tilltrace.operators.messages import (
     ENVELOPE,
     argument,
@@ -131,7 +132,9 @@ class LogMonitor(_Publisher):
         return self._envelopes(closed, F.lit("sessions"), F.col("user_id"), F.struct("*"))
 
     def _find_bursts(self, records: DataFrame, batch_id: int) -> DataFrame:
-        self.failures.accumulate(login_failure_windows(records), {"n_failures": F.sum("n_failures")}, batch_id)
+        first_failure, _ = time_span(records.where(is_refused_login()))
+        touched = F.col("window_end") > instant(first_failure)
+        self.failures.accumulate(login_failure_windows(records), {"n_failures": F.sum("n_failures")}, batch_id, touched)
         bursts = self.failures.changed_in(batch_id).where(F.col("n_failures") > TOLERATED_FAILURES)
         return self._envelopes(bursts, F.lit("bursts"), F.col("user_id"), F.struct("*"))
 
