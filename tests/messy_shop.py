@@ -100,7 +100,7 @@ def _feed(random: Random) -> list[tuple]:
     return table
 
 
-def _metric_series(random: Random) -> list[list[tuple]]:
+def _alert_series(random: Random) -> list[list[tuple]]:
     def values(first: int, last: int) -> list[tuple]:
         choices = [4.0, 5.0, 6.0, 7.0, 9.0, 10.0, 10.0, 25.0, 300.0, None, float("nan"), float("inf")]
         return [(random.randrange(first, last, 20), random.choice(choices)) for _ in range((last - first) // 25)]
@@ -113,6 +113,22 @@ def _metric_series(random: Random) -> list[list[tuple]]:
     ]
 
 
+def _dashboard_series(random: Random) -> list[list[tuple]]:
+    """Series with shuffled, empty and null labels, whose values mostly stand still and sometimes drop."""
+    metrics = [f"kafka_consumergroup_group_{name}" for name in ("offset", "lag", "lag_seconds", "max_lag_seconds")]
+    metrics += ["kafka_partition_latest_offset", "kafka_bytes_consumed_total", "kafka_records_consumed_total"]
+    metrics += ["jvm_memory_bytes_used", "jvm_gc_collection_seconds_sum", "zookeeper_numaliveconnections"]
+    all_series = []
+    for number in range(12):
+        labels = [("job", ("consumer", "zookeeper")[number % 2]), ("instance", f"node {number // 4}")]
+        labels += [(name, random.choice(["a", "a", "Ä", "", None])) for name in ("namespace", "group", "topic")]
+        labels += [(name, random.choice(["a", "b"])) for name in ("area", "gc")]
+        for metric in metrics:
+            values = [(random.randrange(0, 600, 10), random.choice([60.0] * 16 + [0.0, 75.5, None])) for _ in range(40)]
+            all_series.append(series(metric, values, **dict(random.sample(labels, len(labels)))))
+    return all_series
+
+
 def write_messy_shop(spark: SparkSession, folder: str, seed: int = 7) -> None:
     """Write the tables into `folder`."""
     random = Random(seed)
@@ -122,7 +138,7 @@ def write_messy_shop(spark: SparkSession, folder: str, seed: int = 7) -> None:
         "log_records": records(spark, rows),
         "log_messages": frame(spark, MESSAGES_SCHEMA, _raw_messages(random, rows)),
         "table_feed": frame(spark, FEED_SCHEMA, _feed(random)),
-        "metric_samples": samples(spark, *_metric_series(random)),
+        "metric_samples": samples(spark, *_alert_series(random), *_dashboard_series(random)),
     }
     for name, table in tables.items():
         table.repartition(2).write.parquet(f"{folder}/{name}.parquet")

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.builders import message, messages
+from tests.builders import message, messages, record, records
 from tests.comparison import sorted_rows
 from tilltrace.cli import build_parser, main
+from tilltrace.streaming.logins import FailedLoginBursts
 from tilltrace.streaming.monitor import LogMonitor
 
 VISIT = [
@@ -40,7 +41,8 @@ def test_log_lines_are_routed_loaded_and_queried(run, tmp_path):
         run("stream", "load", "--source", "topics", "--location", routed / "topics", "--folder", loaded, "--once")
     tables = loaded / "tables"
     assert "|42 " in run("sql", "SELECT spent FROM users_spend_time_online", "--tables", tables)
-    scan = run("scan", "--tables", tables, "--start", "2024-01-03", "--end", "2024-01-04")
+    run("compact", "--tables", tables, "--into", tmp_path / "compact")
+    scan = run("scan", "--tables", tmp_path / "compact", "--start", "2024-01-03", "--end", "2024-01-04")
     assert scan.count("user_trace") == 4
 
 
@@ -63,6 +65,23 @@ def test_a_job_refuses_a_source_that_cannot_feed_it(run, tmp_path):
         run("stream", "alert-changes", "--source", "lines", "--location", tmp_path, "--folder", tmp_path)
 
 
+def test_a_job_takes_its_own_parameters_and_no_others(spark, run, tmp_path):
+    records(spark, record("LoginRep", 0, status="Invalid")).write.parquet(str(tmp_path / "in"))
+    job = ["stream", "login-bursts", "--source", "parquet", "--location", tmp_path / "in", "--folder", tmp_path / "job"]
+    run(*job, "--once", "--tolerated", 0, "--window", 5)
+    assert FailedLoginBursts(spark, str(tmp_path / "job")).result().count() == 5
+    with pytest.raises(SystemExit, match="no parameter hold"):
+        run(*job, "--once", "--hold", 60)
+
+
+def test_a_load_is_merged_once_per_id(spark, run, tmp_path):
+    records(spark, record("CatalogReq", 0)).write.parquet(str(tmp_path / "log_records.parquet"))
+    merge = ["merge", "daily-users", "--data", tmp_path, "--folder", tmp_path / "table", "--load-id", 20240103]
+    first = run(*merge)
+    assert "2024-01-03" in first
+    assert run(*merge) == first
+
+
 def test_raw_messages_are_decoded_then_reported_on_and_traced(spark, run, tmp_path):
     messages(spark, *VISIT).write.parquet(str(tmp_path / "log_messages.parquet"))
     run("decode", "--data", tmp_path, "--into", tmp_path)

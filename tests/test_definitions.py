@@ -46,6 +46,12 @@ TIE_SENSITIVE_QUERIES = (
     "check_request_order",
     "activity_sessions",
     "threshold_alerts",
+    "topic_throughput",
+    "jvm_rate_totals",
+    "offset_progress",
+    "top_lagging_series",
+    "dashboard_label_values",
+    "stalled_consumers",
     "order_status_upsert",
     "product_catalog_upsert",
     "daily_user_summary_merge",

@@ -32,6 +32,13 @@ def test_a_batch_is_appended_once_and_a_failed_write_leaves_no_rows(spark, tmp_p
     assert sorted_rows(table.read()) == sorted_rows(spark.read.parquet(str(tmp_path)).drop("batch")) == [(1, "first")]
 
 
+def test_a_new_batch_cannot_precede_a_stored_one(spark, tmp_path):
+    table, rows = AppendTable(spark, str(tmp_path), PAIRS), frame(spark, PAIRS, [(1, "a")])
+    table.append(rows, 5)
+    with pytest.raises(ValueError, match="out of order"):
+        table.append(rows, 4)
+
+
 def test_a_table_with_another_schema_is_refused(spark, tmp_path):
     for _ in range(2):
         AppendTable(spark, str(tmp_path), PAIRS).create()

@@ -192,6 +192,7 @@ def _readings(summaries: DataFrame, panels: Sequence[Panel], step: timedelta) ->
 
 
 def _per_panel(panels: Sequence[Panel], outcome: Callable[[Panel], Column | str | int | None]) -> Column:
+    """The `outcome` for the panel whose place in `panels` is the row's `number`."""
     return switch("number", dict(enumerate(map(outcome, panels))))
 
 

@@ -14,15 +14,25 @@ from tilltrace.functions.times import SECOND
 from tilltrace.operators.messages import to_records
 from tilltrace.plans import named_queries
 from tilltrace.sources.archive import LogArchive
+from tilltrace.sources.folders import Location
 from tilltrace.sources.protocol import standard_flow_steps
 from tilltrace.sources.result_tables import TABLE_COLUMNS, ResultTables, scan_registered
 from tilltrace.sources.tables import read_messages, read_records, read_samples
+from tilltrace.streaming.merges import DailyUserSummary, MetricRollup, OrderBook, ProductCatalog
 
 Report = Callable[[SparkSession, Namespace], DataFrame]
 
 _DATA_HELP = "the folder with the input tables"
 _TABLES_HELP = "the folder with the five result tables"
 
+# Each table that is maintained from loads, with the reader of a load.
+_MERGED_TABLES = {
+    "orders": (lambda spark, folder: OrderBook(spark, folder, standard_flow_steps(spark)), read_records),
+    "products": (ProductCatalog, read_records),
+    "daily-users": (DailyUserSummary, read_records),
+    "metric-rollup": (MetricRollup, read_samples),
+}
+
 
 def list_queries() -> None:
     """Print each named query with its purpose."""
@@ -67,6 +77,16 @@ def add_commands(add_parser: Callable[..., ArgumentParser]) -> None:
     archive.add_argument("--data", required=True, help=_DATA_HELP)
     archive.add_argument("--folder", required=True, help="the archive")
 
+    compact = command("compact", _compact)
+    compact.add_argument("--tables", required=True, help=_TABLES_HELP)
+    compact.add_argument("--into", required=True, help="the folder for the copy")
+
+    merge = command("merge", _merge)
+    merge.add_argument("table", choices=_MERGED_TABLES)
+    merge.add_argument("--data", required=True, help="the folder with this load's input table")
+    merge.add_argument("--load-id", type=int, required=True, help="rises from load to load; a repeat is ignored")
+    merge.add_argument("--folder", required=True, help="the merged table")
+
     dashboards = command("dashboards", _dashboards)
     dashboards.add_argument("--data", required=True, help=_DATA_HELP)
     dashboards.add_argument("--folder", required=True, help="where each refresh is stored")
@@ -127,6 +147,23 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return archive.summary().orderBy("action")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the result tables from their many small batches into few large files."""
+    if Location(spark, args.into).exists():
+        raise SystemExit(f"{args.into} exists already")
+    copy = ResultTables(spark, args.into)
+    copy.append({name: table.read() for name, table in ResultTables(spark, args.tables).tables.items()}, batch_id=0)
+    return copy.read().groupBy("table_name").count().orderBy("table_name")
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge one load into a maintained table."""
+    new_table, read_load = _MERGED_TABLES[args.table]
+    table = new_table(spark, args.folder)
+    table.merge(read_load(spark, args.data), args.load_id)
+    return table.result()
+
+
 def _dashboards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the three dashboards."""
     store = DashboardStore(spark, args.folder)

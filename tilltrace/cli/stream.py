@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,22 @@ SOURCES = {
 _SCHEMAS = {"messages": MESSAGES_SCHEMA, "records": RECORDS_SCHEMA, "feed": FEED_SCHEMA, "samples": SAMPLES_SCHEMA}
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+# The options that only some jobs take, under the name of the job's parameter.
+_JOB_PARAMETERS = {
+    "window": (_seconds, "seconds per window of login-bursts, active-viewers or repeated-payment-failures"),
+    "slide": (_seconds, "seconds between windows of login-bursts or active-viewers"),
+    "tolerated": (int, "failures per window that login-bursts lets pass"),
+    "threshold": (int, "failures per window at which repeated-payment-failures alarms"),
+    "hold": (_seconds, "seconds that reservations wait for their payment"),
+    "timeout": (_seconds, "seconds that unanswered waits for a reply"),
+    "allowed_lateness": (_seconds, "seconds after which login-bursts, active-viewers or drop-resent forget"),
+}
+
+
 def add_command(add_parser: Callable[..., ArgumentParser]) -> None:
     """Declare the `stream` command. Its options can also come from `TILLTRACE_<OPTION>` variables."""
     parser = add_parser("stream", help="Start or resume a streaming job.")
@@ -81,8 +99,10 @@ def add_command(add_parser: Callable[..., ArgumentParser]) -> None:
     option("topic", "the topic with the raw logs", "shop-logs")
     option("output-brokers", "publish to Kafka instead of to <folder>/topics")
     option("output-topic", "the topic for the findings of monitor and traces", OUTPUT_TOPIC)
-    parser.add_argument("--every", type=float, default=1, help="seconds between batches")
+    parser.add_argument("--every", type=_seconds, default=SECOND, help="seconds between batches")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+    for name, (parse, description) in _JOB_PARAMETERS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=parse, help=description)
     parser.add_argument("--max-messages", type=int, default=10_000_000, help="per batch from Kafka")
     parser.add_argument("--max-files", type=int, default=1_000, help="per batch from a folder")
 
@@ -94,7 +114,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         usable = ", ".join(source for source, kinds in SOURCES.items() if kind in kinds)
         raise SystemExit(f"{args.job} cannot read from {args.source}; choose from: {usable}")
     job, stream = _build_job(spark, job_type, args), _open_source(spark, kind, args)
-    every = None if args.once else args.every * SECOND
+    every = None if args.once else args.every
     if (args.source, kind) == ("lines", "messages"):
         writer = job.converting_writer(stream, lines_as_messages, every)
     else:
@@ -103,14 +123,17 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _build_job(spark: SparkSession, job_type: type[StreamJob], args: Namespace) -> StreamJob:
-    output = KafkaTopics(spark, args.output_brokers) if args.output_brokers else None
-    if job_type is TopicRouter:
-        return TopicRouter(spark, args.folder, output)
-    if job_type in (LogMonitor, TracePublisher):
-        return job_type(spark, args.folder, output, args.output_topic)
-    if job_type is UnansweredRequests:
-        return UnansweredRequests(spark, args.folder, standard_flow_steps(spark))
-    return job_type(spark, args.folder)
+    accepted = inspect.signature(job_type).parameters
+    chosen = {name: getattr(args, name) for name in _JOB_PARAMETERS if getattr(args, name) is not None}
+    if unknown := sorted(chosen.keys() - accepted.keys()):
+        raise SystemExit(f"{args.job} has no parameter {', '.join(unknown)}")
+    if "topics" in accepted and args.output_brokers:
+        chosen["topics"] = KafkaTopics(spark, args.output_brokers)
+    if "topic" in accepted:
+        chosen["topic"] = args.output_topic
+    if "flow_steps" in accepted:
+        chosen["flow_steps"] = standard_flow_steps(spark)
+    return job_type(spark, args.folder, **chosen)
 
 
 def _open_source(spark: SparkSession, kind: str, args: Namespace) -> DataFrame:

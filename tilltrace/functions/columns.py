@@ -15,4 +15,7 @@ def as_column(column: Column | str) -> Column:
 
 def switch(name: str, outcomes: Mapping[object, object]) -> Column:
     """The outcome, an expression or a constant, listed for the value of column `name`; otherwise null."""
-    return F.coalesce(*(F.when(F.col(name) == value, outcome) for value, outcome in outcomes.items()))
+    column, cases = F.col(name), F.when(F.lit(False), None)
+    for value, outcome in outcomes.items():
+        cases = cases.when(column == value, outcome)
+    return cases

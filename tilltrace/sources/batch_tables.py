@@ -76,10 +76,13 @@ class AppendTable:
         return max(self.batches(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store `rows` as the batch `batch_id`, unless that batch is stored already."""
+        """Store `rows` as the batch `batch_id`, unless that batch is stored already. New ids must rise."""
         target = Location(self.spark, self.folder_of(batch_id))
         if target.exists():
             return
+        earlier = self.batches()
+        if batch_id < max(earlier, default=0):
+            raise ValueError(f"batch {batch_id} is out of order for {self.path}")
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.sparse:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -87,7 +90,6 @@ class AppendTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         pending = self._new_pending_path()
         rows.write.partitionBy(*self.partition_by).parquet(pending)
-        earlier = self.batches()
         Location(self.spark, pending).move_to(target)
         self._known_batches = [*earlier, batch_id]
 

@@ -25,7 +25,8 @@ def unpack_dumps(files: DataFrame, folder: str) -> None:
     """Write each row of `log_files` as a UTF-8 file under the new `folder`, from the executors.
 
     Names are escaped, and `unpacked_path` reverses that. Otherwise a name could leave the folder, be too
-    long, be hidden from Spark by a leading `_`, or be taken for compressed because of its ending.
+    long, be hidden from Spark by a leading `_`, or be taken for compressed because of its ending. Spark
+    cannot name the files it writes, so Arrow does the writing, on a mounted disk, HDFS, S3 or GCS.
     """
     target = Location(files.sparkSession, folder)
     if target.exists():
