@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.messy_shop import write_messy_shop
 from tilltrace.operators.slices import MIN_SLICE_ROWS_SETTING
-from tilltrace.session import build_session
+from tilltrace.runtime.session import build_session
 from tilltrace.sources.protocol import standard_flow_steps
 
 

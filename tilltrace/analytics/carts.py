@@ -15,7 +15,7 @@ from tilltrace.functions.records import in_flow, is_action, is_cart_add, is_orde
 from tilltrace.operators.itemsets import frequent_itemsets
 from tilltrace.operators.joins import as_of
 from tilltrace.operators.timeline import Following, LowestBefore, RunningSum, Timeline
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 
 def _cart_events(requests: DataFrame) -> DataFrame:

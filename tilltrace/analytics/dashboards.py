@@ -25,8 +25,8 @@ from tilltrace.operators.series import (
     step_summaries,
     top_series,
 )
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable
-from tilltrace.sources.scratch import cached
 
 POINTS_SCHEMA = "panel string, series string, step_start timestamp, value double, band string, dashboard string"
 

@@ -12,7 +12,7 @@ from tilltrace.functions.times import DAY, HOUR, MINUTE, floor_time, micros, mic
 from tilltrace.operators.medians import with_lower_median
 from tilltrace.operators.messages import is_record, is_wrapped, parse_messages
 from tilltrace.operators.requests import REQUEST_KEY, with_flow
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 
 def service_health(requests: DataFrame, interval: timedelta = HOUR) -> DataFrame:

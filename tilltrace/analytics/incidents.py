@@ -17,8 +17,8 @@ from tilltrace.functions.records import failed, succeeded
 from tilltrace.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, shift
 from tilltrace.operators.series import is_finite
 from tilltrace.operators.timeline import Greatest, GreatestBefore, RunningSum, Timeline
-from tilltrace.sources.concurrency import side_by_side
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import materialize
 
 # Evidence is a natural logarithm of odds against chance; 3 is about one in twenty.
 MIN_EVIDENCE = 3.0

@@ -21,7 +21,7 @@ from tilltrace.functions.times import (
     whole_seconds_between,
 )
 from tilltrace.operators.timeline import Previous, RunningSum, Timeline
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 # The states of the login service by step. The last one stands for every other action.
 LOGIN_ACTIONS = ("LoginReq", "LoginDbReq", "LoginRep", "LogoutReq")

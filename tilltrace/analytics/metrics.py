@@ -28,7 +28,7 @@ from tilltrace.operators.series import (
     top_series,
     traffic_light,
 )
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 GROUP_LAG = "kafka_consumergroup_group_lag"
 GROUP_LAG_SECONDS = "kafka_consumergroup_group_lag_seconds"

@@ -11,7 +11,7 @@ from tilltrace.functions.records import in_flow, is_charge, is_order_action, suc
 from tilltrace.functions.times import MINUTE, shift
 from tilltrace.operators.joins import as_of
 from tilltrace.operators.timeline import EVENT_ORDER, Previous, Timeline, join_in_order, stages_in_sequence
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 ORDER_KEY = ["user_id", "order_id"]
 

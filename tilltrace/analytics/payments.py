@@ -11,7 +11,7 @@ from tilltrace.functions.times import utc_date
 from tilltrace.operators.graphs import connected_components
 from tilltrace.operators.joins import attach
 from tilltrace.operators.timeline import EVENT_ORDER, Following, Timeline
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 
 def payment_requests(requests: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tilltrace.functions.records import (
 )
 from tilltrace.functions.times import HOUR, MINUTE, floor_time, shift, utc_date
 from tilltrace.operators.timeline import Following, Timeline, stages_in_sequence
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 # A longer pause than this ends a visit.
 VISIT_GAP = 30 * MINUTE

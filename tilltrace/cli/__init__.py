@@ -8,7 +8,7 @@ import os
 from collections.abc import Sequence
 
 from tilltrace.cli import batch, stream
-from tilltrace.session import build_session
+from tilltrace.runtime.session import build_session
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -13,8 +13,8 @@ from tilltrace.analytics.traces import request_histories, user_histories
 from tilltrace.functions.times import SECOND
 from tilltrace.operators.messages import to_records
 from tilltrace.plans import named_queries
+from tilltrace.runtime.folders import Location
 from tilltrace.sources.archive import LogArchive
-from tilltrace.sources.folders import Location
 from tilltrace.sources.protocol import standard_flow_steps
 from tilltrace.sources.result_tables import TABLE_COLUMNS, ResultTables, scan_registered
 from tilltrace.sources.tables import read_messages, read_records, read_samples

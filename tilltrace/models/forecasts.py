@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilltrace.functions.labels import series_name
 from tilltrace.functions.times import DAY, HOUR, MINUTE, floor_time, instant, micros, micros_between, seconds_between
 from tilltrace.operators.series import one_per_instant
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 HOURS_PER_DAY = DAY // HOUR
 

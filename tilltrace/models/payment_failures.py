@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.payments import payment_requests
 from tilltrace.functions.records import failed
 from tilltrace.operators.timeline import Previous, RunningSum, Timeline
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 N_FEATURES = 7
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tilltrace.operators.joins import attach, top_per_group
 from tilltrace.operators.timeline import Previous, RunningSum, Timeline, Total
-from tilltrace.sources.concurrency import side_by_side
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import materialize
 
 # A rarer companion is taken for coincidence, and the popularity term stands for it instead.
 MIN_CONFIDENCE = 0.02

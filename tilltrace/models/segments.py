@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.records import is_action
-from tilltrace.sources.concurrency import side_by_side
-from tilltrace.sources.scratch import cached
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import cached
 
 COUNTED_ACTIONS = {
     "n_logins": "LoginReq",

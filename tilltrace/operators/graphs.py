@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators.joins import attach
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 # Hops planned as one Spark query before lineage is cut.
 HOPS_PER_STAGE = 4

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators.joins import attach, top_per_group
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 # Baskets with more frequent items than this are probed rather than expanded wherever that loses nothing.
 LARGE_BASKET = 100

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.columns import as_column
 from tilltrace.operators.slices import slice_numbers
-from tilltrace.sources.scratch import materialize
+from tilltrace.runtime.scratch import materialize
 
 # Event time, then arrival: the records of a request often share one timestamp.
 EVENT_ORDER = ("ts", "seq")

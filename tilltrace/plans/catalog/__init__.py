@@ -12,7 +12,7 @@ from tilltrace.functions.records import is_product_view
 from tilltrace.functions.times import instant
 from tilltrace.models.recommendations import Recommender, count_hits
 from tilltrace.plans.inputs import HOLDOUT_START
-from tilltrace.sources.scratch import new_folder, report, store
+from tilltrace.runtime.scratch import new_folder, report, store
 from tilltrace.sources.tables import read_records
 from tilltrace.streaming.merges import ProductCatalog
 from tilltrace.streaming.replay import split_into_loads

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.analytics import health, incidents, sketches
 from tilltrace.plans.inputs import read_requests
-from tilltrace.sources.scratch import new_folder
+from tilltrace.runtime.scratch import new_folder
 from tilltrace.sources.tables import read_flow_steps, read_messages, read_records, read_samples
 from tilltrace.streaming.replay import replay
 from tilltrace.streaming.traffic import ServiceErrors

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tilltrace.analytics.traces import hourly_table_totals, table_previews
 from tilltrace.operators import messages
+from tilltrace.runtime.scratch import cached, new_folder, store
 from tilltrace.sources.archive import LogArchive
 from tilltrace.sources.dumps import read_dump_text, unpack_dumps, unpacked_path
 from tilltrace.sources.result_tables import ResultTables, accepted_once, scan_registered, split_by_table
-from tilltrace.sources.scratch import cached, new_folder, store
 from tilltrace.sources.tables import read_feed, read_files, read_flow_steps, read_messages, read_records, spread
 from tilltrace.streaming.ingestion import DumpLoader, TableIngest, TableLoader, TopicRouter
 from tilltrace.streaming.monitor import LogMonitor

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.analytics import logins
 from tilltrace.plans.inputs import read_requests
-from tilltrace.sources.scratch import new_folder
+from tilltrace.runtime.scratch import new_folder
 from tilltrace.sources.tables import read_records
 from tilltrace.streaming.logins import ConfirmedSessions, FailedLoginBursts, OnlineUsers
 from tilltrace.streaming.replay import replay

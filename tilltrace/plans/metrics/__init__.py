@@ -10,7 +10,7 @@ from tilltrace.analytics.dashboards import DashboardStore
 from tilltrace.functions.labels import series_name
 from tilltrace.models.forecasts import lag_trends
 from tilltrace.operators.series import Selector, select_samples
-from tilltrace.sources.scratch import new_folder, store
+from tilltrace.runtime.scratch import new_folder, store
 from tilltrace.sources.tables import read_samples
 from tilltrace.streaming.alerts import AlertChanges
 from tilltrace.streaming.merges import MetricRollup

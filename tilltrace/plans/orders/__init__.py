@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.analytics import orders
 from tilltrace.plans.inputs import read_requests
-from tilltrace.sources.scratch import new_folder
+from tilltrace.runtime.scratch import new_folder
 from tilltrace.sources.tables import read_flow_steps, read_records
 from tilltrace.streaming.merges import OrderBook
 from tilltrace.streaming.orders import OrderSequenceAlarms, ReservationOutcomes

@@ -12,7 +12,7 @@ from tilltrace.analytics import orders, payments
 from tilltrace.functions.times import instant
 from tilltrace.models import payment_failures
 from tilltrace.plans.inputs import HOLDOUT_START, read_requests
-from tilltrace.sources.scratch import materialize, new_folder, report, store
+from tilltrace.runtime.scratch import materialize, new_folder, report, store
 from tilltrace.sources.tables import read_records
 from tilltrace.streaming.orders import PaymentFailureAlarms, RepeatedPaymentFailures
 from tilltrace.streaming.replay import replay

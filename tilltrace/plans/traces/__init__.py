@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilltrace.analytics import traces
 from tilltrace.operators import requests
 from tilltrace.plans.inputs import read_requests
-from tilltrace.sources.scratch import new_folder
+from tilltrace.runtime.scratch import new_folder
 from tilltrace.sources.tables import read_flow_steps, read_messages, read_records
 from tilltrace.streaming.monitor import TracePublisher
 from tilltrace.streaming.replay import replay

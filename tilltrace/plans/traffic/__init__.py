@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilltrace.analytics import sketches, traffic
 from tilltrace.models import forecasts, moves, segments
 from tilltrace.plans.inputs import HOLDOUT_START, read_operations, read_requests
-from tilltrace.sources.scratch import materialize, new_folder, report, store
+from tilltrace.runtime.scratch import materialize, new_folder, report, store
 from tilltrace.sources.tables import read_flow_steps, read_records
 from tilltrace.streaming.merges import DailyUserSummary
 from tilltrace.streaming.replay import replay, split_into_loads

@@ -15,8 +15,8 @@ from tilltrace.operators.messages import (
     parse_messages,
     rejected_text,
 )
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable
-from tilltrace.sources.scratch import cached
 
 _ARCHIVE_SCHEMA = """
     seq bigint, ts timestamp, exact_action string, log_level string, server_name string,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tilltrace.operators.joins import attach, top_per_group
-from tilltrace.sources.folders import Location
+from tilltrace.runtime.folders import Location
 
 # A keyed table compacts this many batches into one, that many of those into one again, and so on.
 COMPACT_EVERY = 16

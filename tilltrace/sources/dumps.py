@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.operators.timeline import RunningSum, Timeline
-from tilltrace.sources.folders import Location
-from tilltrace.sources.scratch import compute
+from tilltrace.runtime.folders import Location
+from tilltrace.runtime.scratch import compute
 from tilltrace.sources.tables import SPLIT_BYTES
 
 # `seq` of a line source is the batch id followed by this many bits for the line's place in the batch.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.functions.times import MICROSECOND, as_utc, utc_date
+from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.sources.batch_tables import AppendTable
-from tilltrace.sources.concurrency import side_by_side
 
 # The columns of each table, its id first. A table is fed by the topic of the same name.
 TABLE_COLUMNS = {

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltrace.sources.folders import Location
+from tilltrace.runtime.folders import Location
 
 MESSAGES_SCHEMA = "seq bigint, received_at timestamp, raw string"
 

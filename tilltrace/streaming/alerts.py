@@ -18,8 +18,8 @@ from tilltrace.analytics.alerts import (
 from tilltrace.functions.labels import series_name
 from tilltrace.functions.times import instant, time_span
 from tilltrace.operators.series import SERIES
+from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.sources.batch_tables import KeyedTable
-from tilltrace.sources.concurrency import side_by_side
 from tilltrace.streaming.job import Clock, StreamJob
 
 

@@ -20,8 +20,9 @@ from tilltrace.operators.messages import (
     parse_messages,
     rejected_text,
 )
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.sources.concurrency import side_by_side
 from tilltrace.sources.dumps import dump_messages
 from tilltrace.sources.result_tables import (
     TABLE_COLUMNS,
@@ -31,7 +32,6 @@ from tilltrace.sources.result_tables import (
     parse_feed,
     split_by_table,
 )
-from tilltrace.sources.scratch import cached
 from tilltrace.sources.topics import FolderTopics, Topics
 from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.logins import LoginMemory

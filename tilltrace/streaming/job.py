@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrace.functions.times import SECOND, duration, time_span
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable
-from tilltrace.sources.scratch import cached
 
 
 class StreamJob(ABC):

@@ -20,8 +20,8 @@ from tilltrace.functions.records import from_service
 from tilltrace.functions.times import SECOND
 from tilltrace.operators.joins import top_per_group
 from tilltrace.operators.timeline import ARRIVAL_ORDER, Timeline
+from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.sources.concurrency import side_by_side
 from tilltrace.streaming.job import StreamJob, with_lateness
 
 FAILURE_WINDOWS_SCHEMA = "user_id bigint, window_start timestamp, window_end timestamp, n_failures bigint"

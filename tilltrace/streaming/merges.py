@@ -21,9 +21,9 @@ from tilltrace.functions.times import MINUTE, floor_time, instant, time_span, ut
 from tilltrace.operators.joins import attach
 from tilltrace.operators.requests import assemble_requests, with_flow
 from tilltrace.operators.series import SERIES, is_finite, one_per_instant, select_samples
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.sources.concurrency import side_by_side
-from tilltrace.sources.scratch import cached
 from tilltrace.sources.tables import SAMPLES_SCHEMA
 
 

@@ -23,8 +23,8 @@ from tilltrace.operators.messages import (
     parse_messages,
     reply_status,
 )
+from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.sources.batch_tables import KeyedTable
-from tilltrace.sources.concurrency import side_by_side
 from tilltrace.sources.topics import FolderTopics, Topics
 from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.logins import FAILURE_WINDOWS_SCHEMA, ConfirmedSessions, OnlineUsers

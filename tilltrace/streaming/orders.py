@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.orders import ORDER_KEY, RESERVATION_TIME, with_next_payment
 from tilltrace.functions.records import failed, is_action, succeeded
 from tilltrace.functions.times import MINUTE, floor_time, instant, shift
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import KeyedTable
-from tilltrace.sources.concurrency import side_by_side
-from tilltrace.sources.scratch import cached
 from tilltrace.streaming.job import Clock, StreamJob
 
 _REQUEST_IDS = ["request_id", "user_id"]

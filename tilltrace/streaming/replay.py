@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.columns import as_column
 from tilltrace.operators.slices import count_up_to
+from tilltrace.runtime.folders import Location
 from tilltrace.sources.batch_tables import AppendTable
-from tilltrace.sources.folders import Location
 from tilltrace.streaming.job import StreamJob
 
 # A micro-batch is cached while its outputs are written, so its size follows the size of the cluster.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.times import SECOND, instant, micros, micros_between, shift
 from tilltrace.operators.requests import REQUEST_KEY, with_flow
+from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.sources.concurrency import side_by_side
-from tilltrace.sources.scratch import cached
 from tilltrace.sources.tables import RECORDS_SCHEMA
 from tilltrace.streaming.job import Clock, StreamJob, with_lateness
 

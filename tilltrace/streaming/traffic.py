@@ -19,8 +19,8 @@ from tilltrace.operators.messages import (
     parse_messages,
     rejected_text,
 )
+from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.sources.concurrency import side_by_side
 from tilltrace.streaming.job import StreamJob, with_lateness
 
 COUNTERS_SCHEMA = "user_id bigint, catalog_views bigint, cart_adds bigint"
