@@ -19,9 +19,10 @@ def spark() -> SparkSession:
     """A session far from UTC, so that any result that leans on the session's time zone shows."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }

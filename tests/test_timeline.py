@@ -1,5 +1,6 @@
 """Sliced windows equal plain ones, and really do split a hot key."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from tests.builders import at, frame
 from tests.comparison import sorted_rows
 from tilltrace.operators.joins import as_of
 from tilltrace.operators.medians import with_lower_median
+from tilltrace.operators.slices import slice_numbers
 from tilltrace.operators.timeline import Following, Greatest, LowestBefore, Previous, RunningSum, Timeline, Total
 
 SCHEMA = "seq bigint, owner string, ts timestamp, colour int, value bigint"
@@ -84,6 +86,21 @@ def test_a_flood_of_copies_at_one_instant_is_cut_evenly(spark):
     assert largest < n_rows // 8
 
 
+def test_thousands_of_cuts_are_parsed_once_and_keep_the_order(spark, tiny_slices, capsys):
+    rows = spark.range(400_000).withColumn("owner", F.lit("hot"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        sliced = rows.withColumn("slice", slice_numbers(rows, ["owner"], ["id"]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    sliced.explain()
+    assert "from_json" not in capsys.readouterr().out
+    spans = sorted_rows(sliced.groupBy("slice").agg(F.min("id"), F.max("id")))
+    assert len(spans) > 3_000
+    assert all(before[2] + 1 == after[1] for before, after in pairwise(spans))
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_as_of_finds_the_nearest_event(spark, tiny_slices, forward, inclusive):

@@ -13,7 +13,7 @@ from tilltrace.runtime.scratch import cached, new_folder, store
 from tilltrace.sources.archive import LogArchive
 from tilltrace.sources.dumps import read_dump_text, unpack_dumps, unpacked_path
 from tilltrace.sources.result_tables import ResultTables, accepted_once, scan_registered, split_by_table
-from tilltrace.sources.tables import read_feed, read_files, read_flow_steps, read_messages, read_records, spread
+from tilltrace.sources.tables import read_feed, read_files, read_flow_steps, read_messages, read_records
 from tilltrace.streaming.ingestion import DumpLoader, TableIngest, TableLoader, TopicRouter
 from tilltrace.streaming.monitor import LogMonitor
 from tilltrace.streaming.replay import replay
@@ -97,5 +97,5 @@ def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the record stream to a table without the records that producers sent again."""
-    kept = replay(ResendFilter(spark, new_folder(spark, "resends")), spread(read_records(spark, data_dir)))
+    kept = replay(ResendFilter(spark, new_folder(spark, "resends")), read_records(spark, data_dir, spread=True))
     return kept.select("seq", "ts", "user_id", "request_id", "action", "status")

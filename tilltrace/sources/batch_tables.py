@@ -23,6 +23,9 @@ from tilltrace.runtime.folders import Location
 COMPACT_EVERY = 16
 _COMPACTION_TIERS = 4
 
+# Turned off, because here the rename is what marks a batch as complete.
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder.
@@ -89,7 +92,7 @@ class AppendTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         pending = self._new_pending_path()
-        rows.write.partitionBy(*self.partition_by).parquet(pending)
+        rows.write.option(_SUCCESS_MARKER, False).partitionBy(*self.partition_by).parquet(pending)
         Location(self.spark, pending).move_to(target)
         self._known_batches = [*earlier, batch_id]
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.runtime.folders import Location
@@ -28,37 +26,33 @@ FLOW_STEPS_SCHEMA = "action string, flow string, step int, server_name string"
 SPLIT_BYTES = 128 * 1024 * 1024
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of costly rows out to all cores, if its files are too few and small to occupy them."""
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < SPLIT_BYTES:
-        return table.repartition(cores)
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str, spread: bool = False) -> DataFrame:
+    """With `spread`, a table of costly rows is dealt out to all cores if it is too small to occupy them."""
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(schema).parquet(path)
+    if spread and Location(spark, path).size() < SPLIT_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log topic: one raw message per row, `seq` being its place in arrival order."""
-    return spread(_read(spark, data_dir, "log_messages", MESSAGES_SCHEMA))
+    return _read(spark, data_dir, "log_messages", MESSAGES_SCHEMA, spread=True)
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed archive of well-formed log records."""
-    return _read(spark, data_dir, "log_records", RECORDS_SCHEMA)
+def read_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The typed archive of well-formed log records. `spread` pays off for jobs that copy whole rows."""
+    return _read(spark, data_dir, "log_records", RECORDS_SCHEMA, spread)
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log dumps, one file per row."""
-    return spread(_read(spark, data_dir, "log_files", FILES_SCHEMA))
+    return _read(spark, data_dir, "log_files", FILES_SCHEMA, spread=True)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the five result topics."""
-    return spread(_read(spark, data_dir, "table_feed", FEED_SCHEMA))
+    return _read(spark, data_dir, "table_feed", FEED_SCHEMA, spread=True)
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
