@@ -178,7 +178,7 @@ def test_purchase_odds_are_zero_where_no_move_leads_to_payment(spark, flow_steps
 def test_overlapping_signals_form_one_incident_led_by_the_likelier_cause(spark, tiny_slices):
     signals = [
         ("service", "Card/payment", at(0), at(3600), 40.0),
-        ("provider", "Visa", at(60), at(600), 40.0),
+        ("provider", "Visa", at(3000), at(3300), 40.0),
         ("node", "keeper-1", at(3900), at(3950), 5.0),
         ("node", "keeper-1", at(4251), at(4300), 5.0),
     ]

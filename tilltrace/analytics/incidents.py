@@ -103,7 +103,7 @@ def rank_suspects(signals: DataFrame, quiet: timedelta = 5 * MINUTE) -> DataFram
     """Chain signals into incidents until a `quiet` spell, and rank the suspects of each.
 
     A suspect's `score` rises with its evidence and its prior weight, and halves for every hour by which it
-    showed up later than the incident began.
+    showed up later than the incident began. The first hour is free, as spikes are timed only to the hour.
     """
     incident = ["incident_no", "incident_start", "incident_end"]
     suspect = ["suspect_kind", "suspect"]
@@ -121,7 +121,8 @@ def rank_suspects(signals: DataFrame, quiet: timedelta = 5 * MINUTE) -> DataFram
     suspects = chained.rows.groupBy(*incident, *suspect).agg(
         F.count("*").alias("n_signals"), F.min("start_ts").alias("first_seen"), F.sum("evidence").alias("evidence")
     )
-    earliness = F.pow(F.lit(0.5), micros_between("incident_start", "first_seen") / micros(HOUR))
+    hours_late = micros_between("incident_start", "first_seen") / micros(HOUR)
+    earliness = F.pow(F.lit(0.5), F.greatest(hours_late - 1, F.lit(0.0)))
     score = switch("suspect_kind", PRIOR_WEIGHTS) * earliness * F.log1p("evidence")
     scored = materialize(suspects.withColumns({"score": score, "negated_score": -score}))
     ranked = Timeline.of(scored, ["incident_no"], ["negated_score", *suspect]).add(place=RunningSum(F.lit(1)))
