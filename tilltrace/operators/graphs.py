@@ -19,6 +19,9 @@ HOPS_PER_STAGE = 4
 # The edges of a node with more than this are too many for one task.
 HUB_DEGREE = 1_000_000
 
+# The edges whose paths a task shortens at a time, in some 100 MB.
+EDGES_PER_TASK = 1_000_000
+
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Per `node` of the distinct edges: `n_in`, `n_out` and its `score` after exactly `iterations`.
@@ -67,7 +70,7 @@ def _masses_by_hop(nodes: DataFrame, links: DataFrame, n_hops: int) -> DataFrame
     return reduce(DataFrame.unionByName, stages)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Per `node` that has a neighbour, the least id in its `component`.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
@@ -76,7 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     while True:
-        edges = materialize(_shorten_paths(edges).distinct())
+        edges = materialize(_shorten_paths(materialize(edges), edges_per_task).distinct())
         if _all_stars(edges):
             break
         edges = _small_star(materialize(_large_star(edges)))
@@ -84,12 +87,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.distinct()
 
 
-def _shorten_paths(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by equivalent ones that lead down to its components' least ids."""
+def _shorten_paths(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace each bounded lot of stored edges by equivalent ones that lead down to its components' least ids."""
+
+    def lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for first in batches:
+            lot = [first]
+            while sum(map(len, lot)) < edges_per_task and (batch := next(batches, None)) is not None:
+                lot.append(batch)
+            yield pa.Table.from_batches(lot)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = np.unique([batch["src"].to_numpy(), batch["dst"].to_numpy()], return_inverse=True)
+        for lot in lots(batches):
+            ids, ends = np.unique([lot["src"].to_numpy(), lot["dst"].to_numpy()], return_inverse=True)
             ends = ends.reshape(2, -1)
             parent = np.arange(len(ids))
             while ((roots := parent[ends])[0] != roots[1]).any():
@@ -99,7 +109,7 @@ def _shorten_paths(edges: DataFrame) -> DataFrame:
             children = ids != ids[parent]
             yield pa.record_batch({"src": ids[children], "dst": ids[parent][children]})
 
-    return edges.mapInArrow(shorten, edges.schema)
+    return edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(shorten, edges.schema)
 
 
 def _all_stars(edges: DataFrame) -> bool:
