@@ -18,9 +18,9 @@ BLOCK_TAGS = """
     address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split()
-SILENT_TAGS = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
-)
+SILENT_TAGS = """
+    audio button canvas datalist iframe noframes noscript object script select style svg template textarea title video
+""".split()
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED_TAGS = frozenset({"html", "head", "body"})
 
@@ -60,7 +60,7 @@ HINT_WORDS = {
     Hint.FOOTER: "bottom colophon contentinfo copyright foot footer ftr imprint legal",
     Hint.SIDEBAR: "aside complementary popular rail recommended related side sidebar teaser trending widget",
     Hint.ADVERT: "ad adsbygoogle adv advert advertisement advertising banner promo promotion sponsor sponsored",
-    Hint.NOTICE: "alert alertdialog consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    Hint.NOTICE: "alert alertdialog consent cookie dialog disclaimer gdpr modal notice notification overlay popup",
     Hint.FORM: "form login newsletter search signin signup subscribe subscription",
     Hint.COMMENTS: "cmt comment discussion disqus feedback replies reply respond response",
     Hint.SHARING: "follow share sharing social",
@@ -92,7 +92,23 @@ class Forest:
         blocks: list[str] = []
         for html in pages:
             _TreeBuilder(nodes, blocks).read(html or "")
-        return cls(*np.array(nodes, dtype=np.int64).reshape(-1, 6).T, blocks)
+        return cls(*np.array(nodes, dtype=np.int64).reshape(-1, 6).T, blocks)._contracted()
+
+    def _contracted(self) -> Forest:
+        """Without empty elements and plain wrappers around a single element, whose number says nothing."""
+        filled = (self.sum_below(self.chars) > 0) & (self.parent >= 0)
+        n_children = np.bincount(self.parent[filled], minlength=len(filled))
+        has_text = np.bincount(self.parent[self.leaves], minlength=len(filled)) > 0
+        idle = self.is_a("div", "center") & (self.hints == 0) & (n_children == 1) & ~has_text
+        kept = filled & ~idle | (self.parent < 0)
+        parent, depth = self.parent.copy(), self.depth.copy()
+        for level in levels_of(self.depth)[1:]:
+            above = parent[level]
+            parent[level] = np.where(kept[above], above, parent[above])
+            depth[level] = depth[parent[level]] + 1
+        renumbered = np.where(parent < 0, -1, np.cumsum(kept)[parent] - 1)
+        columns = (renumbered, depth, self.kind, self.hints, self.chars, self.linked)
+        return Forest(*(column[kept] for column in columns), self.blocks)
 
     @cached_property
     def page(self) -> np.ndarray:
@@ -219,7 +235,8 @@ class _TreeBuilder(HTMLParser):
 
     def _is_open_in_block(self, tag: str) -> bool:
         """Whether an inline element can end here without ending a block that began inside it."""
-        return next(element.tag for element in reversed(self._stack) if element.tag == tag or element.tag in KINDS) == tag
+        inside_out = (element.tag for element in reversed(self._stack))
+        return next(name for name in inside_out if name == tag or name in KINDS) == tag
 
     def _close(self, tag: str) -> None:
         """End the innermost element with `tag`, and all that began inside it."""

@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
 def fit_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ContentModel:
     """Learn from at most `max_pages` distinct rows of `html` and its `main_text`, which has one block per line."""
     sample = sample_rows(labelled.select(F.col("html").alias("text"), "main_text").dropna(), max_pages)
-    nodes = map_texts(sample, _labelled_nodes, "to_parent long, depth long, state long, features array<boolean>").toArrow()
+    schema = "to_parent long, depth long, state long, features array<boolean>"
+    nodes = map_texts(sample, _labelled_nodes, schema).toArrow()
     to_parent, depth, states = (nodes[name].to_numpy() for name in ("to_parent", "depth", "state"))
     flags = nodes["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     features = flags.reshape(-1, node_features(Forest.parse([""])).shape[1])

@@ -43,18 +43,27 @@ def node_features(forest: Forest) -> np.ndarray:
     chars, prose_below, n_blocks, n_titles, n_articles, n_marked = forest.sum_below(np.column_stack(own)).T
 
     # Prose outside of marked regions; a wrapper around the title and more is none, whatever it is called.
-    unmarked = prose * ~forest.within(marked & ~((n_titles > 0) & (n_blocks > 1)))
+    in_marked = forest.within(marked & ~((n_titles > 0) & (n_blocks > 1)))
+    unmarked = prose * ~in_marked
     unmarked_below = forest.sum_below(unmarked)
     paragraphs = _paragraph_mass(forest, unmarked)
-    densest = (paragraphs == forest.page_max(paragraphs)) & (paragraphs > 0)
     order = np.arange(len(chars))
+    title = forest.page_max(order * (forest.is_a("h1") & ~in_marked))
+    with_title = (forest.sum_below((order == title) & (title > 0)) > 0) & (n_blocks > 1)
+    landmarks = (
+        _best_on_page(forest, paragraphs),
+        _best_on_page(forest, order * with_title),
+        *(_best_on_page(forest, unmarked_below * forest.is_a(tag)) for tag in ("article", "main")),
+        _best_on_page(forest, paragraphs * (forest.hints == Hint.CONTENT)),
+    )
     return np.column_stack(
         [
             np.ones(len(chars), dtype=bool),
             *(forest.is_a(*group.split()) for group in TAG_GROUPS),
             *(forest.hints & int(hint) > 0 for hint in Hint),
             marked,
-            marked & (n_titles == 0),
+            marked & in_marked,
+            in_marked & (forest.page_max(unmarked) > 0),
             *(chars > limit for limit in (0, 20, 80, 320)),
             *(n_blocks > limit for limit in (1, 4)),
             *(chars - prose_below > share * chars for share in _SHARES),
@@ -66,13 +75,22 @@ def node_features(forest: Forest) -> np.ndarray:
             n_titles > 0,
             n_articles > 0,
             n_marked > marked,
-            forest.sum_below(densest) > 0,
-            forest.within(densest),
-            order < forest.page_max(order * forest.is_a("h1")),
+            *(flags for landmark in landmarks for flags in _places(forest, landmark)),
+            order < title,
         ]
     )
 
 
+def _best_on_page(forest: Forest, merit: np.ndarray) -> np.ndarray:
+    return (merit == forest.page_max(merit)) & (merit > 0)
+
+
+def _places(forest: Forest, landmark: np.ndarray) -> list[np.ndarray]:
+    """Whether each node is above its page's `landmark`, in it, or beside it; none of these if there is none."""
+    above, inside = forest.sum_below(landmark) > 0, forest.within(landmark)
+    return [above, inside, forest.page_max(landmark) & ~above & ~inside]
+
+
 def _paragraph_mass(forest: Forest, prose: np.ndarray) -> np.ndarray:
     """The prose that lies directly in each node or in its children."""
     below_root = forest.parent >= 0
