@@ -23,7 +23,7 @@ FRONTIER = 8192
 
 
 class Points(NamedTuple):
-    """Sets as points. Only points of one `cell` and of different `label` are paired, each with those of lower `place`."""
+    """Sets as points. Each is paired only with those of its `cell` with another `label` and a lower `place`."""
 
     counts: np.ndarray
     size: np.ndarray

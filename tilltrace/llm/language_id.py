@@ -171,7 +171,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counted = ~(blank[1:-1] & blank[2:])
     trigrams = (folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:])[counted]
     starts = offsets_of(np.array([len(text) for text in padded], dtype=np.int64))
-    return trigrams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS), starts - np.searchsorted(np.flatnonzero(~counted), starts)
+    buckets = trigrams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)
+    return buckets, starts - np.searchsorted(np.flatnonzero(~counted), starts)
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
@@ -214,13 +215,15 @@ def _with_group_votes(evidence: DataFrame, n_languages: int) -> DataFrame:
 
 def _leaning(shares: Column, languages: Column, favourite: Column, trust: float) -> Column:
     """`shares` with a part `trust` of all probability moved to `favourite`, if that is one of `languages`."""
-    moved = F.zip_with(shares, languages, lambda share, name: (1 - trust) * share + trust * (name == favourite).cast("int"))
+    gains = F.transform(languages, lambda name: F.when(name == favourite, trust).otherwise(0.0))
+    moved = F.zip_with(shares, gains, lambda share, gain: (1 - trust) * share + gain)
     return F.when(F.array_contains(languages, favourite), moved).otherwise(shares)
 
 
 def _smoothed(group_votes: Column, broader: Column) -> Column:
     """The language shares among a group's other pages, under a Dirichlet prior around the `broader` shares."""
-    others = F.zip_with(F.coalesce(group_votes, "votes"), "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    with_own = F.coalesce(group_votes, "votes")
+    others = F.zip_with(with_own, "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
     return F.aggregate(
         others,
         F.lit(SMOOTHING_PAGES),

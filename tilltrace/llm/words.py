@@ -33,12 +33,12 @@ class Words:
 
     @classmethod
     def normalized(cls, texts: pa.Array) -> Words:
-        """Runs of letters and digits of any script, in lower case and compatibility form.
+        """Runs of letters and digits of any script, in lower case and decomposed form.
 
         Chinese and Japanese are written without spaces, so each of their characters counts as a word.
         """
         words = cls.between_spaces(texts)
-        folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
+        folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
         bare = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " ")
         return words.respelled(pc.replace_substring_regex(bare, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 "))
 
