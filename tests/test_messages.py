@@ -1,6 +1,7 @@
 """Decoding raw messages. The damaged texts and the credentials here are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 from tests.builders import at, message, messages
 from tests.comparison import sorted_rows
@@ -95,14 +96,31 @@ def test_any_payload_comes_back_as_the_same_json(spark):
     assert absent is None
 
 
+def test_the_last_of_repeated_keys_counts_in_a_plain_session(spark):
+    text = message("PaymentReq", data={"amount": 1}).replace('"amount": 1', '"amount": 1, "amount": 2')
+    repeated = text.replace('"userId": 1', '"userId": "x", "userId": 7')
+    assert sorted_rows(to_records(messages(spark.newSession(), repeated)).select("user_id", "amount")) == [(7, 2)]
+
+
+def test_huge_and_tiny_numbers_keep_their_value(spark):
+    payloads = ["1e400", f'{{"a": [-1E-400, {"7" * 45}, true, 2], "b\\"1": "x: 1e5 \\\\"}}', f"0.{'1' * 50}", '"[1e5"']
+    texts = [message("CatalogReq", data="here").replace('"here"', payload) for payload in payloads]
+    found = parse_messages(messages(spark, *texts)).orderBy("seq").select(data_without_secrets()).collect()
+    assert [json.loads(row.data, parse_float=Decimal) for row in found] == [
+        json.loads(payload, parse_float=Decimal) for payload in payloads
+    ]
+
+
 def test_full_records_hold_no_credentials(spark):
     texts = [
         message("LoginReq", data={"passwordHash": "invented"}),
         message("LoginDbReq", data={"query": "digest = 'invented'"}),
         message("PaymentCredentialsReq", data={"address": "here", "password": "invented"}),
+        message("logindbreq", data={"query": "digest = 'invented'"}),
+        message("ResetDbReq", data={"query": "SET password_hash = 'invented'"}),
     ]
     rows = sorted_rows(to_records(messages(spark, *texts)))
-    assert len(rows) == 3 and "here" in rows[2]
+    assert len(rows) == 5 and "here" in rows[2]
     assert "invented" not in str(rows)
 
 

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 _WHOLE_SECONDS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# A number with an exponent or more digits than a decimal holds, which a variant keeps only as a double.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
+
+# The next number outside of strings, and all that comes before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9eE.+-]++)'
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Parse `text` into the column `name`, to be read with `Json.parsed`; null unless it is one JSON value.
@@ -16,7 +22,10 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and would accept `{} junk`. The text is therefore parsed
     as the first element of an array whose second is the text's own hash, which the parser reaches only
     if nothing stands between the two.
+
+    Of repeated keys the last counts. Only a setting makes Spark accept them, so this turns it on in the session.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     end_mark = F.hash(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
     complete = F.try_variant_get(name, "$[1]", "int") == end_mark
@@ -84,6 +93,18 @@ class Json:
         """The values in a JSON array, as variants."""
         return self._cast("array<variant>")
 
+    def exact_text(self, source: str) -> Column:
+        """Like `text`, with every number as it is written in the column `source` that `with_json` parsed.
+
+        In the rare text with a number that a variant would round, all numbers pass through it as marked strings.
+        """
+        mark = F.concat(F.lit("n"), F.md5(source))
+        quoted = F.regexp_replace(source, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+        marked = Json(F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("]"))), self.path).value()
+        unquoted = F.regexp_replace(F.to_json(marked), F.concat(F.lit('"'), mark, F.lit('([^"]+)"')), F.lit("$1"))
+        inexact = F.col(source).rlike(_INEXACT_NUMBER) & ~F.is_variant_null(self.value())
+        return F.when(inexact, unquoted).otherwise(self.text())
+
     def text(self) -> Column:
         """Any value but JSON null, as JSON text. Objects take a shortcut that spares copying them."""
         other = F.when(~F.is_variant_null(self.value()), F.to_json(self.value()))

@@ -17,6 +17,11 @@ def is_action(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
 
+def resembles_secret_action() -> Column:
+    """The record has one of `SECRET_ACTIONS`, in any case and with any spaces or punctuation."""
+    return F.regexp_replace(F.lower("action"), "[^a-z]", "").isin(*map(str.lower, SECRET_ACTIONS))
+
+
 def from_service(name: str) -> Column:
     """The record was written by the server `name`."""
     return F.col("server_name") == name

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.json_values import Json, with_columns_once, with_json
-from tilltrace.functions.records import SECRET_ACTIONS, is_action
+from tilltrace.functions.records import SECRET_ACTIONS, is_action, resembles_secret_action
 from tilltrace.operators.requests import ARGUMENTS, with_flow
 
 ENVELOPE = ("seq", "ts", "action", "log_level", "server_name", "user_id", "request_id")
@@ -20,6 +20,9 @@ _BODY = Json.parsed("body")
 _COMMON = _BODY["commonData"]
 _DATA = _BODY["data"]
 
+# A name that stands for a credential, being given a value in JSON or in a statement.
+_NAMED_SECRET = r"""(?i)(?:passw|pwd|secret)[\w -]*+[\\"']*+\s*+[:=]"""
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse the `raw` column once and keep every row.
@@ -75,7 +78,17 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 
 def data_without_secrets() -> Column:
     """The payload of a parsed message as JSON text; null if it has none or it holds credentials."""
-    return F.when(~is_action(*SECRET_ACTIONS), _DATA.text()).alias("data")
+    return F.when(~is_action(*SECRET_ACTIONS), _DATA.exact_text("raw")).alias("data")
+
+
+def screened_data() -> Column:
+    """Like `data_without_secrets`, but also null for misspelt secret actions and wherever a password is named."""
+    return _screened(_DATA.exact_text("raw")).alias("data")
+
+
+def _screened(text: Column) -> Column:
+    harmless = F.filter(F.array(text), lambda value: ~value.rlike(_NAMED_SECRET))
+    return F.when(~resembles_secret_action(), F.get(harmless, 0))
 
 
 def data_status() -> Column:
@@ -171,7 +184,7 @@ def to_records(messages: DataFrame) -> DataFrame:
             *map(argument, ARGUMENTS),
             F.when(~in_cart, F.transform(_list_entries(), _product)).alias("products"),
             F.when(in_cart, F.transform(_list_entries(), _cart_line)).alias("cart"),
-            F.when(~is_action(*SECRET_ACTIONS), _DATA["query"].string()).alias("query_text"),
+            _screened(_DATA["query"].string()).alias("query_text"),
             F.when(is_action("PaymentCredentialsReq"), _DATA["address"].string()).alias("address"),
             F.lit(None).cast("string").alias("secret"),
         )
