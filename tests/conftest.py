@@ -13,6 +13,11 @@ from tilltrace.operators.slices import MIN_SLICE_ROWS_SETTING
 from tilltrace.runtime.session import build_session
 from tilltrace.sources.protocol import standard_flow_steps
 
+# The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -24,13 +29,15 @@ def spark() -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     return build_session("local[4]", settings)
 
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -56,7 +56,7 @@ def test_components_of_a_long_chain_that_no_task_sees_whole(spark):
     table = frame(spark, EDGES, edges)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
-        found = dict(sorted_rows(connected_components(table)))
+        found = dict(sorted_rows(connected_components(table, edges_per_task=40)))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     star, extremes = [*range(1, 40), 50], [-(2**63), 2**63 - 1]

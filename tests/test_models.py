@@ -1,6 +1,7 @@
 """Models are evaluated on data that they did not learn from, or against brute force."""
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, record, records, request, samples, series
 from tests.comparison import exact, sorted_rows
 from tilltrace.analytics.incidents import incident_root_causes, rank_suspects
+from tilltrace.functions.times import DAY
 from tilltrace.models import forecasts, moves, payment_failures, segments
-from tilltrace.models.recommendations import Recommender, count_hits
+from tilltrace.models.recommendations import POPULARITY_WEIGHT, Recommender, count_hits
 from tilltrace.operators.requests import assemble_requests, operations
 from tilltrace.plans import catalog, health, payments, traffic
+from tilltrace.runtime.session import temporary_settings
+
+SIGNALS = "suspect_kind string, namespace string, suspect string, start_ts timestamp, end_ts timestamp, evidence double"
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +95,15 @@ def test_segments_are_nearly_the_best_four_clusters(spark, data_root, scale):
     assert (distance**2).sum() <= 1.1 * least_clustering_cost(points, 4)
 
 
+def test_segments_do_not_depend_on_the_number_of_partitions(spark, data_dir):
+    def segments_with(n_partitions):
+        settings = {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.enabled": "false"}
+        with temporary_settings(spark, settings):
+            return sorted_rows(traffic.user_segments(spark, data_dir).select("user_id", "segment"))
+
+    assert segments_with("2") == segments_with("11")
+
+
 @pytest.mark.parametrize("n_kinds", [1, 2, 4])
 def test_few_distinct_users_get_a_segment_each(spark, n_kinds):
     log = [record("LoginReq", 0, user_id=user) for user in range(8) for _ in range(1 + user % n_kinds)]
@@ -119,6 +133,21 @@ def test_suggestions_are_unseen_and_beat_popularity(spark, data_dir):
     assert hits >= 1.5 * baseline > 0
 
 
+def test_suggestions_equal_scoring_every_learned_pair(spark):
+    random = Random(1)
+    viewed = {user: random.choices(range(60), k=random.choice([1, 5, 120])) for user in range(20)}
+    log = [record("CatalogProductReq", 0, user, product_id=product) for user in viewed for product in viewed[user]]
+    model = Recommender.learn(records(spark, log))
+    companions, popularity, expected = sorted_rows(model.companions), sorted_rows(model.popularity), []
+    for user, own in viewed.items():
+        scores = {product: POPULARITY_WEIGHT * share for product, _, share in popularity}
+        for source, product, _, share in companions:
+            scores[product] = max(scores[product], own.count(source) / len(own) * share)
+        best = sorted(scores.keys() - own, key=lambda product: (-scores[product], product))[:2]
+        expected += [(user, place, product, scores[product]) for place, product in enumerate(best, start=1)]
+    assert sorted_rows(model.suggest(2)) == expected
+
+
 def test_a_small_catalog_yields_all_unseen_products(spark, tiny_slices):
     viewed = {1: [1, 2, 3], 2: [1, 1], 3: [2, 1]}
     log = [record("CatalogProductReq", 0, user, product_id=product) for user in viewed for product in viewed[user]]
@@ -177,29 +206,50 @@ def test_purchase_odds_are_zero_where_no_move_leads_to_payment(spark, flow_steps
 
 def test_overlapping_signals_form_one_incident_led_by_the_likelier_cause(spark, tiny_slices):
     signals = [
-        ("service", "Card/payment", at(0), at(3600), 40.0),
-        ("provider", "Visa", at(3000), at(3300), 40.0),
-        ("node", "keeper-1", at(3900), at(3950), 5.0),
-        ("node", "keeper-1", at(4251), at(4300), 5.0),
+        ("service", None, "Card/payment", at(0), at(3600), 40.0),
+        ("provider", None, "Visa", at(3000), at(3300), 40.0),
+        ("provider", None, "Btc", at(3900), at(3950), 0.5),
+        ("provider", None, "Btc", at(4251), at(4300), 0.5),
     ]
-    schema = "suspect_kind string, suspect string, start_ts timestamp, end_ts timestamp, evidence double"
-    ranked = rank_suspects(frame(spark, schema, signals))
+    ranked = rank_suspects(frame(spark, SIGNALS, signals), watched=DAY)
     assert sorted_rows(ranked.select("incident_no", "incident_start", "incident_end", "place", "suspect")) == [
         (1, at(0), at(3950), 1, "Visa"),
         (1, at(0), at(3950), 2, "Card/payment"),
-        (1, at(0), at(3950), 3, "keeper-1"),
-        (2, at(4251), at(4300), 1, "keeper-1"),
+        (1, at(0), at(3950), 3, "Btc"),
+        (2, at(4251), at(4300), 1, "Btc"),
+    ]
+
+
+def test_faults_in_two_namespaces_stay_apart_amid_noise_and_only_a_telling_one_joins_the_shop(spark):
+    noise = [("node", f"site-{n % 100}", "keeper", at(n * 60), at(n * 60), 3.0) for n in range(400)]
+    faults = [
+        ("service", None, "Login/login", at(3600), at(7200), 30.0),
+        ("node", "east", "east-1", at(3590), at(5000), 90.0),
+        ("node", "west", "west-1", at(9000), at(9900), 90.0),
+        ("node", "west", "west-2", at(9500), at(9500), 3.0),
+        ("node", "north", "north-1", at(9000), at(9900), 90.0),
+    ]
+    ranked = rank_suspects(frame(spark, SIGNALS, noise + faults), watched=DAY)
+    incidents = defaultdict(list)
+    for number, _, suspect in sorted_rows(ranked.select("incident_no", "place", "suspect")):
+        incidents[number].append(suspect)
+    assert len(incidents) == len(noise) + 3
+    assert [suspects for suspects in incidents.values() if suspects != ["keeper"]] == [
+        ["east-1", "Login/login"],
+        ["north-1"],
+        ["west-1", "west-2"],
     ]
 
 
-def test_a_planted_outage_is_the_only_incident(spark, flow_steps):
+def test_a_planted_outage_outranks_a_lone_spike(spark, flow_steps):
     calm = [request("payment", n * 100, provider=("Visa", "Btc", None)[n % 3]) for n in range(72)]
     outage = [request("payment", 7200 + n, provider="Visa", status="Invalid") for n in range(12)]
     stray = [request("login", 50, status="Invalid"), request("payment", 60, status=None), calm[0]]
     one_spike = series("gauge", [*((n * 20, float(n % 3)) for n in range(30)), (610, 900.0), (630, None)])
     requests = assemble_requests(records(spark, *calm, *outage, *stray), flow_steps)
     causes = incident_root_causes(requests, flow_steps, samples(spark, one_spike))
-    assert sorted_rows(causes.select("incident_no", "place", "suspect")) == [(1, 1, "Visa"), (1, 2, "Card/payment")]
+    by_score = causes.orderBy(F.desc("score")).select("incident_no", "place", "suspect").collect()
+    assert list(map(tuple, by_score)) == [(2, 1, "Visa"), (2, 2, "Card/payment"), (1, 1, "")]
 
 
 def test_the_longest_outage_is_blamed_on_its_provider(spark, data_dir):

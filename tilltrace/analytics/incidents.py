@@ -14,18 +14,22 @@ from tilltrace.analytics.payments import payment_requests, provider_outages
 from tilltrace.functions.columns import switch
 from tilltrace.functions.labels import label
 from tilltrace.functions.records import failed, succeeded
-from tilltrace.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, shift
+from tilltrace.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, shift, time_span
+from tilltrace.operators.joins import attach
 from tilltrace.operators.series import is_finite
-from tilltrace.operators.timeline import Greatest, GreatestBefore, RunningSum, Timeline
+from tilltrace.operators.timeline import GreatestBefore, Previous, RunningSum, Timeline
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import materialize
 
-# Evidence is a natural logarithm of odds against chance; 3 is about one in twenty.
-MIN_EVIDENCE = 3.0
+# A deployment's trouble joins a shop incident only if chance would put it that close less often than this.
+COINCIDENCE = 0.2
 
 # Services depend on providers and nodes, so where both misbehave the service is more often the victim.
 PRIOR_WEIGHTS = {"provider": 1.5, "node": 1.25, "service": 1.0}
 
+_EPISODE = ["scope", "onset"]
+_SUSPECT = ["suspect_kind", "namespace", "suspect"]
+
 
 def incident_timeline(records: DataFrame, scraped: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
     """For each window with metrics: the worst lag and latency beside the shop's failed replies."""
@@ -51,15 +55,16 @@ def incident_timeline(records: DataFrame, scraped: DataFrame, width: timedelta =
 
 
 def _signals(rows: DataFrame, kind: str, suspect: Column, start: Column, end: Column, evidence: Column) -> DataFrame:
-    """Signals in their common layout, without those that chance explains."""
+    """Signals in their common layout. Evidence is a logarithm of odds against chance; the shop has no namespace."""
     signals = rows.select(
         F.lit(kind).alias("suspect_kind"),
+        F.col("namespace") if kind == "node" else F.lit(None).cast("string").alias("namespace"),
         suspect.alias("suspect"),
         start.alias("start_ts"),
         end.alias("end_ts"),
-        evidence.alias("evidence"),
+        F.greatest(evidence, F.lit(0.0)).alias("evidence"),
     )
-    return materialize(signals.where(F.col("evidence") >= MIN_EVIDENCE))
+    return materialize(signals)
 
 
 def _service_signals(requests: DataFrame, flow_steps: DataFrame) -> DataFrame:
@@ -89,44 +94,83 @@ def _provider_signals(requests: DataFrame) -> DataFrame:
 
 
 def _node_signals(scraped: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
-    """A node's anomalous samples within one window. The strongest is left out: one spike is no incident."""
-    strength = F.log(F.abs("score"))
+    """A node's anomalous samples within one window, weighed by how many they are and how far out."""
     bunches = (
         anomalous_samples(scraped)
-        .groupBy(label("instance").alias("node"), floor_time("ts", width))
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), (F.sum(strength) - F.max(strength)).alias("rest"))
+        .groupBy(label("namespace").alias("namespace"), label("instance").alias("node"), floor_time("ts", width))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.sum(F.log(F.abs("score"))).alias("strength"))
     )
-    return _signals(bunches, "node", F.col("node"), F.col("first"), F.col("last"), F.col("rest"))
-
+    return _signals(bunches, "node", F.col("node"), F.col("first"), F.col("last"), F.col("strength"))
 
-def rank_suspects(signals: DataFrame, quiet: timedelta = 5 * MINUTE) -> DataFrame:
-    """Chain signals into incidents until a `quiet` spell, and rank the suspects of each.
 
-    A suspect's `score` rises with its evidence and its prior weight, and halves for every hour by which it
-    showed up later than the incident began. The first hour is free, as spikes are timed only to the hour.
-    """
-    incident = ["incident_no", "incident_start", "incident_end"]
-    suspect = ["suspect_kind", "suspect"]
-    opens_incident = F.isnull("busy_until") | (F.col("start_ts") > shift("busy_until", quiet))
+def _in_episodes(signals: DataFrame, quiet: timedelta) -> DataFrame:
+    """Chain the signals of the shop, and of each namespace apart, until a `quiet` spell; `onset` names the chain."""
+    scoped = signals.withColumn("scope", F.struct("namespace"))
+    opening = F.when(F.isnull("busy_until") | (F.col("start_ts") > shift("busy_until", quiet)), F.col("start_ts"))
     chained = (
-        Timeline.of(signals, [], ["start_ts", *suspect, "end_ts", "evidence"])
+        Timeline.of(scoped, ["scope"], ["start_ts", "suspect_kind", "suspect", "end_ts", "evidence"])
         .add(busy_until=GreatestBefore("end_ts"))
-        .add(incident_no=RunningSum(opens_incident))
-        .add(
-            "incident_no",
-            incident_start=Greatest(F.when(opens_incident, F.col("start_ts"))),
-            incident_end=Greatest("end_ts"),
+        .add(onset=Previous(opening))
+    )
+    return materialize(chained.rows.withColumn("onset", F.coalesce(opening, "onset")))
+
+
+def _links_to_shop(signals: DataFrame, watched: timedelta, quiet: timedelta) -> DataFrame:
+    """The episodes of namespaces that belong to the shop's episode at `shop_onset`.
+
+    Both must begin within an hour, and so close together that the episodes of comparable strength in all
+    namespaces, spread over the time `watched`, would seldom do so by chance. Common noise never qualifies.
+    """
+    strength = F.floor(F.log2(1 + F.sum("evidence"))).alias("strength")
+    episodes = materialize(signals.groupBy(*_EPISODE).agg(strength))
+    of_shop, of_nodes = episodes.where(F.isnull("scope.namespace")), episodes.where(F.isnotnull("scope.namespace"))
+    counts = dict(of_nodes.groupBy("strength").count().collect())
+    n_as_strong = switch("strength", {own: sum(n for level, n in counts.items() if level >= own) for own in counts})
+
+    hours = F.array(*(floor_time(shift("onset", away * HOUR), HOUR) for away in (-1, 0, 1)))
+    shop_onsets = of_shop.select(F.col("onset").alias("shop_onset"), F.explode(hours).alias("hour"))
+    apart = F.abs(micros_between("onset", "shop_onset"))
+    by_chance = n_as_strong * ((2 * apart + micros(quiet)) / micros(watched + quiet))
+    return (
+        of_nodes.withColumn("hour", floor_time("onset", HOUR))
+        .join(shop_onsets, "hour")
+        .where((apart <= micros(HOUR)) & (by_chance < COINCIDENCE))
+        .groupBy(*_EPISODE)
+        .agg(F.min(F.struct(apart, "shop_onset"))["shop_onset"].alias("shop_onset"))
+    )
+
+
+def rank_suspects(signals: DataFrame, watched: timedelta, quiet: timedelta = 5 * MINUTE) -> DataFrame:
+    """Group signals into incidents, and rank the suspects of each. The nodes were `watched` for that long.
+
+    No signal is left out: weak ones make incidents and suspects of low `score`. It rises with a suspect's
+    evidence and prior weight, and halves for every hour by which it showed up later than the incident began.
+    The first hour is free, as spikes are timed only to the hour.
+    """
+    chained = _in_episodes(signals, quiet)
+    linked = attach(chained, _links_to_shop(chained, watched, quiet), _EPISODE, "left")
+    own_scope = F.when(F.isnull("shop_onset"), F.col("namespace"))
+    incident = F.struct(F.coalesce("shop_onset", "onset").alias("onset"), own_scope.alias("scope"))
+    suspects = materialize(
+        linked.groupBy(incident.alias("incident"), *_SUSPECT).agg(
+            F.count("*").alias("n_signals"),
+            F.min("start_ts").alias("first_seen"),
+            F.max("end_ts").alias("last_seen"),
+            F.sum("evidence").alias("evidence"),
         )
     )
-    suspects = chained.rows.groupBy(*incident, *suspect).agg(
-        F.count("*").alias("n_signals"), F.min("start_ts").alias("first_seen"), F.sum("evidence").alias("evidence")
+    spans = suspects.groupBy("incident").agg(
+        F.min("first_seen").alias("incident_start"), F.max("last_seen").alias("incident_end")
     )
+    incidents = Timeline.of(spans, [], ["incident"]).add(incident_no=RunningSum(F.lit(1))).rows
+
     hours_late = micros_between("incident_start", "first_seen") / micros(HOUR)
     earliness = F.pow(F.lit(0.5), F.greatest(hours_late - 1, F.lit(0.0)))
     score = switch("suspect_kind", PRIOR_WEIGHTS) * earliness * F.log1p("evidence")
-    scored = materialize(suspects.withColumns({"score": score, "negated_score": -score}))
-    ranked = Timeline.of(scored, ["incident_no"], ["negated_score", *suspect]).add(place=RunningSum(F.lit(1)))
-    return ranked.rows.select(*incident, "place", *suspect, "n_signals", "first_seen", "evidence", "score")
+    scored = materialize(suspects.join(incidents, "incident").withColumns({"score": score, "negated_score": -score}))
+    ranked = Timeline.of(scored, ["incident_no"], ["negated_score", *_SUSPECT]).add(place=RunningSum(F.lit(1)))
+    details = ("n_signals", "first_seen", "evidence", "score")
+    return ranked.rows.select("incident_no", "incident_start", "incident_end", "place", *_SUSPECT, *details)
 
 
 def incident_root_causes(requests: DataFrame, flow_steps: DataFrame, scraped: DataFrame) -> DataFrame:
@@ -137,4 +181,5 @@ def incident_root_causes(requests: DataFrame, flow_steps: DataFrame, scraped: Da
         partial(_provider_signals, requests),
         partial(_node_signals, scraped),
     )
-    return rank_suspects(reduce(DataFrame.unionByName, signals))
+    first, last = time_span(scraped)
+    return rank_suspects(reduce(DataFrame.unionByName, signals), watched=last - first if first else timedelta())

@@ -17,8 +17,8 @@ HOURS_PER_DAY = DAY // HOUR
 # A flow's own daily rhythm counts as much as the whole shop's once it has this many operations.
 OWN_RHYTHM_OPERATIONS = 20_000
 
-# With less history than this, a slope says more about the time of day than about growth.
-MIN_TREND_HOURS = 3 * HOURS_PER_DAY
+# A slope counts half once a flow has this many active hours. Its precision grows with the cube of the history.
+HALF_TREND_HOURS = 2 * HOURS_PER_DAY
 
 # A projected lag below this many seconds is no lag.
 NEGLIGIBLE_LAG = 0.001
@@ -73,8 +73,8 @@ def _trend_level() -> Column:
 
     middle, level = mean(weight * hour), mean(F.col("seen"))
     slope = F.try_divide(mean(F.col("seen") * hour) - middle * level, mean(weight * hour * hour) - middle * middle)
-    enough = F.count_if(F.col("seen") > 0).over(of_flow) >= MIN_TREND_HOURS
-    return level + F.zeroifnull(F.when(enough, slope)) * (hour - middle)
+    precision = (F.count_if(F.col("seen") > 0).over(of_flow) / HALF_TREND_HOURS) ** 3
+    return level + F.zeroifnull(slope) * precision / (precision + 1) * (hour - middle)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

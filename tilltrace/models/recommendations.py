@@ -1,8 +1,9 @@
 """Suggest unseen products from what other people viewed just before and after the same ones.
 
-A user's score for a product is the chance of reaching it by picking one of their own views and stepping
-to a product that is viewed alongside it, plus the product's share of all viewers. Only neighbouring views
-are paired, so training is linear in the number of views even for a crawler.
+A user's score for a product is the chance of the likeliest way to it: picking one of their own views and
+stepping to a product that is viewed alongside it, or going by popularity. Every learned pair counts, yet
+users are never scored against the whole catalog. Only nearby views are paired, so training is linear in
+the number of views even for a crawler.
 """
 
 from __future__ import annotations
@@ -18,8 +19,14 @@ from tilltrace.operators.timeline import Previous, RunningSum, Timeline, Total
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import materialize
 
-# A rarer companion is taken for coincidence, and the popularity term stands for it instead.
-MIN_CONFIDENCE = 0.02
+# How many views apart two products still count as viewed together.
+REACH = 4
+
+# The weight of popularity, beside a total of 1 for a user's own views.
+POPULARITY_WEIGHT = 0.5
+
+# The most entries of a list that one pass reads, which bounds what is broadcast.
+MAX_STRIDE = 100_000
 
 # Imagined extra observations per product, so that a single coincidence does not look like a rule.
 SHRINKAGE = 5
@@ -43,55 +50,69 @@ class Recommender:
         return cls(tastes, *side_by_side(views.sparkSession, lambda: _companions(views), lambda: _popularity(tastes)))
 
     def suggest(self, n_products: int = 10) -> DataFrame:
-        """Each user's `n_products` unseen products with the highest `score`, numbered in `place`.
-
-        A product that accompanies none of the user's scores by popularity alone. So the best of the whole
-        catalog are among the companions and the most popular unseen ones, and no other needs scoring.
-        """
-        users = self._users()
-        reached = self.tastes.join(self.companions, "product_id").select(
-            "user_id", F.col("companion").alias("product_id"), (F.col("views") * F.col("confidence")).alias("pull")
-        )
-        candidates = (
-            reached.unionByName(self._popular_enough(n_products).select(*_PAIR), allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(F.zeroifnull(F.sum("pull")).alias("pull"))
-            .join(self.tastes, _PAIR, "left_anti")
-        )
-        score = F.bround(F.col("pull") / F.col("n_views") + F.col("share"), 12).alias("score")
-        scored = attach(candidates, users, ["user_id"]).join(self.popularity, "product_id").select(*_PAIR, score)
-        best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], n_products)
-        return best.select("user_id", "place", "product_id", "score")
+        """Each user's `n_products` unseen products with the highest `score`, numbered in `place`; ties by lower id."""
+        totals = self.tastes.groupBy("user_id").agg(F.sum("views").alias("n_views"))
+        weight = (F.col("views") / F.col("n_views")).alias("weight")
+        own = attach(self.tastes, totals, ["user_id"]).select("user_id", F.col("product_id").alias("source"), weight)
+        return self._best_unseen(own.unionByName(self._popularity_lists()), n_products)
 
     def suggest_popular(self, n_products: int = 10) -> DataFrame:
         """The baseline: each user's unseen products with the most viewers."""
-        unseen = self._popular_enough(n_products).join(self.tastes, _PAIR, "left_anti")
-        return top_per_group(unseen, ["user_id"], ["rank"], n_products).select("user_id", "place", "product_id")
+        return self._best_unseen(self._popularity_lists(), n_products).drop("score")
 
-    def _users(self) -> DataFrame:
-        return self.tastes.groupBy("user_id").agg(F.count("*").alias("n_seen"), F.sum("views").alias("n_views"))
+    def _popularity_lists(self) -> DataFrame:
+        columns = {"source": F.lit(None).cast("bigint"), "weight": F.lit(POPULARITY_WEIGHT)}
+        return self.tastes.select("user_id").distinct().withColumns(columns)
 
-    def _popular_enough(self, n_products: int) -> DataFrame:
-        """For each user, so many of the most popular products that `n_products` of them are unseen."""
-        ranks = F.explode(F.sequence(F.lit(1), F.col("n_seen") + n_products)).alias("rank")
-        return self._users().select("user_id", ranks).join(self.popularity, "rank")
+    def _best_unseen(self, lists: DataFrame, n_products: int) -> DataFrame:
+        """Merge each user's `lists`: the companions of a `source`, or popularity if that is null, times a `weight`.
+
+        Lists are read from the top in growing strides, each until it falls below the user's last suggestion.
+        The result is that of reading them all to the end.
+        """
+        found: list[DataFrame] = []
+        done = 0
+        while True:
+            depth = done + min(8 * done + 4 * n_products, MAX_STRIDE)
+            read = materialize(self._entries(lists, done + 1, depth))
+            unseen = read.select(*_PAIR, "score").join(self.tastes, _PAIR, "left_anti")
+            scores = reduce(DataFrame.unionByName, found, unseen).groupBy(*_PAIR).agg(F.max("score").alias("score"))
+            best = materialize(top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], n_products))
+            bars = best.where(F.col("place") == n_products).select("user_id", F.col("score").alias("bar"))
+            unfinished = read.where(F.col("rank") == depth).join(bars, "user_id", "left")
+            lists = unfinished.where(F.col("score") >= F.zeroifnull("bar")).select("user_id", "source", "weight")
+            if lists.isEmpty():
+                return best.select("user_id", "place", "product_id", "score")
+            found, done = [best.drop("place")], depth
+
+    def _entries(self, lists: DataFrame, first: int, last: int) -> DataFrame:
+        """The `product_id` and `score` at each `rank` from `first` to `last` of every list."""
+        wanted = F.col("rank").between(first, last)
+        ranks = lists.where(F.isnull("source")).withColumn("rank", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        popular = ranks.join(F.broadcast(self.popularity.where(wanted)), "rank")
+        entries = lists.join(self.companions.where(wanted), "source").unionByName(popular)
+        return entries.withColumn("score", F.col("weight") * F.col("share")).drop("share")
 
 
 def _companions(views: DataFrame) -> DataFrame:
-    """Per product, the `confidence` that a view within two steps of its own is of the `companion`."""
-    recent = Timeline.of(views, ["user_id"]).add(one_back=Previous("product_id")).add(two_back=Previous("one_back"))
-    steps = recent.rows.select("product_id", F.explode(F.array("one_back", "two_back")).alias("companion"))
-    backwards = F.struct(F.col("companion").alias("product_id"), F.col("product_id").alias("companion"))
+    """Per `source` product, each other one's `share` of the views within `REACH` of its own, and `rank` by that."""
+    timeline, earlier = Timeline.of(views, ["user_id"]), ["product_id"]
+    for step in range(REACH):
+        earlier.append(f"back_{step + 1}")
+        timeline = timeline.add(**{earlier[-1]: Previous(earlier[-2])})
+    steps = timeline.rows.select("product_id", F.explode(F.array(*earlier[1:])).alias("source"))
+    backwards = F.struct(F.col("product_id").alias("source"), F.col("source").alias("product_id"))
     counts = (
-        steps.where(F.col("product_id") != F.col("companion"))
-        .select(F.inline(F.array(F.struct("product_id", "companion"), backwards)))
-        .groupBy("product_id", "companion")
-        .agg(F.count("*").alias("n"))
+        steps.where(F.col("product_id") != F.col("source"))
+        .select(F.inline(F.array(F.struct("source", "product_id"), backwards)))
+        .groupBy("source", "product_id")
+        .agg((-F.count("*")).alias("negated_count"))
+    )
+    ranked = Timeline.of(materialize(counts), ["source"], ["negated_count", "product_id"]).add(
+        rank=RunningSum(F.lit(1)), negated_total=Total("negated_count")
     )
-    totals = counts.groupBy("product_id").agg(F.sum("n").alias("total"))
-    confidence = (F.col("n") / (F.col("total") + SHRINKAGE)).alias("confidence")
-    rules = attach(counts, totals, ["product_id"]).select("product_id", "companion", confidence)
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
+    share = (F.col("negated_count") / (F.col("negated_total") - SHRINKAGE)).alias("share")
+    return materialize(ranked.rows.select("source", "product_id", "rank", share))
 
 
 def _popularity(tastes: DataFrame) -> DataFrame:

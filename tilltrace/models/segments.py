@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.records import is_action
 from tilltrace.runtime.concurrency import side_by_side
-from tilltrace.runtime.scratch import cached
+from tilltrace.runtime.scratch import cached, materialize
 
 COUNTED_ACTIONS = {
     "n_logins": "LoginReq",
@@ -24,6 +24,8 @@ COUNTED_ACTIONS = {
 # k-means stops at a local optimum, so it is started several times and the best result is kept.
 N_STARTS = 4
 
+POINTS_PER_TASK = 200_000
+
 
 def behaviour_counts(records: DataFrame) -> DataFrame:
     """How often each user logged each of the `COUNTED_ACTIONS`."""
@@ -42,22 +44,24 @@ def _squared_distance(center: Column | list[float]) -> Column:
 
 def fit_segments(counts: DataFrame, n_segments: int = 4) -> Column:
     """Cluster the users and return the expression for a user's segment; quieter segments come first."""
+    distinct = materialize(counts.groupBy(*COUNTED_ACTIONS).agg(F.count("*").alias("n_users")))
+    n_points = distinct.count()
+    k = min(n_segments, n_points)
+    if k < 2:
+        return F.lit(0)
+    # The random starts follow the layout of the points, so that must follow from the points alone.
     points = (
-        counts.groupBy(*COUNTED_ACTIONS)
-        .agg(F.count("*").alias("n_users"))
+        distinct.repartition(n_points // POINTS_PER_TASK + 1, *COUNTED_ACTIONS)
         .sortWithinPartitions(*COUNTED_ACTIONS)
         .select("n_users", array_to_vector(F.array(*_coordinates())).alias("features"))
     )
 
-    def fit(k: int, seed: int) -> tuple[float, list[list[float]]]:
+    def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=k, seed=seed, initMode="random", weightCol="n_users", tol=0.01).fit(points)
         return model.summary.trainingCost, sorted((center.tolist() for center in model.clusterCenters()), key=sum)
 
     with cached(points):
-        k = min(n_segments, points.count())
-        if k < 2:
-            return F.lit(0)
-        _, centers = min(side_by_side(counts.sparkSession, *(partial(fit, k, seed) for seed in range(N_STARTS))))
+        _, centers = min(side_by_side(counts.sparkSession, *(partial(fit, seed) for seed in range(N_STARTS))))
     distances = F.array(*map(_squared_distance, centers))
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 

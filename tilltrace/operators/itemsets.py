@@ -30,9 +30,11 @@ def frequent_itemsets(
     occurrences = members.select("basket", no_items.alias("prefix"), "item")
     levels = []
     frequent = _frequent(occurrences, min_baskets)
-    for _ in range(2, max_size + 1):
+    for size in range(2, max_size + 1):
         viable = materialize(occurrences.join(frequent, _ITEM_SET, "left_semi"))
         occurrences = _extend(viable, min_baskets, large_basket)
+        for left_out in range(size - 2):
+            occurrences = _with_frequent_subset(occurrences, frequent, left_out)
         frequent = _frequent(occurrences, min_baskets)
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "n_baskets"))
     return reduce(DataFrame.unionByName, levels)
@@ -43,6 +45,13 @@ def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(counts.where(F.col("n_baskets") >= min_baskets))
 
 
+def _with_frequent_subset(occurrences: DataFrame, frequent: DataFrame, left_out: int) -> DataFrame:
+    """The occurrences of those sets that are still frequent without the item at place `left_out` of the prefix."""
+    subsets = frequent.select(F.col("prefix").alias("rest"), "item")
+    shortened = occurrences.withColumn("rest", F.array_except("prefix", F.slice("prefix", left_out + 1, 1)))
+    return shortened.join(subsets, ["rest", "item"], "left_semi").drop("rest")
+
+
 def _extend(occurrences: DataFrame, min_baskets: int, large_basket: int) -> DataFrame:
     """All occurrences of those sets, one item larger, that can be frequent.
 

@@ -23,10 +23,6 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The number of bytes in the file, or in all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def children(self) -> list[str]:
         """The names directly under the folder; none if it is absent."""
         if not self.exists():

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tilltrace.runtime.folders import Location
+from pyspark.sql.streaming import DataStreamReader
 
 MESSAGES_SCHEMA = "seq bigint, received_at timestamp, raw string"
 
@@ -22,37 +21,41 @@ FEED_SCHEMA = "msg_offset bigint, topic string, payload string"
 SAMPLES_SCHEMA = "metric string, labels map<string, string>, ts timestamp, value double"
 FLOW_STEPS_SCHEMA = "action string, flow string, step int, server_name string"
 
-# The most that Spark reads of a file in one task by default.
-SPLIT_BYTES = 128 * 1024 * 1024
+PANELS_SCHEMA = """
+    panel string, dashboard string, metric string, matchers array<struct<label: string, op: string, value: string>>,
+    rate_minutes int, lookup_metric string, lookup_labels array<string>, combine string, group_mode string,
+    group_labels array<string>, top_k int, thresholds array<double>, bands array<string>
+"""
+
 
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream of new files, which by default takes all of them at once."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str, spread: bool = False) -> DataFrame:
-    """With `spread`, a table of costly rows is dealt out to all cores if it is too small to occupy them."""
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(schema).parquet(path)
-    if spread and Location(spark, path).size() < SPLIT_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log topic: one raw message per row, `seq` being its place in arrival order."""
-    return _read(spark, data_dir, "log_messages", MESSAGES_SCHEMA, spread=True)
+    return _read(spark, data_dir, "log_messages", MESSAGES_SCHEMA)
 
 
-def read_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The typed archive of well-formed log records. `spread` pays off for jobs that copy whole rows."""
-    return _read(spark, data_dir, "log_records", RECORDS_SCHEMA, spread)
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed archive of well-formed log records."""
+    return _read(spark, data_dir, "log_records", RECORDS_SCHEMA)
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log dumps, one file per row."""
-    return _read(spark, data_dir, "log_files", FILES_SCHEMA, spread=True)
+    return _read(spark, data_dir, "log_files", FILES_SCHEMA)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the five result topics."""
-    return _read(spark, data_dir, "table_feed", FEED_SCHEMA, spread=True)
+    return _read(spark, data_dir, "table_feed", FEED_SCHEMA)
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +66,8 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_flow_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protocol: the flow, step and server of every known action."""
     return _read(spark, data_dir, "flow_steps", FLOW_STEPS_SCHEMA)
+
+
+def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dashboards plot, one panel per row."""
+    return _read(spark, data_dir, "dashboard_panels", PANELS_SCHEMA)
