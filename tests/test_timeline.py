@@ -91,7 +91,7 @@ def test_thousands_of_cuts_are_parsed_once_and_keep_the_order(spark, tiny_slices
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1000")
     try:
-        sliced = rows.withColumn("slice", slice_numbers(rows, ["owner"], ["id"]))
+        sliced = rows.withColumn("slice", F.when(*slice_numbers(rows, ["owner"], ["id"])))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     sliced.explain()

@@ -18,12 +18,12 @@ SAMPLES_PER_SLICE = 16
 MAX_SLICES = 20_000
 
 
-def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of each oversized key, or None if no key is oversized.
+def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
+    """Whether a row's key is oversized and the number of its slice, or None if no key is oversized.
 
-    The number never falls along `order` and is null for ordinary keys. Cuts are quantiles of a sample of
-    about `SAMPLES_PER_SLICE * MAX_SLICES` rows at most, so they follow the data however it is bunched in
-    time. The sample decides only the balance: any cuts give the same results.
+    The number never falls along `order`. Cuts are quantiles of a sample of about `SAMPLES_PER_SLICE *
+    MAX_SLICES` rows at most, so they follow the data however it is bunched in time. The sample
+    decides only the balance: any cuts give the same results.
     """
     n_rows = rows.count()
     slice_rows = _slice_rows(rows, n_rows)
@@ -51,7 +51,7 @@ def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
 
     cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts_by_key.schema["cuts"].dataType, EXACT_JSON_TIME))
-    return F.when(key_hash.isin(hot_keys), count_up_to(point, cuts, n_cuts))
+    return key_hash.isin(hot_keys), count_up_to(point, cuts, n_cuts)
 
 
 def _slice_rows(rows: DataFrame, n_rows: int) -> int:

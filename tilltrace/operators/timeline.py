@@ -2,8 +2,8 @@
 
 A window partitioned by user sorts all rows of a shared account in a single task. A `Timeline` cuts such
 keys into consecutive slices and evaluates its window per slice. What a row needs from the other slices
-comes from a table with one pre-aggregated row per slice. Ordinary keys stay whole, and when there is no
-oversized key the plan is a plain window.
+comes from a table with one pre-aggregated row per slice. The rows of such keys are set apart once and stored
+between steps, so no step repeats an earlier one. Ordinary keys stay whole and get a plain window.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class Measure(ABC):
         return self.over_rows(name, window)
 
     def combine(self, inside: Column, outside: Column) -> Column:
-        """The result from its two parts; `outside` is null for keys that were not cut."""
+        """The result from its two parts, either of which can be null."""
         return F.coalesce(inside, outside)
 
 
@@ -150,12 +150,15 @@ class Total(_Sum):
 class Timeline:
     """Rows in a fixed order within each key. Build one with `Timeline.of`.
 
+    `frame` has the rows of ordinary keys, and `sliced` those of oversized ones, if there are any.
+
     >>> Timeline.of(records, ["user_id"]).add(previous_action=Previous("action")).rows
     """
 
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -172,53 +175,54 @@ class Timeline:
         costly to compute, or name a cheaper frame with about the same keys in `shaped_like`.
         """
         slices = slice_numbers(rows if shaped_like is None else shaped_like, keys, order)
-        return cls(rows if slices is None else rows.withColumn(_SLICE, slices), keys, order)
+        if slices is None:
+            return cls(rows, keys, order)
+        oversized, number = slices
+        return cls(rows.where(~oversized), keys, order, rows.where(oversized).withColumn(_SLICE, number))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.frame.drop(_SLICE)
+        return self.frame.unionByName(self.sliced.drop(_SLICE)) if self.is_sliced else self.frame
 
     @property
     def is_sliced(self) -> bool:
         """Whether any key was cut."""
-        return _SLICE in self.frame.columns
+        return self.sliced is not None
 
     def by_slice(self) -> GroupedData:
         """Group the rows into consecutive stretches of one key, each small enough for a task."""
-        return self.frame.groupBy(*self._partition())
+        if not self.is_sliced:
+            return self.frame.groupBy(*self.keys)
+        return self.frame.unionByName(self.sliced, allowMissingColumns=True).groupBy(*self.keys, _SLICE)
 
     def add(self, *within: str, **measures: Measure) -> Timeline:
         """Add one column per measure, restarting for each value of the `within` columns."""
-        window = Window.partitionBy(*self._partition(), *within).orderBy(*self.order)
-        values = self.frame.withColumns({name: measure.value for name, measure in measures.items()})
-        inside = {name: measure.over_rows(name, window) for name, measure in measures.items()}
+        group = [*self.keys, *within]
+        values = {name: measure.value for name, measure in measures.items()}
+        frame = self.frame.withColumns(values).withColumns(self._over_rows(group, measures))
         if not self.is_sliced:
-            return replace(self, frame=values.withColumns(inside))
+            return replace(self, frame=frame)
 
         # Inside a struct, a null key equals itself in the join.
-        group = [*self.keys, *within]
-        values = values.withColumn(_GROUP, F.struct(*group) if group else F.lit(0))
-        outside = {name: f"_outside_{name}" for name in measures}
-        context = self._slice_context(values, measures).withColumnsRenamed(outside)
+        whole_key = F.struct(*group) if group else F.lit(0)
+        stored = materialize(self.sliced.withColumns(values).withColumn(_GROUP, whole_key))
+        inside, outside = self._over_rows([_SLICE, _GROUP], measures), {name: f"_outside_{name}" for name in measures}
+        context = self._slice_context(stored, measures).withColumnsRenamed(outside)
         results = {name: measures[name].combine(inside[name], F.col(outside[name])) for name in measures}
-        joined = values.join(context, [_SLICE, _GROUP], "left").withColumns(results)
-        return replace(self, frame=joined.drop(_GROUP, *outside.values()))
+        joined = stored.join(context, [_SLICE, _GROUP]).withColumns(results)
+        return replace(self, frame=frame, sliced=joined.drop(_GROUP, *outside.values()))
 
-    def _partition(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.is_sliced else list(self.keys)
+    def _over_rows(self, partition: Sequence[str], measures: Mapping[str, Measure]) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        return {name: measure.over_rows(name, window) for name, measure in measures.items()}
 
     def _slice_context(self, values: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        """Per slice of a cut key, what its rows need from the key's other slices.
-
-        It is written out so that chained steps do not multiply the plan, and so that Spark broadcasts it
-        only when its measured size allows.
-        """
+        """Per slice of a cut key, what its rows need from the key's other slices."""
         position = F.struct(*self.order)
         across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-        return materialize(
-            values.where(F.col(_SLICE).isNotNull())
-            .groupBy(_SLICE, _GROUP)
+        return (
+            values.groupBy(_SLICE, _GROUP)
             .agg(*(measure.summary(name, position).alias(name) for name, measure in measures.items()))
             .withColumns({name: measure.over_slices(name, across) for name, measure in measures.items()})
         )
