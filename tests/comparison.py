@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame
 
 from tilltrace.plans.definitions import standalone
 
-TABLES = ("log_messages", "log_records", "log_files", "table_feed", "metric_samples", "flow_steps")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run `sql` over the input tables that exist in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -11,8 +11,24 @@ from pyspark.sql import SparkSession
 from tests.builders import START, frame, message, record, records, samples, series
 from tilltrace.sources.protocol import FLOWS, standard_flow_steps
 from tilltrace.sources.result_tables import TABLE_COLUMNS
-from tilltrace.sources.tables import FEED_SCHEMA, MESSAGES_SCHEMA
-
+from tilltrace.sources.tables import FEED_SCHEMA, MESSAGES_SCHEMA, PANELS_SCHEMA
+
+_OFFSET, _LATEST = "kafka_consumergroup_group_offset", "kafka_partition_latest_offset"
+_COLOURS = ["green", "orange", "red"]
+PANELS = [
+    ("plain", "a", "zookeeper_avgrequestlatency", [], 0, "", [], "none", "by", [], 0, [5, 9], _COLOURS),
+    ("rate", "a", "jvm_memory_bytes_used", [("topic", "!=", "")], 5, "", [], "sum", "without", ["area"], 0, [], []),
+    ("ranking", "b", "kafka_consumergroup_group_lag", [], 0, "", [], "top", "by", ["job"], 2, [], []),
+    ("lookup", "b", _OFFSET, [("job", "=", "consumer")], 0, _LATEST, ["topic"], "avg", "by", ["group"], 0, [], []),
+]
+
+_PAYLOAD_KEYS = {
+    "status": "status",
+    "action": "cart_action",
+    "productId": "product_id",
+    "orderId": "order_id",
+    "actionType": "order_action",
+}
 _FLOW_WEIGHTS = {"login": 5, "logout": 2, "product": 3, "catalog": 1, "cart_action": 7, "cart_list": 2}
 _FLOW_WEIGHTS |= {"order": 4, "payment": 4}
 
@@ -78,7 +94,7 @@ def _raw_messages(random: Random, rows: list[dict]) -> list[tuple]:
         text = message(
             row["action"],
             (row["ts"] - START).total_seconds(),
-            {"status": row.get("status"), "action": row.get("cart_action")},
+            {key: row.get(name) for key, name in _PAYLOAD_KEYS.items()},
             wrapped=random.random() < 0.3,
             userId=row["user_id"],
             requestId=row["request_id"],
@@ -135,6 +151,7 @@ def write_messy_shop(spark: SparkSession, folder: str, seed: int = 7) -> None:
     rows = _log_rows(random)
     tables = {
         "flow_steps": standard_flow_steps(spark),
+        "dashboard_panels": frame(spark, PANELS_SCHEMA, PANELS),
         "log_records": records(spark, rows),
         "log_messages": frame(spark, MESSAGES_SCHEMA, _raw_messages(random, rows)),
         "table_feed": frame(spark, FEED_SCHEMA, _feed(random)),

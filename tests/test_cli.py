@@ -1,12 +1,16 @@
 """The commands, from arguments to printed or stored results."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import message, messages, record, records
+from tests.builders import message, messages, record, records, request
 from tests.comparison import sorted_rows
 from tilltrace.cli import build_parser, main
-from tilltrace.streaming.logins import FailedLoginBursts
+from tilltrace.sources.tables import RECORDS_SCHEMA
+from tilltrace.streaming.logins import ConfirmedSessions, FailedLoginBursts
 from tilltrace.streaming.monitor import LogMonitor
+from tilltrace.streaming.orders import OrderSequenceAlarms
+from tilltrace.streaming.replay import Relay
 
 VISIT = [
     message("LoginReq", 0),
@@ -41,6 +45,7 @@ def test_log_lines_are_routed_loaded_and_queried(run, tmp_path):
         run("stream", "load", "--source", "topics", "--location", routed / "topics", "--folder", loaded, "--once")
     tables = loaded / "tables"
     assert "|42 " in run("sql", "SELECT spent FROM users_spend_time_online", "--tables", tables)
+    assert "LogoutReq |logout|0   |42 " in run("trace", "--tables", tables, "--user", 1)
     run("compact", "--tables", tables, "--into", tmp_path / "compact")
     scan = run("scan", "--tables", tmp_path / "compact", "--start", "2024-01-03", "--end", "2024-01-04")
     assert scan.count("user_trace") == 4
@@ -65,6 +70,44 @@ def test_a_job_refuses_a_source_that_cannot_feed_it(run, tmp_path):
         run("stream", "alert-changes", "--source", "lines", "--location", tmp_path, "--folder", tmp_path)
 
 
+def test_a_job_without_a_topic_refuses_output_brokers(run, tmp_path):
+    with pytest.raises(SystemExit, match="only writes tables"):
+        run("stream", "sessions", "--location", "in:9092", "--output-brokers", "out:9092", "--folder", tmp_path)
+
+
+@pytest.mark.parametrize("limits", [("--max-files", 1, "--max-messages", 3), ("--max-files", 1_000)])
+def test_interleaved_files_give_the_same_sessions_however_they_are_cut(spark, run, tmp_path, limits):
+    log = records(spark, *([record("LoginRep", n, status="Valid"), record("LogoutReq", 2 * n)] for n in (1, 2, 3)))
+    for parity in (1, 0):
+        log.where(f"seq % 2 = {parity}").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    job = ["stream", "sessions", "--source", "parquet", "--location", tmp_path / "in", "--folder", tmp_path / "job"]
+    run(*job, "--once", *limits)
+    sessions = ConfirmedSessions(spark, str(tmp_path / "job")).result()
+    assert sorted_rows(sessions.select("login_seq", "logout_seq", "seconds")) == [(0, 1, 1), (2, 3, 2), (4, 5, 3)]
+    log.where("seq = 3").write.mode("append").parquet(str(tmp_path / "in"))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        run(*job, "--once", *limits)
+
+
+def test_a_job_on_records_reads_log_lines(spark, run, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "visit.log").write_text("\n".join(VISIT))
+    run("stream", "sessions", "--source", "lines", "--location", tmp_path / "lines", "--folder", tmp_path, "--once")
+    assert sorted_rows(ConfirmedSessions(spark, str(tmp_path)).result().select("seconds")) == [(42,)]
+
+
+def test_a_running_relay_feeds_a_job_of_two_queries(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    relay = Relay(OrderSequenceAlarms(spark, str(tmp_path / "job")), RECORDS_SCHEMA)
+    queries = relay.start(spark.readStream.schema(RECORDS_SCHEMA).parquet(str(tmp_path / "in")))
+    purchase = records(spark, request("order", 0, order_id=9, order_action="Paid"))
+    purchase.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    assert sorted_rows(relay.result().select("alarm")) == [("paid_before_reserve",)]
+
+
 def test_a_job_takes_its_own_parameters_and_no_others(spark, run, tmp_path):
     records(spark, record("LoginRep", 0, status="Invalid")).write.parquet(str(tmp_path / "in"))
     job = ["stream", "login-bursts", "--source", "parquet", "--location", tmp_path / "in", "--folder", tmp_path / "job"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import at, record, records, samples, series
+from tests.builders import at, record, records, request, samples, series
 from tests.comparison import sorted_rows
 from tilltrace.sources.protocol import standard_flow_steps
 from tilltrace.sources.tables import read_records, read_samples
@@ -52,6 +52,18 @@ def test_a_failure_in_a_later_load_takes_an_order_off_the_book(spark, tmp_path):
     assert books == [[], [(1, 9, "Reserve", at(0), 0)], []]
 
 
+def test_a_load_works_out_only_its_own_orders(spark, tmp_path):
+    rows = records(spark, *(request("order", n, order_id=n % 20, order_action=f"Step {n}") for n in range(21)))
+    book = order_book(spark, str(tmp_path))
+    book.merge(rows.where("seq < 60"), 20240103)
+    book.merge(rows.where("seq >= 60"), 20240110)
+    for table in (book.requests, book.actions, book.orders):
+        assert table.changes.added_in(1).count() == 1
+    assert sorted_rows(book.result().select("order_id", "status"))[:2] == [(0, "Step 20"), (1, "Step 1")]
+    with pytest.raises(ValueError, match="out of order"):
+        book.merge(rows, 20240104)
+
+
 def test_a_load_writes_only_the_dates_it_touches(spark, tmp_path):
     rows = records(spark, record("CatalogReq", 0), record("CatalogReq", 7200), record("CatalogReq", 5))
     summary = DailyUserSummary(spark, str(tmp_path)).merge_all([rows.where("seq < 2"), rows.where("seq = 2")])

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, message, messages
 from tests.comparison import sorted_rows
+from tilltrace.runtime.folders import Location
 from tilltrace.sources.archive import LogArchive
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
+from tilltrace.sources.batch_tables import AppendTable, KeyedTable, TieredTable
 from tilltrace.sources.dumps import dump_messages, read_dump_text, unpack_dumps, unpacked_path
 from tilltrace.sources.result_tables import TABLE_COLUMNS, ResultTables, encode_rows, scan_registered
 from tilltrace.sources.tables import FILES_SCHEMA
-from tilltrace.sources.topics import from_kafka_rows, to_kafka_rows
-from tilltrace.streaming.ingestion import DumpLoader
+from tilltrace.sources.topics import KafkaTopics, from_kafka_rows, to_kafka_rows
+from tilltrace.streaming.dumps import DumpLoader, DumpRequests
 
 PAIRS = "id bigint, name string"
 ANY_TABLE = "seq bigint, request_id bigint, user_id bigint, time timestamp, log string, spent bigint"
@@ -56,12 +58,12 @@ def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
     assert sorted_rows(table.lookup(frame(spark, "id bigint", [(1,), (2,), (2,)]))) == [(2, "d")]
 
     needed = table.read().inputFiles() + table.read(before=4).inputFiles()
-    assert [folder.removeprefix(f"{tmp_path}/") for folder in sorted(table.superseded())] == [
-        *(f"changes/batch={batch_id}" for batch_id in range(4)),
-        "compacted_1/batch=1",
-        "compacted_1/batch=3",
+    assert [folder.removeprefix(f"{tmp_path}/changes/") for folder in table.changes.superseded()] == [
+        *(f"batch={batch_id}" for batch_id in range(4)),
+        "_compacted/tier_1/batch=1",
+        "_compacted/tier_1/batch=3",
     ]
-    assert not any(f"{folder}/" in file for folder in table.superseded() for file in needed)
+    assert not any(f"{folder}/" in file for folder in table.changes.superseded() for file in needed)
 
 
 def test_result_tables_are_partitioned_sorted_and_pruned_by_utc_year(spark, tmp_path):
@@ -82,6 +84,48 @@ def test_result_tables_are_partitioned_sorted_and_pruned_by_utc_year(spark, tmp_
     assert sorted_rows(scanned.select("time")) == [(times[3],), (times[2],)]
 
 
+def test_a_range_scan_opens_few_folders_and_only_those_of_its_years(spark, tmp_path):
+    tables, times = ResultTables(spark, str(tmp_path), compact_every=3), []
+    for batch_id in range(13):
+        times += [datetime(year, 6, 1, batch_id) for year in (2022, 2023)]
+        rows = frame(spark, ANY_TABLE, [(0, 1, 1, time, "x", 0) for time in times[-2:]])
+        tables.append({"online_user": rows}, batch_id)
+    assert sorted_rows(tables.read().select("time")) == [(time,) for time in sorted(times)]
+    year = (datetime(2023, 1, 1), datetime(2024, 1, 1))
+    tables.register(*year)
+    scanned = scan_registered(spark, *year)
+    assert sorted_rows(scanned.select("time")) == [(time,) for time in times[1::2]]
+    assert sorted(file.partition("online_user/")[2].rpartition("/")[0] for file in scanned.inputFiles()) == [
+        "_compacted/tier_1/batch=11/year=2023",
+        "_compacted/tier_2/batch=8/year=2023",
+        "batch=12/year=2023",
+    ]
+
+
+@pytest.mark.parametrize(("n_batches", "n_folders"), [(300, 15), (30 * 86_400, 60)])
+def test_a_long_history_is_covered_once_by_few_folders_without_listing(spark, monkeypatch, n_batches, n_folders):
+    monkeypatch.setattr(AppendTable, "has", lambda table, batch_id: batch_id < n_batches)
+    monkeypatch.delattr(Location, "children")
+    table = TieredTable(spark, "unused", PAIRS)
+    spans = [16 ** table.tiers.index(tier) for tier, ids in table.cover().items() for _ in ids]
+    assert (sum(spans), len(spans)) == (n_batches, n_folders)
+
+
+def test_kafka_is_asked_for_the_right_topics_and_limits(spark):
+    session = MagicMock()
+    reader, writer = session.readStream, session.rows.select().write
+    for builder in (reader, writer):
+        builder.format.return_value = builder.option.return_value = builder.options.return_value = builder
+    topics = KafkaTopics(session, "broker.example:9092", max_messages_per_batch=500)
+    topics.subscribe("a", "b")
+    topics.send(session.rows, 0)
+    connection = {"kafka.bootstrap.servers": "broker.example:9092", "includeHeaders": "true"}
+    reader.options.assert_called_once_with(subscribe="a,b", startingOffsets="earliest", **connection)
+    reader.option.assert_any_call("maxOffsetsPerTrigger", 500)
+    writer.options.assert_called_once_with(**connection)
+    assert reader.format.call_args.args == writer.format.call_args.args == ("kafka",)
+
+
 def test_messages_survive_the_trip_through_kafka_rows(spark):
     rows = frame(spark, ANY_TABLE, [(41, 2, 3, at(5), "Prüfung", 0)])
     sent = to_kafka_rows(encode_rows({"user_trace": rows}))
@@ -120,20 +164,25 @@ def test_any_file_name_is_unpacked_inside_the_folder_and_comes_back(spark, tmp_p
     assert list(tmp_path.iterdir()) == [folder]
 
 
-def test_only_a_whole_json_object_is_one_message(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_only_a_whole_json_object_is_one_message_at_any_size(spark, tmp_path, whole_file_bytes):
     document = json.dumps(json.loads(message("LoginReq")), indent=1)
     files = {
         "document": f"\n\n{document}\n",
         "lines": "{}\r\n \t\n\n{}",
         "array": "[\n1]",
+        "cut": "{\r\n1",
         "return": "a\rb",
         "empty": "",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
-    assert sorted_rows(dump_messages(read_dump_text(spark, str(tmp_path))).drop("modified_at")) == [
+    text = read_dump_text(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert sorted_rows(dump_messages(text).drop("modified_at")) == [
         ("array", 1, "["),
         ("array", 2, "1]"),
+        ("cut", 1, "{"),
+        ("cut", 2, "1"),
         ("document", 1, files["document"]),
         ("lines", 1, "{}"),
         ("lines", 4, "{}"),
@@ -170,3 +219,19 @@ def test_a_restart_reads_no_dump_twice(spark, tmp_path):
     at_once = DumpLoader(spark, str(tmp_path / "at_once"))
     at_once.run_batch(read_dump_text(spark, str(dumps)), 0)
     assert sorted_rows(at_once.result()) == sorted_rows(loader.result())
+
+
+def test_a_request_is_completed_by_a_later_dump(spark, flow_steps, tmp_path):
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    opening = message("LoginReq", 5)
+    files = {
+        "first": [opening, message("LoginRep", 6, {"status": "Valid"})],
+        "second": [opening, "not json", message("LoginRep", 4, {"status": "Invalid"}), message("Unlisted")],
+    }
+    for name, lines in files.items():
+        (dumps / name).write_text("\n".join(lines))
+        job = DumpRequests(spark, str(tmp_path / "job"), flow_steps)
+        job.catch_up(read_dump_text(spark, str(dumps), streaming=True))
+    assert sorted_rows(job.result()) == [(1, 1, "login", 4, 2, 2, at(4), at(6), "Invalid")]
+    assert sorted_rows(job.quarantine.read()) == [("second", 2, "bad_json", "not json")]

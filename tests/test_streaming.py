@@ -7,13 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, message, messages, record, records, request
+from tests.builders import at, frame, message, messages, record, records, request, samples, series
 from tests.comparison import assert_same_rows, run_sql, sorted_rows
+from tests.messy_shop import PANELS
+from tilltrace.analytics.dashboards import panels_from_table
 from tilltrace.plans.definitions import sql_definitions
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.protocol import standard_flow_steps
-from tilltrace.sources.tables import FEED_SCHEMA, read_feed, read_messages, read_records, read_samples
+from tilltrace.sources.tables import FEED_SCHEMA, PANELS_SCHEMA, read_feed, read_messages, read_records, read_samples
+from tilltrace.streaming.alarms import AlarmPublisher
 from tilltrace.streaming.alerts import AlertChanges
+from tilltrace.streaming.counters import OperationCounts, ProductViews
+from tilltrace.streaming.dashboards import LiveDashboards
 from tilltrace.streaming.ingestion import TableIngest, TableLoader, TopicRouter
 from tilltrace.streaming.logins import ConfirmedSessions, FailedLoginBursts, OnlineUsers
 from tilltrace.streaming.monitor import OUTPUT_TOPIC, LogMonitor, TracePublisher
@@ -32,6 +37,14 @@ def unanswered_requests(spark, folder):
     return UnansweredRequests(spark, folder, standard_flow_steps(spark))
 
 
+def operation_counts(spark, folder):
+    return OperationCounts(spark, folder, standard_flow_steps(spark))
+
+
+def live_dashboards(spark, folder, **options):
+    return LiveDashboards(spark, folder, panels_from_table(frame(spark, PANELS_SCHEMA, PANELS)), **options)
+
+
 # Per query: its job, its input and the order of arrival. Metric samples arrive in no order of time at all.
 JOBS = {
     "route_logs_to_topics": (TopicRouter, read_messages, "seq"),
@@ -39,6 +52,9 @@ JOBS = {
     "monitor_log_stream": (LogMonitor, read_messages, "seq"),
     "stream_full_traces": (TracePublisher, read_messages, "seq"),
     "stream_service_errors": (ServiceErrors, read_messages, "seq"),
+    "publish_alarms_to_topic": (AlarmPublisher, read_messages, "seq"),
+    "stream_product_views": (ProductViews, read_messages, "seq"),
+    "stream_operation_counts": (operation_counts, read_messages, "seq"),
     "stream_online_users": (OnlineUsers, read_records, "seq"),
     "stream_failed_login_bursts": (FailedLoginBursts, read_records, "seq"),
     "stream_confirmed_sessions": (ConfirmedSessions, read_records, "seq"),
@@ -51,6 +67,7 @@ JOBS = {
     "stream_unanswered_requests": (unanswered_requests, read_records, "seq"),
     "stream_drop_resent_records": (ResendFilter, read_records, "seq"),
     "stream_alert_changes": (AlertChanges, read_samples, "hash(ts, value)"),
+    "stream_dashboard_refresh": (live_dashboards, read_samples, "hash(date_trunc('minute', ts))"),
 }
 
 
@@ -59,9 +76,9 @@ def crash_in_second_batch(monkeypatch):
     """Let the second batch complete one write and die; calling the fixture's value ends the outage."""
     append, lock, written = AppendTable.append, Lock(), []
 
-    def failing_append(table, rows, batch_id):
+    def failing_append(table, rows, batch_id, **options):
         if batch_id != 1:
-            return append(table, rows, batch_id)
+            return append(table, rows, batch_id, **options)
         with lock:
             if not written:
                 append(table, rows, batch_id)
@@ -106,7 +123,7 @@ def test_ingest_resumes_between_two_tables_writes(spark, messy_shop, tmp_path, m
     monkeypatch.setattr(crashing.tables.tables["users_spend_time_online"], "append", refuse)
     with pytest.raises(StreamingQueryException, match="staged crash"):
         replay(crashing, table)
-    assert crashing.tables.tables["user_trace"].batches() == [0]
+    assert crashing.tables.tables["user_trace"].tiers[0].batches() == [0]
 
     stored = replay(TableIngest(spark, str(tmp_path)), table).withColumnRenamed("table_name", "topic")
     assert_same_rows(stored, run_sql(sql_definitions()["route_logs_to_topics"], messy_shop).drop_columns("seq"))
@@ -128,11 +145,13 @@ def test_the_monitor_publishes_no_credentials(spark, tmp_path):
     login = message("LoginReq", data={"passwordHash": secret})
     check = message("LoginDbReq", data={"query": f"digest = '{secret}'"})
     payment = message("PaymentCredentialsReq", data={"address": "a", "password": secret})
+    misspelt = message("logindbreq ", data={"query": f"digest = '{secret}'"})
+    unlisted = message("ResetReq", data={"user": {"newPassword": secret}})
     job = LogMonitor(spark, str(tmp_path))
-    feed(job, messages(spark, login, check, payment, login[:-1]))
-    published = [row.value for row in job.topics.read(OUTPUT_TOPIC).collect()]
+    feed(job, messages(spark, login, check, payment, misspelt, unlisted, login[:-1]))
+    published = [row.value for row in job.output.topics.read(OUTPUT_TOPIC).collect()]
     assert sum('"rejected"' in text for text in published) == 1
-    assert sum("_trace" in text for text in published) == 6
+    assert sum("_trace" in text for text in published) == 10
     assert not any(secret in text for text in published)
 
 
@@ -181,3 +200,92 @@ def test_a_late_fourth_failure_counts_unless_lateness_is_bounded(spark, tmp_path
     assert job.result().isEmpty()
     feed(job, arriving(spark, 10, failure))
     assert job.result().count() == n_alarms
+    assert sorted_rows(job.late.read().select("seq")) == ([(10,)] if allowed_lateness else [])
+
+
+def test_a_batch_touches_only_its_own_state_and_parses_once(spark, tmp_path):
+    def logins(users, first_seq):
+        texts = [message("LoginRep", data={"status": "Valid"}, userId=user) for user in users]
+        return messages(spark, *texts).withColumn("seq", F.col("seq") + first_seq)
+
+    job, small = LogMonitor(spark, str(tmp_path)), logins(range(5), 1_000)
+    feed(job, logins(range(500), 0))
+    small.write.mode("append").parquet(f"{tmp_path}/inbox")
+    (query,) = job.start(spark.readStream.schema(small.schema).parquet(f"{tmp_path}/inbox"))
+    query.processAllAvailable()
+    query.stop()
+    (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
+    assert progress.numInputRows == 5
+    assert 5 <= sum(state.customMetrics["rocksdbGetCount"] for state in progress.stateOperators) <= 15
+
+
+def test_a_user_out_of_order_stops_the_job(spark, tmp_path):
+    job = ConfirmedSessions(spark, str(tmp_path))
+    feed(job, arriving(spark, 10, request("login", 0)))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        feed(job, arriving(spark, 0, request("logout", 5)))
+
+
+def test_an_alarm_is_sent_once_however_often_its_cause_recurs(spark, tmp_path):
+    def failed_payment(seconds, request_id):
+        reply = message("PaymentCredentialsRep", seconds + 1, {"status": "Invalid"}, requestId=request_id)
+        return [reply, message("PaymentReq", seconds, {"orderId": 9}, requestId=request_id)]
+
+    purchase = [
+        message("OrderActionReq", 7, {"orderId": 9, "actionType": "Paid"}),
+        message("OrderActionDbRep", 8, {"status": "Valid"}),
+    ]
+    first = [*failed_payment(0, 2), *failed_payment(899, 3), *purchase, "not json"]
+    log = messages(spark, *first, *first, *failed_payment(5, 4), *failed_payment(900, 5))
+    job = AlarmPublisher(spark, str(tmp_path))
+    feed(job, log.where(F.col("seq") < len(first)))
+    feed(job, log.where(F.col("seq") >= len(first)))
+    assert sorted_rows(job.result()) == [
+        ("paid_before_reserve", 1, 1, at(7)),
+        ("payment_failed", 1, 2, at(1)),
+        ("payment_failed", 1, 3, at(900)),
+        ("payment_failed", 1, 4, at(6)),
+        ("payment_failed", 1, 5, at(901)),
+        ("payment_failed_repeatedly", 1, 9, at(0)),
+    ]
+    assert job.dead_letters.read().count() == 2
+
+
+def test_an_order_action_takes_effect_when_its_reply_arrives(spark, tmp_path):
+    reserve, paid, refund, paid_again = (
+        request("order", seconds, order_id=9, order_action=action)
+        for seconds, action in enumerate(["Reserve", "Paid", "Refund", "Paid"])
+    )
+    job = OrderSequenceAlarms(spark, str(tmp_path))
+    feed(job, records(spark, reserve[0], paid, reserve[2], refund, paid_again))
+    alarms = job.result().select("effect_seq", "alarm", "ts")
+    assert sorted_rows(alarms) == [(3, "paid_before_reserve", at(1)), (10, "paid_after_refund", at(3))]
+
+
+def test_repeated_failures_count_per_quarter_hour_and_request(spark, tmp_path):
+    failures = [request("payment", seconds, status="Invalid", order_id=9) for seconds in (0, 899, 900)]
+    job = RepeatedPaymentFailures(spark, str(tmp_path))
+    feed(job, records(spark, *failures, failures[2], request("payment", 901, order_id=9)))
+    assert sorted_rows(job.result()) == [(1, 9, at(0), 2, at(0), at(899))]
+
+
+def test_a_series_that_returns_after_hours_recovers_from_no_data(spark, tmp_path):
+    job = AlertChanges(spark, str(tmp_path))
+    for sample in [(0, 11.0), (10_000, 10.0), (30_000, 10.0)]:
+        instance = "other" if sample[0] == 10_000 else "returning"
+        feed(job, samples(spark, series("zookeeper_avgrequestlatency", [sample], instance=instance)))
+    assert sorted_rows(job.result().where("series = 'instance=returning'").drop("metric", "series")) == [
+        (at(60), "ok", "alerting", 11.0),
+        (at(360), "alerting", "no_data", None),
+        (at(30_060), "no_data", "ok", 10.0),
+    ]
+
+
+def test_live_points_move_with_the_newest_sample_and_a_late_one_corrects_the_log(spark, tmp_path):
+    job = live_dashboards(spark, str(tmp_path), span=timedelta(minutes=2))
+    feed(job, samples(spark, series("zookeeper_avgrequestlatency", [(0, 1.0)])))
+    assert sorted_rows(job.live.read().select("step_start", "value", "band")) == [(at(0), 1.0, "green")]
+    feed(job, samples(spark, series("zookeeper_avgrequestlatency", [(3600, 9.0), (30, 5.0)])))
+    assert sorted_rows(job.live.read().select("step_start", "value", "band")) == [(at(3600), 9.0, "red")]
+    shown = job.result().select("refresh_ts", "max_value")
+    assert sorted_rows(shown) == [(at(60), 5.0), (at(120), 5.0), (at(3660), 9.0)]

@@ -96,6 +96,6 @@ def _evaluate(
 
 
 def state_changes(evaluations: DataFrame) -> DataFrame:
-    """The evaluations whose state differs from the series' `previous_state`, which starts as ok."""
+    """The evaluations whose state differs from `previous_state`, the series' last however long ago, at first ok."""
     previous = F.lag("state", default="ok").over(Window.partitionBy(*SERIES).orderBy("eval_ts"))
     return evaluations.withColumn("previous_state", previous).where(F.col("state") != F.col("previous_state"))

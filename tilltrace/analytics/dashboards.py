@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics import metrics
-from tilltrace.analytics.metrics import OF_CONSUMERS, OF_ZOOKEEPER, WITH_TOPIC, WITHOUT_TOPIC, Light
+from tilltrace.analytics.metrics import OF_CONSUMERS, OF_ZOOKEEPER, WITH_TOPIC, WITHOUT_TOPIC
 from tilltrace.functions.columns import switch
 from tilltrace.functions.labels import labels_only, labels_without, series_name
 from tilltrace.functions.times import MINUTE, floor_moment, in_range
+from tilltrace.operators.joins import top_per_group
 from tilltrace.operators.series import (
     SERIES_STEP,
     Matcher,
@@ -23,7 +24,6 @@ from tilltrace.operators.series import (
     rates,
     select_samples,
     step_summaries,
-    top_series,
 )
 from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable
@@ -46,8 +46,8 @@ class Panel:
     """One curve, or family of curves, on a dashboard.
 
     It starts from the values of the selected series, from their rate over `rate_over`, or from the value
-    of the `partner` metric on the same partition. It may then `combine` the series, keeping the labels `by`
-    or all labels `without` some, or show only the `top` few of each cluster.
+    of the `partner` metric with the same labels `partner_on`. Series that agree in the labels `by`, or in all
+    labels `without` some, form a group, which it may `combine` or cut to the `top` few. `band` colours a value.
     """
 
     dashboard: str
@@ -55,22 +55,51 @@ class Panel:
     selector: Selector
     rate_over: timedelta | None = None
     partner: str | None = None
+    partner_on: Sequence[str] = metrics.PARTITION_LABELS
     combine: Callable[[str], Column] | None = None
     by: Sequence[str] = ()
-    without: Sequence[str] = ()
+    without: Sequence[str] | None = None
     top: int | None = None
-    light: Light | None = None
+    band: Callable[[], Column] | None = None
 
     @property
     def reading(self) -> str:
         """Names what the panel starts from; panels that agree in it share the work."""
-        return f"{self.rate_over}/{self.partner}"
+        return f"{self.rate_over}/{self.partner and (self.partner, *self.partner_on)}"
+
+    def group(self) -> Column:
+        """The labels of the group that a series belongs to."""
+        return labels_only(*self.by) if self.without is None else labels_without(*self.without)
 
     def kept_labels(self) -> Column:
         """The labels of the curve that a series contributes to."""
-        if self.combine is None:
-            return F.col("labels")
-        return labels_without(*self.without) if self.without else labels_only(*self.by)
+        return self.group() if self.combine else F.col("labels")
+
+
+def panels_from_table(table: DataFrame) -> list[Panel]:
+    """The panels that a `dashboard_panels` table describes. It holds settings only, one row for each panel."""
+    aggregates = {"sum": F.sum, "max": F.max, "avg": F.avg, "count": F.count, "top": None, "none": None}
+
+    def panel(row: Row) -> Panel:
+        return Panel(
+            row.dashboard,
+            row.panel,
+            Selector(row.metric, [Matcher(*matcher) for matcher in row.matchers]),
+            rate_over=row.rate_minutes * MINUTE or None,
+            partner=row.lookup_metric or None,
+            partner_on=row.lookup_labels,
+            combine=aggregates[row.combine],
+            top=row.top_k if row.combine == "top" else None,
+            band=partial(_band, row.thresholds, row.bands) if row.bands else None,
+            **{row.group_mode: row.group_labels},
+        )
+
+    return [panel(row) for row in sorted(table.collect(), key=lambda row: row.panel)]
+
+
+def _band(thresholds: Sequence[float], colours: Sequence[str]) -> Column:
+    """The colour after as many of the ascending `thresholds` as the `value` has reached."""
+    return F.get(F.lit(list(colours)), sum((F.col("value") >= limit).cast("int") for limit in thresholds))
 
 
 def _chosen(label: str, comparison: str, value: str | None) -> list[Matcher]:
@@ -116,20 +145,20 @@ def lag_panels(variables: Variables) -> list[Panel]:
         *_chosen("group", "=~", variables.consumer_group),
     ]
 
-    def groups(name: str, metric: str, **options: object) -> Panel:
-        return Panel("lag", name, Selector(metric, scope), by=metrics.GROUP_LABELS, **options)
+    def groups(name: str, metric: str, by: Sequence[str] = metrics.GROUP_LABELS, **options: object) -> Panel:
+        return Panel("lag", name, Selector(metric, scope), by=by, **options)
+
+    def ranking(name: str, metric: str) -> Panel:
+        return groups(name, metric, metrics.CLUSTER_LABELS, top=metrics.LAG_RANKING_SIZES[metric])
 
     def jvms(name: str, metric: str) -> Panel:
         return Panel("lag", name, Selector(metric), rate_over=5 * MINUTE, combine=F.sum)
 
-    rankings = {
-        "top_groups_by_seconds": metrics.GROUP_MAX_LAG_SECONDS,
-        "top_groups_by_offsets": metrics.GROUP_MAX_LAG,
-        "top_partitions_by_seconds": metrics.GROUP_LAG_SECONDS,
-        "top_partitions_by_offsets": metrics.GROUP_LAG,
-    }
     return [
-        *(groups(name, metric, top=metrics.LAG_RANKING_SIZES[metric]) for name, metric in rankings.items()),
+        ranking("top_groups_by_seconds", metrics.GROUP_MAX_LAG_SECONDS),
+        ranking("top_groups_by_offsets", metrics.GROUP_MAX_LAG),
+        ranking("top_partitions_by_seconds", metrics.GROUP_LAG_SECONDS),
+        ranking("top_partitions_by_offsets", metrics.GROUP_LAG),
         groups("group_lag_seconds", metrics.GROUP_MAX_LAG_SECONDS),
         groups("group_lag_offsets", metrics.GROUP_MAX_LAG),
         groups("worst_partition_seconds", metrics.GROUP_LAG_SECONDS, combine=F.max),
@@ -147,9 +176,11 @@ def coordination_panels() -> list[Panel]:
     def panel(name: str, metric: str, *matchers: Matcher, **options: object) -> Panel:
         return Panel("coordination", name, Selector(metric, matchers), **options)
 
-    lights = metrics.ENSEMBLE_LIGHTS.items()
     return [
-        *(panel(name, light.metric, combine=light.combine, by=["namespace"], light=light) for name, light in lights),
+        *(
+            panel(name, light.metric, combine=light.combine, by=["namespace"], band=light.band)
+            for name, light in metrics.ENSEMBLE_LIGHTS.items()
+        ),
         panel("queued_requests", "zookeeper_outstandingrequests"),
         panel("min_latency", "zookeeper_minrequestlatency"),
         panel("mean_latency", "zookeeper_avgrequestlatency"),
@@ -170,6 +201,17 @@ def _rate_window(panel: Panel, step: timedelta) -> timedelta:
     return -(-(panel.rate_over or step) // step) * step
 
 
+def rate_lookback(panels: Sequence[Panel], step: timedelta = MINUTE) -> timedelta:
+    """How long before its step the samples lie that a point can draw on."""
+    return max(_rate_window(panel, step) for panel in panels) - step
+
+
+def panel_samples(scraped: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """The finite samples of the metrics that `panels` read."""
+    names = {panel.selector.metric for panel in panels} | {panel.partner for panel in panels if panel.partner}
+    return select_samples(scraped.where(F.col("metric").isin(*sorted(names))))
+
+
 def _readings(summaries: DataFrame, panels: Sequence[Panel], step: timedelta) -> DataFrame:
     """What the `panels` start from, once for each panel that selects it, under the panel's number."""
     parts = []
@@ -181,7 +223,7 @@ def _readings(summaries: DataFrame, panels: Sequence[Panel], step: timedelta) ->
             values = rates(values, _rate_window(first, step), step)
         if first.partner:
             partners = summaries.where(F.col("metric") == first.partner)
-            matched = match_series(values, partners, metrics.PARTITION_LABELS)
+            matched = match_series(values, partners, first.partner_on)
             values = matched.withColumn("value", F.col("matched")).dropna(subset=["value"])
         curves = (
             F.when(panel.selector.holds(), F.struct(F.lit(number).alias("number"), panel.kept_labels().alias("labels")))
@@ -202,8 +244,9 @@ def _combined(readings: DataFrame, panels: Sequence[Panel]) -> DataFrame:
 
 
 def _ranked(readings: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    own_ranking = readings.withColumn("metric", F.col("number"))
-    ranked = top_series(own_ranking, max(panel.top for panel in panels), metrics.CLUSTER_LABELS)
+    named = readings.select("*", series_name(), _per_panel(panels, Panel.group).alias("scope"))
+    order, most = [F.desc("value"), "series"], max(panel.top for panel in panels)
+    ranked = top_per_group(named, ["number", "step_start", "scope"], order, most)
     return ranked.where(F.col("place") <= _per_panel(panels, lambda panel: panel.top))
 
 
@@ -224,7 +267,7 @@ def evaluate_panels(summaries: DataFrame, panels: Sequence[Panel], step: timedel
             series_name(),
             "step_start",
             "value",
-            _per_panel(chosen, lambda panel: panel.light and panel.light.band()).cast("string").alias("band"),
+            _per_panel(chosen, lambda panel: panel.band and panel.band()).cast("string").alias("band"),
         )
         for chosen, finish in kinds
         if chosen
@@ -248,12 +291,9 @@ class DashboardStore:
     ) -> None:
         """Evaluate all panels for the steps from `start` to `end`, by default all, and store the points."""
         panels = all_panels(variables)
-        names = {panel.selector.metric for panel in panels} | {panel.partner for panel in panels if panel.partner}
         first_step = start and floor_moment(start, step)
-        lookback = max(_rate_window(panel, step) for panel in panels) - step
-        samples = select_samples(
-            scraped.where(F.col("metric").isin(*sorted(names))), start=first_step and first_step - lookback, end=end
-        )
+        since = first_step and first_step - rate_lookback(panels, step)
+        samples = panel_samples(scraped, panels).where(in_range("ts", since, end))
         with cached(step_summaries(samples, step)) as summaries:
             points = evaluate_panels(summaries, panels, step).where(in_range("step_start", first_step, end))
             self.points.append(points, self.points.next_batch_id())

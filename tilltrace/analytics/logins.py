@@ -80,9 +80,10 @@ def time_since_login(timeline: Timeline) -> DataFrame:
     )
 
 
-def pair_sessions(timeline: Timeline) -> DataFrame:
-    """One session per login that is directly followed by a logout."""
+def pair_sessions(timeline: Timeline, ending: Column | None = None) -> DataFrame:
+    """One session per login that is directly followed by a logout, or by one that meets the condition `ending`."""
     rows = timeline.add(before=Previous(F.struct("is_login", "seq", "ts"))).rows
+    rows = rows if ending is None else rows.where(ending)
     return rows.where(~F.col("is_login") & F.col("before.is_login")).select(
         F.col("before.seq").alias("login_seq"),
         "user_id",

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.records import in_flow, is_charge, is_order_action, succeeded
-from tilltrace.functions.times import MINUTE, shift
+from tilltrace.functions.times import MINUTE, shift, utc_date
 from tilltrace.operators.joins import as_of
-from tilltrace.operators.timeline import EVENT_ORDER, Previous, Timeline, join_in_order, stages_in_sequence
+from tilltrace.operators.timeline import EVENT_ORDER, Previous, RunningSum, Timeline, join_in_order, stages_in_sequence
 from tilltrace.runtime.scratch import materialize
 
 ORDER_KEY = ["user_id", "order_id"]
@@ -54,9 +54,8 @@ def user_orders(requests: DataFrame) -> DataFrame:
     )
 
 
-def order_statuses(requests: DataFrame) -> DataFrame:
-    """The order book: the last successful action of each order."""
-    actions = requests.where(in_flow("order") & succeeded()).dropna(subset=["order_id", "order_action"])
+def order_statuses(actions: DataFrame) -> DataFrame:
+    """The order book: the last of each order's successful `actions`."""
     last = actions.groupBy(*ORDER_KEY).agg(F.max(F.struct(*EVENT_ORDER, "order_action")).alias("last"))
     return last.selectExpr(*ORDER_KEY, "last.order_action AS status", "last.ts AS status_ts", "last.seq AS status_seq")
 
@@ -126,3 +125,29 @@ def payment_reconciliation(requests: DataFrame) -> DataFrame:
     )
     report = totals.select(*ORDER_KEY, problem.alias("problem"), "n_charges", "charged", "n_marks", "refunded")
     return report.where(F.col("problem").isNotNull())
+
+
+def daily_sales_ledger(requests: DataFrame) -> DataFrame:
+    """Per day: reservations, purchases, cancellations and returns, the money moved, and the `balance` so far.
+
+    A refund is a return if its order was paid since the refund before, and gives those payments back.
+    Otherwise it is a cancellation.
+    """
+    is_refund = is_order_action("Refund")
+    taken = F.zeroifnull(F.when(is_charge(), F.col("amount")))
+    history = (
+        _order_timeline(requests.where(succeeded()), "order", "payment")
+        .add(n_paid=RunningSum(is_charge()), paid=RunningSum(taken))
+        .add(n_settled=Previous(F.when(is_refund, F.col("n_paid"))), settled=Previous(F.when(is_refund, F.col("paid"))))
+    )
+    is_return = is_refund & (F.col("n_paid") > F.zeroifnull("n_settled"))
+    days = history.rows.groupBy(utc_date("ts").alias("log_date")).agg(
+        F.count_if(is_order_action("Reserve")).alias("n_reservations"),
+        F.count_if(is_order_action("Paid")).alias("n_purchases"),
+        F.count_if(is_refund & ~is_return).alias("n_cancellations"),
+        F.count_if(is_return).alias("n_returns"),
+        F.sum(taken).alias("taken"),
+        F.zeroifnull(F.sum(F.when(is_return, F.col("paid") - F.zeroifnull("settled")))).alias("given_back"),
+    )
+    kept = RunningSum(F.col("taken") - F.col("given_back"))
+    return Timeline.of(materialize(days), [], ["log_date"]).add(balance=kept).rows

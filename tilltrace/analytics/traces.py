@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.times import HOUR, SECOND, floor_time, micros, micros_between
+from tilltrace.functions.times import HOUR, SECOND, floor_time, micros, micros_between, whole_seconds_between
 from tilltrace.operators.joins import top_per_group
+from tilltrace.operators.requests import with_flow
 from tilltrace.operators.timeline import EVENT_ORDER, Previous, RunningSum, Timeline, join_in_order
 
+TRACE_TABLES = ("request_trace", "user_trace")
+
 TRACE_SCHEMA = """
     seq bigint, epoch_seconds double, action string, log_level string, server_name string,
     user_id bigint, request_id bigint, data string
@@ -26,14 +29,18 @@ def request_histories(records: DataFrame, request_id: int | None = None) -> Data
     pieces = timeline.by_slice().agg(
         join_in_order("action", EVENT_ORDER, ">").alias("path"),
         F.count("*").alias("n_records"),
-        F.collect_set("user_id").alias("users"),
+        F.size(F.collect_set("user_id")).cast("bigint").alias("n_users"),
         F.min(F.struct(*EVENT_ORDER)).alias("start"),
         F.max("ts").alias("last_ts"),
     )
+    if timeline.is_sliced:
+        # A user can occur in several slices, so the users of a flooded id are counted on their own.
+        flooded = timeline.sliced.groupBy("request_id").agg(F.count_distinct("user_id").alias("n_users"))
+        pieces = pieces.unionByName(flooded, allowMissingColumns=True)
     return pieces.groupBy("request_id").agg(
         join_in_order("path", ["start"], ">").alias("path"),
         F.sum("n_records").alias("n_records"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("users")))).cast("bigint").alias("n_users"),
+        F.max("n_users").alias("n_users"),
         F.min("start.ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
@@ -50,6 +57,23 @@ def user_histories(records: DataFrame, user_id: int | None = None) -> DataFrame:
     return timeline.rows.select("seq", "user_id", "record_no", "request_id", "ts", "action", "previous_action", gap)
 
 
+def stored_traces(rows: DataFrame, flow_steps: DataFrame, trace_id: int | None = None) -> DataFrame:
+    """The rows of the stored trace tables, or those of one id, numbered within each trace with the pause before.
+
+    Stored times are whole seconds, so within a second the rows follow their step in the protocol.
+    """
+    if trace_id is not None:
+        rows = rows.where(F.col("id") == trace_id)
+    entries = with_flow(rows.select("table_name", "id", "time", F.col("log").alias("action")), flow_steps, "left")
+    order = ["time", "unlisted", "step", "action"]
+    timeline = Timeline.of(entries.withColumn("unlisted", F.isnull("step")), ["table_name", "id"], order).add(
+        record_no=RunningSum(F.lit(1)), previous_time=Previous("time")
+    )
+    gap = whole_seconds_between("previous_time", "time").alias("gap_seconds")
+    numbered = timeline.rows.withColumnRenamed("action", "log")
+    return numbered.select("table_name", "id", "record_no", "time", "log", "flow", "step", gap)
+
+
 def full_traces(records: DataFrame) -> DataFrame:
     """Each parsed record twice, under `trace_by` and `trace_key`, as a struct of `TRACE_SCHEMA`."""
     epoch_seconds = (F.unix_micros("ts") / micros(SECOND)).alias("epoch_seconds")

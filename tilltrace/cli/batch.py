@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.analytics.dashboards import DashboardStore, Variables
-from tilltrace.analytics.traces import request_histories, user_histories
+from tilltrace.analytics.traces import request_histories, stored_traces, user_histories
 from tilltrace.functions.times import SECOND
 from tilltrace.operators.messages import to_records
 from tilltrace.plans import named_queries
@@ -55,7 +55,9 @@ def add_commands(add_parser: Callable[..., ArgumentParser]) -> None:
     query.add_argument("--data", required=True, help=_DATA_HELP)
 
     trace = command("trace", _trace)
-    trace.add_argument("--data", required=True, help=_DATA_HELP)
+    origin = trace.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help=_DATA_HELP)
+    origin.add_argument("--tables", help=f"{_TABLES_HELP}, which a job may be filling")
     subject = trace.add_mutually_exclusive_group(required=True)
     subject.add_argument("--user", type=int)
     subject.add_argument("--request", type=int)
@@ -114,7 +116,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _trace(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Look up the history of one user or one request id."""
+    """Look up the history of one user or one request id, in the archived records or in the result tables."""
+    if args.tables:
+        table, trace_id = ("request_trace", args.request) if args.user is None else ("user_trace", args.user)
+        rows = ResultTables(spark, args.tables).read(table)
+        return stored_traces(rows, standard_flow_steps(spark), trace_id).orderBy("record_no")
     records = read_records(spark, args.data)
     if args.user is None:
         return request_histories(records, args.request)
@@ -129,7 +135,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a time range of the result tables."""
-    ResultTables(spark, args.tables).register()
+    ResultTables(spark, args.tables).register(args.start, args.end)
     return scan_registered(spark, args.start, args.end, args.table or TABLE_COLUMNS)
 
 
@@ -148,7 +154,7 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the result tables from their many small batches into few large files."""
+    """Copy the result tables into few large files, for readers that do not know their compacted tiers."""
     if Location(spark, args.into).exists():
         raise SystemExit(f"{args.into} exists already")
     copy = ResultTables(spark, args.into)

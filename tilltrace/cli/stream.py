@@ -9,25 +9,31 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tilltrace.functions.times import SECOND
+from tilltrace.analytics.dashboards import all_panels, panels_from_table
 from tilltrace.operators.messages import to_records
 from tilltrace.sources.dumps import lines_as_messages, read_dump_text
 from tilltrace.sources.protocol import standard_flow_steps
 from tilltrace.sources.result_tables import TABLE_COLUMNS
-from tilltrace.sources.tables import FEED_SCHEMA, MESSAGES_SCHEMA, RECORDS_SCHEMA, SAMPLES_SCHEMA
+from tilltrace.sources.tables import FEED_SCHEMA, MESSAGES_SCHEMA, RECORDS_SCHEMA, SAMPLES_SCHEMA, file_stream
 from tilltrace.sources.topics import FolderTopics, KafkaTopics, as_log_messages, as_table_feed
+from tilltrace.streaming.alarms import AlarmPublisher
 from tilltrace.streaming.alerts import AlertChanges
-from tilltrace.streaming.ingestion import DumpLoader, TableIngest, TableLoader, TopicRouter
+from tilltrace.streaming.counters import OperationCounts, ProductViews
+from tilltrace.streaming.dashboards import LiveDashboards
+from tilltrace.streaming.dumps import DumpLoader, DumpRequests
+from tilltrace.streaming.ingestion import TableIngest, TableLoader, TopicRouter
 from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.logins import ConfirmedSessions, FailedLoginBursts, OnlineUsers
-from tilltrace.streaming.monitor import OUTPUT_TOPIC, LogMonitor, TracePublisher
+from tilltrace.streaming.monitor import LogMonitor, TracePublisher
 from tilltrace.streaming.orders import (
     OrderSequenceAlarms,
     PaymentFailureAlarms,
     RepeatedPaymentFailures,
     ReservationOutcomes,
 )
+from tilltrace.streaming.replay import Relay
 from tilltrace.streaming.requests import ResendFilter, UnansweredRequests
 from tilltrace.streaming.traffic import ActiveViewers, ServiceErrors, UserCounters
 
@@ -39,7 +45,11 @@ JOBS: dict[str, tuple[type[StreamJob], str]] = {
     "monitor": (LogMonitor, "messages"),
     "traces": (TracePublisher, "messages"),
     "service-errors": (ServiceErrors, "messages"),
+    "alarms": (AlarmPublisher, "messages"),
+    "product-views": (ProductViews, "messages"),
+    "operation-counts": (OperationCounts, "messages"),
     "dumps": (DumpLoader, "dumps"),
+    "dump-requests": (DumpRequests, "dumps"),
     "online-users": (OnlineUsers, "records"),
     "sessions": (ConfirmedSessions, "records"),
     "login-bursts": (FailedLoginBursts, "records"),
@@ -52,6 +62,7 @@ JOBS: dict[str, tuple[type[StreamJob], str]] = {
     "unanswered": (UnansweredRequests, "records"),
     "drop-resent": (ResendFilter, "records"),
     "alert-changes": (AlertChanges, "samples"),
+    "dashboards": (LiveDashboards, "samples"),
 }
 
 # Each source with the kinds of rows that it can supply.
@@ -59,9 +70,10 @@ SOURCES = {
     "kafka": ("messages", "records", "feed"),
     "topics": ("messages", "records", "feed"),
     "parquet": ("messages", "records", "feed", "samples"),
-    "lines": ("messages", "dumps"),
+    "lines": ("messages", "records", "dumps"),
 }
 _SCHEMAS = {"messages": MESSAGES_SCHEMA, "records": RECORDS_SCHEMA, "feed": FEED_SCHEMA, "samples": SAMPLES_SCHEMA}
+_LINE_READERS = {"messages": lines_as_messages, "records": lambda text, lot: to_records(lines_as_messages(text, lot))}
 
 
 def _seconds(text: str) -> timedelta:
@@ -77,6 +89,8 @@ _JOB_PARAMETERS = {
     "hold": (_seconds, "seconds that reservations wait for their payment"),
     "timeout": (_seconds, "seconds that unanswered waits for a reply"),
     "allowed_lateness": (_seconds, "seconds after which login-bursts, active-viewers or drop-resent forget"),
+    "interval": (_seconds, "seconds per interval of operation-counts"),
+    "span": (_seconds, "seconds that dashboards look back"),
 }
 
 
@@ -98,13 +112,14 @@ def add_command(add_parser: Callable[..., ArgumentParser]) -> None:
     option("location", "the source's brokers or folder", needed=True)
     option("topic", "the topic with the raw logs", "shop-logs")
     option("output-brokers", "publish to Kafka instead of to <folder>/topics")
-    option("output-topic", "the topic for the findings of monitor and traces", OUTPUT_TOPIC)
-    parser.add_argument("--every", type=_seconds, default=SECOND, help="seconds between batches")
+    option("output-topic", "the topic for findings, alarms or counts, instead of the one of that name")
+    option("panels", "a dashboard_panels table for dashboards, instead of the built-in panels")
+    parser.add_argument("--every", type=_seconds, help="seconds between batches (default: 1, for dashboards 10)")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
     for name, (parse, description) in _JOB_PARAMETERS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=parse, help=description)
-    parser.add_argument("--max-messages", type=int, default=10_000_000, help="per batch from Kafka")
-    parser.add_argument("--max-files", type=int, default=1_000, help="per batch from a folder")
+    parser.add_argument("--max-messages", type=int, default=10_000_000, help="per batch, cut in arrival order")
+    parser.add_argument("--max-files", type=int, default=1_000, help="per batch, for jobs to which order is irrelevant")
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -113,39 +128,54 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if kind not in SOURCES.get(args.source, ()):
         usable = ", ".join(source for source, kinds in SOURCES.items() if kind in kinds)
         raise SystemExit(f"{args.job} cannot read from {args.source}; choose from: {usable}")
-    job, stream = _build_job(spark, job_type, args), _open_source(spark, kind, args)
-    every = None if args.once else args.every
-    if (args.source, kind) == ("lines", "messages"):
-        writer = job.converting_writer(stream, lines_as_messages, every)
+    job = _build_job(spark, job_type, args)
+    convert = _LINE_READERS.get(kind) if args.source == "lines" else None
+    if convert or job.ordered and args.source != "kafka":
+        job = Relay(job, _SCHEMAS[kind], convert, args.max_messages)
+    stream = _open_source(spark, kind, args, max_files=None if job.ordered else args.max_files)
+    if args.once:
+        job.catch_up(stream)
     else:
-        writer = job.writer(stream, every)
-    writer.start().awaitTermination()
+        _run_until_stopped(job.start(stream) if args.every is None else job.start(stream, args.every))
+
+
+def _run_until_stopped(queries: list[StreamingQuery]) -> None:
+    """Wait until one of a job's queries ends or fails, and then stop the others."""
+    try:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _build_job(spark: SparkSession, job_type: type[StreamJob], args: Namespace) -> StreamJob:
     accepted = inspect.signature(job_type).parameters
     chosen = {name: getattr(args, name) for name in _JOB_PARAMETERS if getattr(args, name) is not None}
-    if unknown := sorted(chosen.keys() - accepted.keys()):
-        raise SystemExit(f"{args.job} has no parameter {', '.join(unknown)}")
-    if "topics" in accepted and args.output_brokers:
+    if args.output_brokers:
+        if "topics" not in accepted:
+            raise SystemExit(f"{args.job} only writes tables; alarms, monitor and the counters publish to a topic")
         chosen["topics"] = KafkaTopics(spark, args.output_brokers)
-    if "topic" in accepted:
+    if args.output_topic:
         chosen["topic"] = args.output_topic
+    if args.panels or "panels" in accepted:
+        chosen["panels"] = panels_from_table(spark.read.parquet(args.panels)) if args.panels else all_panels()
+    if unknown := sorted(chosen.keys() - accepted.keys()):
+        raise SystemExit(f"{args.job} has no parameter {', '.join(unknown)}")
     if "flow_steps" in accepted:
         chosen["flow_steps"] = standard_flow_steps(spark)
     return job_type(spark, args.folder, **chosen)
 
 
-def _open_source(spark: SparkSession, kind: str, args: Namespace) -> DataFrame:
+def _open_source(spark: SparkSession, kind: str, args: Namespace, max_files: int | None) -> DataFrame:
     if args.source == "lines":
-        return read_dump_text(spark, args.location, streaming=True, max_files_per_batch=args.max_files)
+        return read_dump_text(spark, args.location, streaming=True, max_files_per_batch=max_files)
     if args.source == "parquet":
-        reader = spark.readStream.schema(_SCHEMAS[kind]).option("maxFilesPerTrigger", args.max_files)
-        return reader.parquet(args.location, recursiveFileLookup=True)
+        return file_stream(spark, max_files).schema(_SCHEMAS[kind]).parquet(args.location, recursiveFileLookup=True)
     if args.source == "kafka":
         topics = KafkaTopics(spark, args.location, args.max_messages)
     else:
-        topics = FolderTopics(spark, args.location, args.max_files)
+        topics = FolderTopics(spark, args.location, max_files)
     if kind == "feed":
         return as_table_feed(topics.subscribe(*TABLE_COLUMNS))
     messages = as_log_messages(topics.subscribe(args.topic))

@@ -23,6 +23,11 @@ def with_flow(records: DataFrame, flow_steps: DataFrame, how: str = "inner") ->
     return records.join(F.broadcast(flow_steps.select("action", "flow", "step")), "action", how)
 
 
+def actions_of(flow_steps: DataFrame) -> list[str]:
+    """The actions in a part of the protocol. A filter on these reaches the scan, which a join with it cannot."""
+    return sorted(row.action for row in flow_steps.select("action").collect())
+
+
 def operations(records: DataFrame, flow_steps: DataFrame) -> DataFrame:
     """The records that open a request, with their flow."""
     return with_flow(records, flow_steps.where(F.col("step") == 0))

@@ -13,9 +13,10 @@ from tilltrace.functions.times import instant
 from tilltrace.models.recommendations import Recommender, count_hits
 from tilltrace.plans.inputs import HOLDOUT_START
 from tilltrace.runtime.scratch import new_folder, report, store
-from tilltrace.sources.tables import read_records
+from tilltrace.sources.tables import read_messages, read_records
+from tilltrace.streaming.counters import ProductViews
 from tilltrace.streaming.merges import ProductCatalog
-from tilltrace.streaming.replay import split_into_loads
+from tilltrace.streaming.replay import replay, split_into_loads
 
 
 def catalog_step_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def product_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.product_user_views(read_records(spark, data_dir))
 
 
+def stream_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep and publish the views per product, and per product and user, from the raw log stream."""
+    return replay(ProductViews(spark, new_folder(spark, "product_views")), read_messages(spark, data_dir))
+
+
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed products of each day, with their share of its views."""
     return catalog.top_products_daily(read_records(spark, data_dir))

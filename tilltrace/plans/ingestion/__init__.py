@@ -7,20 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilltrace.analytics import audits
 from tilltrace.analytics.traces import hourly_table_totals, table_previews
 from tilltrace.operators import messages
-from tilltrace.runtime.scratch import cached, new_folder, store
+from tilltrace.plans.inputs import store_feed
+from tilltrace.runtime.scratch import materialize, new_folder, store
 from tilltrace.sources.archive import LogArchive
 from tilltrace.sources.dumps import read_dump_text, unpack_dumps, unpacked_path
-from tilltrace.sources.result_tables import ResultTables, accepted_once, scan_registered, split_by_table
+from tilltrace.sources.result_tables import accepted_once, scan_registered
 from tilltrace.sources.tables import read_feed, read_files, read_flow_steps, read_messages, read_records
-from tilltrace.streaming.ingestion import DumpLoader, TableIngest, TableLoader, TopicRouter
+from tilltrace.streaming.dumps import DumpLoader, DumpRequests
+from tilltrace.streaming.ingestion import TableIngest, TableLoader, TopicRouter
+from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.monitor import LogMonitor
 from tilltrace.streaming.replay import replay
 from tilltrace.streaming.requests import ResendFilter
 
 TURN_OF_THE_YEAR = (datetime(2022, 12, 30), datetime(2023, 1, 4))
 
+DUMPS_PER_BATCH = 10_000
+
 
 def route_logs_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw log stream into the five result topics, and return every message sent."""
@@ -45,12 +51,20 @@ def monitor_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the log dumps into a folder and stream it into validated records with their file and line."""
-    folder = new_folder(spark, "dumps")
-    unpack_dumps(read_files(spark, data_dir), f"{folder}/files")
-    text = read_dump_text(spark, f"{folder}/files", streaming=True)
-    loader = DumpLoader(spark, folder)
-    loader.catch_up(text.withColumn("path", unpacked_path("path")))
-    return loader.result()
+    return _stream_dumps(DumpLoader(spark, new_folder(spark, "dumps")), read_files(spark, data_dir))
+
+
+def stream_requests_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a folder of log dumps and keep each request's outcome current, across files."""
+    job = DumpRequests(spark, new_folder(spark, "dump_requests"), read_flow_steps(spark, data_dir))
+    return _stream_dumps(job, read_files(spark, data_dir))
+
+
+def _stream_dumps(job: StreamJob, files: DataFrame) -> DataFrame:
+    unpack_dumps(files, f"{job.folder}/files")
+    text = read_dump_text(job.spark, f"{job.folder}/files", streaming=True, max_files_per_batch=DUMPS_PER_BATCH)
+    job.catch_up(text.withColumn("path", unpacked_path("path")))
+    return job.result()
 
 
 def archive_logs_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +76,17 @@ def archive_logs_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five tables, expose them to SQL, and total the hours around the turn of the year."""
-    tables = ResultTables(spark, new_folder(spark, "tables"))
-    with cached(accepted_once(read_feed(spark, data_dir))) as rows:
-        tables.append(split_by_table(rows), batch_id=0)
-    tables.register()
+    store_feed(spark, data_dir).register(*TURN_OF_THE_YEAR)
     return hourly_table_totals(scan_registered(spark, *TURN_OF_THE_YEAR)).drop("total_spent")
 
 
+def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the five stored tables against each other, store every discrepancy, and total them by the hour."""
+    comparisons = materialize(audits.compare_with_traces(store_feed(spark, data_dir).read()))
+    store(audits.discrepancies(comparisons), new_folder(spark, "audit_findings"))
+    return audits.hourly_audit(comparisons)
+
+
 def preview_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable first ten rows of each of the five tables."""
     return table_previews(accepted_once(read_feed(spark, data_dir)).withColumn("table_name", F.col("topic")))
@@ -97,5 +115,5 @@ def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the record stream to a table without the records that producers sent again."""
-    kept = replay(ResendFilter(spark, new_folder(spark, "resends")), read_records(spark, data_dir, spread=True))
+    kept = replay(ResendFilter(spark, new_folder(spark, "resends")), read_records(spark, data_dir))
     return kept.select("seq", "ts", "user_id", "request_id", "action", "status")

@@ -5,19 +5,35 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tilltrace.operators.requests import assemble_requests, operations
-from tilltrace.sources.tables import read_flow_steps, read_records
+from tilltrace.functions.records import in_flow, is_action
+from tilltrace.operators.requests import actions_of, assemble_requests, operations
+from tilltrace.runtime.scratch import cached, new_folder
+from tilltrace.sources.result_tables import TABLE_COLUMNS, ResultTables, accepted_once, split_by_table
+from tilltrace.sources.tables import read_feed, read_flow_steps, read_records
 
 # The named model queries learn from what happened before this instant and are evaluated on the rest.
 HOLDOUT_START = datetime(2024, 1, 4, tzinfo=timezone.utc)
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived records, assembled into requests."""
-    return assemble_requests(read_records(spark, data_dir), read_flow_steps(spark, data_dir))
+def read_requests(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
+    """The archived records, assembled into requests. With `flows`, the records of all others are not read."""
+    records, flow_steps = read_records(spark, data_dir), read_flow_steps(spark, data_dir)
+    if flows:
+        records = records.where(is_action(*actions_of(flow_steps.where(in_flow(*flows)))))
+    return assemble_requests(records, flow_steps)
 
 
 def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records that open a request."""
     return operations(read_records(spark, data_dir), read_flow_steps(spark, data_dir))
+
+
+def store_feed(spark: SparkSession, data_dir: str, *names: str) -> ResultTables:
+    """Store the result topics, or the named ones, in new tables as the storage job would."""
+    names = names or tuple(TABLE_COLUMNS)
+    tables = ResultTables(spark, new_folder(spark, "tables"))
+    with cached(accepted_once(read_feed(spark, data_dir).where(F.col("topic").isin(*names)))) as accepted:
+        tables.append({name: rows for name, rows in split_by_table(accepted).items() if name in names}, batch_id=0)
+    return tables

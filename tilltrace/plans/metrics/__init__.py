@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics import alerts, metrics
-from tilltrace.analytics.dashboards import DashboardStore
+from tilltrace.analytics.dashboards import DashboardStore, panels_from_table
 from tilltrace.functions.labels import series_name
 from tilltrace.models.forecasts import lag_trends
 from tilltrace.operators.series import Selector, select_samples
 from tilltrace.runtime.scratch import new_folder, store
-from tilltrace.sources.tables import read_samples
+from tilltrace.sources.tables import read_panels, read_samples
 from tilltrace.streaming.alerts import AlertChanges
+from tilltrace.streaming.dashboards import LiveDashboards
 from tilltrace.streaming.merges import MetricRollup
 from tilltrace.streaming.replay import replay, split_into_loads
 
@@ -24,6 +25,12 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.latest()
 
 
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the last 15 minutes of every panel live as samples arrive, and log what each showed minute by minute."""
+    job = LiveDashboards(spark, new_folder(spark, "live_dashboards"), panels_from_table(read_panels(spark, data_dir)))
+    return replay(job, read_samples(spark, data_dir), F.unix_micros("ts"))
+
+
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the rules on queued requests and latency every minute, into an alert table."""
     evaluations = alerts.evaluate_rules(alerts.watched_samples(read_samples(spark, data_dir)))

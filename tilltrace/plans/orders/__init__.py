@@ -16,28 +16,33 @@ from tilltrace.streaming.replay import replay, split_into_loads
 
 def user_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history and paid amount of every order."""
-    return orders.user_orders(read_requests(spark, data_dir))
+    return orders.user_orders(read_requests(spark, data_dir, "order", "payment"))
 
 
 def paid_without_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that had no reservation before them."""
-    return orders.paid_without_reservation(read_requests(spark, data_dir))
+    return orders.paid_without_reservation(read_requests(spark, data_dir, "order"))
 
 
 def expired_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations that were not paid within 15 minutes, as of the latest record."""
     now = read_records(spark, data_dir).agg(F.max("ts")).scalar()
-    return orders.expired_reservations(read_requests(spark, data_dir), now)
+    return orders.expired_reservations(read_requests(spark, data_dir, "order", "payment"), now)
 
 
 def refund_before_paid_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were cancelled first and purchased afterwards."""
-    return orders.refund_before_paid_alarms(read_requests(spark, data_dir))
+    return orders.refund_before_paid_alarms(read_requests(spark, data_dir, "order"))
 
 
 def checkout_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order got through reservation, payment and being marked paid."""
-    return orders.checkout_progress(read_requests(spark, data_dir))
+    return orders.checkout_progress(read_requests(spark, data_dir, "order", "payment"))
+
+
+def daily_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reservations, purchases, cancellations and returns, with the money taken, given back and kept."""
+    return orders.daily_sales_ledger(read_requests(spark, data_dir, "order", "payment"))
 
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,25 @@ from tilltrace.functions.times import instant
 from tilltrace.models import payment_failures
 from tilltrace.plans.inputs import HOLDOUT_START, read_requests
 from tilltrace.runtime.scratch import materialize, new_folder, report, store
-from tilltrace.sources.tables import read_records
+from tilltrace.sources.tables import read_messages, read_records
+from tilltrace.streaming.alarms import AlarmPublisher
 from tilltrace.streaming.orders import PaymentFailureAlarms, RepeatedPaymentFailures
 from tilltrace.streaming.replay import replay
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose charges disagree with their being marked paid."""
-    return orders.payment_reconciliation(read_requests(spark, data_dir))
+    return orders.payment_reconciliation(read_requests(spark, data_dir, "order", "payment"))
 
 
 def provider_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily takings, failures and recovered payments of each provider."""
-    return payments.provider_payment_report(read_requests(spark, data_dir))
+    return payments.provider_payment_report(read_requests(spark, data_dir, "payment"))
 
 
 def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a payment provider refused everything."""
-    return payments.provider_outages(read_requests(spark, data_dir))
+    return payments.provider_outages(read_requests(spark, data_dir, "payment"))
 
 
 def shared_address_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def stream_repeated_payment_failures(spark: SparkSession, data_dir: str) -> Data
     return replay(job, read_records(spark, data_dir))
 
 
+def publish_alarms_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send payment, order and login alarms from the raw log stream to one topic, and return them."""
+    return replay(AlarmPublisher(spark, new_folder(spark, "alarms")), read_messages(spark, data_dir))
+
+
 def payment_failure_model(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """Learn and save a model of payment failures, score the later payments with it, and report its quality."""
     folder = new_folder(spark, "payment_model")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.analytics import traces
 from tilltrace.operators import requests
-from tilltrace.plans.inputs import read_requests
+from tilltrace.plans.inputs import read_requests, store_feed
 from tilltrace.runtime.scratch import new_folder
 from tilltrace.sources.tables import read_flow_steps, read_messages, read_records
 from tilltrace.streaming.monitor import TracePublisher
@@ -24,6 +24,12 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.user_histories(read_records(spark, data_dir))
 
 
+def trace_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trace by request id and by user id in the stored trace tables."""
+    rows = store_feed(spark, data_dir, *traces.TRACE_TABLES).read(*traces.TRACE_TABLES)
+    return traces.stored_traces(rows, read_flow_steps(spark, data_dir))
+
+
 def assemble_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each request as one row with its arguments and outcome."""
     return read_requests(spark, data_dir)

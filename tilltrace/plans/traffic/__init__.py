@@ -11,7 +11,8 @@ from tilltrace.analytics import sketches, traffic
 from tilltrace.models import forecasts, moves, segments
 from tilltrace.plans.inputs import HOLDOUT_START, read_operations, read_requests
 from tilltrace.runtime.scratch import materialize, new_folder, report, store
-from tilltrace.sources.tables import read_flow_steps, read_records
+from tilltrace.sources.tables import read_flow_steps, read_messages, read_records
+from tilltrace.streaming.counters import OperationCounts
 from tilltrace.streaming.merges import DailyUserSummary
 from tilltrace.streaming.replay import replay, split_into_loads
 from tilltrace.streaming.traffic import ActiveViewers, UserCounters
@@ -24,6 +25,12 @@ def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.operation_counts(read_operations(spark, data_dir))
 
 
+def stream_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep and publish the operations per minute from the raw log stream."""
+    job = OperationCounts(spark, new_folder(spark, "operation_counts"), read_flow_steps(spark, data_dir))
+    return replay(job, read_messages(spark, data_dir))
+
+
 def active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people looking at a page in each minute."""
     return traffic.active_viewers(read_records(spark, data_dir))

@@ -7,7 +7,7 @@ well. Nothing is ever overwritten or deleted, and a table has one writer at a ti
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from uuid import uuid4
@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tilltrace.operators.joins import attach, top_per_group
 from tilltrace.runtime.folders import Location
 
-# A keyed table compacts this many batches into one, that many of those into one again, and so on.
+# A tiered table compacts this many batches into one, that many of those into one again, and so on.
 COMPACT_EVERY = 16
 _COMPACTION_TIERS = 4
 
@@ -49,8 +49,6 @@ class AppendTable:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.sparse = sparse
-        # Kept from the first append on: the only writer need not list its own table again.
-        self._known_batches: list[int] | None = None
 
     def create(self) -> None:
         """Create the table with its schema if it is absent, and refuse a table that has another."""
@@ -66,25 +64,25 @@ class AppendTable:
         """Where a batch is stored."""
         return f"{self.path}/batch={batch_id}"
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is stored."""
+        return Location(self.spark, self.folder_of(batch_id)).exists()
+
     def batches(self, before: int | None = None) -> list[int]:
-        """The ids of the stored batches in ascending order, or only of those below `before`."""
-        ids = self._known_batches
-        if ids is None:
-            names = Location(self.spark, self.path).children()
-            ids = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        """The ids of the stored batches in ascending order, or only of those below `before`. Lists the table."""
+        names = Location(self.spark, self.path).children()
+        ids = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
     def next_batch_id(self) -> int:
         """The id after the last stored batch."""
         return max(self.batches(), default=-1) + 1
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, rows_per_file: int = 0) -> None:
         """Store `rows` as the batch `batch_id`, unless that batch is stored already. New ids must rise."""
-        target = Location(self.spark, self.folder_of(batch_id))
-        if target.exists():
+        if self.has(batch_id):
             return
-        earlier = self.batches()
-        if batch_id < max(earlier, default=0):
+        if not self.has(batch_id - 1) and batch_id < self.next_batch_id():
             raise ValueError(f"batch {batch_id} is out of order for {self.path}")
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.sparse:
@@ -92,9 +90,9 @@ class AppendTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         pending = self._new_pending_path()
-        rows.write.option(_SUCCESS_MARKER, False).partitionBy(*self.partition_by).parquet(pending)
-        Location(self.spark, pending).move_to(target)
-        self._known_batches = [*earlier, batch_id]
+        writer = rows.write.option(_SUCCESS_MARKER, False).option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(*self.partition_by).parquet(pending)
+        Location(self.spark, pending).move_to(Location(self.spark, self.folder_of(batch_id)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches below `before`."""
@@ -102,26 +100,112 @@ class AppendTable:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one below `before`."""
-        return self.read_batches(self.batches(before)[-1:]).drop("batch")
+        latest = [before - 1] if before and self.has(before - 1) else self.batches(before)[-1:]
+        return self.read_batches(latest).drop("batch")
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some stored batches, with their id in the column `batch`."""
+    def read_batches(self, batch_ids: Sequence[int], partitions: Container[str] | None = None) -> DataFrame:
+        """The rows of some stored batches, with their id in the column `batch`.
+
+        With `partitions`, only the folders for those values of the first partition column are opened.
+        """
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        if not batch_ids:
+        folders = list(map(self.folder_of, batch_ids))
+        if partitions is not None:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Location(self.spark, folder).children()
+                if name.partition("=")[2] in partitions
+            ]
+        if not folders:
             return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder_of, batch_ids)).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+
+    def stream(self) -> DataFrame:
+        """The rows of an unpartitioned table as they are stored. A micro-batch holds only whole batches."""
+        self.create()
+        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def _new_pending_path(self) -> str:
         return f"{self.path}/_pending/{uuid4().hex}"
 
 
+class TieredTable:
+    """A table that only grows, and stays quick to read after months of small batches.
+
+    Batches are numbered from 0 without gaps. Every `compact_every` of them are rewritten as one, that many of
+    those as one again, and so on, each under the id of its last part. The folders that cover the table thus
+    follow from arithmetic, and neither readers nor the writer list it. Earlier states stay readable, so a
+    retried batch can see the table as it was `before` that batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        *,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spread_by, self.compact_every, self.condense = spread_by or partition_by, compact_every, condense
+        # Other Parquet readers skip names with an underscore, and so see every row once.
+        folders = [path, *(f"{path}/_compacted/tier_{tier + 1}" for tier in range(_COMPACTION_TIERS))]
+        self.tiers = [AppendTable(spark, each, schema, partition_by=partition_by, sort_by=sort_by) for each in folders]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store `rows` as the next batch, unless it is stored already, and compact what it completes."""
+        if batch_id and not (self.tiers[0].has(batch_id - 1) or self.tiers[0].has(batch_id)):
+            raise ValueError(f"batch {batch_id} is out of order for {self.tiers[0].path}")
+        # Rebalancing hashes on `spread_by`, but splits a partition that a hot value makes too large.
+        self.tiers[0].append(rows.hint("rebalance", *self.spread_by), batch_id)
+        for level, (tier, next_tier) in enumerate(pairwise(self.tiers)):
+            span = self.compact_every**level
+            if (batch_id + 1) % (span * self.compact_every):
+                break
+            parts = tier.read_batches([batch_id - back * span for back in range(self.compact_every)])
+            next_tier.append(self.condense(parts).hint("rebalance", *self.spread_by), batch_id)
+
+    def read(self, before: int | None = None, partitions: Container[str] | None = None) -> DataFrame:
+        """All rows, or those of the batches below `before`, or of some values of the first partition column."""
+        return self.read_cover(self.cover(before), partitions).drop("batch")
+
+    def added_in(self, batch_id: int) -> DataFrame:
+        """The rows of one stored batch."""
+        return self.tiers[0].read_batches([batch_id]).drop("batch")
+
+    def cover(self, before: int | None = None) -> dict[AppendTable, list[int]]:
+        """Per tier, the ids of the fewest folders that hold each batch below `before` exactly once."""
+        cover: dict[AppendTable, list[int]] = {}
+        covered = -1
+        for level, tier in reversed(list(enumerate(self.tiers))):
+            span = self.compact_every**level
+            while (before is None or covered + span < before) and tier.has(covered + span):
+                covered += span
+                cover.setdefault(tier, []).append(covered)
+        return cover
+
+    def read_cover(self, cover: Mapping[AppendTable, list[int]], partitions: Container[str] | None = None) -> DataFrame:
+        """The rows in the folders of a `cover`, with each folder's id in the column `batch`."""
+        parts = (tier.read_batches(ids, partitions) for tier, ids in (cover or {self.tiers[0]: []}).items())
+        return reduce(DataFrame.unionByName, parts)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a read nor a retry needs any more, for the site's retention to clear."""
+        last_batch = self.tiers[0].next_batch_id() - 1
+        needed = self.cover(last_batch)
+        stored = ((tier, batch_id) for tier in self.tiers for batch_id in tier.batches(last_batch))
+        return [tier.folder_of(batch_id) for tier, batch_id in stored if batch_id not in needed.get(tier, ())]
+
+
 class KeyedTable:
     """A table with one row per non-null key, stored as the rows that each batch changed.
 
-    Writing costs only as much as the change. Because earlier versions stay, a retried batch can read the
-    table as it was `before` that batch, and so repeats its first attempt exactly. Compaction keeps both the
-    folders that a read opens and the times that a row is rewritten logarithmic in the number of batches.
+    Writing costs only as much as the change. Files are sorted by `keys`, so put a time first if reads are to
+    skip by it. This is an output; what a stream must look up per key belongs in Spark's state store.
     """
 
     def __init__(
@@ -135,14 +219,17 @@ class KeyedTable:
         compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.keys = list(keys)
-        self.compact_every = compact_every
         stored = StructType.fromDDL(f"{schema}, deleted boolean")
         self.columns = stored.names[:-1]
-        self._tiers = [
-            AppendTable(spark, f"{path}/{name}", stored, partition_by=partition_by, sort_by=keys, sparse=True)
-            for name in ("changes", *(f"compacted_{tier + 1}" for tier in range(_COMPACTION_TIERS)))
-        ]
-        self._changes = self._tiers[0]
+        self.changes = TieredTable(
+            spark,
+            f"{path}/changes",
+            stored,
+            partition_by=partition_by,
+            sort_by=keys,
+            compact_every=compact_every,
+            condense=self._newest,
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch. Filters on keys reach the scan."""
@@ -156,11 +243,11 @@ class KeyedTable:
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a stored batch inserted or updated."""
-        return self._changes.read_batches([batch_id]).where(~F.col("deleted")).select(*self.columns)
+        return self.changes.added_in(batch_id).where(~F.col("deleted")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert `rows`, replacing those with the same keys."""
-        self._commit(rows.withColumn("deleted", F.lit(False)), batch_id)
+        self.changes.append(rows.withColumn("deleted", F.lit(False)), batch_id)
 
     def accumulate(
         self, partial: DataFrame, merges: Mapping[str, Column], batch_id: int, within: Column | None = None
@@ -181,37 +268,14 @@ class KeyedTable:
         )
         differing = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
         changes = differing.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("deleted"))
-        self._commit(changes.select("row.*", "deleted"), batch_id)
-
-    def superseded(self) -> list[str]:
-        """The folders that neither a read nor a retry needs any more, for the site's retention to clear."""
-        last_batch = self._changes.next_batch_id() - 1
-        live = self._live_batches(last_batch)
-        return [tier.folder_of(old) for tier in live for old in tier.batches(last_batch) if old not in live[tier]]
-
-    def _live_batches(self, before: int | None) -> dict[AppendTable, list[int]]:
-        """Per tier, the batches that no higher tier covers. A compacted batch has the id of its last part."""
-        live, covered = {}, -1
-        for tier in reversed(self._tiers):
-            live[tier] = [batch_id for batch_id in tier.batches(before) if batch_id > covered]
-            covered = max(live[tier], default=covered)
-        return live
+        self.changes.append(changes.select("row.*", "deleted"), batch_id)
 
     def _resolve(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        live = self._live_batches(before)
-        parts = [tier.read_batches(batch_ids) for tier, batch_ids in live.items() if batch_ids]
-        versions = narrow(reduce(DataFrame.unionByName, parts)) if parts else self._changes.read_batches([])
-        if sum(map(len, live.values())) > 1:
+        cover = self.changes.cover(before)
+        versions = narrow(self.changes.read_cover(cover))
+        if sum(map(len, cover.values())) > 1:
             versions = self._newest(versions)
         return versions.where(~F.col("deleted")).select(*self.columns)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.keys, [F.desc("batch")], 1)
-
-    def _commit(self, changes: DataFrame, batch_id: int) -> None:
-        self._changes.append(changes, batch_id)
-        for tier, next_tier in pairwise(self._tiers):
-            waiting = self._live_batches(batch_id + 1)[tier]
-            if len(waiting) < self.compact_every:
-                break
-            next_tier.append(self._newest(tier.read_batches(waiting)), batch_id)

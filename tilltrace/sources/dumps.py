@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.functions.json_values import Json, with_columns_once, with_json
-from tilltrace.operators.timeline import RunningSum, Timeline
+from tilltrace.operators.timeline import Previous, RunningSum, Timeline, join_in_order
 from tilltrace.runtime.folders import Location
-from tilltrace.runtime.scratch import compute
-from tilltrace.sources.tables import SPLIT_BYTES
+from tilltrace.runtime.scratch import compute, materialize
+from tilltrace.sources.tables import file_stream
+
+# The most that Spark reads of a file in one task by default.
+SPLIT_BYTES = 128 * 1024 * 1024
 
 # `seq` of a line source is the batch id followed by this many bits for the line's place in the batch.
 _LINE_BITS = 36
@@ -58,13 +61,13 @@ def read_dump_text(
     folder: str,
     *,
     streaming: bool = False,
-    max_files_per_batch: int = 10_000,
+    max_files_per_batch: int | None = None,
     whole_file_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The text under `folder`, once or as a stream of new files, in the form that `dump_messages` takes.
 
-    A file that fits one input split is read whole. A larger one exceeds what Spark parses as one JSON
-    value and can only hold lines, so it is read by line, in as many tasks as it has splits.
+    A file that fits one input split is read whole. A larger one is read by line, in as many tasks as it
+    has splits. Its messages are the same either way.
     """
     prefix = Location(spark, folder).uri().rstrip("/") + "/"
     depth = re.sub(r"\A\w+:/+", "", prefix).count("/")
@@ -72,13 +75,14 @@ def read_dump_text(
     path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
     def read(whole: bool) -> DataFrame:
-        reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch) if streaming else spark.read
+        reader = file_stream(spark, max_files_per_batch) if streaming else spark.read
         text = reader.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
         fits = F.col("_metadata.file_size") <= whole_file_bytes
         return text.where(fits if whole else ~fits).select(
             path.alias("path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_size").alias("n_bytes"),
             F.lit(whole).alias("whole"),
             F.col("value").alias("text"),
         )
@@ -92,23 +96,52 @@ def dump_messages(text: DataFrame) -> DataFrame:
     A file that is one JSON object is one message on line 1. In any other, each line is a message, except
     that blank lines are counted and skipped.
     """
-    files = with_json(text.where("whole"), "text", "document")
+    files, loose_lines = text.where("whole").select("path", "modified_at", "text"), text.where(~F.col("whole"))
+    if loose_lines.isEmpty():
+        messages = _messages_of_files(files)
+    else:
+        lines = materialize(_numbered(loose_lines))
+        suspects = materialize(_possible_documents(lines))
+        plain = lines.join(suspects, "path", "left_anti").withColumn("raw", F.regexp_replace("text", r"\r\z", ""))
+        of_files = _messages_of_files(files.unionByName(_reassembled(lines.join(suspects, "path", "left_semi"))))
+        messages = of_files.unionByName(plain.select(*of_files.columns))
+    return messages.where(F.col("raw").rlike(r"[^ \t]"))
+
+
+def _messages_of_files(files: DataFrame) -> DataFrame:
     lines = F.when(Json.parsed("document").is_object(), F.array("text")).otherwise(F.split("text", r"\r?\n"))
-    of_small_files = (
-        with_columns_once(files, {"lines": lines})
+    return (
+        with_columns_once(with_json(files, "text", "document"), {"lines": lines})
         .select("path", "modified_at", F.posexplode("lines").alias("place", "raw"))
         .select("path", "modified_at", (F.col("place") + 1).cast("bigint").alias("line_no"), "raw")
     )
+
+
+def _numbered(loose_lines: DataFrame) -> DataFrame:
+    """Add each line's `line_no`, the first character that it `opens_with`, and the last one `before` it."""
     # A task reads its split from top to bottom, so its count of rows orders the lines within the split.
     # The id's upper bits name the task, which can differ between two passes over the same file.
     arrival = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    loose_lines = text.where(~F.col("whole")).withColumn("arrival", arrival)
-    of_large_files = (
-        Timeline.of(loose_lines, ["path"], ["split_start", "arrival"])
-        .add(line_no=RunningSum(F.lit(1)))
-        .rows.select("path", "modified_at", "line_no", F.regexp_replace("text", r"\r\z", "").alias("raw"))
-    )
-    return of_small_files.unionByName(of_large_files).where(F.col("raw").rlike(r"[^ \t]"))
+    filled = F.nullif(F.btrim("text", F.lit(" \t\r")), F.lit(""))
+    timeline = Timeline.of(loose_lines.withColumn("arrival", arrival), ["path"], ["split_start", "arrival"])
+    lines = timeline.add(line_no=RunningSum(F.lit(1)), before=Previous(F.right(filled, F.lit(1)))).rows
+    return lines.withColumn("opens_with", F.left(filled, F.lit(1)))
+
+
+def _possible_documents(lines: DataFrame) -> DataFrame:
+    """The `path` of each file that may be one JSON object, judging by how its lines begin and end.
+
+    In JSON only a comma or a closing bracket follows a closing brace, so two messages in a row rule a file out.
+    """
+    opens_with, before = F.col("opens_with"), F.col("before")
+    fits = F.when(before.isNull(), opens_with == "{").when(before == "}", opens_with.isin(",", "]", "}"))
+    return lines.groupBy("path").agg(F.bool_and(fits).alias("fits")).where("fits").select("path")
+
+
+def _reassembled(lines: DataFrame) -> DataFrame:
+    files = lines.groupBy("path", "modified_at", "n_bytes").agg(join_in_order("text", ["line_no"], "\n").alias("text"))
+    final_line_end = F.when(F.octet_length("text") < F.col("n_bytes"), "\n").otherwise("")
+    return files.select("path", "modified_at", F.concat("text", final_line_end).alias("text"))
 
 
 def lines_as_messages(text: DataFrame, batch_id: int) -> DataFrame:

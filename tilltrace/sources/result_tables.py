@@ -8,11 +8,12 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.functions.times import MICROSECOND, as_utc, utc_date
 from tilltrace.runtime.concurrency import side_by_side
-from tilltrace.sources.batch_tables import AppendTable
+from tilltrace.sources.batch_tables import COMPACT_EVERY, TieredTable
 
 # The columns of each table, its id first. A table is fed by the topic of the same name.
 TABLE_COLUMNS = {
@@ -101,17 +102,19 @@ def split_by_table(parsed: DataFrame) -> dict[str, DataFrame]:
 
 
 class ResultTables:
-    """The five tables under one folder: partitioned by year, sorted by time and spread by id."""
+    """The five tables under one folder: partitioned by year, sorted by time, spread by id, and compacted."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> None:
         self.spark = spark
         self.tables = {
-            name: AppendTable(
+            name: TieredTable(
                 spark,
                 f"{folder}/{name}",
-                f"{_schema_of(columns)}, year int",
+                StructType.fromDDL(f"{_schema_of(columns)}, year int"),
                 partition_by=["year"],
                 sort_by=["time"],
+                spread_by=columns[:1],
+                compact_every=compact_every,
             )
             for name, columns in TABLE_COLUMNS.items()
         }
@@ -119,26 +122,25 @@ class ResultTables:
     def create(self) -> None:
         """Create the tables that are absent. Even when empty they read with their fixed schemas."""
         for table in self.tables.values():
-            table.create()
+            table.tiers[0].create()
 
     def append(self, rows: Mapping[str, DataFrame], batch_id: int) -> None:
-        """Store one batch in every table; tables that took it in an earlier attempt are skipped."""
+        """Store one batch in the named tables; those that took it in an earlier attempt are skipped."""
 
         def write(name: str) -> None:
-            # Rebalancing hashes on the id, but splits a partition that a hot id makes too large.
-            spread = rows[name].hint("rebalance", TABLE_COLUMNS[name][0])
-            self.tables[name].append(spread.withColumn("year", F.year(utc_date("time"))), batch_id)
+            self.tables[name].append(rows[name].withColumn("year", F.year(utc_date("time"))), batch_id)
 
-        side_by_side(self.spark, *(partial(write, name) for name in self.tables))
+        side_by_side(self.spark, *(partial(write, name) for name in rows))
 
-    def read(self) -> DataFrame:
-        """The rows of all tables under `table_name` and `id`, with null where a table lacks a column."""
-        return _stack({name: table.read() for name, table in self.tables.items()})
+    def read(self, *names: str) -> DataFrame:
+        """The rows of the named tables, or of all, under `table_name` and `id`; null where one lacks a column."""
+        return _stack({name: self.tables[name].read() for name in names or self.tables})
 
-    def register(self) -> None:
-        """Expose the rows stored so far to SQL, under the tables' names."""
+    def register(self, start: datetime | None = None, end: datetime | None = None) -> None:
+        """Expose the rows stored so far to SQL, under the tables' names; with a range, only those of its years."""
+        years = start and end and {str(year) for year in range(as_utc(start).year, as_utc(end - MICROSECOND).year + 1)}
         for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name)
+            table.read(partitions=years).createOrReplaceTempView(name)
 
 
 def scan_registered(

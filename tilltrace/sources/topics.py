@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.sources.batch_tables import AppendTable
+from tilltrace.sources.tables import file_stream
 
 _STORED_FIELDS = "source_seq bigint, received_at timestamp, key string, value string"
 
@@ -36,9 +37,12 @@ class Topics(Protocol):
 
 
 class FolderTopics:
-    """Topics kept as Parquet under a folder. Each batch is published exactly once."""
+    """Topics kept as Parquet under a folder. Each batch is published exactly once.
 
-    def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int = 1_000) -> None:
+    Subscribers get whole batches. `max_files_per_batch` can cut through one, so it suits only unordered jobs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> None:
         self.max_files_per_batch = max_files_per_batch
         self.table = AppendTable(spark, folder, f"{_STORED_FIELDS}, topic string", partition_by=["topic"])
 
@@ -48,7 +52,7 @@ class FolderTopics:
     def subscribe(self, *names: str) -> DataFrame:
         self.table.create()
         layout = f"{_STORED_FIELDS}, batch bigint, topic string"
-        reader = self.table.spark.readStream.schema(layout).option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = file_stream(self.table.spark, self.max_files_per_batch).schema(layout)
         return self._incoming(reader.parquet(self.table.path), names)
 
     def read(self, *names: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics.alerts import (
@@ -16,10 +16,10 @@ from tilltrace.analytics.alerts import (
     watched_samples,
 )
 from tilltrace.functions.labels import series_name
-from tilltrace.functions.times import instant, time_span
+from tilltrace.functions.times import EPOCH, instant, time_span
 from tilltrace.operators.series import SERIES
 from tilltrace.runtime.concurrency import side_by_side
-from tilltrace.sources.batch_tables import KeyedTable
+from tilltrace.sources.batch_tables import KeyedTable, TieredTable
 from tilltrace.streaming.job import Clock, StreamJob
 
 
@@ -27,17 +27,19 @@ class AlertChanges(StreamJob):
     """Keeps the table of alert state changes current, revising it when samples arrive late.
 
     A batch can alter only the evaluations after its earliest sample or after the previous clock, whichever
-    is sooner. Just those are computed again, starting from each series' state at that moment.
+    is sooner. Just those are computed again. The samples shortly before tell each series' state at that
+    moment; one that has none there but was seen before had lost its data.
     """
 
+    ordered = False
+
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[AlertRule] = COORDINATION_RULES) -> None:
         super().__init__(spark, folder)
         self.rules = rules
         series = "metric string, labels string"
         self.clock = Clock(spark, f"{folder}/clock")
-        self.samples = KeyedTable(
-            spark, f"{folder}/samples", f"{series}, ts timestamp, value double", ["ts", *SERIES, "value"]
-        )
+        self.samples = TieredTable(spark, f"{folder}/samples", f"{series}, ts timestamp, value double", sort_by=["ts"])
+        self.series = KeyedTable(spark, f"{folder}/series", f"{series}, first_ts timestamp", SERIES)
         self.changes = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -45,33 +47,37 @@ class AlertChanges(StreamJob):
             ["eval_ts", *SERIES],
         )
 
+    def relevant(self) -> Column:
+        return F.col("metric").isin([rule.metric for rule in self.rules])
+
     def track(self, stream: DataFrame) -> DataFrame:
         return watched_samples(stream, self.rules)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        (earliest, _), previous_clock, now, _ = side_by_side(
+        first_samples = rows.groupBy(*SERIES).agg(F.min("ts").alias("first_ts"))
+        (earliest, _), previous_clock, now, *_ = side_by_side(
             self.spark,
             lambda: time_span(rows),
             lambda: self.clock.before(batch_id),
             lambda: self.clock.advance(rows, batch_id),
-            lambda: self.samples.upsert(rows.distinct(), batch_id),
+            lambda: self.samples.append(rows, batch_id),
+            lambda: self._note_series(first_samples, batch_id),
         )
-        if earliest is None:
-            return
-        since = min(earliest, previous_clock or earliest)
+        since = min(filter(None, (earliest, previous_clock)), default=EPOCH)
+        horizon = since - FORGET_AFTER - max(rule.window + rule.every for rule in self.rules)
+        samples = self.samples.read(batch_id + 1).where(F.col("ts") >= instant(horizon))
+        seen_before = self.series.read(batch_id + 1).where(F.col("first_ts") < instant(horizon))
+        first_states = seen_before.select(*SERIES, instant(horizon).alias("eval_ts"), F.lit("no_data").alias("state"))
+        evaluations = evaluate_rules(samples, self.rules, instant(now))
+        changes = state_changes(evaluations.unionByName(first_states, allowMissingColumns=True))
         affected = F.col("eval_ts") > instant(since)
-        lookback = max(FORGET_AFTER, *(rule.window for rule in self.rules))
-        samples = self.samples.read(batch_id + 1).where(F.col("ts") >= instant(since - lookback))
-        evaluations = evaluate_rules(samples, self.rules, instant(now)).where(affected)
+        self.changes.revise(self.changes.read(batch_id).where(affected), changes.where(affected), batch_id)
 
-        stored = self.changes.read(batch_id)
-        starting_states = (
-            stored.where(~affected)
-            .groupBy(*SERIES)
-            .agg(F.max("eval_ts").alias("eval_ts"), F.max_by("state", "eval_ts").alias("state"))
-        )
-        changes = state_changes(evaluations.unionByName(starting_states, allowMissingColumns=True))
-        self.changes.revise(stored.where(affected), changes.where(affected), batch_id)
+    def _note_series(self, first_samples: DataFrame, batch_id: int) -> None:
+        """Store the series that are new, or began earlier than was known."""
+        known = self.series.read(batch_id).withColumnRenamed("first_ts", "known_ts")
+        compared = first_samples.join(known, list(SERIES), "left")
+        self.series.upsert(compared.where(F.isnull("known_ts") | (F.col("first_ts") < F.col("known_ts"))), batch_id)
 
     def result(self) -> DataFrame:
         """All state changes."""

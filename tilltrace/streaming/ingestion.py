@@ -1,4 +1,4 @@
-"""The live path: raw messages to result topics, result topics to tables, and dumps to records."""
+"""The live path: raw messages to result topics, and result topics to tables."""
 
 from __future__ import annotations
 
@@ -20,10 +20,10 @@ from tilltrace.operators.messages import (
     parse_messages,
     rejected_text,
 )
+from tilltrace.operators.timeline import ARRIVAL_ORDER, Timeline
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import cached
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.sources.dumps import dump_messages
+from tilltrace.sources.batch_tables import AppendTable, TieredTable
 from tilltrace.sources.result_tables import (
     TABLE_COLUMNS,
     ResultTables,
@@ -34,39 +34,43 @@ from tilltrace.sources.result_tables import (
 )
 from tilltrace.sources.topics import FolderTopics, Topics
 from tilltrace.streaming.job import StreamJob
-from tilltrace.streaming.logins import LoginMemory
+from tilltrace.streaming.state import bundle, fork, part, recall
 
 
 class _Router(StreamJob):
     """Turns raw messages into the rows of the five result tables and sets malformed ones aside."""
 
     columns = ("seq", "raw")
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", DEAD_LETTERS_SCHEMA, sparse=True)
-        self.last_logins = LoginMemory(spark, f"{folder}/last_logins")
 
     def track(self, stream: DataFrame) -> DataFrame:
         status = F.when(is_action("LoginRep"), data_status()).alias("status")
         fields = ("seq", "ts", "action", "user_id", "request_id", status, "reason", rejected_text())
-        return parse_messages(stream).select(*fields)
+        messages = fork(parse_messages(stream).select(*fields))
+        events = attempts_and_logouts(messages.where(is_record()))
+        earlier = recall(events.withColumns({"step": F.lit(0), "pinned": F.col("is_login")}))
+        return bundle(messages=messages, last_logins=earlier.where("pinned").select("user_id", "ts", "seq"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        records = rows.where(is_record()).withColumns({"time": floor_time("ts", SECOND), "log": F.col("action")})
-        events = attempts_and_logouts(records)
+        messages = part(rows, "messages")
+        records = messages.where(is_record()).withColumns({"time": floor_time("ts", SECOND), "log": F.col("action")})
+        last_logins = part(rows, "last_logins").select("user_id", "ts", "seq", F.lit(True).alias("is_login"))
+        events = attempts_and_logouts(records).unionByName(last_logins)
         tables = {
             "request_trace": records,
             "user_trace": records,
             "online_user": records.where(is_action("LoginReq")),
             "failed_login": records.where(is_action("LoginRep") & failed()),
-            "users_spend_time_online": time_since_login(self.last_logins.continued_by(events, batch_id)),
+            "users_spend_time_online": time_since_login(Timeline.of(events, ["user_id"], ARRIVAL_ORDER)),
         }
         side_by_side(
             self.spark,
             lambda: self.deliver(tables, batch_id),
-            lambda: self.last_logins.remember(events.where("is_login"), batch_id),
-            lambda: self.dead_letters.append(dead_letters(rows), batch_id),
+            lambda: self.dead_letters.append(dead_letters(messages), batch_id),
         )
 
     @abstractmethod
@@ -108,12 +112,14 @@ class TableIngest(_Router):
 class TableLoader(StreamJob):
     """Appends the five result topics to their tables, each offset once, and quarantines the rest."""
 
+    ordered = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tables = ResultTables(spark, f"{folder}/tables")
         self.tables.create()
-        self.offsets = KeyedTable(
-            spark, f"{folder}/offsets", "topic string, msg_offset bigint", ["topic", "msg_offset"]
+        self.offsets = TieredTable(
+            spark, f"{folder}/offsets", "topic string, msg_offset bigint", sort_by=["topic", "msg_offset"]
         )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", "topic string, msg_offset bigint, reason string, payload string", sparse=True
@@ -130,42 +136,9 @@ class TableLoader(StreamJob):
                 self.spark,
                 lambda: self.tables.append(split_by_table(new), batch_id),
                 lambda: self.quarantine.append(new.where(F.col("reason").isNotNull()), batch_id),
-                lambda: self.offsets.upsert(new, batch_id),
+                lambda: self.offsets.append(new, batch_id),
             )
 
     def result(self) -> DataFrame:
         """The rows of all five tables."""
         return self.tables.read()
-
-
-class DumpLoader(StreamJob):
-    """Validates the messages in log dumps and stores them with their file and line."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        origin = "path string, line_no bigint"
-        self.records = AppendTable(
-            spark, f"{folder}/records", f"{origin}, ts timestamp, action string, user_id bigint, request_id bigint"
-        )
-        self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", f"{origin}, reason string, raw string", sparse=True
-        )
-
-    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as text:
-            parsed = parse_messages(dump_messages(text))
-            super().run_batch(parsed.select(*self.records.schema.names, "reason", rejected_text()), batch_id)
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self.records.append(rows.where(is_record()), batch_id),
-            lambda: self.quarantine.append(rows.where(~is_record()), batch_id),
-        )
-
-    def result(self) -> DataFrame:
-        """Every message read; the malformed ones have only their file and line."""
-        good = self.records.read().withColumn("well_formed", F.lit(True))
-        bad = self.quarantine.read().select("path", "line_no", F.lit(False).alias("well_formed"))
-        messages = good.unionByName(bad, allowMissingColumns=True)
-        return messages.select("path", "line_no", "well_formed", "ts", "action", "user_id", "request_id")

@@ -1,41 +1,51 @@
 """What all streaming jobs share: one folder, one checkpoint, and batches that can be retried.
 
-Jobs expect their stream in arrival order, that is, by ascending `seq` from one batch to the next. Within
-a batch the order is free. Late rows count in full unless a job is given an `allowed_lateness`.
+An `ordered` job needs each user's rows by ascending `seq` from one batch to the next. Kafka provides that
+for a topic keyed by user, and `tilltrace.streaming.replay` for tables and folders. Within a batch the order
+is free. Late rows count in full unless a job is given an `allowed_lateness`.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from tilltrace.functions.times import SECOND, duration, time_span
+from tilltrace.functions.times import SECOND, duration, instant, shift, time_span
 from tilltrace.runtime.scratch import cached
+from tilltrace.runtime.session import STATE_STORE_SETTINGS, temporary_settings
 from tilltrace.sources.batch_tables import AppendTable
+from tilltrace.sources.tables import RECORDS_SCHEMA
 
 
 class StreamJob(ABC):
     """A Structured Streaming query together with the tables that it keeps under `folder`.
 
-    State that an aggregate can express goes into `track` and lives in Spark's state store. Logic that
-    depends on the order of rows goes into `process`, where it runs on a `Timeline` and keeps its state in
-    a `KeyedTable`. Either way rows are combined or sliced before they reach a task, which a per-key
-    callback such as `applyInPandasWithState` cannot do for a hot key.
+    What a job remembers per key goes into `track` and lives in Spark's state store, so a batch touches only
+    its own keys. Logic that depends on the order of rows goes into `process`, where it runs on a `Timeline`.
+    Either way a hot key's rows are combined or sliced before they reach a task.
     """
 
     # The input columns that the job reads.
     columns: tuple[str, ...] = ("*",)
 
+    # Whether the result depends on batches coming in arrival order.
+    ordered = True
+
+    # Spark asks for "append" where the only state is that of `recall`.
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def relevant(self) -> Column:
+        """The input rows that can affect the job. A feeder need not hand over any others."""
+        return F.lit(True)
+
     def track(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Of an aggregation, each batch holds the groups that changed."""
         return stream
@@ -51,53 +61,80 @@ class StreamJob(ABC):
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Compute one batch of tracked rows once for all outputs, and process it."""
         # Filling the cache also commits the state store when a retry finds all outputs written already.
-        with cached(batch), _adaptive_execution(batch.sparkSession):
+        # Spark turns adaptive execution off for a stateful stream, but the batch queries inside it need it.
+        with cached(batch), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.process(batch, batch_id)
 
-    def writer(self, stream: DataFrame, every: timedelta | None = SECOND) -> DataStreamWriter:
-        """The job on `stream`, ready to start or resume. With `every=None` it stops once it has caught up."""
-        return self._writer(self.track(stream), self.run_batch, every)
+    def start(self, stream: DataFrame, every: timedelta = SECOND) -> list[StreamingQuery]:
+        """Start or resume the job on `stream`, and return its running queries, upstream ones first."""
+        return [self._start(stream, processingTime=duration(every))]
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process whatever the stream holds that the job has not seen, then stop."""
+        self._start(stream, availableNow=True).awaitTermination()
+
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        return self.track(stream)
+
+    def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        sink = self._plan(stream.where(self.relevant())).writeStream.foreachBatch(self.run_batch).trigger(**trigger)
+        spark = stream.sparkSession
+        unset = {name: value for name, value in STATE_STORE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        with temporary_settings(spark, unset):
+            return sink.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint")
 
-    def converting_writer(
-        self, stream: DataFrame, convert: Callable[[DataFrame, int], DataFrame], every: timedelta | None = SECOND
-    ) -> DataStreamWriter:
-        """Like `writer`, for a source that `convert` can bring into the job's layout only batch by batch.
 
-        `track` then sees one batch at a time, so this suits only jobs that keep no state there.
-        """
+class ChainedJob(StreamJob):
+    """A job with state under two different keys, which Spark cannot keep in one query.
+
+    Its own query appends rows to `handover`, and the `follower` streams from there and has the result.
+    """
 
-        def run(batch: DataFrame, batch_id: int) -> None:
-            self.run_batch(self.track(convert(batch, batch_id)), batch_id)
+    def __init__(self, spark: SparkSession, folder: str, handover_schema: str, follower: StreamJob) -> None:
+        super().__init__(spark, folder)
+        self.handover = AppendTable(spark, f"{folder}/handover", handover_schema, sparse=True)
+        self.follower = follower
 
-        return self._writer(stream, run, every)
+    def start(self, stream: DataFrame, every: timedelta = SECOND) -> list[StreamingQuery]:
+        return [*super().start(stream, every), *self.follower.start(self.handover.stream(), every)]
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process whatever the stream holds that the job has not seen, then stop."""
-        self.writer(stream, every=None).start().awaitTermination()
-
-    def _writer(
-        self, stream: DataFrame, run: Callable[[DataFrame, int], None], every: timedelta | None
-    ) -> DataStreamWriter:
-        trigger = {"processingTime": duration(every)} if every else {"availableNow": True}
-        sink = stream.writeStream.outputMode("update").foreachBatch(run)
-        return sink.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off for a stateful stream, but the batch queries inside it need it."""
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
-def with_lateness(stream: DataFrame, allowed_lateness: timedelta | None) -> DataFrame:
-    """Let Spark forget state and ignore rows older than `allowed_lateness`; None keeps everything."""
-    return stream if allowed_lateness is None else stream.withWatermark("ts", duration(allowed_lateness))
+        super().catch_up(stream)
+        self.follower.catch_up(self.handover.stream())
+
+    def result(self) -> DataFrame:
+        return self.follower.result()
+
+
+class ForgetfulJob(StreamJob):
+    """A job on log records that can bound its state by forgetting what is older than `allowed_lateness`.
+
+    Records that arrive later than that may no longer count, so they are set aside in the table `late`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, allowed_lateness: timedelta | None) -> None:
+        super().__init__(spark, folder)
+        self.allowed_lateness = allowed_lateness
+        self.clock = Clock(spark, f"{folder}/clock")
+        layout = spark.createDataFrame([], RECORDS_SCHEMA).select(*self.columns).schema
+        self.late = AppendTable(spark, f"{folder}/late", layout, sparse=True)
+
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.allowed_lateness is None:
+            super().run_batch(batch, batch_id)
+            return
+        with cached(batch):
+            arrived = batch.where(F.col("arrived").isNotNull()).select("arrived.*")
+            watermark = shift(instant(self.clock.before(batch_id)), -self.allowed_lateness)
+            self.late.append(arrived.where(F.col("ts") <= watermark), batch_id)
+            self.clock.advance(arrived, batch_id)
+            super().run_batch(batch.where(F.col("arrived").isNull()).drop("arrived"), batch_id)
+
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        if self.allowed_lateness is None:
+            return self.track(stream)
+        tracked = self.track(stream.withWatermark("ts", duration(self.allowed_lateness)))
+        return tracked.unionByName(stream.select(F.struct(*self.columns).alias("arrived")), allowMissingColumns=True)
 
 
 class Clock:

@@ -10,65 +10,94 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.logins import (
     BURST_WINDOW,
     COMPLETE_LOGIN,
+    LOGIN_ACTIONS,
     TOLERATED_FAILURES,
     login_failure_windows,
     login_progress,
-    logins_and_logouts,
     pair_sessions,
 )
-from tilltrace.functions.records import from_service
+from tilltrace.functions.records import from_service, is_action, is_login, is_refused_login
 from tilltrace.functions.times import SECOND
 from tilltrace.operators.joins import top_per_group
 from tilltrace.operators.timeline import ARRIVAL_ORDER, Timeline
 from tilltrace.runtime.concurrency import side_by_side
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.streaming.job import StreamJob, with_lateness
+from tilltrace.sources.batch_tables import AppendTable, KeyedTable, TieredTable
+from tilltrace.streaming.job import ForgetfulJob, StreamJob
+from tilltrace.streaming.state import bundle, part, recall
 
-FAILURE_WINDOWS_SCHEMA = "user_id bigint, window_start timestamp, window_end timestamp, n_failures bigint"
 _LOGIN_COLUMNS = ("seq", "ts", "user_id", "server_name", "action", "status")
+_ADMITTED, _LEAVING = LOGIN_ACTIONS.index("LoginRep"), LOGIN_ACTIONS.index("LogoutReq")
 
 
-class LoginMemory:
-    """One remembered login or logout per user, which lets a batch go on where the one before ended."""
+def login_history(records: DataFrame) -> dict[str, DataFrame]:
+    """Two streams to bundle: the `steps` at the login service, and the `earlier_steps` that they continue.
+
+    The latter are enough to tell whether a user was online, and which login they hold.
+    """
+    steps = login_progress(records).withColumn("pinned", F.col("step").isin(_ADMITTED, _LEAVING))
+    return {"steps": steps, "earlier_steps": recall(steps, depth=len(COMPLETE_LOGIN))}
+
+
+def closed_sessions(history: DataFrame) -> DataFrame:
+    """The sessions that end in a batch of `login_history`."""
+    bounds = part(history, "steps", "earlier_steps").where("pinned").withColumn("is_login", F.col("step") == _ADMITTED)
+    timeline = Timeline.of(bounds.select("user_id", "ts", "seq", "is_login", "part"), ["user_id"], ARRIVAL_ORDER)
+    return pair_sessions(timeline, ending=F.col("part") == "steps")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, "user_id bigint, ts timestamp, seq bigint, is_login boolean", ["user_id"])
 
-    def continued_by(self, events: DataFrame, batch_id: int) -> Timeline:
-        """The batch's `events` in arrival order, led by what is remembered of the users who log out."""
-        remembered = self.table.lookup(events.where(~F.col("is_login")).select("user_id"), batch_id)
-        return Timeline.of(events.unionByName(remembered), ["user_id"], ARRIVAL_ORDER, shaped_like=events)
+def login_states(history: DataFrame) -> DataFrame:
+    """Per user in a batch of `login_history`: whether they are `online`, whether they were, and their last step."""
+    latest = top_per_group(
+        part(history, "steps", "earlier_steps"), ["user_id", "part"], [F.desc("seq")], len(COMPLETE_LOGIN)
+    )
 
-    def remember(self, events: DataFrame, batch_id: int) -> None:
-        """Keep the last of each user's `events`."""
-        last = (F.max_by(name, "seq").alias(name) for name in ("ts", "seq", "is_login"))
-        self.table.upsert(events.groupBy("user_id").agg(*last), batch_id)
+    def ends_with_login(counted: Column) -> Column:
+        newest_first = F.sort_array(F.collect_list(F.when(counted, F.struct("seq", "step"))), asc=False)
+        return F.reverse(F.slice(newest_first["step"], 1, len(COMPLETE_LOGIN))) == F.lit(COMPLETE_LOGIN)
+
+    return latest.groupBy("user_id").agg(
+        ends_with_login(F.lit(True)).alias("online"),
+        ends_with_login(F.col("part") == "earlier_steps").alias("was_online"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("ts", "seq").alias("last_ts"),
+    )
+
+
+class OnlineCounts(AppendTable):
+    """The number of users online after each batch."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "n_online bigint")
+
+    def after(self, states: DataFrame, batch_id: int) -> DataFrame:
+        """The count once the `login_states` of a batch have taken effect, as one row."""
+        changes = states.select((F.col("online").cast("bigint") - F.col("was_online").cast("bigint")).alias("n_online"))
+        return changes.unionByName(self.read_latest(batch_id)).agg(F.zeroifnull(F.sum("n_online")).alias("n_online"))
 
 
 class ConfirmedSessions(StreamJob):
     """Holds each user's successful login until their logout arrives, then publishes the session."""
 
     columns = _LOGIN_COLUMNS
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.held = LoginMemory(spark, f"{folder}/held")
-        self.sessions = AppendTable(
+        self.sessions = TieredTable(
             spark,
             f"{folder}/sessions",
             "logout_seq bigint, user_id bigint, login_seq bigint, login_ts timestamp, logout_ts timestamp,"
             " seconds double",
         )
 
+    def relevant(self) -> Column:
+        return from_service("Login") & (is_login() | is_action("LogoutReq"))
+
     def track(self, stream: DataFrame) -> DataFrame:
-        return logins_and_logouts(stream.where(from_service("Login")))
+        return bundle(**login_history(stream))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self.sessions.append(pair_sessions(self.held.continued_by(rows, batch_id)), batch_id),
-            lambda: self.held.remember(rows, batch_id),
-        )
+        self.sessions.append(closed_sessions(rows), batch_id)
 
     def result(self) -> DataFrame:
         """All closed sessions."""
@@ -79,57 +108,35 @@ class OnlineUsers(StreamJob):
     """Follows each user through the steps of a login and publishes the number online after every batch."""
 
     columns = _LOGIN_COLUMNS
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.users = KeyedTable(
-            spark,
-            f"{folder}/users",
-            "user_id bigint, recent array<struct<seq: bigint, ts: timestamp, step: int>>, was_online boolean",
-            ["user_id"],
+            spark, f"{folder}/users", "user_id bigint, online boolean, last_seq bigint, last_ts timestamp", ["user_id"]
         )
-        self.counts = AppendTable(spark, f"{folder}/counts", "n_online bigint")
+        self.counts = OnlineCounts(spark, f"{folder}/counts")
+
+    def relevant(self) -> Column:
+        return from_service("Login")
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return login_progress(stream)
+        return bundle(**login_history(stream))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        known = self.users.lookup(rows.select("user_id"), batch_id)
-        earlier = known.select("user_id", _is_online().alias("was_online"), F.inline("recent"))
-        latest = top_per_group(rows, ["user_id"], [F.desc("seq")], len(COMPLETE_LOGIN))
-        newest_first = F.sort_array(F.collect_list(F.struct("seq", "ts", "step")), asc=False)
-        states = (
-            latest.unionByName(earlier, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.slice(newest_first, 1, len(COMPLETE_LOGIN)).alias("recent"),
-                F.bool_or("was_online").alias("was_online"),
-            )
+        states = login_states(rows)
+        side_by_side(
+            self.spark,
+            lambda: self.users.upsert(states, batch_id),
+            lambda: self.counts.append(self.counts.after(states, batch_id), batch_id),
         )
-        self.users.upsert(states, batch_id)
-
-        change = _is_online().cast("bigint") - F.col("was_online").eqNullSafe(True).cast("bigint")
-        terms = self.users.changed_in(batch_id).select(change.alias("n_online"))
-        total = terms.unionByName(self.counts.read_latest(batch_id)).agg(F.zeroifnull(F.sum("n_online")))
-        self.counts.append(total.toDF("n_online"), batch_id)
 
     def result(self) -> DataFrame:
         """Every user's state, with the last published count."""
-        return self.users.read().select(
-            "user_id",
-            _is_online().alias("online"),
-            F.col("recent")[0]["seq"].alias("last_seq"),
-            F.col("recent")[0]["ts"].alias("last_ts"),
-            self.counts.read_latest().scalar().alias("n_online"),
-        )
+        return self.users.read().withColumn("n_online", self.counts.read_latest().scalar())
 
 
-def _is_online() -> Column:
-    """Whether a user's `recent` steps, newest first, are a complete login."""
-    return F.reverse("recent.step") == F.lit(COMPLETE_LOGIN)
-
-
-class FailedLoginBursts(StreamJob):
+class FailedLoginBursts(ForgetfulJob):
     """Alarms on each sliding window in which a user failed to log in more than `tolerated` times."""
 
     columns = _LOGIN_COLUMNS
@@ -143,14 +150,20 @@ class FailedLoginBursts(StreamJob):
         tolerated: int = TOLERATED_FAILURES,
         allowed_lateness: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, allowed_lateness)
         self.window, self.slide, self.tolerated = window, slide, tolerated
-        self.allowed_lateness = allowed_lateness
-        self.alarms = KeyedTable(spark, f"{folder}/alarms", FAILURE_WINDOWS_SCHEMA, ["user_id", "window_start"])
+        self.alarms = KeyedTable(
+            spark,
+            f"{folder}/alarms",
+            "user_id bigint, window_start timestamp, window_end timestamp, n_failures bigint",
+            ["user_id", "window_start"],
+        )
+
+    def relevant(self) -> Column:
+        return from_service("Login") & is_refused_login()
 
     def track(self, stream: DataFrame) -> DataFrame:
-        windows = login_failure_windows(with_lateness(stream, self.allowed_lateness), self.window, self.slide)
-        return windows.where(F.col("n_failures") > self.tolerated)
+        return login_failure_windows(stream, self.window, self.slide).where(F.col("n_failures") > self.tolerated)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.alarms.upsert(rows, batch_id)

@@ -1,12 +1,13 @@
 """Tables maintained from successive loads.
 
-Loads are numbered in the order they are merged. Merging one again, also after a stop halfway through,
+Load ids rise in the order of merging. Merging one again, also after a stop halfway through,
 changes nothing. `merge` has the signature of a `foreachBatch` sink, so a stream can feed these tables too.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import timedelta
 
@@ -16,23 +17,35 @@ from pyspark.sql import functions as F
 from tilltrace.analytics.catalog import SIGHTING_ORDER, sightings
 from tilltrace.analytics.orders import ORDER_KEY, order_statuses
 from tilltrace.functions.labels import series_name
-from tilltrace.functions.records import failed, in_flow, is_action, is_login, is_page_view, is_product_view
-from tilltrace.functions.times import MINUTE, floor_time, instant, time_span, utc_date
-from tilltrace.operators.joins import attach
-from tilltrace.operators.requests import assemble_requests, with_flow
+from tilltrace.functions.periods import Periods
+from tilltrace.functions.records import failed, in_flow, is_action, is_login, is_page_view, is_product_view, succeeded
+from tilltrace.functions.times import MINUTE, floor_time, utc_date
+from tilltrace.operators.requests import actions_of, with_flow
 from tilltrace.operators.series import SERIES, is_finite, one_per_instant, select_samples
 from tilltrace.runtime.concurrency import side_by_side
+from tilltrace.runtime.folders import Location
 from tilltrace.runtime.scratch import cached
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
+from tilltrace.sources.batch_tables import AppendTable, KeyedTable, TieredTable
 from tilltrace.sources.tables import SAMPLES_SCHEMA
 
 
 class MergedTable(ABC):
     """A table that equals one computation over all loads merged so far, however they were cut."""
 
-    @abstractmethod
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self._ledger = spark, f"{folder}/loads"
+
     def merge(self, load: DataFrame, load_id: int) -> None:
-        """Take in one load."""
+        """Take in one load. Ids may leave gaps, so a ledger of them gives each load its number from 0."""
+        known = sorted(map(int, Location(self.spark, self._ledger).children()))
+        if load_id not in known and known and load_id < known[-1]:
+            raise ValueError(f"load {load_id} is out of order after {known[-1]}")
+        Location(self.spark, f"{self._ledger}/{load_id}").make_folder()
+        self._merge(load, bisect_left(known, load_id))
+
+    @abstractmethod
+    def _merge(self, load: DataFrame, batch_id: int) -> None:
+        """Store what the load with this number changes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,17 +61,26 @@ class MergedTable(ABC):
 class OrderBook(MergedTable):
     """The status of every order: its last successful action.
 
-    A later load can turn a request into a failure or reveal which order it named. So the records of order
-    requests are kept, and a load works out again the orders of the users who appear in it.
+    A later load can turn a request into a failure or reveal which order it named. So each request is kept as
+    one row that later records merge into, and a load works out again only the orders of its own requests.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flow_steps: DataFrame) -> None:
+        super().__init__(spark, folder)
         self.order_steps = flow_steps.where(in_flow("order"))
-        self.records = AppendTable(
+        self.is_order_record = is_action(*actions_of(self.order_steps))
+        self.requests = KeyedTable(
+            spark,
+            f"{folder}/requests",
+            "request_id bigint, user_id bigint, failed boolean, succeeded boolean,"
+            " first struct<step: int, ts: timestamp, seq: bigint, order_id: bigint, order_action: string>",
+            ["request_id", "user_id"],
+        )
+        self.actions = KeyedTable(
             spark,
-            f"{folder}/records",
-            "user_id bigint, request_id bigint, seq bigint, ts timestamp, action string, status string,"
-            " order_id bigint, order_action string",
+            f"{folder}/actions",
+            "order_id bigint, user_id bigint, request_id bigint, ts timestamp, seq bigint, order_action string",
+            ["order_id", "user_id", "request_id"],
         )
         self.orders = KeyedTable(
             spark,
@@ -67,12 +89,26 @@ class OrderBook(MergedTable):
             ORDER_KEY,
         )
 
-    def merge(self, load: DataFrame, load_id: int) -> None:
-        self.records.append(with_flow(load, self.order_steps), load_id)
-        users = self.records.read_batches([load_id]).select("user_id").distinct()
-        history = attach(self.records.read(load_id + 1), users, ["user_id"], "left_semi")
-        statuses = order_statuses(assemble_requests(history, self.order_steps))
-        self.orders.revise(self.orders.lookup(users, load_id), statuses, load_id)
+    def _merge(self, load: DataFrame, batch_id: int) -> None:
+        opening = F.struct("step", "ts", "seq", "order_id", "order_action")
+        records = with_flow(load.where(self.is_order_record), self.order_steps).withColumns(
+            {"failed": failed(), "succeeded": succeeded(), "first": opening}
+        )
+        merges = {"failed": F.bool_or("failed"), "succeeded": F.bool_or("succeeded"), "first": F.min("first")}
+        touched = records.groupBy(*self.requests.keys).agg(*(merge.alias(name) for name, merge in merges.items()))
+        with cached(touched), cached(self.requests.lookup(touched.select(*self.requests.keys), batch_id)) as earlier:
+            merged = touched.unionByName(earlier).groupBy(*self.requests.keys)
+            self.requests.upsert(merged.agg(*(merge.alias(name) for name, merge in merges.items())), batch_id)
+            updated = self.requests.changed_in(batch_id)
+            self.actions.revise(self._actions_of(earlier), self._actions_of(updated), batch_id)
+        orders = self.actions.changes.added_in(batch_id).select(*ORDER_KEY)
+        statuses = order_statuses(self.actions.lookup(orders, batch_id + 1))
+        self.orders.revise(self.orders.lookup(orders, batch_id), statuses, batch_id)
+
+    @staticmethod
+    def _actions_of(requests: DataFrame) -> DataFrame:
+        """The successful actions on an order among merged requests."""
+        return requests.where(F.col("succeeded") & ~F.col("failed")).select("user_id", "request_id", "first.*").dropna()
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -82,6 +118,7 @@ class ProductCatalog(MergedTable):
     """The latest description and price of every product. Each is stored with the place of its sighting."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         place = "ts: timestamp, seq: bigint, entry: int"
         self.products = KeyedTable(
             spark,
@@ -91,7 +128,7 @@ class ProductCatalog(MergedTable):
             ["product_id"],
         )
 
-    def merge(self, load: DataFrame, load_id: int) -> None:
+    def _merge(self, load: DataFrame, batch_id: int) -> None:
         fields = ("description", "price")
         placed = (
             F.when(F.col(name).isNotNull(), F.struct(*SIGHTING_ORDER, F.col(name).alias("value"))).alias(name)
@@ -110,7 +147,7 @@ class ProductCatalog(MergedTable):
             .agg(*(merge.alias(name) for name, merge in merges.items()))
         )
         with cached(seen):
-            self.products.accumulate(seen, merges, load_id)
+            self.products.accumulate(seen, merges, batch_id)
 
     def result(self) -> DataFrame:
         return self.products.read().withColumns(
@@ -126,8 +163,9 @@ class DailyUserSummary(MergedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         day = "log_date date, user_id bigint"
-        self.seen_ids = AppendTable(
+        self.seen_ids = TieredTable(
             spark, f"{folder}/seen_ids", f"{day}, is_product boolean, id bigint", partition_by=["log_date"]
         )
         self.days = KeyedTable(
@@ -139,7 +177,7 @@ class DailyUserSummary(MergedTable):
             partition_by=["log_date"],
         )
 
-    def merge(self, load: DataFrame, load_id: int) -> None:
+    def _merge(self, load: DataFrame, batch_id: int) -> None:
         records = load.withColumn("log_date", utc_date("ts"))
         activity = records.groupBy(*self.days.keys).agg(
             F.count("*").alias("n_records"),
@@ -153,16 +191,16 @@ class DailyUserSummary(MergedTable):
         merges |= {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts")}
         with cached(activity):
             touched = F.col("log_date").isin(activity.agg(F.collect_set("log_date")).first()[0])
-            additions = activity.unionByName(self._count_new_ids(records, touched, load_id), allowMissingColumns=True)
-            self.days.accumulate(additions, merges, load_id, within=touched)
+            additions = activity.unionByName(self._count_new_ids(records, touched, batch_id), allowMissingColumns=True)
+            self.days.accumulate(additions, merges, batch_id, within=touched)
 
-    def _count_new_ids(self, records: DataFrame, touched: Column, load_id: int) -> DataFrame:
+    def _count_new_ids(self, records: DataFrame, touched: Column, batch_id: int) -> DataFrame:
         """Store the ids that are new to their user and day, and return a count of 1 for each."""
         ids = F.create_map(F.lit(False), "request_id", F.lit(True), F.when(is_product_view(), F.col("product_id")))
         named = records.select(*self.days.keys, F.explode(ids).alias("is_product", "id")).dropna().distinct()
-        known = self.seen_ids.read(load_id).where(touched)
-        self.seen_ids.append(named.join(known, named.columns, "left_anti"), load_id)
-        return self.seen_ids.read_batches([load_id]).select(
+        known = self.seen_ids.read(batch_id).where(touched)
+        self.seen_ids.append(named.join(known, named.columns, "left_anti"), batch_id)
+        return self.seen_ids.added_in(batch_id).select(
             *self.days.keys,
             (~F.col("is_product")).cast("bigint").alias("n_requests"),
             F.col("is_product").cast("bigint").alias("n_products"),
@@ -175,16 +213,22 @@ class DailyUserSummary(MergedTable):
 class MetricRollup(MergedTable):
     """A coarse rollup of every series for long-range dashboards.
 
-    A later load can raise the value of an instant that was already counted. So the samples are kept, and a
-    load works out again the windows that it touches.
+    A later load can raise the value of an instant that was already counted. So the samples are kept by date
+    and time, and a load reads and works out again only the windows that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, width: timedelta = 5 * MINUTE) -> None:
+        super().__init__(spark, folder)
         self.width = width
         series = "metric string, labels string"
         self.unusable = AppendTable(spark, f"{folder}/unusable", SAMPLES_SCHEMA)
-        self.samples = AppendTable(
-            spark, f"{folder}/samples", f"{series}, window_start timestamp, ts timestamp, value double"
+        self.samples = TieredTable(
+            spark,
+            f"{folder}/samples",
+            f"{series}, window_start timestamp, ts timestamp, value double, sample_date date",
+            partition_by=["sample_date"],
+            sort_by=["ts"],
+            spread_by=["window_start"],
         )
         self.windows = KeyedTable(
             spark,
@@ -194,17 +238,20 @@ class MetricRollup(MergedTable):
             ["window_start", *SERIES],
         )
 
-    def merge(self, load: DataFrame, load_id: int) -> None:
+    def _merge(self, load: DataFrame, batch_id: int) -> None:
         keys = self.windows.keys
         window_start = floor_time("ts", self.width)
-        side_by_side(
+        samples = select_samples(load).withColumns({"window_start": window_start, "sample_date": utc_date("ts")})
+        dates, periods, *_ = side_by_side(
             load.sparkSession,
-            lambda: self.samples.append(select_samples(load).withColumn("window_start", window_start), load_id),
-            lambda: self.unusable.append(load.where(~is_finite()), load_id),
+            lambda: samples.agg(F.collect_set(F.col("sample_date").cast("string"))).first()[0],
+            lambda: Periods.around(samples, "ts", self.width),
+            lambda: self.samples.append(samples, batch_id),
+            lambda: self.unusable.append(load.where(~is_finite()), batch_id),
         )
-        added = self.samples.read_batches([load_id]).drop("batch")
-        in_span = F.col("window_start").between(*map(instant, time_span(added, "window_start")))
-        earlier = self.samples.read(load_id).where(in_span).join(added.select(*keys).distinct(), keys, "left_semi")
+        added = self.samples.added_in(batch_id)
+        nearby = self.samples.read(batch_id, partitions=dates).where(periods.hold("ts"))
+        earlier = nearby.join(added.select(*keys).distinct(), keys, "left_semi")
         windows = (
             one_per_instant(added.unionByName(earlier))
             .groupBy(window_start.alias("window_start"), *SERIES)
@@ -217,7 +264,7 @@ class MetricRollup(MergedTable):
                 F.max("ts").alias("last_ts"),
             )
         )
-        self.windows.upsert(windows, load_id)
+        self.windows.upsert(windows, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("labels", series_name()).withColumnRenamed("labels", "series")

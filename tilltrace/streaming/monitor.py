@@ -1,20 +1,13 @@
-"""Jobs that publish keyed findings about the raw log stream on one output topic.
-
-Every message there is `{"key": {"kind": ..., "id": ...}, "value": {...}}`.
-"""
+"""Jobs that publish keyed findings about the raw log stream on one output topic."""
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics.logins import TOLERATED_FAILURES, login_failure_windows
 from tilltrace.analytics.traces import TRACE_SCHEMA, full_traces
 from tilltrace.analytics.traffic import user_counters
-from tilltrace.functions.records import is_refused_login
-from tilltrace.functions.times import EXACT_JSON_TIME, instant, time_span
 from tilltrace.operators.messages import (
     ENVELOPE,
     argument,
@@ -22,63 +15,43 @@ from tilltrace.operators.messages import (
     is_record,
     parse_messages,
     reply_status,
+    screened_data,
 )
 from tilltrace.runtime.concurrency import side_by_side
-from tilltrace.sources.batch_tables import KeyedTable
 from tilltrace.sources.topics import FolderTopics, Topics
+from tilltrace.streaming.findings import Findings, envelopes
 from tilltrace.streaming.job import StreamJob
-from tilltrace.streaming.logins import FAILURE_WINDOWS_SCHEMA, ConfirmedSessions, OnlineUsers
-from tilltrace.streaming.traffic import COUNTERS_SCHEMA
+from tilltrace.streaming.logins import OnlineCounts, closed_sessions, login_history, login_states
+from tilltrace.streaming.state import bundle, fork, part
 
 OUTPUT_TOPIC = "findings"
 
-_COUNTERS = ("catalog_views", "cart_adds")
 
+def _traces(records: DataFrame) -> DataFrame:
+    return envelopes(full_traces(records), F.concat("trace_by", F.lit("_trace")), "trace_key", F.col("record"))
 
-class _Publisher(StreamJob):
-    """A job whose output is one topic, by default in a folder beside its state."""
+
+class TracePublisher(StreamJob):
+    """Publishes every record twice, under its request and under its user, without credentials."""
 
     columns = ("seq", "raw")
+    ordered = False
 
     def __init__(
         self, spark: SparkSession, folder: str, topics: Topics | None = None, topic: str = OUTPUT_TOPIC
     ) -> None:
         super().__init__(spark, folder)
-        self.topics = topics or FolderTopics(spark, f"{folder}/topics")
-        self.topic = topic
-
-    def _envelopes(self, rows: DataFrame, kind: Column, key_id: Column, value: Column) -> DataFrame:
-        key = F.struct(kind.alias("kind"), key_id.cast("bigint").alias("id"))
-        return rows.select(
-            F.lit(self.topic).alias("topic"),
-            F.lit(None).cast("bigint").alias("source_seq"),
-            F.concat_ws(":", kind, key_id.cast("string")).alias("key"),
-            F.to_json(F.struct(key.alias("key"), value.alias("value")), EXACT_JSON_TIME).alias("value"),
-        )
-
-    def _traces(self, records: DataFrame) -> DataFrame:
-        kind = F.concat("trace_by", F.lit("_trace"))
-        return self._envelopes(full_traces(records), kind, F.col("trace_key"), F.col("record"))
-
-    def _published(self, value_schema: str) -> DataFrame:
-        """The output so far: `kind`, `id` and the fields of `value_schema`."""
-        layout = f"key struct<kind string, id bigint>, value struct<{value_schema}>"
-        envelopes = self.topics.read(self.topic).select(F.inline(F.array(F.from_json("value", layout))))
-        return envelopes.select("key.*", "value.*")
-
-
-class TracePublisher(_Publisher):
-    """Publishes every record twice, under its request and under its user, without credentials."""
+        self.output = Findings(topics or FolderTopics(spark, f"{folder}/topics"), topic)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return parse_messages(stream).where(is_record()).select(*ENVELOPE, data_without_secrets())
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.topics.send(self._traces(rows), batch_id)
+        self.output.send([_traces(rows)], batch_id)
 
     def result(self) -> DataFrame:
         """Every trace published, decoded again."""
-        return self._published(TRACE_SCHEMA).select(
+        return self.output.read(TRACE_SCHEMA).select(
             F.substring_index("kind", "_", 1).alias("trace_by"),
             "seq",
             F.col("id").alias("trace_key"),
@@ -93,62 +66,56 @@ class TracePublisher(_Publisher):
         )
 
 
-class LogMonitor(_Publisher):
+class LogMonitor(StreamJob):
     """Parses each message once and publishes traces, rejects, users online, sessions, bursts and counters.
 
     A reject names its `seq` and reason but not its text, which could hold a password.
     """
 
+    columns = ("seq", "raw")
+
     def __init__(
         self, spark: SparkSession, folder: str, topics: Topics | None = None, topic: str = OUTPUT_TOPIC
     ) -> None:
-        super().__init__(spark, folder, topics, topic)
-        self.online = OnlineUsers(spark, f"{folder}/online")
-        self.sessions = ConfirmedSessions(spark, f"{folder}/sessions")
-        self.counters = KeyedTable(spark, f"{folder}/counters", COUNTERS_SCHEMA, ["user_id"])
-        self.failures = KeyedTable(
-            spark, f"{folder}/failures", FAILURE_WINDOWS_SCHEMA, ["window_start", "window_end", "user_id"]
-        )
+        super().__init__(spark, folder)
+        self.output = Findings(topics or FolderTopics(spark, f"{folder}/topics"), topic)
+        self.counts = OnlineCounts(spark, f"{folder}/online")
 
     def track(self, stream: DataFrame) -> DataFrame:
-        fields = (*ENVELOPE, reply_status(), argument("cart_action"), data_without_secrets(), "reason")
-        return parse_messages(stream).select(*fields)
+        fields = (*ENVELOPE, reply_status(), argument("cart_action"), screened_data(), "reason")
+        messages = fork(parse_messages(stream).select(*fields))
+        records = messages.where(is_record())
+        bursts = login_failure_windows(records).where(F.col("n_failures") > TOLERATED_FAILURES)
+        return bundle(messages=messages, counters=user_counters(records), bursts=bursts, **login_history(records))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        records = rows.where(is_record())
-        branches = (self._count_online, self._close_sessions, self._find_bursts, self._update_counters)
-        findings = side_by_side(self.spark, *(partial(branch, records, batch_id) for branch in branches))
-        rejects = self._envelopes(rows.where(~is_record()), F.lit("rejected"), F.lit(0), F.struct("seq", "reason"))
-        self.topics.send(reduce(DataFrame.unionByName, [self._traces(records), rejects, *findings]), batch_id)
-
-    def _count_online(self, records: DataFrame, batch_id: int) -> DataFrame:
-        self.online.process(self.online.track(records), batch_id)
-        count = self.online.counts.read_batches([batch_id]).withColumnRenamed("n_online", "n")
-        return self._envelopes(count, F.lit("online"), F.lit(0), F.struct("n", "batch"))
-
-    def _close_sessions(self, records: DataFrame, batch_id: int) -> DataFrame:
-        self.sessions.process(self.sessions.track(records), batch_id)
-        closed = self.sessions.sessions.read_batches([batch_id])
-        return self._envelopes(closed, F.lit("sessions"), F.col("user_id"), F.struct("*"))
-
-    def _find_bursts(self, records: DataFrame, batch_id: int) -> DataFrame:
-        first_failure, _ = time_span(records.where(is_refused_login()))
-        touched = F.col("window_end") > instant(first_failure)
-        self.failures.accumulate(login_failure_windows(records), {"n_failures": F.sum("n_failures")}, batch_id, touched)
-        bursts = self.failures.changed_in(batch_id).where(F.col("n_failures") > TOLERATED_FAILURES)
-        return self._envelopes(bursts, F.lit("bursts"), F.col("user_id"), F.struct("*"))
-
-    def _update_counters(self, records: DataFrame, batch_id: int) -> DataFrame:
-        self.counters.accumulate(user_counters(records), {name: F.sum(name) for name in _COUNTERS}, batch_id)
-        counts = self.counters.changed_in(batch_id).unpivot("user_id", list(_COUNTERS), "kind", "n")
-        value = F.struct("n", F.lit(batch_id).alias("batch"))
-        return self._envelopes(counts.where(F.col("n") > 0), F.col("kind"), F.col("user_id"), value)
+        online = self.counts.after(login_states(rows), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self.counts.append(online, batch_id),
+            lambda: self.output.send(self._findings(rows, online, batch_id), batch_id),
+        )
+
+    @staticmethod
+    def _findings(rows: DataFrame, online: DataFrame, batch_id: int) -> list[DataFrame]:
+        messages = part(rows, "messages")
+        counters = part(rows, "counters").unpivot("user_id", ["catalog_views", "cart_adds"], "kind", "n")
+        count = F.struct("n", F.lit(batch_id).alias("batch"))
+        burst = F.struct("user_id", "window_start", "window_end", "n_failures")
+        return [
+            _traces(messages.where(is_record())),
+            envelopes(messages.where(~is_record()), "rejected", F.lit(0), F.struct("seq", "reason"), route_by="seq"),
+            envelopes(online.toDF("n"), "online", F.lit(0), count),
+            envelopes(closed_sessions(rows), "sessions", "user_id", F.struct("*")),
+            envelopes(part(rows, "bursts"), "bursts", "user_id", burst),
+            envelopes(counters.where(F.col("n") > 0), F.col("kind"), "user_id", count),
+        ]
 
     def result(self) -> DataFrame:
         """Per `kind` and `id`: the latest value of a count, or else the number of findings."""
         # A window is published again whenever another failure falls into it.
         per_window = (
-            self._published("n bigint, batch bigint, window_start string")
+            self.output.read("n bigint, batch bigint, window_start string")
             .groupBy("kind", "id", "window_start")
             .agg(F.coalesce(F.max_by("n", "batch"), F.count("*")).alias("n"))
         )

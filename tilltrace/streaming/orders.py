@@ -6,21 +6,34 @@ aggregation on their ids, whose state is one row of fixed size per request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics.orders import ORDER_KEY, RESERVATION_TIME, with_next_payment
-from tilltrace.functions.records import failed, is_action, succeeded
-from tilltrace.functions.times import MINUTE, floor_time, instant, shift
+from tilltrace.functions.periods import Periods
+from tilltrace.functions.records import INVALID, VALID, is_action, succeeded
+from tilltrace.functions.times import MINUTE, floor_time, instant
+from tilltrace.operators.joins import attach
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import cached
-from tilltrace.sources.batch_tables import KeyedTable
-from tilltrace.streaming.job import Clock, StreamJob
+from tilltrace.sources.batch_tables import KeyedTable, TieredTable
+from tilltrace.streaming.job import ChainedJob, Clock, StreamJob
+from tilltrace.streaming.state import bundle, part
+
+# This many failed payments for one order within one window of the clock raise an alarm.
+REPEATED_FAILURES = 2
+FAILURE_WINDOW = 15 * MINUTE
+
+EFFECTS_SCHEMA = """
+    user_id bigint, request_id bigint, ts timestamp, order_id bigint, order_action string, effect_seq bigint
+"""
 
 _REQUEST_IDS = ["request_id", "user_id"]
-_COMMON_COLUMNS = ("seq", "ts", "user_id", "request_id", "action", "status", "order_id")
+_COMMON_COLUMNS = ("seq", "ts", "user_id", "request_id", "action", "status", "order_id", "order_action")
 
 
 def _first_to_arrive(condition: Column, *fields: str) -> Column:
@@ -28,22 +41,91 @@ def _first_to_arrive(condition: Column, *fields: str) -> Column:
     return F.min(F.when(condition, F.struct("seq", "ts", *fields)))
 
 
-def _answered_requests(stream: DataFrame, request: str, is_reply: Column, *fields: str) -> DataFrame:
-    """Per pair of ids with a reply: the first `reply`, and the first `request` once that has arrived."""
-    return (
-        stream.where(is_action(request) | is_reply)
-        .groupBy(*_REQUEST_IDS)
-        .agg(_first_to_arrive(is_action(request), *fields).alias("request"), _first_to_arrive(is_reply).alias("reply"))
-        .where(F.col("reply").isNotNull())
+@dataclass(frozen=True)
+class Exchange:
+    """A `request` action, and the `reply` action with the `status` that is waited for."""
+
+    request: str
+    reply: str
+    status: str
+
+    @property
+    def actions(self) -> tuple[str, str]:
+        """Both actions."""
+        return self.request, self.reply
+
+    def involves(self) -> Column:
+        """Whether a record is such a request or reply."""
+        return is_action(self.request) | is_action(self.reply) & (F.col("status") == self.status)
+
+    def match(self, stream: DataFrame, fields: Sequence[str] = ("order_id", "order_action")) -> DataFrame:
+        """Per pair of ids with a reply: the first `reply`, and the first `request` once that has arrived.
+
+        A resent record makes the pair appear again, so `request_is_new` and `reply_is_new` tell whether they
+        came in this very batch. Spark fixes the current time for each batch, also over retries.
+        """
+        stamped = stream.where(self.involves()).withColumn("batch_time", F.current_timestamp())
+        pairs = stamped.groupBy(*_REQUEST_IDS).agg(
+            _first_to_arrive(is_action(self.request), "batch_time", *fields).alias("request"),
+            _first_to_arrive(is_action(self.reply), "batch_time").alias("reply"),
+            F.max_by("batch_time", "seq").alias("batch_time"),
+        )
+        news = {f"{side}_is_new": F.col(f"{side}.batch_time") == F.col("batch_time") for side in ("request", "reply")}
+        return pairs.where(F.col("reply").isNotNull()).withColumns(news)
+
+    @staticmethod
+    def taking_effect(matched: DataFrame) -> DataFrame:
+        """The requests on an order that a batch of `match` completes, as `EFFECTS_SCHEMA`. Each appears only once."""
+        completed = (F.col("request_is_new") | F.col("reply_is_new")) & F.col("request.order_id").isNotNull()
+        effect_seq = F.greatest("request.seq", "reply.seq").alias("effect_seq")
+        return matched.where(completed).select(
+            *_REQUEST_IDS, "request.ts", "request.order_id", "request.order_action", effect_seq
+        )
+
+
+FAILED_PAYMENTS = Exchange("PaymentReq", "PaymentCredentialsRep", INVALID)
+CONFIRMED_ORDER_ACTIONS = Exchange("OrderActionReq", "OrderActionDbRep", VALID)
+
+
+def payment_failure_windows(failures: DataFrame, window: timedelta = FAILURE_WINDOW) -> DataFrame:
+    """Failed payments per order and window of the clock, from a batch or a stream."""
+    return failures.groupBy(*ORDER_KEY, floor_time("ts", window).alias("window_start")).agg(
+        F.count("*").alias("n_failures"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
 
 
-def _failed_payments(stream: DataFrame, *fields: str) -> DataFrame:
-    return _answered_requests(stream, "PaymentReq", is_action("PaymentCredentialsRep") & failed(), *fields)
+def first_effects(actions: DataFrame) -> DataFrame:
+    """All that an order must remember: when it was first `reserved` and first `refunded`."""
+
+    def first(action: str) -> Column:
+        return F.min(F.when(F.col("order_action") == action, F.col("effect_seq")))
+
+    return actions.groupBy(*ORDER_KEY).agg(first("Reserve").alias("reserved"), first("Refund").alias("refunded"))
+
+
+def forbidden_purchases(actions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The purchases among `actions` that break a rule, once per `alarm`, given the `first_effects` of their orders."""
+    effect = F.col("effect_seq")
+    raised = F.array(
+        F.when(F.col("refunded") < effect, "paid_after_refund"),
+        F.when(F.isnull("reserved") | (F.col("reserved") > effect), "paid_before_reserve"),
+    )
+    purchases = actions.where(F.col("order_action") == "Paid").select(*ORDER_KEY, "request_id", "ts", "effect_seq")
+    judged = purchases.join(orders.select(*ORDER_KEY, "reserved", "refunded"), ORDER_KEY)
+    return judged.withColumn("alarm", F.explode(F.array_compact(raised)))
 
 
-class _SortedAggregateJob(StreamJob):
-    """A job whose aggregation Spark runs by sorting."""
+class _ExchangeJob(StreamJob):
+    """A job that matches the requests and replies of one `exchange`."""
+
+    columns = _COMMON_COLUMNS
+    exchange: Exchange
+
+    def relevant(self) -> Column:
+        return self.exchange.involves()
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        return self.exchange.match(stream)
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 fails to prune the columns of a cached frame with a sort order. Coalescing drops that
@@ -52,10 +134,19 @@ class _SortedAggregateJob(StreamJob):
         super().run_batch(batch.coalesce(n_partitions), batch_id)
 
 
-class PaymentFailureAlarms(_SortedAggregateJob):
+class _PerOrderJob(_ExchangeJob, ChainedJob):
+    """Hands each request over as it takes effect, to a follower whose state is kept per order."""
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self.handover.append(self.exchange.taking_effect(rows), batch_id)
+
+
+class PaymentFailureAlarms(_ExchangeJob):
     """Raises one alarm per failed payment, and completes it if the request arrives after the reply."""
 
     columns = (*_COMMON_COLUMNS, "provider", "amount")
+    exchange = FAILED_PAYMENTS
+    ordered = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -67,7 +158,7 @@ class PaymentFailureAlarms(_SortedAggregateJob):
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return _failed_payments(stream, "order_id", "provider", "amount").select(
+        return self.exchange.match(stream, ("order_id", "provider", "amount")).select(
             *_REQUEST_IDS, "reply.ts", "request.order_id", "request.provider", "request.amount"
         )
 
@@ -79,98 +170,66 @@ class PaymentFailureAlarms(_SortedAggregateJob):
         return self.alarms.read()
 
 
-class RepeatedPaymentFailures(_SortedAggregateJob):
+class RepeatedPaymentFailures(_PerOrderJob):
     """Alarms when at least `threshold` payments for one order fail within one `window` of the clock."""
 
-    columns = _COMMON_COLUMNS
+    exchange = FAILED_PAYMENTS
 
-    def __init__(self, spark: SparkSession, folder: str, window: timedelta = 15 * MINUTE, threshold: int = 2) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, window: timedelta = FAILURE_WINDOW, threshold: int = REPEATED_FAILURES
+    ) -> None:
+        super().__init__(spark, folder, EFFECTS_SCHEMA, _FailureWindows(spark, f"{folder}/orders", window, threshold))
+
+
+class _FailureWindows(StreamJob):
+    def __init__(self, spark: SparkSession, folder: str, window: timedelta, threshold: int) -> None:
         super().__init__(spark, folder)
         self.window, self.threshold = window, threshold
-        order_window = "user_id bigint, order_id bigint, window_start timestamp"
         self.alarms = KeyedTable(
             spark,
             f"{folder}/alarms",
-            f"{order_window}, n_failures bigint, first_ts timestamp, last_ts timestamp",
+            "user_id bigint, order_id bigint, window_start timestamp, n_failures bigint, first_ts timestamp,"
+            " last_ts timestamp",
             [*ORDER_KEY, "window_start"],
         )
-        self.failures = KeyedTable(
-            spark,
-            f"{folder}/failures",
-            f"{order_window}, request_id bigint, ts timestamp",
-            [*self.alarms.keys, "request_id"],
-        )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        failures = _failed_payments(stream, "order_id").select(*_REQUEST_IDS, "request.order_id", "request.ts")
-        return failures.dropna().withColumn("window_start", floor_time("ts", self.window))
+        return payment_failure_windows(stream, self.window).where(F.col("n_failures") >= self.threshold)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = self.failures.lookup(rows.select(*self.alarms.keys), batch_id)
-        alarms = (
-            rows.unionByName(earlier)
-            .groupBy(*self.alarms.keys)
-            .agg(
-                F.count_distinct("request_id").alias("n_failures"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-            )
-            .where(F.col("n_failures") >= self.threshold)
-        )
-        side_by_side(
-            self.spark, lambda: self.alarms.upsert(alarms, batch_id), lambda: self.failures.upsert(rows, batch_id)
-        )
+        self.alarms.upsert(rows, batch_id)
 
     def result(self) -> DataFrame:
         """All alarms."""
         return self.alarms.read()
 
 
-class OrderSequenceAlarms(_SortedAggregateJob):
+class OrderSequenceAlarms(_PerOrderJob):
     """Alarms when a purchase takes effect after a cancellation, or before any reservation.
 
-    An action takes effect once both its request and a successful reply have arrived. All that an order
-    must remember is when its first reservation and its first refund did.
+    An action takes effect once both its request and a successful reply have arrived.
     """
 
-    columns = (*_COMMON_COLUMNS, "order_action")
+    exchange = CONFIRMED_ORDER_ACTIONS
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, EFFECTS_SCHEMA, _SequenceRules(spark, f"{folder}/orders"))
+
 
+class _SequenceRules(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.orders = KeyedTable(
-            spark, f"{folder}/orders", "user_id bigint, order_id bigint, reserved bigint, refunded bigint", ORDER_KEY
-        )
-        self.alarms = KeyedTable(
+        self.alarms = TieredTable(
             spark,
             f"{folder}/alarms",
             "effect_seq bigint, alarm string, user_id bigint, order_id bigint, request_id bigint, ts timestamp",
-            ["effect_seq", "alarm"],
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        is_confirmation = is_action("OrderActionDbRep") & succeeded()
-        actions = _answered_requests(stream, "OrderActionReq", is_confirmation, "order_id", "order_action")
-        effect_seq = F.greatest("request.seq", "reply.seq").alias("effect_seq")
-        return actions.select(*_REQUEST_IDS, "request.*", effect_seq).dropna()
+        return bundle(actions=stream, orders=first_effects(stream))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        def first_effect(action: str) -> Column:
-            return F.min(F.when(F.col("order_action") == action, F.col("effect_seq")))
-
-        firsts = rows.groupBy(*ORDER_KEY).agg(
-            first_effect("Reserve").alias("reserved"), first_effect("Refund").alias("refunded")
-        )
-        self.orders.accumulate(firsts, {"reserved": F.min("reserved"), "refunded": F.min("refunded")}, batch_id)
-
-        effect = F.col("effect_seq")
-        raised = F.array(
-            F.when(F.col("refunded") < effect, "paid_after_refund"),
-            F.when(F.isnull("reserved") | (F.col("reserved") > effect), "paid_before_reserve"),
-        )
-        purchases = rows.where(F.col("order_action") == "Paid").join(self.orders.changed_in(batch_id), ORDER_KEY)
-        alarms = purchases.withColumn("alarm", F.explode(F.array_compact(raised)))
-        # A resent record makes the aggregation repeat an action whose alarms are out already.
-        self.alarms.upsert(alarms.join(self.alarms.read(batch_id), "effect_seq", "left_anti"), batch_id)
+        self.alarms.append(forbidden_purchases(part(rows, "actions"), part(rows, "orders")), batch_id)
 
     def result(self) -> DataFrame:
         """All alarms."""
@@ -178,19 +237,19 @@ class OrderSequenceAlarms(_SortedAggregateJob):
 
 
 class ReservationOutcomes(StreamJob):
-    """Follows each reservation until it is paid or its time runs out, and corrects that for late rows."""
+    """Follows each reservation until it is paid or its time runs out, and corrects that for late rows.
+
+    Only a payment within `hold` of a reservation matters, so a batch reads just that much around its own times.
+    """
 
-    columns = (*_COMMON_COLUMNS, "order_action")
+    columns = _COMMON_COLUMNS
 
     def __init__(self, spark: SparkSession, folder: str, hold: timedelta = RESERVATION_TIME) -> None:
         super().__init__(spark, folder)
         self.hold = hold
         self.clock = Clock(spark, f"{folder}/clock")
-        self.payments = KeyedTable(
-            spark,
-            f"{folder}/payments",
-            "user_id bigint, order_id bigint, seq bigint, ts timestamp",
-            [*ORDER_KEY, "seq"],
+        self.payments = TieredTable(
+            spark, f"{folder}/payments", "user_id bigint, order_id bigint, seq bigint, ts timestamp", sort_by=["ts"]
         )
         self.outcomes = KeyedTable(
             spark,
@@ -216,18 +275,21 @@ class ReservationOutcomes(StreamJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         reservations = rows.select(*_REQUEST_IDS, "order.*").where(F.col("order_action") == "Reserve").dropna()
         payments = rows.select("user_id", "payment.*").dropna()
-        earlier, now, _ = side_by_side(
+        paid_at, earlier, now, _ = side_by_side(
             self.spark,
+            lambda: Periods.around(payments, "ts", MINUTE),
             lambda: self.clock.before(batch_id),
             lambda: self.clock.advance(rows, batch_id),
-            lambda: self.payments.upsert(payments, batch_id),
+            lambda: self.payments.append(payments, batch_id),
         )
-        were_open = self.outcomes.read(batch_id).where(F.col("ts") >= shift(instant(earlier), -self.hold))
-        just_paid = self.outcomes.lookup(payments.select(*ORDER_KEY), batch_id)
         fields = (*self.outcomes.keys, "request_id")
-        due = reservations.select(*fields).unionByName(were_open.unionByName(just_paid).select(*fields))
-        with cached(due.distinct()) as revisited:
-            known_payments = self.payments.lookup(revisited.select(*ORDER_KEY), batch_id + 1)
+        stored = self.outcomes.read(batch_id).select(*fields)
+        ran_out = stored.where(F.col("ts").between(*(instant(time and time - self.hold) for time in (earlier, now))))
+        payable = stored.where(paid_at.widened(before=self.hold).hold("ts"))
+        just_paid = attach(payable, payments.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
+        with cached(reservations.select(*fields).unionByName(ran_out).unionByName(just_paid).distinct()) as revisited:
+            within_hold = Periods.around(revisited, "ts", MINUTE).widened(after=self.hold).hold("ts")
+            known_payments = self.payments.read(batch_id + 1).where(within_hold).distinct()
             in_time = F.col("payment_ts") <= F.col("deadline")
             outcome = F.when(in_time, "paid").when(F.col("deadline") < instant(now), "expired").otherwise("open")
             outcomes = with_next_payment(revisited, known_payments, self.hold).withColumns(

@@ -1,16 +1,25 @@
-"""Backfills: feed a stored table to an incremental job in consecutive loads."""
+"""Feed stored tables and folders to an incremental job in arrival order.
+
+Spark's file source cuts its batches by the number and age of files, which say nothing about their rows. So
+rows are first cut into consecutive loads by their position, and the loads enter the job's inbox one by one.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tilltrace.functions.columns import as_column
+from tilltrace.functions.times import SECOND
 from tilltrace.operators.slices import count_up_to
 from tilltrace.runtime.folders import Location
+from tilltrace.runtime.scratch import cached
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.streaming.job import StreamJob
 
@@ -25,13 +34,6 @@ def _cuts(table: DataFrame, position: Column, n_loads: int) -> tuple[list[int],
     return (positions or [])[1:], n_rows
 
 
-def _batch_cuts(table: DataFrame, position: Column, min_batches: int) -> list[int]:
-    """Cuts for `min_batches` micro-batches, or for as many more as the size of the table requires."""
-    cuts, n_rows = _cuts(table, position, min_batches)
-    n_batches = math.ceil(n_rows / (ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism))
-    return _cuts(table, position, n_batches)[0] if n_batches > min_batches else cuts
-
-
 def split_into_loads(table: DataFrame, position: Column | str = "seq", n_loads: int = 3) -> Iterator[DataFrame]:
     """All rows of `table` in consecutive ranges of the non-null `position`."""
     position = as_column(position)
@@ -41,32 +43,107 @@ def split_into_loads(table: DataFrame, position: Column | str = "seq", n_loads:
         yield load if beyond is None else load.where(position < beyond)
 
 
+class Inbox:
+    """The folder that a job streams from, and the lots of rows that wait to enter it."""
+
+    def __init__(self, job: StreamJob, input_schema: str | StructType) -> None:
+        self.job, self.path = job, f"{job.folder}/replay/inbox"
+        self.schema = job.spark.createDataFrame([], input_schema).select(*job.columns).schema
+        layout = StructType([*self.schema.fields, StructField("load", IntegerType())])
+        self.staged = AppendTable(job.spark, f"{job.folder}/replay/staged", layout, partition_by=["load"])
+        Location(job.spark, self.path).make_folder()
+
+    def stream(self) -> DataFrame:
+        """The rows that enter. Loads enter in one step, so a batch never holds part of one."""
+        return self.job.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+    def stage(self, lot: DataFrame, lot_id: int, position: Column, min_loads: int, max_rows: int | None = None) -> None:
+        """Cut the relevant rows of `lot` into at least `min_loads` of about `max_rows` at most, a file per core."""
+        if self.staged.has(lot_id):
+            return
+        rows, n_cores = lot.where(self.job.relevant()), self.job.spark.sparkContext.defaultParallelism
+        cuts, n_rows = _cuts(rows, position, min_loads)
+        n_loads = max(min_loads, math.ceil(n_rows / (max_rows or ROWS_PER_CORE * n_cores)))
+        if n_loads > min_loads:
+            cuts, _ = _cuts(rows, position, n_loads)
+        load = count_up_to(position, F.lit(cuts), len(cuts)) if cuts else F.lit(0)
+        self.staged.append(rows.withColumn("load", load), lot_id, rows_per_file=math.ceil(n_rows / n_loads / n_cores))
+
+    def admit(self, lot_id: int, between_loads: Callable[[], None]) -> None:
+        """Move the waiting loads of a lot in, in order."""
+        spark, lot = self.job.spark, self.staged.folder_of(lot_id)
+        names = (name for name in Location(spark, lot).children() if name.startswith("load="))
+        for place, number in enumerate(sorted(int(name.removeprefix("load=")) for name in names)):
+            if place:
+                between_loads()
+            Location(spark, f"{lot}/load={number}").move_to(Location(spark, f"{self.path}/load-{lot_id}-{number}"))
+
+    def drain(self) -> None:
+        """Run the job over all that has entered or waits. It stops after each load and resumes from its checkpoint."""
+        stream = self.stream()
+        if Location(self.job.spark, self.path).children():
+            self.job.catch_up(stream)
+        for lot_id in self.staged.batches():
+            self.admit(lot_id, lambda: self.job.catch_up(stream))
+        self.job.catch_up(stream)
+
+
 def replay(job: StreamJob, table: DataFrame, position: Column | str = "seq", min_batches: int = 2) -> DataFrame:
     """Stream all of `table` through `job` by ascending `position`, and return the job's result.
 
-    Spark's file source orders files by modification time, which says nothing about their rows. So the
-    table is cut into loads in one pass, and they are moved into the job's inbox one at a time. The job
-    stops after each and resumes from its checkpoint, and an interrupted replay can simply be run again.
+    An interrupted replay can simply be run again.
     """
-    spark = job.spark
-    position = as_column(position)
-    rows = table.select(*job.columns)
-    staged = AppendTable(
-        spark, f"{job.folder}/replay/staged", rows.withColumn("load", F.lit(0)).schema, partition_by=["load"]
-    )
-    if not staged.batches():
-        cuts = _batch_cuts(table, position, min_batches)
-        load = count_up_to(position, F.lit(cuts), len(cuts)) if cuts else F.lit(0)
-        staged.append(table.select(*job.columns, load.alias("load")), 0)
-
-    inbox = f"{job.folder}/replay/inbox"
-    Location(spark, inbox).make_folder()
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
-    catch_up = job.writer(stream, every=None)
-    if Location(spark, inbox).children():
-        catch_up.start().awaitTermination()
-    waiting = (name for name in Location(spark, staged.folder_of(0)).children() if name.startswith("load="))
-    for number in sorted(int(name.removeprefix("load=")) for name in waiting):
-        Location(spark, f"{staged.folder_of(0)}/load={number}").move_to(Location(spark, f"{inbox}/load-{number}"))
-        catch_up.start().awaitTermination()
+    inbox = Inbox(job, table.schema)
+    inbox.stage(table, 0, as_column(position), min_batches)
+    inbox.drain()
     return job.result()
+
+
+class Relay(StreamJob):
+    """Stands between a stream of files and `job`, whose batches it cuts on `seq` instead of between files.
+
+    Each lot is all files that are new, so it does not matter how their rows interleave. A lot that reaches
+    back before the end of an earlier one stops the job. `convert` can bring a lot into the `schema` first.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        schema: str,
+        convert: Callable[[DataFrame, int], DataFrame] | None = None,
+        max_rows: int | None = None,
+    ) -> None:
+        super().__init__(job.spark, f"{job.folder}/relay")
+        self.job, self.convert, self.max_rows = job, convert, max_rows
+        self.inbox = Inbox(job, schema)
+        self.ends = AppendTable(job.spark, f"{self.folder}/ends", "seq bigint")
+        self._running: list[StreamingQuery] = []
+
+    def start(self, stream: DataFrame, every: timedelta = SECOND) -> list[StreamingQuery]:
+        self.inbox.drain()
+        self._running = self.job.start(self.inbox.stream(), every)
+        return [*super().start(stream, every), *self._running]
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.inbox.drain()
+
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.convert is None:
+            self.process(batch, batch_id)
+        else:
+            with cached(batch):
+                super().run_batch(self.convert(batch, batch_id), batch_id)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        ended = self.ends.read_latest(batch_id)
+        (first,), (end,) = rows.agg(F.min("seq")).first(), ended.agg(F.max("seq")).first()
+        if first is not None and end is not None and first <= end:
+            raise ValueError(f"the files are out of order: seq {first} came after {end}; replay them into a new folder")
+        self.inbox.stage(rows, batch_id, F.col("seq"), 1, self.max_rows)
+        self.ends.append(rows.select("seq").unionByName(ended).agg(F.max("seq").alias("seq")), batch_id)
+        if self._running:
+            self.inbox.admit(batch_id, self._running[0].processAllAvailable)
+
+    def result(self) -> DataFrame:
+        return self.job.result()

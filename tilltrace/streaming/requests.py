@@ -7,39 +7,33 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrace.functions.times import SECOND, instant, micros, micros_between, shift
+from tilltrace.functions.periods import Periods
+from tilltrace.functions.times import MINUTE, SECOND, instant, micros, micros_between, shift
 from tilltrace.operators.requests import REQUEST_KEY, with_flow
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import cached
-from tilltrace.sources.batch_tables import AppendTable, KeyedTable
+from tilltrace.sources.batch_tables import KeyedTable, TieredTable
 from tilltrace.sources.tables import RECORDS_SCHEMA
-from tilltrace.streaming.job import Clock, StreamJob, with_lateness
+from tilltrace.streaming.job import Clock, ForgetfulJob, StreamJob
+from tilltrace.streaming.state import bundle, part
 
 
-def _with_state(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """Let a micro-batch carry both its own `rows` and the `state` they changed, told apart by `is_state`."""
-    return rows.withColumn("is_state", F.lit(False)).unionByName(
-        state.withColumn("is_state", F.lit(True)), allowMissingColumns=True
-    )
-
-
-class ResendFilter(StreamJob):
+class ResendFilter(ForgetfulJob):
     """Copies the stream to a table, keeping only the first of the records that agree in ids, action and time.
 
     The state holds just the first `seq` of each such set. `dropDuplicates` would keep any one of a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, allowed_lateness: timedelta | None = None) -> None:
-        super().__init__(spark, folder)
-        self.allowed_lateness = allowed_lateness
-        self.records = AppendTable(spark, f"{folder}/records", RECORDS_SCHEMA)
+        super().__init__(spark, folder, allowed_lateness)
+        self.records = TieredTable(spark, f"{folder}/records", RECORDS_SCHEMA)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        copies = with_lateness(stream, self.allowed_lateness).groupBy("request_id", "user_id", "action", "ts")
-        return _with_state(stream, copies.agg(F.min("seq").alias("seq")).select("seq"))
+        copies = stream.groupBy("request_id", "user_id", "action", "ts")
+        return bundle(records=stream, firsts=copies.agg(F.min("seq").alias("seq")).select("seq"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        records, firsts = rows.where(~F.col("is_state")), rows.where("is_state")
+        records, firsts = part(rows, "records"), part(rows, "firsts")
         # Resends are usually few. Once Spark has seen how few, it removes them without shuffling the records.
         with cached(records.select("seq").join(firsts, "seq", "left_anti")) as resent:
             self.records.append(records.join(resent, "seq", "left_anti"), batch_id)
@@ -54,6 +48,7 @@ class UnansweredRequests(StreamJob):
 
     A request's state is its opening and the times of its earliest and latest reply, which nearly always
     settles the matter. Only if those lie far on both sides are the stored replies between them consulted.
+    Both tables are sorted by time, and a batch reads only the minutes that it touches or makes overdue.
     """
 
     columns = ("seq", "ts", "user_id", "request_id", "action", "status")
@@ -65,9 +60,9 @@ class UnansweredRequests(StreamJob):
         self.flow_steps, self.timeout = flow_steps, timeout
         request = "user_id bigint, request_id bigint, flow string"
         self.clock = Clock(spark, f"{folder}/clock")
-        self.replies = AppendTable(spark, f"{folder}/replies", f"{request}, reply_ts timestamp")
+        self.replies = TieredTable(spark, f"{folder}/replies", f"{request}, reply_ts timestamp", sort_by=["reply_ts"])
         self.unanswered = KeyedTable(
-            spark, f"{folder}/unanswered", f"{request}, seq bigint, ts timestamp, overdue boolean", REQUEST_KEY
+            spark, f"{folder}/unanswered", f"{request}, seq bigint, ts timestamp, overdue boolean", ["ts", *REQUEST_KEY]
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
@@ -84,16 +79,19 @@ class UnansweredRequests(StreamJob):
                 F.max("reply_ts").alias("latest_reply"),
             )
         )
-        return _with_state(records.select(*REQUEST_KEY, "ts", "reply_ts"), requests.dropna(subset=["seq"]))
+        return bundle(records=records.select(*REQUEST_KEY, "ts", "reply_ts"), requests=requests.dropna(subset=["seq"]))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        now, _ = side_by_side(
+        touched = part(rows, "requests").drop("reply_ts")
+        openings, earlier, now, _ = side_by_side(
             self.spark,
+            lambda: Periods.around(touched, "ts", MINUTE),
+            lambda: self.clock.before(batch_id),
             lambda: self.clock.advance(rows, batch_id),
             lambda: self.replies.append(rows.dropna(subset=["reply_ts"]), batch_id),
         )
-        touched = rows.where("is_state").drop("reply_ts")
-        before = self.unanswered.read(batch_id)
+        revised = openings.including(earlier and earlier - self.timeout, now)
+        before = self.unanswered.read(batch_id).where(revised.hold("ts"))
         fields = (*REQUEST_KEY, "seq", "ts")
         untouched = before.join(touched, list(REQUEST_KEY), "left_anti")
         after = self._without_reply(touched, batch_id).select(*fields).unionByName(untouched.select(*fields))
@@ -106,9 +104,11 @@ class UnansweredRequests(StreamJob):
     def _without_reply(self, requests: DataFrame, batch_id: int) -> DataFrame:
         doubtful = requests.where(~self._in_time("earliest_reply") & ~self._in_time("latest_reply"))
         surrounded = doubtful.where(F.col("ts").between(F.col("earliest_reply"), F.col("latest_reply")))
-        if surrounded.isEmpty():
+        periods = Periods.around(surrounded, "ts", MINUTE).widened(self.timeout, self.timeout)
+        if not periods.stretches:
             return doubtful
-        answered = surrounded.join(self.replies.read(batch_id + 1), list(REQUEST_KEY)).where(self._in_time("reply_ts"))
+        replies = self.replies.read(batch_id + 1).where(periods.hold("reply_ts"))
+        answered = surrounded.join(replies, list(REQUEST_KEY)).where(self._in_time("reply_ts"))
         return doubtful.join(answered.select("seq").distinct(), "seq", "left_anti")
 
     def result(self) -> DataFrame:

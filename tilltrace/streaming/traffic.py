@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.analytics.traffic import user_counters
-from tilltrace.functions.records import failed, is_page_view
-from tilltrace.functions.times import MINUTE, duration, floor_time, instant, micros, micros_between, time_span
+from tilltrace.functions.periods import Periods
+from tilltrace.functions.records import failed, is_action, is_page_view
+from tilltrace.functions.times import MINUTE, duration, floor_time, micros, micros_between
 from tilltrace.operators.messages import (
     DEAD_LETTERS_SCHEMA,
     ENVELOPE,
@@ -21,19 +22,23 @@ from tilltrace.operators.messages import (
 )
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable
-from tilltrace.streaming.job import StreamJob, with_lateness
-
-COUNTERS_SCHEMA = "user_id bigint, catalog_views bigint, cart_adds bigint"
+from tilltrace.streaming.job import ForgetfulJob, StreamJob
 
 
 class UserCounters(StreamJob):
     """Keeps each user's running count of catalog page views and add-to-cart requests."""
 
     columns = ("user_id", "action", "cart_action")
+    ordered = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counters = KeyedTable(spark, f"{folder}/counters", COUNTERS_SCHEMA, ["user_id"])
+        self.counters = KeyedTable(
+            spark, f"{folder}/counters", "user_id bigint, catalog_views bigint, cart_adds bigint", ["user_id"]
+        )
+
+    def relevant(self) -> Column:
+        return is_action("CatalogReq", "CardActionReq")
 
     def track(self, stream: DataFrame) -> DataFrame:
         return user_counters(stream)
@@ -46,7 +51,7 @@ class UserCounters(StreamJob):
         return self.counters.read()
 
 
-class ActiveViewers(StreamJob):
+class ActiveViewers(ForgetfulJob):
     """Keeps the exact number of people who viewed a page in each sliding window."""
 
     columns = ("ts", "user_id", "action")
@@ -59,16 +64,18 @@ class ActiveViewers(StreamJob):
         slide: timedelta = MINUTE,
         allowed_lateness: timedelta | None = None,
     ) -> None:
-        super().__init__(spark, folder)
-        self.window, self.slide, self.allowed_lateness = window, slide, allowed_lateness
+        super().__init__(spark, folder, allowed_lateness)
+        self.window, self.slide = window, slide
         self.windows = KeyedTable(
             spark, f"{folder}/windows", "window_start timestamp, window_end timestamp, n_users bigint", ["window_start"]
         )
 
+    def relevant(self) -> Column:
+        return is_page_view()
+
     def track(self, stream: DataFrame) -> DataFrame:
         return (
-            with_lateness(stream.where(is_page_view()), self.allowed_lateness)
-            .select("user_id", F.window("ts", duration(self.window), duration(self.slide)))
+            stream.select("user_id", F.window("ts", duration(self.window), duration(self.slide)))
             .dropDuplicates()
             .groupBy("window")
             .agg(F.count("*").alias("n_users"))
@@ -90,6 +97,8 @@ class ServiceErrors(StreamJob):
     final once arrivals are that far past it, and unlike with a watermark nothing vanishes unseen.
     """
 
+    ordered = False
+
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = 10 * MINUTE) -> None:
         super().__init__(spark, folder)
         self.tolerance = tolerance
@@ -132,7 +141,7 @@ class ServiceErrors(StreamJob):
             .groupBy(floor_time("ts", MINUTE).alias("minute_start"), "server_name")
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
-        still_open = F.col("minute_start") >= floor_time(instant(time_span(records)[0]), MINUTE)
+        still_open = Periods.around(records, "ts", MINUTE).hold("minute_start")
         self.minutes.accumulate(minutes, {name: F.sum(name) for name in counts}, batch_id, within=still_open)
 
     def result(self) -> DataFrame:
