@@ -41,8 +41,9 @@ def count_sequences(placed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     random, plain = Random(9), Tokenizer.from_file(tokenizer_file(name))
-    bits = [*" \t\n\x0b\x1c\x85\xa0\u3000\u0301\x00İe😀", "ΟΔΟΣ", "it's", "'LL", "12.5", "<|endoftext|>", "日本"]
-    texts = [None, "", "\xa0", *("".join(random.choices(bits, k=random.randint(1, 25))) for _ in range(400))]
+    bits = [*" \t\n\x0b\x1c\x85\xa0\u3000\u0301\u0958\x00日İeJ.,😀", "ΟΔΟΣ", "it's", "'LL", "12.5", "<|endoftext|>"]
+    texts = [None, "", "\xa0", "a~ ~", *("".join(random.choices(bits, k=random.randint(1, 25))) for _ in range(400))]
+    texts.append(" ".join(f"A{chr(code)}." for code in range(0x500)))
     encoder = Encoder(plain.to_str())
     for batch in (texts[:2], texts[:3], texts[:200], texts):
         ids, offsets = encoder.encode(pa.array(batch, pa.string()))

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,9 +23,15 @@ from tilltrace.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-# About 130 MB.
-MAX_CACHED_WORDS = 1_000_000
+# About 200 MB for each Python worker.
+MAX_CACHED_WORDS = 1_250_000
+
+# New words are encoded this many at a time, as one text with a rare word after each to tell them apart.
 WORDS_PER_CALL = 256
+_DIVIDER = " ~ "
+
+# Latin, Greek and Cyrillic letters that stay letters when normalised, unlike İ; then stops or commas.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+[.,]*$"
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -36,10 +44,8 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max
     definition = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
         for chunk in sized_chunks(batches, "text"):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(chunk["text"])
+            ids, offsets = _worker_encoder(definition.value).encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(chunk["doc_id"], ended, offsets + np.arange(len(offsets)), max_length)
 
@@ -63,7 +69,10 @@ def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
 
 
 class Encoder:
-    """Encodes batches of texts. If the tokenizer drops white space, each distinct word is encoded only once."""
+    """Encodes batches of texts.
+
+    If the tokenizer drops white space and case and keeps punctuation apart, each distinct word is encoded once.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already gives every core a task.
@@ -72,14 +81,16 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
-        probe = " one two  three\tfour\nfive\x0bsix\x0cseven\r\n"
-        self._by_word = self._encode_whole([probe])[0].tolist() == self._encode_whole(probe.split())[0].tolist()
+        self._divider, _ = self._encode_whole([_DIVIDER])
+        probe = " One two,  THREE\tfour.\nfiveish...\x0bsix.,\x0cSeven\r\n"
+        self._by_word = np.array_equal(self._encode_whole([probe])[0], self._encode_by_word(pa.array([probe]))[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        if not self._by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
-        words = Words.between_spaces(texts)
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.fill_null("").to_pylist())
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = _plain_words(texts)
         spellings = self._spell(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, spellings), dtype=np.int64, count=len(spellings)) // ID_TYPE.itemsize
         lengths = sizes[words.codes]
@@ -94,14 +105,38 @@ class Encoder:
         """The ids of each of the distinct `words`."""
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
-        unknown = [word for word in words if word not in self._cache]
+        spellings = list(map(self._cache.get, words))
+        unknown = [place for place, spelling in enumerate(spellings) if spelling is None]
         for first in range(0, len(unknown), WORDS_PER_CALL):
-            group = unknown[first : first + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype=ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(group) + 1)) * ID_TYPE.itemsize
-            self._cache.update(zip(group, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-        return list(map(self._cache.__getitem__, words))
+            places = unknown[first : first + WORDS_PER_CALL]
+            for place, spelling in zip(places, self._spell_together([words[place] for place in places])):
+                spellings[place] = self._cache[words[place]] = spelling
+        return spellings
+
+    def _spell_together(self, words: Sequence[str]) -> list[bytes]:
+        ids, _ = self._encode_whole([_DIVIDER.join([*words, ""])])
+        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else []
+        if len(ends) == len(words):
+            starts = np.append(0, ends[:-1] + 1)
+        else:
+            ids, offsets = self._encode_whole(words)
+            starts, ends = offsets[:-1], offsets[1:]
+        encoded, size = ids.tobytes(), ID_TYPE.itemsize
+        return [encoded[start:end] for start, end in zip((starts * size).tolist(), (ends * size).tolist())]
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """Spark reuses its Python workers, so the words of one task serve the next."""
+    return Encoder(definition)
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """The words between spaces. Plain ones get A-Z in lower case, and their final stops and commas set apart."""
+    words = Words.between_spaces(texts)
+    is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+    parted = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), r"[.,]+$", r" \0")
+    return words.respelled(pc.if_else(is_plain, parted, words.vocabulary))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_length: int) -> Columns:
