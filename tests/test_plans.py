@@ -67,7 +67,7 @@ def test_filters_reach_the_scan(spark, data_root, plan_of):
     assert "EqualTo(action,CatalogProductReq)" in plan_of("product_views")
     assert "EqualTo(metric,kafka_consumergroup_group_lag_seconds)" in plan_of("group_max_lag")
     assert re.search(r"PushedFilters: .*In\(action, \[OrderAction", plan_of("payment_reconciliation"))
-    assert re.search(r"PushedFilters: .*StringEndsWith\(metric,records_lead", plan_of("gauge_panels"))
+    assert "StringEndsWith(metric,records_lead)" in re.search("PushedFilters: .*", plan_of("gauge_panels"))[0]
     lookup = user_histories(read_records(spark, f"{data_root}/sf0.001"), user_id=77)
     assert "EqualTo(user_id,77)" in plan_of(lookup)
 

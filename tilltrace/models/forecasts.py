@@ -18,7 +18,7 @@ HOURS_PER_DAY = DAY // HOUR
 OWN_RHYTHM_OPERATIONS = 20_000
 
 # A slope counts half once a flow has this many active hours. Its precision grows with the cube of the history.
-HALF_TREND_HOURS = 2 * HOURS_PER_DAY
+HALF_TREND_HOURS = HOURS_PER_DAY
 
 # A projected lag below this many seconds is no lag.
 NEGLIGIBLE_LAG = 0.001

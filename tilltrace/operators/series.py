@@ -75,9 +75,9 @@ def select_samples(
 ) -> DataFrame:
     """The finite samples in `[start, end)` that any selector picks, or all of them without selectors."""
     picked = reduce(or_, (selector.holds(scraped_label) for selector in selectors), F.lit(not selectors))
-    # Implied by `picked`, but free of label tests, which would keep the whole filter from reaching the scan.
+    # Only a filter without label tests reaches the scan. `coalesce` keeps Spark from merging the two again.
     named = reduce(or_, (selector.names_metric() for selector in selectors), F.lit(not selectors))
-    samples = scraped.where(named & picked & is_finite() & in_range("ts", start, end))
+    samples = scraped.where(named & F.coalesce(picked, F.lit(False)) & is_finite() & in_range("ts", start, end))
     return samples.select("metric", canonical_labels("labels").alias("labels"), "ts", "value")
 
 
