@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.times import EXACT_JSON_TIME
+from tilltrace.runtime.session import task_count
 
 # Session setting: the least size of a slice. A key is oversized when it fills more than two.
 MIN_SLICE_ROWS_SETTING = "spark.tilltrace.minSliceRows"
@@ -21,9 +22,9 @@ MAX_SLICES = 20_000
 def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
     """Whether a row's key is oversized and the number of its slice, or None if no key is oversized.
 
-    The number never falls along `order`. Cuts are quantiles of a sample of about `SAMPLES_PER_SLICE *
-    MAX_SLICES` rows at most, so they follow the data however it is bunched in time. The sample
-    decides only the balance: any cuts give the same results.
+    The number never falls along `order`. Cuts are quantiles of a sample of about
+    `SAMPLES_PER_SLICE * MAX_SLICES` rows at most, so they follow the data however it is bunched in time.
+    The sample decides only the balance: any cuts give the same results.
     """
     n_rows = rows.count()
     slice_rows = _slice_rows(rows, n_rows)
@@ -57,9 +58,8 @@ def slice_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _slice_rows(rows: DataFrame, n_rows: int) -> int:
     """The size of a slice: a fraction of one task's fair share of the rows."""
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(smallest, n_rows // min(tasks * SLICES_PER_TASK, MAX_SLICES))
+    return max(smallest, n_rows // min(task_count(spark) * SLICES_PER_TASK, MAX_SLICES))
 
 
 def count_up_to(point: Column, cuts: Column, n_cuts: int) -> Column:

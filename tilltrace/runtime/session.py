@@ -56,6 +56,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage over a whole table or batch is meant to have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -74,6 +79,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             # Logs compress so well that even a megabyte of them is worth several cores.
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # A checksum beside every state file doubles the files that a batch creates.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # On a local disk the default manager starts a shell process for every rename.
             "spark.sql.streaming.checkpointFileManagerClass": (
                 f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilltrace.runtime.session import task_count
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.tables import file_stream
 
@@ -47,7 +48,8 @@ class FolderTopics:
         self.table = AppendTable(spark, folder, f"{_STORED_FIELDS}, topic string", partition_by=["topic"])
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        self.table.append(messages.withColumn("received_at", F.current_timestamp()), batch_id)
+        received = messages.withColumn("received_at", F.current_timestamp())
+        self.table.append(received.coalesce(task_count(messages.sparkSession)), batch_id)
 
     def subscribe(self, *names: str) -> DataFrame:
         self.table.create()

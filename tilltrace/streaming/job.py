@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilltrace.functions.times import SECOND, duration, instant, shift, time_span
 from tilltrace.runtime.scratch import cached
-from tilltrace.runtime.session import STATE_STORE_SETTINGS, temporary_settings
+from tilltrace.runtime.session import STATE_STORE_SETTINGS, task_count, temporary_settings
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.tables import RECORDS_SCHEMA
 
@@ -63,7 +63,8 @@ class StreamJob(ABC):
         # Filling the cache also commits the state store when a retry finds all outputs written already.
         # Spark turns adaptive execution off for a stateful stream, but the batch queries inside it need it.
         with cached(batch), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self.process(batch, batch_id)
+            # A bundle has the partitions of all its parts, of which each output needs only one.
+            self.process(batch.coalesce(task_count(batch.sparkSession)), batch_id)
 
     def start(self, stream: DataFrame, every: timedelta = SECOND) -> list[StreamingQuery]:
         """Start or resume the job on `stream`, and return its running queries, upstream ones first."""
