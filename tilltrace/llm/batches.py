@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, object]
 
-# Working arrays take some thirty times the size of their text, so this keeps a worker near 200 MB.
+# Working arrays take some twenty times the size of their text.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers import the library from where this process did, if they can see that folder.
@@ -33,13 +35,23 @@ def expose_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields plain columns by name, which are cast to `schema`."""
-    expose_library(rows.sparkSession)
+    """`mapInArrow` for a function that yields plain columns by name, which are cast to `schema`.
+
+    Batches lie outside the heap, in several copies per task. So unless the session has chosen their size, this
+    lowers it from Spark's 64 MB.
+    """
+    spark = rows.sparkSession
+    expose_library(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(CHUNK_BYTES)))
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # On one heap with numpy, what either frees can go back to the system instead of piling up in the worker.
+        memory = pa.system_memory_pool()
+        pa.set_memory_pool(memory)
         for columns in transform(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([_as_array(columns[field.name], field.type) for field in layout], schema=layout)
+            memory.release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -55,7 +67,7 @@ def sized_chunks(
     """Cut batches between rows, so that `columns` hold about `limit` bytes of text or list elements at a time."""
     for batch in batches:
         sizes = sum(_sizes(batch[name]) for name in columns)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
         for start, end in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
