@@ -19,12 +19,12 @@ from tokenizers import Tokenizer
 
 from tilltrace.llm.batches import Columns, map_batches, sized_chunks
 from tilltrace.llm.ragged import offsets_of, ranges
-from tilltrace.llm.words import Words
+from tilltrace.llm.words import Words, hash_strings
 
 ID_TYPE = np.dtype("<u4")
 
-# About 200 MB for each Python worker.
-MAX_CACHED_WORDS = 1_250_000
+# About 50 MB for each Python worker.
+MAX_CACHED_WORDS = 1_000_000
 
 # New words are encoded this many at a time, as one text with a rare word after each to tell them apart.
 WORDS_PER_CALL = 256
@@ -68,6 +68,41 @@ def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
+class _Lexicon:
+    """Numbered words and their token ids in flat arrays, which take a fraction of the memory of a dict."""
+
+    def __init__(self) -> None:
+        self._words = pa.array([""])
+        self._hashes, self._numbers = hash_strings(self._words), np.zeros(1, dtype=np.int32)
+        self._ids, self._offsets = np.empty(0, dtype=ID_TYPE), np.zeros(2, dtype=np.int32)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1."""
+        numbers = self._numbers[np.searchsorted(self._hashes, hash_strings(words)) % len(self)]
+        return np.where(pc.equal(self._words.take(numbers), words), numbers, -1)
+
+    def add(self, words: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Store new words, each with that many of `ids`, and return their numbers."""
+        numbers, hashes = len(self) + np.arange(len(words)), hash_strings(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, numbers[order])
+        self._words = pa.concat_arrays([self._words, words.cast(self._words.type)])
+        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths, dtype=np.int32))
+        self._ids = np.append(self._ids, ids)
+        return numbers
+
+    def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with these numbers, and how many each has."""
+        starts = self._offsets[numbers]
+        lengths = self._offsets[numbers + 1] - starts
+        return self._ids[ranges(starts, lengths)], lengths
+
+
 class Encoder:
     """Encodes batches of texts.
 
@@ -80,7 +115,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        self._known = _Lexicon()
         self._divider, _ = self._encode_whole([_DIVIDER])
         probe = " One two,  THREE\tfour.\nfiveish...\x0bsix.,\x0cSeven\r\n"
         self._by_word = np.array_equal(self._encode_whole([probe])[0], self._encode_by_word(pa.array([probe]))[0])
@@ -91,38 +126,29 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _plain_words(texts)
-        spellings = self._spell(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, spellings), dtype=np.int64, count=len(spellings)) // ID_TYPE.itemsize
-        lengths = sizes[words.codes]
-        ids = np.frombuffer(b"".join(spellings), dtype=ID_TYPE)[ranges(offsets_of(sizes)[words.codes], lengths)]
+        if len(self._known) > MAX_CACHED_WORDS:
+            self._known = _Lexicon()
+        numbers = self._known.find(words.vocabulary)
+        unknown = words.vocabulary.filter(numbers < 0)
+        if len(unknown):
+            groups = (unknown[first : first + WORDS_PER_CALL] for first in range(0, len(unknown), WORDS_PER_CALL))
+            ids, lengths = zip(*(self._encode_words(group.to_pylist()) for group in groups))
+            numbers[numbers < 0] = self._known.add(unknown, np.concatenate(ids), np.concatenate(lengths))
+        ids, lengths = self._known.spell(numbers[words.codes])
         return ids, offsets_of(lengths)[words.offsets]
 
     def _encode_whole(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(encoded), dtype=ID_TYPE), offsets_of(np.array(list(map(len, encoded))))
 
-    def _spell(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of each of the distinct `words`."""
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        spellings = list(map(self._cache.get, words))
-        unknown = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[first : first + WORDS_PER_CALL]
-            for place, spelling in zip(places, self._spell_together([words[place] for place in places])):
-                spellings[place] = self._cache[words[place]] = spelling
-        return spellings
-
-    def _spell_together(self, words: Sequence[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
         ids, _ = self._encode_whole([_DIVIDER.join([*words, ""])])
-        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else []
-        if len(ends) == len(words):
-            starts = np.append(0, ends[:-1] + 1)
-        else:
-            ids, offsets = self._encode_whole(words)
-            starts, ends = offsets[:-1], offsets[1:]
-        encoded, size = ids.tobytes(), ID_TYPE.itemsize
-        return [encoded[start:end] for start, end in zip((starts * size).tolist(), (ends * size).tolist())]
+        dividers = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else []
+        if len(dividers) == len(words):
+            return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+        ids, offsets = self._encode_whole(words)
+        return ids, np.diff(offsets)
 
 
 @lru_cache(maxsize=1)
