@@ -15,6 +15,7 @@ from tests.comparison import sorted_rows
 from tests.llm.corpus import documents, prose
 from tilltrace.llm.packing.best_fit import best_fit
 from tilltrace.llm.packing.pieces import ID_TYPE, Encoder, assemble_sequences, tokenized_pieces
+from tilltrace.runtime.session import temporary_settings
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -60,7 +61,9 @@ def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     ids=["like a corpus", "ties and tiny pieces"],
 )
 def test_packing_is_valid_and_within_a_percent_of_sequential_best_fit(spark, lengths):
-    placed = best_fit(frame(spark, "id int, length bigint", enumerate(lengths)), 4096).collect()
+    many_ranges = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, many_ranges):
+        placed = best_fit(frame(spark, "id int, length bigint", enumerate(lengths)), 4096).collect()
     assert sorted((row.id, row.length) for row in placed) == list(enumerate(lengths))
     assert count_sequences(placed, 4096) <= 1.01 * sequential_best_fit(lengths, 4096)
 

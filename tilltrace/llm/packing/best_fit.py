@@ -18,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.llm.batches import expose_library
+from tilltrace.llm.ragged import run_starts
 from tilltrace.runtime.scratch import materialize
 
 Histogram = Mapping[int, int]
 
+# Entries are tiny beside the texts that a session's partitions are sized for, and get fewer with every
+# superstep. A task takes as many partitions as hold about this many, which spares a flood of small files.
+ENTRIES_PER_TASK = 20_000
+
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each row a `sequence_id` from 0 and its `offset` there, so that few sequences hold all rows.
@@ -55,9 +61,10 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 def _supersteps(entries: DataFrame, capacity: int) -> Iterator[DataFrame]:
     """The pieces that each superstep places. An entry is a waiting `piece` or the gap of a `sequence_id`."""
     is_piece, is_placed = F.col("piece").isNotNull(), F.col("sequence_id").isNotNull()
-    slots, n_sequences = F.lit(1), 0
+    slots, n_sequences, n_entries = F.lit(1), 0, entries.count()
     while True:
-        matched = materialize(_match_successors(_sweep(entries, slots)))
+        n_tasks = n_entries // ENTRIES_PER_TASK + 1
+        matched = materialize(_match_successors(_sweep(entries, slots, n_tasks)).coalesce(n_tasks))
         waiting, gaps = _histograms(matched.where(~is_placed), _gaps(matched, capacity))
         opening = _opening_pieces(waiting, gaps)
         new_sequence, n_sequences = _new_sequences(opening, capacity, n_sequences)
@@ -69,22 +76,24 @@ def _supersteps(entries: DataFrame, capacity: int) -> Iterator[DataFrame]:
             return
         usable = _gaps(settled, capacity).where(F.col("size") >= min(waiting))
         entries = settled.where(~is_placed).unionByName(usable, allowMissingColumns=True)
-        slots = _slots(waiting, gaps, capacity)
+        slots, n_entries = _slots(waiting, gaps, capacity), waiting.total() + gaps.total() + opening.total()
 
 
-def _sweep(entries: DataFrame, slots: Column) -> DataFrame:
+def _sweep(entries: DataFrame, slots: Column, n_tasks: int) -> DataFrame:
     """Give each entry its `position` by falling size, and the `depth` of a stack after it.
 
     A gap pushes its `slots` on the stack and a piece pops one, so a piece gets the smallest free gap that is at
     least as large. Each range is swept on its own, and then shifted by the net pushes of those before it.
     """
 
-    def sweep_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depth = 0
+    def sweep_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        depths = Counter[int]()
         for batch in batches:
-            pushes = batch["pushes"].to_numpy()
-            yield batch.append_column("depth", pa.array(depth + np.cumsum(pushes)))
-            depth += pushes.sum()
+            numbers = batch["range"].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(run_starts(numbers)), len(numbers)]):
+                depth = depths[numbers[start]] + np.cumsum(batch["pushes"][start:end].to_numpy())
+                depths[numbers[start]] = depth[-1]
+                yield batch[start:end].append_column("depth", pa.array(depth))
 
     order = [F.desc("size"), F.asc_nulls_last("sequence_id"), "piece"]
     pushes = F.when(F.col("piece").isNull(), slots).otherwise(-1).cast("long")
@@ -93,7 +102,8 @@ def _sweep(entries: DataFrame, slots: Column) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"pushes": pushes, "range": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
-    swept = materialize(ranged.mapInArrow(sweep_range, ranged.withColumn("depth", F.col("pushes")).schema))
+    with_depth = ranged.withColumn("depth", F.col("pushes")).schema
+    swept = materialize(ranged.coalesce(n_tasks).mapInArrow(sweep_ranges, with_depth))
 
     totals = dict(swept.groupBy("range").sum("pushes").collect())
     carried = np.cumsum([0, *(totals.get(number, 0) for number in range(max(totals, default=0)))])
