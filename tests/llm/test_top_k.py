@@ -14,20 +14,24 @@ def vectors(spark, rows):
     return with_clashes(frame(spark, "vec_id bigint, vector array<bigint>", rows))
 
 
-@pytest.mark.parametrize(("n_rows", "width", "spread"), [(1, 3, 5), (8, 2, 1), (300, 1, 2), (300, 3, 1), (500, 16, 99)])
+@pytest.mark.parametrize(
+    ("n_rows", "width", "spread"), [(1, 3, 5), (8, 2, 1), (300, 1, 2), (300, 3, 1), (500, 16, 99), (300, 4, 2**29)]
+)
 def test_the_threshold_algorithm_equals_a_full_scan_ties_included(n_rows, width, spread):
     matrix = np.random.default_rng(14).integers(-spread, spread + 1, (n_rows, width))
     lists = SortedLists(matrix)
-    for own, query in enumerate(matrix[:60]):
-        rows, scores, _ = lists.search(query, 10, np.arange(n_rows) == own)
-        expected = sorted((-score, row) for row, score in enumerate(matrix @ query) if row != own)[:10]
-        assert list(zip(-scores, rows)) == expected
+    together, _ = lists.search(matrix[:60], 10)
+    for number, query in enumerate(matrix[:60]):
+        alone, own = lists.search(query[None], 10)[0], together.query == number
+        expected = sorted((-score, row) for row, score in enumerate(matrix @ query))[:10]
+        assert list(zip(-alone.score, alone.row)) == list(zip(-together.score[own], together.row[own])) == expected
 
 
-def test_the_search_stops_early_where_the_bound_allows():
+@pytest.mark.parametrize("asked", [[[5, -3, 2]], [[5, -3, 2], [-9, 1, 0], [0, 0, 4]]])
+def test_the_search_stops_early_where_the_bound_allows(asked):
     matrix = np.random.default_rng(15).integers(-1000, 1000, (20_000, 3))
-    *_, n_scored = SortedLists(matrix).search(np.array([5, -3, 2]), 10, np.zeros(len(matrix), dtype=bool))
-    assert n_scored < len(matrix) / 3
+    _, n_scored = SortedLists(matrix).search(np.array(asked), 10)
+    assert n_scored < len(asked) * len(matrix) / 3
 
 
 def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch):

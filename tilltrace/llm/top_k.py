@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor (2001).
 
 Vectors are dealt into shards and queries into blocks, both of bounded size. A task sorts one shard along
-every dimension and answers one block from those lists; the shards' best are then merged per query.
+every dimension and answers one block from those lists; the shards' best are then merged per query. Queries
+walk the lists together, so that the rows they meet are scored as one matrix product, but each stops on its own.
 
 Odd input: rows whose id or vector is null, or whose vector holds a null, take no part. A shorter vector
 counts as padded with zeros. Repeated rows count once. Ties go to the lesser `vec_id`. A score beyond 64
@@ -11,6 +12,7 @@ bits counts as the nearest value that fits. Other columns are never read.
 from __future__ import annotations
 
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,12 @@ from tilltrace.operators.joins import top_per_group
 SHARD_COMPONENTS = 2_000_000
 BLOCK_COMPONENTS = 4_000_000
 
+# The scores that a task holds at a time, 8 bytes each.
+MAX_SCORES = 2_000_000
+
+# Sums of integers below this are exact in floating point, with room for the error in estimating them.
+_EXACT_DOUBLE = 2.0**52
+
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -56,77 +64,112 @@ def top_inner_products(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+class Hits(NamedTuple):
+    """The `score` of some pairs of a `query` and a `row`, both by their numbers."""
+
+    query: np.ndarray
+    row: np.ndarray
+    score: np.ndarray
+
+    def merged(self, more: Hits, k: int) -> Hits:
+        """The `k` best hits of each query in both, in order of query and rank."""
+        query, row, score = map(np.concatenate, zip(self, more))
+        order = np.lexsort((row, ~score, query))
+        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        return Hits(query[best], row[best], score[best])
+
+    def kth_scores(self, n_queries: int, k: int) -> np.ndarray:
+        """Of merged hits, the score that a row must reach to enter each query's best `k`."""
+        counts = np.bincount(self.query, minlength=n_queries)
+        needed = np.full(n_queries, _LONG.min)
+        needed[counts == k] = self.score[np.cumsum(counts)[counts == k] - 1]
+        return needed
+
+
 class SortedLists:
-    """The rows of an integer matrix, listed in ascending order along each dimension."""
+    """The rows of an integer matrix, listed in ascending order along each of its one or more dimensions."""
 
     def __init__(self, matrix: np.ndarray) -> None:
         self.matrix = matrix
         self.lists = np.argsort(matrix.T, axis=1).astype(np.int32)
         self.magnitudes = np.abs(matrix.astype(float)).max(axis=0)
 
-    def search(self, query: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The `k` best rows outside the mask `skipped`, their scores, and how many rows had to be scored.
+    def search(self, queries: np.ndarray, k: int) -> tuple[Hits, int]:
+        """The `k` best rows for each of `queries`, and how many pairs had to be scored.
 
-        Each list is read from the end that favours the query, in strides that double. No unseen row can
-        score more than a vector made of the values read last, so the search stops once that bound is below
-        the kth score. An equal bound is not enough, as an earlier row would win the tie.
+        Each list is read from the ends that favour an open query, in strides that double. No unseen row can
+        score more than a vector made of the values read last, so a query closes once that bound is below its
+        kth score. An equal bound is not enough, as an earlier row would win the tie.
         """
-        if np.abs(query.astype(float)) @ self.magnitudes >= _LONG.max / 2:
-            query = query.astype(object)
-        rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
-        dimensions = np.concatenate([rising, falling])
-        if not len(dimensions):
-            rows = np.flatnonzero(~skipped)[:k]
-            return rows, np.zeros_like(rows), 0
-
-        unseen = ~skipped
-        rows = scores = np.empty(0, dtype=np.int64)
+        hits, needed = Hits(*np.empty((3, 0), dtype=np.int64)), np.full(len(queries), _LONG.min)
+        unseen, numbers = np.ones(len(self.matrix), dtype=bool), np.arange(len(queries))
         depth = n_scored = 0
-        while unseen.any():
-            stride = slice(depth, 2 * depth + k)
-            read = np.concatenate([self.lists[rising, stride], self.lists[:, ::-1][falling, stride]])
-            was_unseen = unseen.copy()
-            unseen[read] = False
-            fresh = np.flatnonzero(was_unseen ^ unseen)
-            rows, scores = np.append(rows, fresh), np.append(scores, _scores(self.matrix[fresh], query))
-            rows, scores = _best(rows, scores, k)
-            depth, n_scored = stride.stop, n_scored + len(fresh)
-            bound = _scores(self.matrix[read[:, -1], dimensions][None], query[dimensions])[0]
-            if len(rows) == k and bound < scores[-1]:
-                break
-        return rows, scores, n_scored
-
-
-def _scores(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
-    products = matrix @ query
-    return products.clip(_LONG.min, _LONG.max).astype(np.int64) if products.dtype == object else products
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contenders], scores[contenders]
-    order = np.lexsort((-rows, scores))[::-1][:k]
-    return rows[order], scores[order]
+        while len(numbers) and unseen.any():
+            asking, stride = queries[numbers], slice(depth, 2 * depth + k)
+            lowest, highest = self.lists[:, stride], self.lists[:, ::-1][:, stride]
+            read = np.concatenate([lowest[(asking < 0).any(axis=0)], highest[(asking >= 0).any(axis=0)]])
+            fresh = np.unique(read[unseen[read]])
+            unseen[fresh] = False
+
+            scores = self._scores(asking, self.matrix[fresh])
+            query, place = _contenders(scores, needed[numbers], k)
+            hits = hits.merged(Hits(numbers[query], fresh[place], scores[query, place]), k)
+            needed = hits.kth_scores(len(queries), k)
+            numbers = numbers[self._bounds(asking, lowest[:, -1], highest[:, -1]) >= needed[numbers]]
+            depth, n_scored = stride.stop, n_scored + scores.size
+        return hits, n_scored
+
+    def _scores(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        exact = self._exact_type(queries)
+        return _as_long(queries.astype(exact) @ vectors.astype(exact).T)
+
+    def _bounds(self, queries: np.ndarray, low_rows: np.ndarray, high_rows: np.ndarray) -> np.ndarray:
+        dimensions, exact = np.arange(queries.shape[1]), self._exact_type(queries)
+        last_read = np.where(queries < 0, self.matrix[low_rows, dimensions], self.matrix[high_rows, dimensions])
+        return _as_long((queries.astype(exact) * last_read.astype(exact)).sum(axis=1))
+
+    def _exact_type(self, queries: np.ndarray) -> type:
+        """The fastest type of number that holds every partial sum of a score exactly."""
+        largest = (np.abs(queries.astype(float)) @ self.magnitudes).max()
+        return float if largest < _EXACT_DOUBLE else np.int64 if largest < _LONG.max / 2 else object
+
+
+def _as_long(scores: np.ndarray) -> np.ndarray:
+    return (scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
+
+
+def _contenders(scores: np.ndarray, needed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the `k` best scores in each line that reach what it has `needed`. Ties go to the first."""
+    chosen = scores >= needed[:, None]
+    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > k)
+    if len(crowded):
+        lines = scores[crowded]
+        kth = np.partition(lines, -k, axis=1)[:, -k, None]
+        above, tied = lines > kth, lines == kth
+        chosen[crowded] = above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True))
+    return np.divmod(np.flatnonzero(chosen), scores.shape[1])
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """Each query's best vectors in the shard: `k` of them at least, as one more is sought in case it is its own."""
     if not shard.num_rows or not block.num_rows:
         return _HITS.empty_table()
     ids, matrix = _by_id(shard)
     query_ids, queries = _by_id(block)
-    width = min(matrix.shape[1], queries.shape[1])
-    lists = SortedLists(matrix[:, :width])
-    rows, scores, _ = zip(*(lists.search(query[:width], k, ids == own) for own, query in zip(query_ids, queries)))
-    asked = np.repeat(query_ids, [len(found) for found in rows])
-    return pa.table([asked, ids[np.concatenate(rows)], np.concatenate(scores)], schema=_HITS)
+    width, at_once = min(matrix.shape[1], queries.shape[1]), max(MAX_SCORES // len(ids), 1)
+    lists, found = SortedLists(matrix[:, :width]), []
+    for first in range(0, len(queries), at_once):
+        hits, _ = lists.search(queries[first : first + at_once, :width], k + 1)
+        asked, met = query_ids[first + hits.query], ids[hits.row]
+        found.append(pa.table([asked, met, hits.score], schema=_HITS).filter(asked != met))
+    return pa.concat_tables(found)
 
 
 def _by_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and their vectors as rows padded with zeros."""
     values, offsets = from_lists(table["vector"].combine_chunks())
     lengths = np.diff(offsets)
-    matrix = np.zeros((table.num_rows, lengths.max()), dtype=np.int64)
+    matrix = np.zeros((table.num_rows, lengths.max(initial=1)), dtype=np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
     return ids, matrix[first]
