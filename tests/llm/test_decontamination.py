@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from tests.builders import frame
 from tests.comparison import run_sql, sorted_rows
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import documents, plan_of, prose, with_clashes
 from tilltrace.llm import queries
 from tilltrace.llm.decontamination import PieceIndex, closest_substring, drop_contaminated, find_contamination
+from tilltrace.runtime.scratch import materialize
 
 
 def by_table(pattern, text):
@@ -68,6 +69,14 @@ def test_edited_items_are_found_up_to_the_budget_however_the_benchmark_is_cut(sp
     items = benchmark(spark, [*[(10, edited(0))] * 2, (11, " ".join(other)), (12, "too short"), (13, None), (14, "")])
     found = find_contamination(documents(spark, rows), items, block_bytes=block_bytes)
     assert sorted_rows(found) == [(1, 10, 0, 21), (2, 10, 5, 20), (4, 11, 0, 100_020)]
+    kept = drop_contaminated(documents(spark, rows), items, block_bytes=block_bytes)
+    assert sorted_rows(kept) == sorted_rows(documents(spark, [row for row in rows if row[0] not in (1, 2, 4, None)]))
+
+
+def test_dropping_moves_no_rows(spark):
+    text = "one two three four five six"
+    kept = drop_contaminated(materialize(documents(spark, [(1, text), (1, "other")])), benchmark(spark, [(1, text)]))
+    assert "Exchange" not in plan_of(kept) and sorted_rows(kept.select("doc_id", "text")) == [(1, "other")]
 
 
 def test_empty_tables_match_nothing(spark):

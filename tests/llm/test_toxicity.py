@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import sorted_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, plan_of, prose
 from tilltrace.llm import queries
 from tilltrace.llm.tables import read_documents, read_labels
 from tilltrace.llm.toxicity import Features, drop_toxic, fit_cumulative_link, fit_severity, score_severity
+from tilltrace.runtime.scratch import materialize
 
 LABELS = "doc_id bigint, grade int"
 RUDE_WORDS = {0: [], 1: ["zwarp"], 2: ["xyrrfty"], 5: ["qvorsht"]}
@@ -40,6 +41,17 @@ def test_grades_are_predicted_for_unseen_and_odd_texts(spark):
     assert [severity for _, severity, *_ in scores] == pytest.approx([0, 0, 0, 1, 2, 2, 5], abs=0.3)
 
 
+def test_rows_are_dropped_by_their_own_text_without_moving_any(spark):
+    random, grades = Random(8), [0, 0, 1] * 30
+    texts = [" ".join(prose(random, 20) + RUDE_WORDS[grade]) for grade in grades]
+    model = fit_severity(documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(grades)))
+    clean = [(1, "fine"), (1, "fine"), (2, None), (3, ""), (None, "fine too"), (5, "long " * 900_000)]
+    rows = materialize(documents(spark, [*clean, (1, "zwarp"), (None, "zwarp"), (4, "long " * 900_000 + "zwarp")]))
+    kept = drop_toxic(rows, model)
+    assert "Exchange" not in plan_of(kept)
+    assert kept.columns == rows.columns and sorted_rows(kept) == sorted_rows(documents(spark, clean))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     rows = documents(spark, [(1, "some words"), (2, None)])

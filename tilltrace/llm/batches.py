@@ -6,15 +6,18 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Columns = Mapping[str, object]
+Result = TypeVar("Result")
 
 # Working arrays take some twenty times the size of their text.
 CHUNK_BYTES = 2 * 1024 * 1024
@@ -35,23 +38,13 @@ def expose_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields plain columns by name, which are cast to `schema`.
-
-    Batches lie outside the heap, in several copies per task. So unless the session has chosen their size, this
-    lowers it from Spark's 64 MB.
-    """
-    spark = rows.sparkSession
-    expose_library(spark)
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(CHUNK_BYTES)))
+    """`mapInArrow` for a function that yields plain columns by name, which are cast to `schema`."""
+    _prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # On one heap with numpy, what either frees can go back to the system instead of piling up in the worker.
-        memory = pa.system_memory_pool()
-        pa.set_memory_pool(memory)
-        for columns in transform(batch for batch in batches if batch.num_rows):
+        for columns in _releasing(transform(batch for batch in batches if batch.num_rows)):
             yield pa.record_batch([_as_array(columns[field.name], field.type) for field in layout], schema=layout)
-            memory.release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -61,6 +54,20 @@ def map_texts(rows: DataFrame, transform: Callable[[pa.RecordBatch], Columns], s
     return map_batches(rows, lambda batches: map(transform, sized_chunks(batches, "text")), schema)
 
 
+def filter_texts(rows: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The `rows` for whose `text` the vectorised `keeps` is true. Nothing is shuffled, and only texts leave the JVM."""
+    _prepare_workers(rows.sparkSession)
+
+    def decide(texts: pa.Array) -> pa.Array:
+        chunks = sized_chunks([pa.record_batch({"text": texts})], "text")
+        return pa.array(np.concatenate([keeps(chunk["text"]) for chunk in chunks]))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _releasing(map(decide, batches))
+
+    return rows.where(F.arrow_udf(run, "boolean")("text"))
+
+
 def sized_chunks(
     batches: Iterable[pa.RecordBatch], *columns: str, limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -72,6 +79,25 @@ def sized_chunks(
             yield batch.slice(start, end - start)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Expose the library, and lower the size of batches from Spark's 64 MB unless the session has chosen one.
+
+    Batches lie outside the heap, in several copies per task.
+    """
+    expose_library(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(CHUNK_BYTES)))
+
+
+def _releasing(results: Iterable[Result]) -> Iterator[Result]:
+    """Pass on lazily computed `results`, and return the memory that each one took to the system."""
+    # On one heap with numpy, what either frees can go back instead of piling up in the worker.
+    memory = pa.system_memory_pool()
+    pa.set_memory_pool(memory)
+    for result in results:
+        yield result
+        memory.release_unused()
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()

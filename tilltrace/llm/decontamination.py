@@ -8,8 +8,9 @@ around the hits are then checked with the bit-parallel edit distance of Myers (1
 The corpus is scanned in place and never shuffled. A benchmark too large for one task's memory is taken in
 blocks, with one scan for each.
 
-Odd input: null and empty texts match nothing, and rows without an id take no part. Repeated rows count
-once. Of equally good places in a document the first is reported. Other columns are never read.
+Odd input: null and empty texts match nothing, and items without an id take no part. A document without an id
+is not reported, but is dropped like any other. Repeated rows are reported once. Of equally good places in a
+document the first is reported. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.llm.batches import Columns, map_texts
+from tilltrace.llm.batches import Columns, filter_texts, map_texts
 from tilltrace.llm.ragged import ranges, run_starts
-from tilltrace.llm.selection import without_ids
 from tilltrace.llm.words import Words, run_hashes
+from tilltrace.runtime.scratch import materialize
 
 ERROR_RATE = 0.25
 
@@ -51,25 +52,27 @@ def find_contamination(
 
     `end_word` counts the document's words up to and including the last one matched.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and below 1")
-    corpus = documents.select("doc_id", "text").dropna()
-    items = benchmark.select("item_id", "text").dropna().distinct()
-    n_blocks = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
-
-    scans = []
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(PieceIndex(block, error_rate, min_item_words))
-        scans.append(map_texts(corpus, partial(_scan, index), "doc_id long, item_id long, edits int, end_word long"))
-    matches = reduce(DataFrame.unionByName, scans)
+    corpus, schema = documents.select("doc_id", "text").dropna(), "doc_id long, item_id long, edits int, end_word long"
+    indexes = _indexes(benchmark, error_rate, min_item_words, block_bytes)
+    matches = reduce(DataFrame.unionByName, (map_texts(corpus, partial(_scan, index), schema) for index in indexes))
     best = matches.groupBy("doc_id", "item_id").agg(F.min(F.struct("edits", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.*")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The rows of `documents` that contain no item of `benchmark`."""
-    return without_ids(documents, find_contamination(documents, benchmark, error_rate).select("doc_id"))
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_item_words: int = MIN_ITEM_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of `documents` that contain no item of `benchmark`. Each is judged by its own text.
+
+    Between two blocks of a large benchmark the rows are stored, so that a task never holds more than one.
+    """
+    for number, index in enumerate(_indexes(benchmark, error_rate, min_item_words, block_bytes)):
+        documents = filter_texts(materialize(documents) if number else documents, partial(_is_clean, index))
+    return documents
 
 
 class PieceIndex:
@@ -157,6 +160,25 @@ def closest_substring(pattern: Sequence[int], text: Sequence[int]) -> tuple[int,
     return best, best_end
 
 
+def _indexes(
+    benchmark: DataFrame, error_rate: float, min_item_words: int, block_bytes: int
+) -> Iterator[Broadcast[PieceIndex]]:
+    """The index of each block of the benchmark. Its size is measured first, so a block has about `block_bytes`."""
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
+    items = benchmark.select("item_id", "text").dropna().distinct()
+    n_blocks = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(PieceIndex(block, error_rate, min_item_words))
+
+
+def _is_clean(index: Broadcast[PieceIndex], texts: pa.Array) -> np.ndarray:
+    clean = np.ones(len(texts), dtype=bool)
+    clean[[text for text, *_ in index.value.matches(texts)]] = False
+    return clean
+
+
 def _scan(index: Broadcast[PieceIndex], chunk: pa.RecordBatch) -> Columns:
     found = np.array(list(index.value.matches(chunk["text"])), dtype=np.int64).reshape(-1, 4)
     texts, item_ids, edits, ends = found.T

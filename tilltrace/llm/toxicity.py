@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.llm.batches import Columns, map_texts
+from tilltrace.llm.batches import Columns, filter_texts, map_texts
 from tilltrace.llm.fitting import descend, sigmoid
 from tilltrace.llm.ragged import from_lists, offsets_of, owners_of, run_starts, to_lists
-from tilltrace.llm.selection import sample_ids, with_ids, without_ids
+from tilltrace.llm.selection import sample_ids, with_ids
 from tilltrace.llm.words import Words, hash_strings
 from tilltrace.runtime.scratch import materialize
 
@@ -67,6 +67,10 @@ class SeverityModel:
         cuts = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
         return -np.diff(sigmoid(features.times(self.weights)[:, None] - cuts))
 
+    def toxic_probability(self, probabilities: np.ndarray) -> np.ndarray:
+        """From the `probabilities` of each text's grades, that of any grade but 0."""
+        return probabilities[:, self.grades > 0].sum(axis=1).clip(max=1)
+
 
 def fit_severity(
     documents: DataFrame, labels: DataFrame, toxic_grades: int | None = None, max_examples: int = MAX_EXAMPLES
@@ -99,7 +103,7 @@ def score_severity(documents: DataFrame, model: SeverityModel, reject_above: flo
 
     def score(chunk: pa.RecordBatch) -> Columns:
         probabilities = model.probabilities(extract_features(chunk["text"], model.keys))
-        toxic = probabilities[:, model.grades > 0].sum(axis=1).clip(max=1)
+        toxic = model.toxic_probability(probabilities)
         return {
             "doc_id": chunk["doc_id"],
             "severity": probabilities @ model.grades,
@@ -113,8 +117,12 @@ def score_severity(documents: DataFrame, model: SeverityModel, reject_above: flo
 
 
 def drop_toxic(documents: DataFrame, model: SeverityModel, reject_above: float = 0.5) -> DataFrame:
-    """The rows of `documents` whose `doc_id` the model does not reject."""
-    return without_ids(documents, score_severity(documents, model, reject_above).where("toxic").select("doc_id"))
+    """The rows of `documents` that the model does not reject. Each is judged by its own text, in one scan."""
+
+    def harmless(texts: pa.Array) -> np.ndarray:
+        return model.toxic_probability(model.probabilities(extract_features(texts, model.keys))) <= reject_above
+
+    return filter_texts(documents, harmless)
 
 
 def extract_features(texts: pa.Array, keys: np.ndarray) -> Features:
