@@ -3,9 +3,9 @@
 Toxic documents go first, then repeated lines, near duplicates and documents that hold benchmark items.
 What is left is tokenized and packed. Every stage reads the stored result of the one before it.
 
-Odd input: null and empty texts pass every filter and are packed as a lone end token. Rows that share a
-`doc_id` share one fate. Rows without `doc_id` cannot be tracked and pass unchanged. Extra columns are kept
-until packing, and an empty table gives an empty plan.
+Odd input: null and empty texts pass every filter and are packed as a lone end token. Toxicity and benchmark
+items are judged row by row. In the two deduplication stages, rows that share a `doc_id` share one fate and rows
+without one pass unchanged. Extra columns are kept until packing, and an empty table gives an empty plan.
 """
 
 from __future__ import annotations
