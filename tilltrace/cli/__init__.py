@@ -18,15 +18,20 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each sets `run`, a function of the session and the arguments."""
-    parser = argparse.ArgumentParser(prog="tilltrace", description=__doc__)
+def add_session_options(parser: argparse.ArgumentParser) -> None:
+    """Add `master` and `conf`, which say how to build the session."""
     parser.add_argument(
         "--master",
         default=os.environ.get("TILLTRACE_MASTER"),
         help="the Spark cluster (default: $TILLTRACE_MASTER, else what spark-submit names)",
     )
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets `run`, a function of the session and the arguments."""
+    parser = argparse.ArgumentParser(prog="tilltrace", description=__doc__)
+    add_session_options(parser)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
     batch.add_commands(commands.add_parser)
