@@ -62,15 +62,17 @@ def test_edited_items_are_found_up_to_the_budget_however_the_benchmark_is_cut(sp
         (5, " ".join(item[:10])),
         (6, " ".join(item[10:])),
         (7, "too short"),
+        (17, "a heading\n\n Too, short! \nthe rest"),
+        (27, "far too short\ntoo short a line\ntoo\nshort"),
         (8, None),
         (9, ""),
         (None, edited(0)),
     ]
     items = benchmark(spark, [*[(10, edited(0))] * 2, (11, " ".join(other)), (12, "too short"), (13, None), (14, "")])
     found = find_contamination(documents(spark, rows), items, block_bytes=block_bytes)
-    assert sorted_rows(found) == [(1, 10, 0, 21), (2, 10, 5, 20), (4, 11, 0, 100_020)]
+    assert sorted_rows(found) == [(1, 10, 0, 21), (2, 10, 5, 20), (4, 11, 0, 100_020), (7, 12, 0, 2), (17, 12, 0, 4)]
     kept = drop_contaminated(documents(spark, rows), items, block_bytes=block_bytes)
-    assert sorted_rows(kept) == sorted_rows(documents(spark, [row for row in rows if row[0] not in (1, 2, 4, None)]))
+    assert sorted_rows(kept) == sorted_rows(documents(spark, [row for row in rows if row[0] in (3, 5, 6, 8, 9, 27)]))
 
 
 def test_dropping_moves_no_rows(spark):

@@ -3,7 +3,8 @@
 Texts are compared as words, without regard to case, spacing or punctuation. An item of `n` words has an
 error budget of `k = floor(n * error_rate)` words inserted, deleted or replaced. Cut into `k + 1` pieces, it
 has at least one piece that no error touches, so exact hits of the pieces lead to every match. The words
-around the hits are then checked with the bit-parallel edit distance of Myers (1999).
+around the hits are then checked with the bit-parallel edit distance of Myers (1999). An item of fewer than
+`min_item_words` turns up inside clean text by chance, so it matches only where it is a whole line, unedited.
 
 The corpus is scanned in place and never shuffled. A benchmark too large for one task's memory is taken in
 blocks, with one scan for each.
@@ -16,11 +17,13 @@ document the first is reported. Other columns are never read.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +34,7 @@ from tilltrace.llm.words import Words, run_hashes
 from tilltrace.runtime.scratch import materialize
 
 ERROR_RATE = 0.25
-
-# An item of fewer words turns up in clean text by chance, so finding it is no sign of a leak.
 MIN_ITEM_WORDS = 5
-
 BLOCK_BYTES = 16 * 1024 * 1024
 
 # Low bits of a hash that index the table of flags which screens it before the binary search.
@@ -82,9 +82,10 @@ class PieceIndex:
         words = Words.normalized(items["text"].combine_chunks())
         self.item_ids = items["item_id"].to_numpy()
         self.words, self.offsets, self.lengths = words.hashes(), words.offsets, words.lengths()
-        self.budgets = np.floor(self.lengths * error_rate).astype(np.int64)
+        self.short = self.lengths < min_item_words
+        self.budgets = np.where(self.short, 0, np.floor(self.lengths * error_rate).astype(np.int64))
 
-        n_pieces = np.where(self.lengths >= max(min_item_words, 1), self.budgets + 1, 0)
+        n_pieces = np.where(self.lengths > 0, self.budgets + 1, 0)
         item = np.repeat(np.arange(len(n_pieces)), n_pieces)
         number = ranges(np.zeros_like(n_pieces), n_pieces)
         start = number * self.lengths[item] // n_pieces[item]
@@ -101,16 +102,17 @@ class PieceIndex:
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """The text's number, item id, edits and end of the best match in each stretch that holds one."""
-        words = Words.normalized(texts)
-        hashes = words.hashes()
-        for text, item, start, end in self._stretches(words, hashes):
+        lines = pc.split_pattern(texts.fill_null(""), "\n")
+        by_line = Words.normalized(lines.values)
+        words, hashes = replace(by_line, offsets=by_line.offsets[lines.offsets.to_numpy()]), by_line.hashes()
+        for text, item, start, end in self._stretches(words, *self._hits(hashes, by_line)):
             pattern = self.words[self.offsets[item] : self.offsets[item + 1]]
             edits, length = closest_substring(pattern.tolist(), hashes[start:end].tolist())
             if edits <= self.budgets[item]:
                 yield text, self.item_ids[item], edits, start + length - words.offsets[text]
 
-    def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every place at which a piece occurs, and that piece."""
+    def _hits(self, hashes: np.ndarray, lines: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Every place at which a piece occurs, and that piece. That of a short item must fill its line."""
         places, pieces = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
         for width in self.widths:
             keys = run_hashes(hashes, width)
@@ -119,11 +121,14 @@ class PieceIndex:
             counts = np.searchsorted(self.piece_keys, keys[likely], side="right") - first
             places.append(np.repeat(likely, counts))
             pieces.append(ranges(first, counts))
-        return np.concatenate(places), np.concatenate(pieces)
+        place, piece = np.concatenate(places), np.concatenate(pieces)
+        item, line = self.piece_items[piece], lines.text_at(place)
+        fills_line = (lines.offsets[line] == place) & (lines.offsets[line + 1] == place + self.lengths[item])
+        counted = fills_line | ~self.short[item]
+        return place[counted], piece[counted]
 
-    def _stretches(self, words: Words, hashes: np.ndarray) -> Iterable[tuple[int, int, int, int]]:
+    def _stretches(self, words: Words, places: np.ndarray, pieces: np.ndarray) -> Iterable[tuple[int, int, int, int]]:
         """Per text and item, the disjoint stretches of words in which a match around some hit would lie."""
-        places, pieces = self._hits(hashes)
         text, item = words.text_at(places), self.piece_items[pieces]
         aligned = places - self.piece_starts[pieces]
         order = np.lexsort((aligned, item, text))
