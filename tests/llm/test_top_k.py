@@ -37,7 +37,7 @@ def test_the_search_stops_early_where_the_bound_allows(asked):
 def test_odd_vectors_over_many_shards_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 12)
     usable = {1: [1, 2], 2: [1, 2], 3: [-4], 4: [], 5: [0, 0], 6: [2**62, 0, 7], 7: [3, -1, 1], 8: [-(2**63), 1]}
-    rows = vectors(spark, [*usable.items(), (1, [1, 2]), (9, None), (10, [1, None]), (None, [9, 9])])
+    rows = vectors(spark, [(7, [3, 0]), *usable.items(), (1, [1, 2]), (9, None), (10, [1, None]), (None, [9, 9])])
 
     def score(one, other):
         return max(min(sum(x * y for x, y in zip(usable[one], usable[other])), 2**63 - 1), -(2**63))

@@ -5,8 +5,8 @@ every dimension and answers one block from those lists; the shards' best are the
 walk the lists together, so that the rows they meet are scored as one matrix product, but each stops on its own.
 
 Odd input: rows whose id or vector is null, or whose vector holds a null, take no part. A shorter vector
-counts as padded with zeros. Repeated rows count once. Ties go to the lesser `vec_id`. A score beyond 64
-bits counts as the nearest value that fits. Other columns are never read.
+counts as padded with zeros. Of rows that share an id, the least vector counts, once. Ties go to the lesser
+`vec_id`. A score beyond 64 bits counts as the nearest value that fits. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -166,13 +166,13 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
 
 def _by_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors as rows padded with zeros."""
+    """The ids in ascending order, and their vectors as rows padded with zeros."""
+    table = table.sort_by("vec_id")
     values, offsets = from_lists(table["vector"].combine_chunks())
     lengths = np.diff(offsets)
     matrix = np.zeros((table.num_rows, lengths.max(initial=1)), dtype=np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
-    return ids, matrix[first]
+    return table["vec_id"].to_numpy(), matrix
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -186,6 +186,10 @@ def _n_components(rows: DataFrame) -> int:
 
 
 def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each row in one of its `own` side's groups, once for every group of the `other` side."""
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
+    """Put each id in one of its `own` side's groups, once for every group of the `other` side.
+
+    The rows of an id are combined first, so however often it is repeated, it cannot swell its group.
+    """
+    distinct = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    placed = distinct.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
