@@ -22,9 +22,12 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _sized(ids: DataFrame) -> DataFrame:
-    """Count the ids, and have them broadcast only if they are few. Otherwise both sides are shuffled."""
-    ids = materialize(ids)
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    """Count the ids, and have them broadcast only if they are few.
+
+    Otherwise both sides are shuffled, and hashing the ids of each partition spares sorting its wide rows.
+    """
+    ids = materialize(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("shuffle_hash")
 
 
 def sample_ids(rows: DataFrame, id_column: str, size: int) -> DataFrame:
