@@ -14,7 +14,8 @@ from tests.builders import frame
 from tests.comparison import sorted_rows
 from tests.llm.corpus import documents, prose
 from tilltrace.llm.packing.best_fit import best_fit
-from tilltrace.llm.packing.pieces import ID_TYPE, Encoder, assemble_sequences, tokenized_pieces
+from tilltrace.llm.packing.pieces import ID_TYPE, Encoder, tokenized_pieces
+from tilltrace.llm.packing.sequences import packed_sequences
 from tilltrace.runtime.session import temporary_settings
 
 
@@ -86,15 +87,18 @@ def test_a_piece_takes_the_tightest_gap_and_odd_rows_are_kept(spark):
 def test_documents_can_be_read_back_from_their_sequences(spark):
     random, plain = Random(11), Tokenizer.from_file(tokenizer_file())
     texts = [None, "", "a " * 7, "a " * 8, " ".join(prose(random, 300)), "a b", "a b"]
-    pieces = tokenized_pieces(documents(spark, enumerate(texts)), tokenizer_file(), end_id=1, max_length=8)
-    placements = best_fit(pieces.drop("ids"), 8)
-    assembled = assemble_sequences(pieces, placements).collect()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
-    restored = [[] for _ in texts]
-    for doc_id, piece, start, length, sequence_id, offset in sorted_rows(placements):
-        assert start == 8 * piece == len(restored[doc_id])
-        restored[doc_id] += sequences[sequence_id][offset : offset + length].tolist()
-    assert restored == [[*plain.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    rows = [*enumerate(texts), (5, "a b"), (5, "b a"), (None, "no id"), (None, "none either")]
+    pieces = tokenized_pieces(documents(spark, rows), tokenizer_file(), end_id=1, max_length=8)
+    restored, expected = Counter(), Counter()
+    for sequence in packed_sequences(pieces, 8).collect():
+        ids = np.frombuffer(sequence.ids, ID_TYPE).tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= 8
+        for offset, doc_id, piece, start, length in sequence.pieces:
+            restored[doc_id, piece, start, *ids[offset : offset + length]] += 1
+    for doc_id, text in rows:
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+        expected.update((doc_id, start // 8, start, *ids[start : start + 8]) for start in range(0, len(ids), 8))
+    assert restored == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -1 +1 @@
-"""Tokenize documents (`pieces`) and pack them into training sequences of fixed size (`best_fit`)."""
+"""Tokenize documents (`pieces`), plan training sequences of fixed size (`best_fit`) and fill them (`sequences`)."""

@@ -1,4 +1,4 @@
-"""Turn documents into pieces of token ids that each fit a training sequence, and pieces into sequences.
+"""Turn documents into pieces of token ids that each fit a training sequence.
 
 Ids are stored as binary, four little-endian bytes each, which is how training code maps them into memory.
 """
@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tilltrace.llm.batches import Columns, map_batches, sized_chunks
@@ -53,21 +52,6 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max
     return map_batches(documents.select("doc_id", "text"), cut, schema)
 
 
-def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces, for attention masks."""
-    places = placements.select("doc_id", "piece", "sequence_id", "offset")
-    placed = places.join(pieces.select("doc_id", "piece", "ids").distinct(), ["doc_id", "piece"])
-    ordered = placed.groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    )
-    return ordered.select(
-        "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
-    )
-
-
 class _Lexicon:
     """Numbered words and their token ids in flat arrays, which take a fraction of the memory of a dict."""
 
