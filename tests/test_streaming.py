@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from threading import Lock
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -113,6 +114,13 @@ def test_a_crash_loses_and_doubles_nothing(spark, messy_shop, tmp_path, crash_in
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
+def test_a_backfill_starts_its_job_once_and_gives_each_load_a_batch(spark, messy_shop, tmp_path, monkeypatch):
+    job = OnlineUsers(spark, str(tmp_path))
+    monkeypatch.setattr(job, "start", Mock(wraps=job.start))
+    replay(job, read_records(spark, messy_shop), min_batches=3)
+    assert job.start.call_count == 1 and job.counts.batches() == [0, 1, 2] and not spark.streams.active
+
+
 def test_ingest_resumes_between_two_tables_writes(spark, messy_shop, tmp_path, monkeypatch):
     table = read_messages(spark, messy_shop)
     crashing = TableIngest(spark, str(tmp_path))

@@ -8,6 +8,8 @@ is free. Late rows count in full unless a job is given an `allowed_lateness`.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +76,24 @@ class StreamJob(ABC):
         """Process whatever the stream holds that the job has not seen, then stop."""
         self._start(stream, availableNow=True).awaitTermination()
 
+    @contextmanager
+    def running(self, stream: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run the job without pauses for the length of a block, which gets a function to wait until it has caught up.
+
+        Unlike repeated calls of `catch_up`, this loads the job's state only once.
+        """
+        queries = self.start(stream, every=timedelta(0))
+
+        def wait() -> None:
+            for query in queries:
+                query.processAllAvailable()
+
+        try:
+            yield wait
+        finally:
+            for query in queries:
+                query.stop()
+
     def _plan(self, stream: DataFrame) -> DataFrame:
         return self.track(stream)
 

@@ -79,13 +79,12 @@ class Inbox:
             Location(spark, f"{lot}/load={number}").move_to(Location(spark, f"{self.path}/load-{lot_id}-{number}"))
 
     def drain(self) -> None:
-        """Run the job over all that has entered or waits. It stops after each load and resumes from its checkpoint."""
-        stream = self.stream()
-        if Location(self.job.spark, self.path).children():
-            self.job.catch_up(stream)
-        for lot_id in self.staged.batches():
-            self.admit(lot_id, lambda: self.job.catch_up(stream))
-        self.job.catch_up(stream)
+        """Run the job over all that has entered or waits, one load to a batch, and then stop it."""
+        with self.job.running(self.stream()) as wait:
+            wait()
+            for lot_id in self.staged.batches():
+                self.admit(lot_id, wait)
+            wait()
 
 
 def replay(job: StreamJob, table: DataFrame, position: Column | str = "seq", min_batches: int = 2) -> DataFrame:
