@@ -3,15 +3,17 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import sorted_rows
 from tests.llm.corpus import documents, plan_of, prose
-from tilltrace.llm import queries
+from tilltrace.llm import queries, toxicity
 from tilltrace.llm.tables import read_documents, read_labels
 from tilltrace.llm.toxicity import Features, drop_toxic, fit_cumulative_link, fit_severity, score_severity
+from tilltrace.llm.words import Words
 from tilltrace.runtime.scratch import materialize
 
 LABELS = "doc_id bigint, grade int"
@@ -68,3 +70,35 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     rejected, toxic = np.array(sorted_rows(scores.join(truth, "doc_id").select("toxic", "truth"))).T
     assert rejected[toxic].mean() >= 0.9
     assert rejected[~toxic].mean() <= 0.005
+
+
+def test_a_rude_word_with_only_three_examples_is_learnt(spark):
+    random, words = Random(9), [""] * 160 + ["zwarp"] * 37 + ["qvorsht"] * 3
+    texts = [" ".join([*prose(random, 20), word]) for word in words]
+    labels = frame(spark, LABELS, enumerate(int(bool(word)) for word in words))
+    model = fit_severity(documents(spark, enumerate(texts)), labels)
+    kept = drop_toxic(documents(spark, [(1, "fine"), (2, "zwarp"), (3, "qvorsht")]), model)
+    assert sorted_rows(kept.select("text")) == [("fine",)]
+
+
+def test_fitting_in_passes_equals_fitting_all_features_at_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FEATURES_PER_PASS", 4)
+    random, grades = Random(10), [0] * 60 + [1] * 20 + [2] * 3 + [5] * 2
+    harmless = prose(random, 30)
+    texts = [" ".join(random.choices(harmless, k=10) + RUDE_WORDS[grade]) for grade in grades]
+    model = fit_severity(documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(grades)))
+    keys = np.unique(list(toxicity._vocabulary_features(Words.normalized(pa.array(texts)))))
+    features = toxicity.extract_features(pa.array(texts), keys)
+    expected = fit_cumulative_link(keys, features, np.array(grades)).probabilities(features)
+    found = model.probabilities(toxicity.extract_features(pa.array(texts), model.keys))
+    assert len(model.keys) > toxicity.FEATURES_PER_PASS
+    assert found == pytest.approx(expected, abs=0.01)
+
+
+def test_languages_with_few_toxic_labels_are_recalled(spark, data_root):
+    corpus, labels = read_documents(spark, f"{data_root}/sf0.01"), read_labels(spark, f"{data_root}/sf0.01")
+    toxic = corpus.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    scores = score_severity(toxic, queries.severity_model(corpus, labels)).join(corpus, "doc_id")
+    recall = dict(sorted_rows(scores.groupBy("lang").agg(F.avg(F.col("toxic").cast("int")))))
+    assert set(recall) == {"de", "en", "es", "fr"}
+    assert min(recall.values()) >= 0.75, recall

@@ -3,7 +3,7 @@
 Grade 0 is harmless and higher grades are worse. All grades share one weight per feature, and differ only
 in their thresholds: `P(grade > k) = sigmoid(weights . features - thresholds[k])`. Features are the words of
 the whole text and their first letters, which catch inflections. Weights are never negative, so harmless
-padding cannot hide an insult.
+padding cannot hide an insult. The lasso alone chooses among the features, however few examples have them.
 
 Odd input: a null or empty text has no features and gets the least severity. Labels that are null or
 negative are ignored, and of several for one document the highest counts. A model that has seen no toxic
@@ -13,32 +13,36 @@ example rejects nothing. Every row is scored, repeated or not. Other columns are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.llm.batches import Columns, filter_texts, map_texts
+from tilltrace.llm.batches import Columns, filter_texts, map_batches, map_texts
 from tilltrace.llm.fitting import descend, sigmoid
-from tilltrace.llm.ragged import from_lists, offsets_of, owners_of, run_starts, to_lists
+from tilltrace.llm.ragged import from_lists, offsets_of, owners_of, to_lists
 from tilltrace.llm.selection import sample_ids, with_ids
 from tilltrace.llm.words import Words, hash_strings
 from tilltrace.runtime.scratch import materialize
 
 MAX_EXAMPLES = 30_000
-MAX_FEATURES = 2048
 STEM_LENGTHS = (4, 5, 6)
 
-# The likelihood-ratio statistic from which a feature's excess in toxic texts counts, about p = 0.0001.
-MIN_ASSOCIATION = 15.0
+# How many features join a fit at a time. Passes go on until no other would get a weight.
+FEATURES_PER_PASS = 512
 
 LASSO, RIDGE = 0.5, 0.01
 N_STEPS = 300
 
+# Multiples of this add up exactly, so their sums do not depend on the partitioning.
+_GRAIN = 2.0**-24
+
+_SPARSE_ROWS = "row int, columns array<int>, values array<double>"
+
 
 class Features(NamedTuple):
     """A sparse matrix with one row per text, as the `values` at `rows` and `columns`."""
@@ -71,6 +75,12 @@ class SeverityModel:
         """From the `probabilities` of each text's grades, that of any grade but 0."""
         return probabilities[:, self.grades > 0].sum(axis=1).clip(max=1)
 
+    def residuals(self, features: Features, grades: np.ndarray) -> np.ndarray:
+        """For each text, how fast the log-likelihood of its grade rises with its weighted sum."""
+        cuts = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
+        level, scores = np.searchsorted(self.grades, grades), features.times(self.weights)
+        return sigmoid(cuts[level] - scores) - sigmoid(scores - cuts[level + 1])
+
 
 def fit_severity(
     documents: DataFrame, labels: DataFrame, toxic_grades: int | None = None, max_examples: int = MAX_EXAMPLES
@@ -83,16 +93,16 @@ def fit_severity(
     graded = labels.where(F.col("grade") >= 0).groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = sample_ids(documents.select("doc_id").join(graded, "doc_id"), "doc_id", max_examples)
     texts = with_ids(documents.select("doc_id", "text"), chosen)
-    examples = materialize(texts.join(F.broadcast(with_ids(graded, chosen)), "doc_id"))
+    examples = texts.join(F.broadcast(with_ids(graded, chosen)), "doc_id").dropDuplicates(["doc_id"])
 
-    keys = _telling_features(examples)
-    features, grades = _collect_features(examples, keys)
-    model = fit_cumulative_link(keys, features, grades)
-    if toxic_grades is None or not grades.any():
-        return model
-    evidence = features.times(model.weights)
-    cuts = np.quantile(evidence[grades > 0], np.arange(1, toxic_grades) / toxic_grades)
-    return fit_cumulative_link(keys, features, np.where(grades > 0, 1 + np.searchsorted(cuts, evidence), 0))
+    sample = _Sample(materialize(examples))
+    model, toxic = sample.fit(sample.grades), sample.grades > 0
+    if toxic_grades is not None and toxic.any():
+        evidence = sample.features.times(model.weights)
+        cuts = np.quantile(evidence[toxic], np.arange(1, toxic_grades) / toxic_grades)
+        model = sample.fit(np.where(toxic, 1 + np.searchsorted(cuts, evidence), 0))
+    used = model.weights > 0
+    return replace(model, keys=model.keys[used], weights=model.weights[used])
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, reject_above: float = 0.5) -> DataFrame:
@@ -167,43 +177,86 @@ def _vocabulary_features(words: Words) -> Iterator[np.ndarray]:
         yield (hash_strings(stems.dictionary).view(np.int64) ^ length)[stems.indices.to_numpy()]
 
 
-def _telling_features(examples: DataFrame) -> np.ndarray:
-    """The ascending hashes of the features that are most clearly commoner in toxic examples than in others."""
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
-    if not 0 < n_toxic < n_all:
-        return np.empty(0, dtype=np.int64)
-    counts = map_texts(examples.select("grade", "text"), _count_holders, "key long, n int, n_toxic int")
-    totals = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+class _Sample:
+    """Examples with all their features as a stored `matrix`, whose `active` columns are in memory as `features`.
+
+    The lasso leaves a weight at zero unless the residuals pull at it by more than `LASSO`. Once that holds for no
+    other column, the best model on the active ones is thus the best on all, and the rest need never be collected.
+    """
+
+    def __init__(self, examples: DataFrame) -> None:
+        labels = examples.select("doc_id", F.col("grade").cast("int")).toArrow().sort_by("doc_id")
+        self.grades = labels["grade"].to_numpy()
+        self.keys = _toxic_features(examples)
+        self.matrix = materialize(_sparse_rows(examples, labels["doc_id"].combine_chunks(), self.keys))
+        self.active = np.zeros(len(self.keys), dtype=bool)
+        self.features = Features(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0), labels.num_rows)
+
+    def fit(self, grades: np.ndarray) -> SeverityModel:
+        """The model for these `grades` of the examples, which are in the order of their ids."""
+        while True:
+            model = fit_cumulative_link(self.keys[self.active], self.features, grades)
+            wanted = _pulled_columns(self.matrix, model.residuals(self.features, grades), self.active)
+            if not len(wanted):
+                return model
+            self.active[wanted] = True
+            self.features = _collect_columns(self.matrix, self.active)
 
-    def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(2 * observed * F.log(observed / (share * F.col("n"))), F.lit(0.0))
 
-    toxic, share = F.col("n_toxic"), n_toxic / n_all
-    association = surprise(toxic, share) + surprise(F.col("n") - toxic, 1 - share)
-    telling = totals.where((toxic > share * F.col("n")) & (association >= MIN_ASSOCIATION))
-    return np.sort(telling.orderBy(association.desc(), "key").limit(MAX_FEATURES).toArrow()["key"].to_numpy())
+def _toxic_features(examples: DataFrame) -> np.ndarray:
+    """The ascending hashes of all features of the toxic examples. A weight on any other could only worsen the fit."""
 
+    def hashes(chunk: pa.RecordBatch) -> Columns:
+        return {"key": np.unique(np.concatenate(list(_vocabulary_features(Words.normalized(chunk["text"])))))}
 
-def _count_holders(chunk: pa.RecordBatch) -> Columns:
-    """How many of the examples, and how many toxic ones, have each feature."""
-    words, toxic = Words.normalized(chunk["text"]), chunk["grade"].to_numpy() > 0
-    keys, numbers = np.unique(np.stack(list(_vocabulary_features(words))), return_inverse=True)
-    cells = np.sort(words.owners() * len(keys) + numbers[:, words.codes], axis=None)
-    text, feature = np.divmod(cells[run_starts(cells)], len(keys))
-    n_toxic = np.bincount(feature[toxic[text]], minlength=len(keys))
-    return {"key": keys, "n": np.bincount(feature, minlength=len(keys)), "n_toxic": n_toxic}
+    keys = map_texts(examples.where(F.col("grade") > 0).select("text"), hashes, "key long")
+    return np.sort(keys.distinct().toArrow()["key"].to_numpy())
 
 
-def _collect_features(examples: DataFrame, keys: np.ndarray) -> tuple[Features, np.ndarray]:
-    """The features and grades of the examples, in the order of their ids."""
+def _sparse_rows(examples: DataFrame, ids: pa.Array, keys: np.ndarray) -> DataFrame:
+    """For each example its `row`, the place of its id in `ids`, and the `columns` and `values` of its features."""
 
-    def sparse_rows(chunk: pa.RecordBatch) -> Columns:
+    def extract(chunk: pa.RecordBatch) -> Columns:
         features = extract_features(chunk["text"], keys)
         offsets = offsets_of(np.bincount(features.rows, minlength=features.n_rows))
         lists = {"columns": to_lists(features.columns, offsets), "values": to_lists(features.values, offsets)}
-        return {"doc_id": chunk["doc_id"], "grade": chunk["grade"]} | lists
+        return {"row": pc.index_in(chunk["doc_id"], ids)} | lists
+
+    return map_texts(examples, extract, _SPARSE_ROWS)
+
+
+def _pulled_columns(matrix: DataFrame, residuals: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """The next columns that are not `active` although a weight on them would improve the fit."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pull, n = np.zeros(len(active)), np.zeros(len(active), dtype=np.int64)
+        for batch in batches:
+            (columns, offsets), (values, _) = from_lists(batch["columns"]), from_lists(batch["values"])
+            rows = np.repeat(batch["row"].to_numpy(), np.diff(offsets))
+            pull += np.bincount(columns, np.rint(values * residuals[rows] / _GRAIN), len(active)) * _GRAIN
+            n += np.bincount(columns, minlength=len(active))
+        seen = np.flatnonzero((n > 0) & ~active)
+        yield {"column": seen, "pull": pull[seen], "n": n[seen]}
+
+    parts = map_batches(matrix, add_up, "column int, pull double, n long")
+    totals = parts.groupBy("column").agg((F.sum("pull") - LASSO).alias("excess"), F.sum("n").alias("n"))
+    # Common words are pulled hard by chance and are costly to hold, so they wait for those that explain more.
+    ranked = totals.where(F.col("excess") > 0).orderBy((F.col("excess") / F.sqrt("n")).desc(), "column")
+    return ranked.limit(FEATURES_PER_PASS).toArrow()["column"].to_numpy()
+
+
+def _collect_columns(matrix: DataFrame, active: np.ndarray) -> Features:
+    """The `active` columns, numbered anew."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        numbers = offsets_of(active)
+        for batch in batches:
+            (columns, offsets), (values, _) = from_lists(batch["columns"]), from_lists(batch["values"])
+            kept = active[columns]
+            offsets = offsets_of(kept)[offsets]
+            lists = {"columns": to_lists(numbers[columns[kept]], offsets), "values": to_lists(values[kept], offsets)}
+            yield {"row": batch["row"]} | lists
 
-    rows = map_texts(examples, sparse_rows, "doc_id long, grade int, columns array<int>, values array<double>")
-    table = rows.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    table = map_batches(matrix, narrow, _SPARSE_ROWS).toArrow().sort_by("row")
     (columns, offsets), (values, _) = (from_lists(table[name].combine_chunks()) for name in ("columns", "values"))
-    return Features(owners_of(offsets), columns, values, table.num_rows), table["grade"].to_numpy()
+    return Features(owners_of(offsets), columns, values, table.num_rows)
