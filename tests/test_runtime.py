@@ -3,9 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import materialize, shared_folder
+from tilltrace.runtime.session import read_with_defaults
 
 
 def cluster_session(settings):
@@ -29,3 +31,12 @@ def test_a_failing_action_is_raised_only_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
     assert counted == [5]
+
+
+def test_a_source_keeps_the_callers_choices_even_beside_application_settings(spark):
+    chosen = {"spark.sql.files.openCostInBytes": "1m", "spark.executor.memory": "3g"}
+    caller = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, chosen)
+    defaults = {"spark.sql.files.openCostInBytes": "2m", "spark.sql.files.maxPartitionBytes": "8m"}
+    used = read_with_defaults(caller, defaults, lambda own: own.createDataFrame([tuple(map(own.conf.get, defaults))]))
+    assert used.sparkSession is caller
+    assert tuple(used.first()) == ("1m", "8m")

@@ -6,10 +6,12 @@ from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, message, messages
 from tests.comparison import sorted_rows
+from tilltrace.plans import ingestion
 from tilltrace.runtime.folders import Location
 from tilltrace.sources.archive import LogArchive
 from tilltrace.sources.batch_tables import AppendTable, KeyedTable, TieredTable
@@ -235,3 +237,48 @@ def test_a_request_is_completed_by_a_later_dump(spark, flow_steps, tmp_path):
         job.catch_up(read_dump_text(spark, str(dumps), streaming=True))
     assert sorted_rows(job.result()) == [(1, 1, "login", 4, 2, 2, at(4), at(6), "Invalid")]
     assert sorted_rows(job.quarantine.read()) == [("second", 2, "bad_json", "not json")]
+
+
+def tasks_so_far(spark):
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session that lists and splits files as Spark does by default."""
+    return spark.newSession()
+
+
+@pytest.mark.parametrize("n_folders", [1, 100])
+def test_small_dumps_are_replayed_without_a_task_each(untuned, tmp_path, n_folders):
+    files = [(f"{n % n_folders}/{n}.log", at(0), f"{message('LoginReq')}\nnot json") for n in range(400)]
+    frame(untuned, FILES_SCHEMA, files).write.parquet(str(tmp_path / "log_files.parquet"))
+    before = tasks_so_far(untuned)
+    found = ingestion.replay_log_files(untuned, str(tmp_path))
+    assert tasks_so_far(untuned) - before < len(files) / 4
+    assert sorted_rows(found.select("path", "line_no", "well_formed")) == sorted(
+        (path, line_no, line_no == 1) for path, _, _ in files for line_no in (1, 2)
+    )
+
+
+def test_small_dumps_on_a_remote_store_share_their_tasks(untuned, tmp_path):
+    dumps, n_files = tmp_path / "dumps", 400
+    dumps.mkdir()
+    for n in range(n_files):
+        (dumps / f"{n}.log").write_text(message("LoginReq"))
+    untuned._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./dumps", dumps.as_uri())
+    loader, before = DumpLoader(untuned, str(tmp_path / "job")), tasks_so_far(untuned)
+    loader.catch_up(read_dump_text(untuned, "viewfs://remote/dumps", streaming=True))
+    assert tasks_so_far(untuned) - before < n_files / 4
+    assert sorted_rows(loader.result().select("path")) == sorted((f"{n}.log",) for n in range(n_files))
+
+
+def test_a_dump_stream_runs_in_the_callers_session_and_leaves_its_settings(untuned, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    settings = untuned.conf.getAll
+    text = read_dump_text(untuned, str(tmp_path / "dumps"), streaming=True)
+    with DumpLoader(untuned, str(tmp_path / "job")).running(text) as wait:
+        wait()
+        assert len(untuned.streams.active) == 1
+        assert untuned.conf.getAll == settings
+    assert untuned.catalog.listTables("global_temp") == []

@@ -5,10 +5,12 @@ Results do not depend on these settings, so any session works with the library.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -56,6 +58,27 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def read_with_defaults(
+    spark: SparkSession, defaults: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The files that `read` opens, listed and split under `defaults` wherever `spark` has not chosen otherwise.
+
+    A file source consults the session that opened it at every batch, long after `temporary_settings` would have
+    ended. So it is opened in a session of its own, and a view brings it to `spark`, whose settings stay as they are.
+    """
+    own = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items() - own.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which both sessions share anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    view = f"source_{uuid4().hex}"
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage over a whole table or batch is meant to have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -15,6 +15,7 @@ from tilltrace.functions.json_values import Json, with_columns_once, with_json
 from tilltrace.operators.timeline import Previous, RunningSum, Timeline, join_in_order
 from tilltrace.runtime.folders import Location
 from tilltrace.runtime.scratch import compute, materialize
+from tilltrace.runtime.session import read_with_defaults, task_count
 from tilltrace.sources.tables import file_stream
 
 # The most that Spark reads of a file in one task by default.
@@ -74,8 +75,8 @@ def read_dump_text(
     relative = F.regexp_replace("_metadata.file_path", rf"\A\w+:/+([^/]*/){{{depth}}}", "")
     path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
-    def read(whole: bool) -> DataFrame:
-        reader = file_stream(spark, max_files_per_batch) if streaming else spark.read
+    def read(session: SparkSession, whole: bool) -> DataFrame:
+        reader = file_stream(session, max_files_per_batch) if streaming else session.read
         text = reader.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
         fits = F.col("_metadata.file_size") <= whole_file_bytes
         return text.where(fits if whole else ~fits).select(
@@ -87,7 +88,22 @@ def read_dump_text(
             F.col("value").alias("text"),
         )
 
-    return read(whole=True).unionByName(read(whole=False))
+    settings = _small_file_settings(spark, prefix)
+    return read_with_defaults(spark, settings, lambda own: read(own, whole=True).unionByName(read(own, whole=False)))
+
+
+def _small_file_settings(spark: SparkSession, uri: str) -> dict[str, str]:
+    """Settings that spare a folder of many small files a task per file, each of which reports kilobytes back."""
+    settings = {
+        # A stream looks up the files of each batch once more, by default in one task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+        # By default a file counts as 4 MiB more than it holds, so a task would read only a handful.
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    if uri.startswith("file:"):
+        # On a mounted disk a lookup is no dearer than receiving its answer, so it is not worth a job at all.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(2**31 - 1)
+    return settings
 
 
 def dump_messages(text: DataFrame) -> DataFrame:
