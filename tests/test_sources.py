@@ -282,3 +282,14 @@ def test_a_dump_stream_runs_in_the_callers_session_and_leaves_its_settings(untun
         assert len(untuned.streams.active) == 1
         assert untuned.conf.getAll == settings
     assert untuned.catalog.listTables("global_temp") == []
+
+
+def test_a_request_is_gathered_from_small_dumps_without_a_task_each(untuned, flow_steps, tmp_path):
+    files = [(f"{n}.log", at(n), message("LoginReq", n)) for n in range(399)]
+    files.append(("reply.log", at(399), message("LoginRep", 399, {"status": "Valid"})))
+    frame(untuned, FILES_SCHEMA, files).write.parquet(str(tmp_path / "log_files.parquet"))
+    flow_steps.write.parquet(str(tmp_path / "flow_steps.parquet"))
+    before = tasks_so_far(untuned)
+    found = ingestion.stream_requests_from_dumps(untuned, str(tmp_path))
+    assert tasks_so_far(untuned) - before < len(files) / 4
+    assert sorted_rows(found) == [(1, 1, "login", 400, 2, 400, at(0), at(399), "Valid")]
