@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from unittest.mock import MagicMock
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -293,3 +294,36 @@ def test_a_request_is_gathered_from_small_dumps_without_a_task_each(untuned, flo
     found = ingestion.stream_requests_from_dumps(untuned, str(tmp_path))
     assert tasks_so_far(untuned) - before < len(files) / 4
     assert sorted_rows(found) == [(1, 1, "login", 400, 2, 400, at(0), at(399), "Valid")]
+
+
+def remote_address(spark, folder, scheme):
+    """An address under `scheme` for a local folder. The store behind it is made up for the test."""
+    store, settings = f"store-{uuid4().hex}", spark._jsc.hadoopConfiguration()
+    settings.set("fs.bucket.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    settings.set(f"fs.viewfs.mounttable.{store}.link./dumps", folder.as_uri())
+    return f"{scheme}://{store}/dumps"
+
+
+def tasks_to_gather_a_request(spark, flow_steps, folder, scheme, n_folders):
+    """Spread one request over 40 dumps, check that it is put together, and count the tasks that this took."""
+    dumps = folder / "dumps"
+    for name in [*(f"host {n % n_folders}/{n}.log" for n in range(40)), "_pending/a.log", "host 0/.b.log"]:
+        (dumps / name).parent.mkdir(parents=True, exist_ok=True)
+        (dumps / name).write_text(message("LoginReq", 5))
+    address = str(dumps) if scheme == "file" else remote_address(spark, dumps, scheme)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    job, before = DumpRequests(spark, str(folder / "job"), flow_steps), tasks_so_far(spark)
+    job.catch_up(read_dump_text(spark, address, streaming=True))
+    n_tasks = tasks_so_far(spark) - before
+    assert sorted_rows(job.result()) == [(1, 1, "login", 40, 1, 40, at(5), at(5), None)]
+    return n_tasks
+
+
+def test_dumps_on_a_cluster_file_system_are_found_without_a_job(untuned, flow_steps, tmp_path):
+    on_disk = tasks_to_gather_a_request(untuned, flow_steps, tmp_path / "disk", "file", n_folders=40)
+    assert tasks_to_gather_a_request(untuned, flow_steps, tmp_path / "remote", "viewfs", n_folders=40) == on_disk
+
+
+def test_no_job_reports_all_dumps_of_an_object_store(untuned, flow_steps, tmp_path):
+    in_one = tasks_to_gather_a_request(untuned, flow_steps, tmp_path / "one", "bucket", n_folders=1)
+    assert tasks_to_gather_a_request(untuned, flow_steps, tmp_path / "many", "bucket", n_folders=40) == in_one

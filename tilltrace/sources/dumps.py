@@ -24,6 +24,9 @@ SPLIT_BYTES = 128 * 1024 * 1024
 # `seq` of a line source is the batch id followed by this many bits for the line's place in the batch.
 _LINE_BITS = 36
 
+# On these file systems a lookup is hardly dearer than receiving its answer from a task. On object stores it is slow.
+_QUICK_LOOKUP_SCHEMES = ("file", "hdfs", "viewfs")
+
 
 def unpack_dumps(files: DataFrame, folder: str) -> None:
     """Write each row of `log_files` as a UTF-8 file under the new `folder`, from the executors.
@@ -88,21 +91,30 @@ def read_dump_text(
             F.col("value").alias("text"),
         )
 
-    settings = _small_file_settings(spark, prefix)
+    settings = _small_file_settings(spark, prefix, streaming)
     return read_with_defaults(spark, settings, lambda own: read(own, whole=True).unionByName(read(own, whole=False)))
 
 
-def _small_file_settings(spark: SparkSession, uri: str) -> dict[str, str]:
-    """Settings that spare a folder of many small files a task per file, each of which reports kilobytes back."""
+def _small_file_settings(spark: SparkSession, uri: str, streaming: bool) -> dict[str, str]:
+    """Settings that keep tasks from reporting kilobytes back for each of many small files.
+
+    Each of a stream's two readers lists the whole folder when it opens and whenever it looks for new files. Done
+    as a job, that has a result which grows with the folder, however small the batches are.
+    """
     settings = {
         # A stream looks up the files of each batch once more, by default in one task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
         # By default a file counts as 4 MiB more than it holds, so a task would read only a handful.
         "spark.sql.files.openCostInBytes": "256k",
+        # A task that reads hundreds of files cannot run beside them all, so it is no use asking where they lie.
+        "spark.sql.sources.ignoreDataLocality": "true",
     }
-    if uri.startswith("file:"):
-        # On a mounted disk a lookup is no dearer than receiving its answer, so it is not worth a job at all.
+    scheme = uri.partition(":")[0]
+    if scheme in _QUICK_LOOKUP_SCHEMES:
         settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(2**31 - 1)
+    elif streaming:
+        # One recursive listing, as Spark does on S3 anyway. Tasks then look up only the files of one batch.
+        settings["spark.sql.sources.useListFilesFileSystemList"] = scheme
     return settings
 
 
