@@ -4,6 +4,7 @@ from datetime import timedelta
 from threading import Lock
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tests.builders import at, frame, message, messages, record, records, reques
 from tests.comparison import assert_same_rows, run_sql, sorted_rows
 from tests.messy_shop import PANELS
 from tilltrace.analytics.dashboards import panels_from_table
+from tilltrace.operators.series import step_summaries
 from tilltrace.plans.definitions import sql_definitions
+from tilltrace.runtime.session import temporary_settings
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.protocol import standard_flow_steps
 from tilltrace.sources.tables import FEED_SCHEMA, PANELS_SCHEMA, read_feed, read_messages, read_records, read_samples
@@ -297,3 +300,38 @@ def test_live_points_move_with_the_newest_sample_and_a_late_one_corrects_the_log
     assert sorted_rows(job.live.read().select("step_start", "value", "band")) == [(at(3600), 9.0, "red")]
     shown = job.result().select("refresh_ts", "max_value")
     assert sorted_rows(shown) == [(at(60), 5.0), (at(120), 5.0), (at(3660), 9.0)]
+
+
+def test_a_refresh_reads_no_batch_back_and_can_skip_old_samples(spark, tmp_path, monkeypatch):
+    summarise = Mock(wraps=step_summaries)
+    monkeypatch.setattr("tilltrace.streaming.dashboards.step_summaries", summarise)
+    job = live_dashboards(spark, str(tmp_path))
+    with temporary_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        feed(job, samples(spark, series("zookeeper_avgrequestlatency", [(0, 1.0)])))
+        assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    assert summarise.call_args.args[0].inputFiles() == []
+    (stored,) = map(pq.read_metadata, tmp_path.glob("samples/batch=0/*.parquet"))
+    assert stored.row_group(0).column(stored.schema.names.index("ts")).statistics.has_min_max
+
+
+def test_the_log_counts_a_series_once_across_gaps_and_odd_samples_only_move_the_clock(spark, tmp_path):
+    metric = "zookeeper_avgrequestlatency"
+    job = live_dashboards(spark, str(tmp_path), span=timedelta(minutes=3))
+    with_gaps = series(metric, [(0, 1.0), (0, 1.0), (120, 3.0), (360, 5.0)], instance="a")
+    same_name = series(metric, [(60, 2.0)], a="1", b="2") + series(metric, [(60, 4.0)], a="1,b=2")
+    incomplete = [(metric, None, at(60), 9.0), (metric, [], None, 7.0), (None, [], at(0), 7.0)]
+    feed(job, samples(spark, with_gaps, same_name, incomplete))
+    feed(job, samples(spark))
+    feed(job, samples(spark, with_gaps[:1], series(metric, [(400, None), (420, float("nan"))], instance="a")))
+    assert sorted_rows(job.result().agg(F.max("refresh_ts"))) == [(at(480),)]
+    feed(job, samples(spark, series("on_no_panel", [(480, 7.0)])))
+    assert sorted_rows(job.result().drop("dashboard", "panel")) == [
+        (at(60), 1, 1, 1.0, 1.0, 1.0, at(0)),
+        (at(120), 4, 2, 1.0, 9.0, 4.0, at(60)),
+        (at(180), 5, 2, 1.0, 9.0, 3.8, at(120)),
+        (at(240), 4, 2, 2.0, 9.0, 4.5, at(120)),
+        (at(300), 1, 1, 3.0, 3.0, 3.0, at(120)),
+        *((at(seconds), 1, 1, 5.0, 5.0, 5.0, at(360)) for seconds in (420, 480, 540)),
+    ]
+    assert sorted_rows(job.live.read().select("step_start", "value")) == [(at(360), 5.0)]
+    assert job.samples.read().count() == 9

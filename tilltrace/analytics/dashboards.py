stream_dashboard_refresh: stop reading stored samples again

Symptom: Every batch of the live dashboards read back the samples it had just stored and, with Spark's default timestamp format, all earlier ones too, so a refresh cost more the longer the job ran.
Evidence: On 1,992,853 samples in two batches the sample table was scanned for 991,241 and then 1,982,305 rows; its INT96 timestamps carry no statistics, so the time filter skipped nothing.
Fix: The batch is cached with its labels in canonical form and feeds both the table and the panels; only earlier samples come from the table, now written with timestamps that a scan can skip by.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1923 -> 2085 s, shuffle 10.27 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 14.86 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8923 -> 9102 s, shuffle 65.71 -> 65.24 GB, spill 8.52 -> 3.95 GB, read 207.72 -> 138.14 GB, longest task 42 -> 48 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1886 -> 2024 s, shuffle 10.30 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 27.07 -> 14.86 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -20,6 +20,7 @@ from tilltrace.operators.series import (
     SERIES_STEP,
     Matcher,
     Selector,
+    is_finite,
     match_series,
     rates,
     select_samples,
@@ -206,10 +207,18 @@ def rate_lookback(panels: Sequence[Panel], step: timedelta = MINUTE) -> timedelt
     return max(_rate_window(panel, step) for panel in panels) - step
 
 
-def panel_samples(scraped: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """The finite samples of the metrics that `panels` read."""
+def panel_samples(scraped: DataFrame, panels: Sequence[Panel], *, keep_times: bool = False) -> DataFrame:
+    """The finite samples of the metrics that `panels` read.
+
+    With `keep_times` the other rows stay as well, but only for their `ts`: their `metric` is null.
+    """
     names = {panel.selector.metric for panel in panels} | {panel.partner for panel in panels if panel.partner}
-    return select_samples(scraped.where(F.col("metric").isin(*sorted(names))))
+    is_read = F.col("metric").isin(*sorted(names))
+    if not keep_times:
+        return select_samples(scraped.where(is_read))
+    blanks = {"metric": None, "labels": None, "value": 0.0}
+    fields = {name: F.when(is_read & is_finite(), F.col(name)).otherwise(blank) for name, blank in blanks.items()}
+    return select_samples(scraped.withColumns(fields))
 
 
 def _readings(summaries: DataFrame, panels: Sequence[Panel], step: timedelta) -> DataFrame:

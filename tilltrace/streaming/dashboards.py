@@ -15,12 +15,16 @@ from tilltrace.functions.times import MINUTE, SECOND, floor_moment, instant, mic
 from tilltrace.operators.series import step_summaries
 from tilltrace.runtime.concurrency import side_by_side
 from tilltrace.runtime.scratch import cached
+from tilltrace.runtime.session import temporary_settings
 from tilltrace.sources.batch_tables import KeyedTable, TieredTable
 from tilltrace.streaming.job import Clock, StreamJob
 
 REFRESH_EVERY = 10 * SECOND
 SPAN = 15 * MINUTE
 
+# Spark's default INT96 timestamps have no statistics, so every batch would read all samples ever stored.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class LiveDashboards(StreamJob):
     """Keeps the `live` points of all `panels` over the last `span`, and a `log` of what they showed each minute.
@@ -52,14 +56,20 @@ class LiveDashboards(StreamJob):
     def start(self, stream: DataFrame, every: timedelta = REFRESH_EVERY) -> list[StreamingQuery]:
         return super().start(stream, every)
 
+    def track(self, stream: DataFrame) -> DataFrame:
+        # A sample that no panel can show still moves the clock.
+        return panel_samples(stream, self.panels, keep_times=True)
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        touched, earlier, now, _ = side_by_side(
-            self.spark,
-            lambda: Periods.around(rows, "ts", MINUTE),
-            lambda: self.clock.before(batch_id),
-            lambda: self.clock.advance(rows, batch_id),
-            lambda: self.samples.append(panel_samples(rows, self.panels), batch_id),
-        )
+        arrived = rows.where(F.col("metric").isNotNull())
+        with temporary_settings(rows.sparkSession, _SKIPPABLE_TIMES):
+            touched, earlier, now, _ = side_by_side(
+                self.spark,
+                lambda: Periods.around(rows, "ts", MINUTE),
+                lambda: self.clock.before(batch_id),
+                lambda: self.clock.advance(rows, batch_id),
+                lambda: self.samples.append(arrived, batch_id),
+            )
         # Refreshes that were still in the future at the previous batch may be due now, and show older samples.
         sight = self.span + rate_lookback(self.panels)
         refreshes = touched.including(earlier, earlier).widened(after=sight)
@@ -68,7 +78,7 @@ class LiveDashboards(StreamJob):
         on_screen = F.col("step_start").between(shift(latest, -self.span), shift(latest, -MINUTE))
         shown_before = self.live.read(batch_id).where(F.col("step_start") >= shift(instant(earlier), -self.span))
 
-        samples = self.samples.read(batch_id + 1).where(refreshes.widened(before=sight).hold("ts"))
+        samples = self.samples.read(batch_id).unionByName(arrived).where(refreshes.widened(before=sight).hold("ts"))
         with cached(step_summaries(samples)) as summaries, cached(evaluate_panels(summaries, self.panels)) as points:
             side_by_side(
                 self.spark,
