@@ -114,6 +114,16 @@ def test_a_long_history_is_covered_once_by_few_folders_without_listing(spark, mo
     assert (sum(spans), len(spans)) == (n_batches, n_folders)
 
 
+def test_unshuffled_batches_are_taken_once_in_order_and_compacted(spark, tmp_path):
+    table = TieredTable(spark, str(tmp_path), PAIRS, compact_every=2)
+    for batch_id in (0, 1, 1):
+        table.append_unshuffled(frame(spark, PAIRS, [(batch_id, "a")]), batch_id)
+    with pytest.raises(ValueError, match="out of order"):
+        table.append_unshuffled(frame(spark, PAIRS, [(3, "a")]), 3)
+    assert table.tiers[0].batches() == [0, 1] and table.cover() == {table.tiers[1]: [1]}
+    assert sorted_rows(table.read()) == [(0, "a"), (1, "a")]
+
+
 def test_kafka_is_asked_for_the_right_topics_and_limits(spark):
     session = MagicMock()
     reader, writer = session.readStream, session.rows.select().write

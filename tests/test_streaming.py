@@ -18,7 +18,15 @@ from tilltrace.plans.definitions import sql_definitions
 from tilltrace.runtime.session import temporary_settings
 from tilltrace.sources.batch_tables import AppendTable
 from tilltrace.sources.protocol import standard_flow_steps
-from tilltrace.sources.tables import FEED_SCHEMA, PANELS_SCHEMA, read_feed, read_messages, read_records, read_samples
+from tilltrace.sources.tables import (
+    FEED_SCHEMA,
+    PANELS_SCHEMA,
+    RECORDS_SCHEMA,
+    read_feed,
+    read_messages,
+    read_records,
+    read_samples,
+)
 from tilltrace.streaming.alarms import AlarmPublisher
 from tilltrace.streaming.alerts import AlertChanges
 from tilltrace.streaming.counters import OperationCounts, ProductViews
@@ -33,7 +41,7 @@ from tilltrace.streaming.orders import (
     ReservationOutcomes,
 )
 from tilltrace.streaming.replay import replay
-from tilltrace.streaming.requests import ResendFilter, UnansweredRequests
+from tilltrace.streaming.requests import MIN_BYTES_PER_FILE, ResendFilter, UnansweredRequests
 from tilltrace.streaming.traffic import ActiveViewers, ServiceErrors, UserCounters
 
 
@@ -93,6 +101,26 @@ def crash_in_second_batch(monkeypatch):
     return monkeypatch.undo
 
 
+@pytest.fixture
+def write_plans(monkeypatch, tmp_path):
+    """Per table under `tmp_path`, the plan of its latest write, down to the cached rows that it starts from."""
+    append, plans = AppendTable.append, {}
+
+    def operators(node):
+        children = node.children()
+        below = (line for place in range(children.size()) for line in operators(children.apply(place)))
+        return [node.simpleString(100), *below]
+
+    def watched_append(table, rows, batch_id, **options):
+        if not table.has(batch_id):
+            plan = rows._jdf.queryExecution().optimizedPlan()
+            plans[table.path.removeprefix(f"{tmp_path}/")] = "\n".join(operators(plan))
+        append(table, rows, batch_id, **options)
+
+    monkeypatch.setattr(AppendTable, "append", watched_append)
+    return plans
+
+
 def feed(job, batch):
     """Run `job` over one more batch and stop it again."""
     inbox = f"{job.folder}/inbox"
@@ -230,6 +258,45 @@ def test_a_batch_touches_only_its_own_state_and_parses_once(spark, tmp_path):
     assert 5 <= sum(state.customMetrics["rocksdbGetCount"] for state in progress.stateOperators) <= 15
 
 
+@pytest.mark.parametrize(("min_bytes", "in_one_file"), [(MIN_BYTES_PER_FILE, True), (1, False)])
+def test_kept_records_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch, write_plans, min_bytes, in_one_file):
+    monkeypatch.setattr("tilltrace.streaming.requests.MIN_BYTES_PER_FILE", min_bytes)
+    log = records(spark, [record("LoginReq", seconds % 30) for seconds in range(40)])
+    kept = replay(ResendFilter(spark, str(tmp_path)), log, min_batches=1)
+    assert sorted_rows(kept.select("seq")) == [(seq,) for seq in range(30)]
+    assert "RebalancePartitions" not in write_plans["records"]
+    assert (len(kept.inputFiles()) == 1) == in_one_file
+
+
+def test_resends_are_found_among_null_keys_repeated_positions_and_empty_batches(spark, tmp_path):
+    login, logout, blank = record("LoginReq", 0), record("LogoutReq", 5), {}
+    batches = [
+        [(2, login | {"status": "again"}), (1, login), (3, blank), (4, blank), (5, logout), (5, logout)],
+        [],
+        [(6, blank), (7, login), (7, login), (8, record("loginreq", 0)), (None, login)],
+    ]
+    job = ResendFilter(spark, str(tmp_path))
+    for batch in batches:
+        feed(job, frame(spark, RECORDS_SCHEMA, [row | {"seq": seq} for seq, row in batch]))
+    assert sorted_rows(job.result().select("seq", "action")) == [
+        (None, "LoginReq"),
+        (1, "LoginReq"),
+        (3, None),
+        (5, "LogoutReq"),
+        (5, "LogoutReq"),
+        (8, "loginreq"),
+    ]
+
+
+def test_a_resend_beyond_the_allowed_lateness_is_set_aside(spark, tmp_path):
+    job = ResendFilter(spark, str(tmp_path), allowed_lateness=timedelta(minutes=1))
+    sent = [record("LoginReq", 0), record("LoginReq", 600)]
+    feed(job, arriving(spark, 0, sent))
+    feed(job, arriving(spark, 10, sent, record("LoginReq", 601)))
+    assert sorted_rows(job.result().select("seq")) == [(0,), (1,), (12,)]
+    assert sorted_rows(job.late.read().select("seq")) == [(10,)]
+
+
 def test_a_user_out_of_order_stops_the_job(spark, tmp_path):
     job = ConfirmedSessions(spark, str(tmp_path))
     feed(job, arriving(spark, 10, request("login", 0)))

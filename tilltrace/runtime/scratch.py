@@ -72,3 +72,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects of `rows`, found without a job. It is measured if they are `cached`."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -169,6 +169,13 @@ class TieredTable:
             parts = tier.read_batches([batch_id - back * span for back in range(self.compact_every)])
             next_tier.append(self.condense(parts).hint("rebalance", *self.spread_by), batch_id)
 
+    def append_unshuffled(self, rows: DataFrame, batch_id: int) -> None:
+        """Like `append`, for rows whose partitions already make files of a good size."""
+        if batch_id == 0 or self.tiers[0].has(batch_id - 1):
+            self.tiers[0].append(rows, batch_id)
+        # This leaves only the compaction to do, or the refusal of a batch that is out of order.
+        self.append(rows, batch_id)
+
     def read(self, before: int | None = None, partitions: Container[str] | None = None) -> DataFrame:
         """All rows, or those of the batches below `before`, or of some values of the first partition column."""
         return self.read_cover(self.cover(before), partitions).drop("batch")

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.periods import Periods
 from tilltrace.functions.times import MINUTE, SECOND, instant, micros, micros_between, shift
 from tilltrace.operators.requests import REQUEST_KEY, with_flow
 from tilltrace.runtime.concurrency import side_by_side
-from tilltrace.runtime.scratch import cached
+from tilltrace.runtime.scratch import cached, estimated_bytes
+from tilltrace.runtime.session import task_count
 from tilltrace.sources.batch_tables import KeyedTable, TieredTable
 from tilltrace.sources.tables import RECORDS_SCHEMA
 from tilltrace.streaming.job import Clock, ForgetfulJob, StreamJob
 from tilltrace.streaming.state import bundle, part
 
+# Less of a cached batch than this is not worth a file of its own.
+MIN_BYTES_PER_FILE = 4 * 1024**2
+
 
 class ResendFilter(ForgetfulJob):
     """Copies the stream to a table, keeping only the first of the records that agree in ids, action and time.
@@ -33,10 +37,12 @@ class ResendFilter(ForgetfulJob):
         return bundle(records=stream, firsts=copies.agg(F.min("seq").alias("seq")).select("seq"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        records, firsts = part(rows, "records"), part(rows, "firsts")
+        is_first = F.bool_or(F.col("part") == "firsts").over(Window.partitionBy("seq"))
+        n_files = min(max(1, estimated_bytes(rows) // MIN_BYTES_PER_FILE), task_count(rows.sparkSession))
         # Resends are usually few. Once Spark has seen how few, it removes them without shuffling the records.
-        with cached(records.select("seq").join(firsts, "seq", "left_anti")) as resent:
-            self.records.append(records.join(resent, "seq", "left_anti"), batch_id)
+        with cached(rows.withColumn("is_first", is_first).where(~F.col("is_first")).select("seq")) as resent:
+            kept = part(rows, "records").join(resent, "seq", "left_anti")
+            self.records.append_unshuffled(kept.coalesce(n_files), batch_id)
 
     def result(self) -> DataFrame:
         """The kept records, with all their columns."""
