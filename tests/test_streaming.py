@@ -194,6 +194,29 @@ def test_the_monitor_publishes_no_credentials(spark, tmp_path):
     assert not any(secret in text for text in published)
 
 
+def test_the_monitor_works_out_the_online_count_once(spark, tmp_path, write_plans):
+    feed(LogMonitor(spark, str(tmp_path)), messages(spark, message("LoginReq")))
+    ranking_login_steps = [table for table, plan in write_plans.items() if "row_number" in plan]
+    assert set(write_plans) == {"online", "topics"} and ranking_login_steps == ["online"]
+
+
+def test_the_monitor_publishes_its_count_after_empty_malformed_and_repeated_input(spark, tmp_path):
+    login = [message("LoginReq"), message("LoginDbReq"), message("LoginRep", data={"status": "Valid"})]
+    # The broken messages are made up for this test.
+    broken = [None, "", "not json", message("LogoutReq", userId=None)]
+    job = LogMonitor(spark, str(tmp_path))
+    for number, texts in enumerate([[], login, broken, [message("LogoutReq", 5)] * 2]):
+        feed(job, messages(spark, *texts).withColumn("seq", F.col("seq") + number * 10))
+    published = job.output.read("batch bigint, n bigint").where("kind = 'online'")
+    assert sorted_rows(published.select("batch", "n")) == [(0, 0), (1, 1), (2, 1), (3, 0)]
+    assert sorted_rows(job.result()) == [
+        ("rejected", 0, 4),
+        ("request_trace", 1, 5),
+        ("sessions", 1, 1),
+        ("user_trace", 1, 5),
+    ]
+
+
 def test_the_online_count_is_published_after_every_batch(spark, tmp_path):
     job = OnlineUsers(spark, str(tmp_path))
     for seq, row in enumerate([*request("login", 0), record("LogoutReq", 5)]):

@@ -89,15 +89,17 @@ class LogMonitor(StreamJob):
         return bundle(messages=messages, counters=user_counters(records), bursts=bursts, **login_history(records))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        online = self.counts.after(login_states(rows), batch_id)
-        side_by_side(
+        sessions, _ = side_by_side(
             self.spark,
-            lambda: self.counts.append(online, batch_id),
-            lambda: self.output.send(self._findings(rows, online, batch_id), batch_id),
+            lambda: closed_sessions(rows),
+            lambda: self.counts.append(self.counts.after(login_states(rows), batch_id), batch_id),
         )
+        # Publishing the stored count spares working it out from the batch a second time.
+        online = self.counts.read_latest(batch_id + 1)
+        self.output.send(self._findings(rows, online, sessions, batch_id), batch_id)
 
     @staticmethod
-    def _findings(rows: DataFrame, online: DataFrame, batch_id: int) -> list[DataFrame]:
+    def _findings(rows: DataFrame, online: DataFrame, sessions: DataFrame, batch_id: int) -> list[DataFrame]:
         messages = part(rows, "messages")
         counters = part(rows, "counters").unpivot("user_id", ["catalog_views", "cart_adds"], "kind", "n")
         count = F.struct("n", F.lit(batch_id).alias("batch"))
@@ -106,7 +108,7 @@ class LogMonitor(StreamJob):
             _traces(messages.where(is_record())),
             envelopes(messages.where(~is_record()), "rejected", F.lit(0), F.struct("seq", "reason"), route_by="seq"),
             envelopes(online.toDF("n"), "online", F.lit(0), count),
-            envelopes(closed_sessions(rows), "sessions", "user_id", F.struct("*")),
+            envelopes(sessions, "sessions", "user_id", F.struct("*")),
             envelopes(part(rows, "bursts"), "bursts", "user_id", burst),
             envelopes(counters.where(F.col("n") > 0), F.col("kind"), "user_id", count),
         ]
